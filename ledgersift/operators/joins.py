@@ -6,6 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows of a few ids and numbers each, so some tens of megabytes at most.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their counted number allows it, else leave the shuffle."""
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate DataFrames by column name, keeping repeats and filling gaps with null."""

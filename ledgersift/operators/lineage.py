@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgersift.functions.expressions import named
 from ledgersift.session import fresh_folder, shared_folder
@@ -12,12 +12,12 @@ from ledgersift.sources.filesystem import hadoop_path
 Keep = Callable[[DataFrame], DataFrame]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, as a scratch Parquet table that lasts until the application ends.
 
     Its readers prune columns, push filters down and know the table's real size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     scratch = fresh_folder(spark, "scratch")
     rows.write.parquet(scratch)
     filesystem, path = hadoop_path(spark, scratch)

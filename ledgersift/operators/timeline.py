@@ -1,5 +1,6 @@
-"""Sliding time windows whose cost does not depend on how many rows a window holds."""
+"""Sliding time windows of any density, and ways to cut a table by time."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,3 +29,30 @@ def trailing_sum(
     step = ("sum", f"IF(_leaves, -({value}), {value})")
     summed = lane.running(events, keys, ["_moment"], **{name: step})
     return summed.where("NOT _leaves").drop("_leaves", "_moment")
+
+
+def days_around(rows: DataFrame, day: str, before: int = 0, after: int = 0) -> list[datetime.date]:
+    """List the dates that the expression ``day`` takes, widened by some days on either side."""
+    days = rows.select(*named(day=day)).distinct()
+    widened = days.selectExpr(f"explode(sequence(day - {before}, day + {after})) AS day")
+    return sorted({row.day for row in widened.collect()})
+
+
+def even_cuts(rows: DataFrame, column: str, count: int) -> list[datetime.datetime]:
+    """Pick ``count`` rising times that end about equal shares of the rows, the last ending all."""
+    shares = ", ".join(f"{part / count}D" for part in range(1, count + 1))
+    cuts, latest = rows.selectExpr(
+        f"percentile_approx({column}, array({shares}), 100)", f"max({column})"
+    ).first()
+    ends = [latest or datetime.datetime(1970, 1, 1)]
+    for cut in reversed((cuts or ends * count)[:-1]):
+        ends.insert(0, min(cut, ends[0] - datetime.timedelta(microseconds=1)))
+    return ends
+
+
+def between_cuts(
+    rows: DataFrame, column: str, after: datetime.datetime | None, until: datetime.datetime
+) -> DataFrame:
+    """Keep the rows with ``column`` in ``(after, until]``; None leaves the start open."""
+    rows = rows.where(f"{column} <= TIMESTAMP_NTZ '{until}'")
+    return rows if after is None else rows.where(f"{column} > TIMESTAMP_NTZ '{after}'")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.functions.expressions import named
 from ledgersift.rules import catalog, features, scoring
 from ledgersift.rules.screening import screen, screen_by_account
 from ledgersift.rules.thresholds import report_unusable_sets
@@ -61,7 +62,9 @@ def custom_rule_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     watched = watched_address_rule(read_table(spark, data_dir, "watched_addresses"))
     rules = [*catalog.RULES, watched]
     alerts = screen(read_transfers(spark, data_dir), rules=rules)
-    return scoring.risk_scores(alerts, rules, n_watched=f"count_if(rule = '{watched.code}')")
+    return alerts.groupBy("user_id").agg(
+        *scoring.score_columns(rules), *named(n_watched=f"count_if(rule = '{watched.code}')")
+    )
 
 
 def account_threshold_screening(

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import HAS_USER, named, quoted
@@ -20,22 +20,22 @@ def _points(column: str, table: Mapping[str, int]) -> str:
 WEIGHT = _points("severity", SEVERITY_WEIGHTS)
 
 
-def risk_scores(
-    alerts: DataFrame, rules: Sequence[Rule] = RULES, by: Sequence[str] = (), **extra: str
-) -> DataFrame:
-    """Add up the alerts of each flagged user into ``risk_score``, ``n_flags`` and ``top_rule``.
+def score_columns(rules: Sequence[Rule] = RULES) -> list[Column]:
+    """Return the aggregates ``risk_score``, ``n_flags`` and ``top_rule`` over a user's alerts.
 
     ``top_rule`` is the rule of the heaviest single alert. Among equals it is the last in
-    ``rules``, and among rules not listed there the last in the alphabet. ``extra`` adds further
-    SQL aggregates over the user's alerts.
+    ``rules``, and among rules not listed there the last in the alphabet.
     """
     position = _points("rule", {rule.code: at for at, rule in enumerate(rules, 1)})
     heaviest = f"max(named_struct('weight', {WEIGHT}, 'position', {position}, 'rule', rule))"
-    users = alerts.where(HAS_USER).groupBy(*by, "user_id")
-    return users.agg(
-        *named(risk_score=f"sum({WEIGHT})", n_flags="count(*)", top_rule=f"{heaviest}.rule"),
-        *named(**extra),
-    )
+    return named(risk_score=f"sum({WEIGHT})", n_flags="count(*)", top_rule=f"{heaviest}.rule")
+
+
+def risk_scores(
+    alerts: DataFrame, rules: Sequence[Rule] = RULES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add up any alert table into one row per flagged user, within each group of ``by``."""
+    return alerts.where(HAS_USER).groupBy(*by, "user_id").agg(*score_columns(rules))
 
 
 def highest_first(scores: DataFrame) -> DataFrame:
@@ -47,3 +47,15 @@ def with_risk_score(users: DataFrame, alerts: DataFrame) -> DataFrame:
     """Add ``risk_score`` to a table with one row per user; it is 0 without alerts."""
     scores = risk_scores(alerts).select("user_id", "risk_score")
     return users.join(scores, "user_id", "left").fillna({"risk_score": 0})
+
+
+def at_or_above(histogram: DataFrame, **counts: str) -> DataFrame:
+    """Accumulate ``counts`` from the top of a table with one row per distinct ``risk_score``.
+
+    Users are never ranked directly. It takes about d * d / 8 alerts to make d distinct scores, so
+    the histogram stays small enough for one task whatever the size of the ledger.
+    """
+    from_top = "OVER (ORDER BY risk_score DESC)"
+    return histogram.select(
+        "*", *named(**{name: f"sum({column}) {from_top}" for name, column in counts.items()})
+    )

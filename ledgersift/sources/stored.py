@@ -54,23 +54,45 @@ class StoredTable:
         """Return the last finished version, or -1 if there is none."""
         return max((part.version for part in self._parts()), default=-1)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Return the table as it is now, or as it was just before version ``before``."""
+    def read(self, before: int | None = None, where: str = "true") -> DataFrame:
+        """Return the table as it is now, or as it was just before version ``before``.
+
+        ``where`` is applied before the changes are, so in a keyed table it may name only keys.
+        """
         parts = [part for part in self._parts() if before is None or part.version < before]
         parts = self._since_snapshot(parts)
-        rows = self._scan(parts).where("NOT _removed")
+        rows = self._scan(parts).where(f"NOT _removed AND ({where})")
         if self.keys and len(parts) > 1:
-            newest = self._scan(parts[1:]).groupBy(*self.keys).agg(*named(_newest="max(_version)"))
+            changes = self._scan(parts[1:]).where(where)
+            newest = changes.groupBy(*self.keys).agg(*named(_newest="max(_version)"))
             rows = skew_join(rows, newest, self.keys, "left_anti", "_version < _newest")
         return rows.drop("_version", "_removed")
 
+    def lookup(
+        self, wanted: DataFrame, before: int | None = None, where: str = "true"
+    ) -> DataFrame:
+        """Like ``read``, but only the rows that agree with a row of ``wanted`` in its columns."""
+        return skew_join(self.read(before, where), wanted.distinct(), wanted.columns, "left_semi")
+
     def written(self, version: int) -> DataFrame:
         """Return the rows that ``version`` inserted or updated."""
         return self._scan([_Part(version)]).where("NOT _removed").drop("_version", "_removed")
 
-    def touched(self, version: int) -> DataFrame:
-        """Return the keys that ``version`` wrote or removed, possibly more than once."""
-        return self._scan([_Part(version)]).select(*self.keys)
+    def touched_since(self, version: int) -> DataFrame:
+        """Return the keys written or removed by ``version`` and later ones, possibly repeated."""
+        parts = [part for part in self._parts() if part.version >= version and not part.is_snapshot]
+        return self._scan(parts).select(*self.keys)
+
+    def accumulate(self, version: int, rows: DataFrame, **aggregates: str) -> None:
+        """Commit, for each key in ``rows``, the SQL ``aggregates`` of its stored and new rows."""
+        both = union_all([self.lookup(rows.select(*self.keys), version), rows])
+        self.commit(version, both.groupBy(*self.keys).agg(*named(**aggregates)))
+
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> int:
+        """Commit the next version and return it; meant for changes that are harmless to repeat."""
+        version = self.latest_version() + 1
+        self.commit(version, rows, replacing)
+        return version
 
     def commit(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store ``rows`` as ``version``; keys in ``replacing`` that have no new row are removed."""
@@ -84,7 +106,8 @@ class StoredTable:
 
         earlier = self._since_snapshot([part for part in parts if part.version < version])
         if self.keys and len(earlier) >= self.snapshot_every:
-            kept = skew_join(self.read(version), self.touched(version), self.keys, "left_anti")
+            replaced = self.touched_since(version)
+            kept = skew_join(self.read(version), replaced, self.keys, "left_anti")
             whole = kept.unionByName(self.written(version))
             self._write(_Part(version, True), whole.selectExpr("*", "false AS _removed"))
 

@@ -36,12 +36,16 @@ def conform(table: DataFrame) -> DataFrame:
     return table.select(*named(**columns))
 
 
+def format_of(path: str) -> str:
+    """Tell from a path's ending whether it holds ``"csv"``; anything else is ``"parquet"``."""
+    return "csv" if path.rstrip("/").lower().endswith((".csv", ".csv.gz")) else "parquet"
+
+
 def read_transactions(
     spark: SparkSession, path: str, file_format: str | None = None, multiline: bool = True
 ) -> DataFrame:
     """Read transactions from ``"csv"`` or ``"parquet"``; by default the path's ending decides."""
-    if file_format is None:
-        file_format = "csv" if path.rstrip("/").endswith((".csv", ".csv.gz")) else "parquet"
+    file_format = file_format or format_of(path)
     if file_format == "csv":
         return conform(read_csv_text(spark, path, multiline))
     if file_format == "parquet":

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.graph import flows, rings, similarity, trails
+from ledgersift.graph import communities, flows, rings, similarity, trails
 from ledgersift.rules.queries import all_flags
 from ledgersift.rules.scoring import risk_scores
 from ledgersift.session import fresh_folder
@@ -74,5 +74,10 @@ def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.address_rank(_hops(spark, data_dir))
 
 
+def flow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the network of users and addresses into densely connected communities."""
+    return communities.flow_communities(read_transfers(spark, data_dir), _hops(spark, data_dir))
+
+
 def _hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chain_hops")

@@ -10,7 +10,7 @@ from ledgersift.reports import audit, cases, dashboard, profiles, quality, sketc
 from ledgersift.rules.queries import all_flags
 from ledgersift.rules.scoring import risk_scores
 from ledgersift.session import fresh_folder
-from ledgersift.sources.tables import publish, read_table, read_transfers
+from ledgersift.sources.tables import publish, read_outside_alerts, read_table, read_transfers
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def alerts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the label, count and worst severity of each rule, over own and outside alerts."""
-    outside = read_table(spark, data_dir, "outside_flags").withColumnRenamed("rule_code", "rule")
+    outside = read_outside_alerts(spark, data_dir)
     return dashboard.rule_summary(all_flags(spark, data_dir).unionByName(outside))
 
 

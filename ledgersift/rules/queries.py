@@ -8,7 +8,7 @@ from ledgersift.rules.screening import screen, screen_by_account
 from ledgersift.rules.thresholds import report_unusable_sets
 from ledgersift.rules.watchlist import watched_address_rule
 from ledgersift.session import fresh_folder
-from ledgersift.sources.tables import read_table, read_transfers
+from ledgersift.sources.tables import read_outside_alerts, read_table, read_transfers
 
 
 def large_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,7 @@ def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_flag_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score users on the alerts that other systems and staff raised."""
-    alerts = read_table(spark, data_dir, "outside_flags").withColumnRenamed("rule_code", "rule")
-    return scoring.risk_scores(alerts, rules=())
+    return scoring.risk_scores(read_outside_alerts(spark, data_dir), rules=())
 
 
 def custom_rule_screening(spark: SparkSession, data_dir: str) -> DataFrame:

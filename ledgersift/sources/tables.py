@@ -56,6 +56,11 @@ def read_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transfers")
 
 
+def read_outside_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the alerts of other systems and staff, with the same columns as our own."""
+    return read_table(spark, data_dir, "outside_flags").withColumnRenamed("rule_code", "rule")
+
+
 def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, replacing an earlier one, and read it."""
     rows.write.option("partitionOverwriteMode", "static").parquet(

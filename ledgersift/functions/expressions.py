@@ -4,9 +4,6 @@ Times are ``timestamp_ntz`` values that mean UTC. Nothing here converts them to
 so no result depends on the session's time zone.
 """
 
-import datetime
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,9 +45,3 @@ def ratio_of(part: str, whole: str) -> str:
 def hours(count: str | int) -> str:
     """Return an interval of ``count`` hours, where ``count`` is a number or an expression."""
     return f"make_dt_interval(0, {count})"
-
-
-def is_one_of_days(column: str, days: Iterable[datetime.date]) -> str:
-    """Return a condition on a date column that Spark can use to skip partitions."""
-    literals = ", ".join(f"DATE '{day}'" for day in days)
-    return f"{column} IN ({literals})" if literals else "false"

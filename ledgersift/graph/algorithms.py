@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import named
 from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
-from ledgersift.operators.lineage import Keep, checkpoint, keep_and_measure, materialize
+from ledgersift.operators.lineage import Keep, LoopState, checkpoint, keep_and_measure, materialize
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def lowest_reaching(links: DataFrame, symmetric: bool = False) -> DataFrame:
 
     start = links.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (node, label)")
     # A checkpoint inherits its plan's size estimate, which a self-join squares at every step.
-    return relax(start, ["node"], ["label"], offers, keep=materialize)
+    return relax(start, ["node"], ["label"], offers, keep=LoopState())
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -91,8 +92,9 @@ def strong_components(links: DataFrame) -> DataFrame:
     no cycle. Both kinds are removed and the rest is labelled again.
     """
     found = [links.selectExpr("src AS node", "src AS component").limit(0)]
+    keep = LoopState()
     while True:
-        links, n_links = keep_and_measure(_without_dead_ends(links))
+        links, n_links = keep_and_measure(_without_dead_ends(links), keep=keep)
         if not n_links:
             return union_all(found)
         # Even numbers form the graph and odd numbers its reverse, so one run labels both.
@@ -109,7 +111,8 @@ def strong_components(links: DataFrame) -> DataFrame:
                 )
             )
         )
-        found.append(ends.where("ancestor = descendant").selectExpr("node", "ancestor AS component"))
+        complete = ends.where("ancestor = descendant")
+        found.append(complete.selectExpr("node", "ancestor AS component"))
         open_ends = ends.where("ancestor != descendant")
         links = skew_join(links, open_ends.withColumnRenamed("node", "src"), ["src"])
         links = skew_join(
@@ -144,7 +147,7 @@ def page_rank(
         for _ in range(steps):
             moved = skew_join(shares, visits, ["node"])
             arrivals = moved.selectExpr("dst AS node", "visits * share AS visits")
-            visits = union_all([arrivals, *joining]).groupBy("node").agg(*named(visits="sum(visits)"))
+            visits = _added_up([arrivals, *joining])
         return visits
 
     first = materialize(walk(starters, steps_per_block - 1, starters))
@@ -156,22 +159,20 @@ def page_rank(
             "coalesce(max(visits / first_visits), 0)",
         )
         blocks.append(block.drop("first_visits"))
-    visits = union_all(blocks).groupBy("node").agg(*named(visits="sum(visits)"))
-    visits, mean = keep_and_measure(visits, "coalesce(avg(visits), 1)")
+    visits, mean = keep_and_measure(_added_up(blocks), "coalesce(avg(visits), 1)")
     return visits.selectExpr("node", f"visits / {mean}D AS rank")
 
 
 def number_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Swap the names in ``src`` and ``dst`` for numbers, which are far cheaper to iterate on.
 
-    Returns the table of ``name`` and ``node``, and the links. Numbers are in scrambled order, as
-    label jumping needs.
+    Returns the table of ``name`` and ``node``, and the links. Hubs get the lowest numbers, as their
+    labels spread fastest. Nodes of similar degree are in scrambled order, as label jumping needs.
     """
-    names = links.selectExpr("explode(array(src, dst)) AS name").distinct()
-    scrambled = names.select("*", *named(position="xxhash64(name)"))
+    degrees = links.selectExpr("explode(array(src, dst)) AS name").groupBy("name").count()
     nodes = materialize(
-        scrambled.sortWithinPartitions("position", "name").selectExpr(
-            "name", "monotonically_increasing_id() AS node"
+        degrees.sortWithinPartitions(F.xxhash64("name"), "name").selectExpr(
+            "name", "shiftleft(63 - floor(log2(count)), 55) + monotonically_increasing_id() AS node"
         )
     )
     for end in ("src", "dst"):
@@ -180,6 +181,10 @@ def number_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, materialize(links)
 
 
+def _added_up(visits: Sequence[DataFrame]) -> DataFrame:
+    return union_all(visits).groupBy("node").agg(*named(visits="sum(visits)"))
+
+
 def _without_dead_ends(links: DataFrame) -> DataFrame:
     paid = links.selectExpr("dst AS src").distinct()
     paying = links.selectExpr("src AS dst").distinct()

@@ -29,7 +29,8 @@ def flow_communities(transactions: DataFrame, chain_hops: DataFrame) -> DataFram
     members = materialize(
         modularity_communities(links.selectExpr("*", "1L AS weight"))
         .join(nodes, "node")
-        .select("community", *named(node_type="split(name, ':', 2)[0]", node_id="split(name, ':', 2)[1]"))
+        .selectExpr("community", "split(name, ':', 2) AS parts")
+        .selectExpr("community", "parts[0] AS node_type", "parts[1] AS node_id")
     )
     communities = members.groupBy("community").agg(
         *named(
@@ -44,8 +45,8 @@ def flow_communities(transactions: DataFrame, chain_hops: DataFrame) -> DataFram
 def modularity_communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Give each ``node`` of undirected, weighted links a ``community`` by greedy merging.
 
-    In every step all communities choose a neighbour at once, and the graph contracts along the
-    merges, so each step works on a smaller graph. Merging stops when a whole step would raise
+    In every step all communities choose a neighbour at once, and merged ones become a single node,
+    so each step works on a smaller graph. Merging stops when a whole step would raise
     the modularity by less than ``min_gain``.
     """
     graph, total_weight = keep_and_measure(

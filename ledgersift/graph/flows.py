@@ -58,12 +58,8 @@ def circular_flows(chain_hops: DataFrame) -> DataFrame:
     members = materialize(strong_components(links.select("src", "dst")).join(nodes, "node"))
     inside = skew_join(links, members.selectExpr("node AS src", "component"), ["src"])
     inside = skew_join(inside, members.selectExpr("node AS dst", "component"), ["dst", "component"])
-    groups = (
-        union_all([members, inside])
-        .groupBy("component")
-        .agg(*named(group_id="min(name)", group_size="count(name)", internal_usd=total_of("weight")))
-        .where("group_size > 1")
-    )
+    figures = named(group_id="min(name)", group_size="count(name)", internal_usd=total_of("weight"))
+    groups = union_all([members, inside]).groupBy("component").agg(*figures).where("group_size > 1")
     return skew_join(members, groups, ["component"]).selectExpr(
         "name AS address", "group_id", "group_size", "internal_usd"
     )

@@ -6,7 +6,7 @@ from ledgersift.functions.expressions import named
 from ledgersift.graph.algorithms import lowest_reaching
 from ledgersift.operators.joins import skew_join, union_all
 from ledgersift.operators.lanes import SplitKeys
-from ledgersift.operators.lineage import keep_and_measure, materialize
+from ledgersift.operators.lineage import LoopState, keep_and_measure, materialize
 from ledgersift.rules.features import address_payers
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
 
@@ -36,13 +36,14 @@ def ring_cores(
     transactions: DataFrame, thresholds: Thresholds = DEFAULTS, min_addresses: int = 2
 ) -> DataFrame:
     """Peel the shared-address network until every user pays several addresses that stay shared."""
-    core, size = keep_and_measure(_payers_of_crowds(transactions, thresholds.shared_min_users))
-    lane = SplitKeys()
+    keep, lane, min_users = LoopState(), SplitKeys(), thresholds.shared_min_users
+    core, size = keep_and_measure(_payers_of_crowds(transactions, min_users), keep=keep)
     while True:
-        core = lane.totals(core.select("user_id", "to_address"), ["user_id"], user_degree="count(*)")
-        core = core.where(f"user_degree >= {min_addresses}")
-        core = lane.totals(core, ["to_address"], address_degree="count(*)")
-        core, left = keep_and_measure(core.where(f"address_degree >= {thresholds.shared_min_users}"))
+        links = core.select("user_id", "to_address")
+        links = lane.totals(links, ["user_id"], user_degree="count(*)")
+        links = links.where(f"user_degree >= {min_addresses}")
+        links = lane.totals(links, ["to_address"], address_degree="count(*)")
+        core, left = keep_and_measure(links.where(f"address_degree >= {min_users}"), keep=keep)
         if left == size:
             return core
         size = left

@@ -114,4 +114,5 @@ def _minhash_peers(payers: DataFrame) -> DataFrame:
 
 
 def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    return skew_join(skew_join(pairs, sizes, ["user_id"]), sizes.toDF("peer_id", "peer_size"), ["peer_id"])
+    with_own = skew_join(pairs, sizes, ["user_id"])
+    return skew_join(with_own, sizes.toDF("peer_id", "peer_size"), ["peer_id"])

@@ -16,7 +16,8 @@ WHERE payer IS NOT NULL AND payee IS NOT NULL GROUP BY ALL
 USER_RINGS = f"""
 WITH RECURSIVE payers AS MATERIALIZED (SELECT * FROM ({ADDRESS_PAYERS}) WHERE n_users >= 5),
 neighbours AS MATERIALIZED (
-    SELECT DISTINCT a.to_address, b.to_address AS other FROM payers a JOIN payers b USING (user_id)),
+    SELECT DISTINCT a.to_address, b.to_address AS other
+    FROM payers a JOIN payers b USING (user_id)),
 reach(to_address, anchor) AS (
     SELECT to_address, min(user_id) FROM payers GROUP BY to_address
     UNION SELECT other, anchor FROM reach JOIN neighbours USING (to_address))

@@ -71,8 +71,9 @@ def round_trips(
     hops = skew_join(_dated_hops(chain_hops).distinct(), mingling, ["from_address"], "left_anti")
     hops = materialize(hops)
     homes = accounts.selectExpr("user_id", "deposit_address AS home").dropna()
+    relays = hops.selectExpr("from_address AS to_address").distinct()
     sent = payments(transactions).where("ts IS NOT NULL")
-    sent = skew_join(sent, hops.selectExpr("from_address AS to_address"), ["to_address"], "left_semi")
+    sent = skew_join(sent, relays, ["to_address"], "left_semi")
     sent = materialize(
         skew_join(sent.select("tx_id", "user_id", "to_address", "ts"), homes, ["user_id"])
     )

@@ -21,7 +21,7 @@ def ranking_quality(users: DataFrame, label: str, scores: Sequence[str]) -> dict
         .agg(*named(positives=f"count_if({label})", negatives=f"count_if(NOT {label})"))
     )
     ranked = SplitKeys().running(
-        histogram, ["score"], ["value"], unique=True, negatives_up_to=("sum", "negatives")
+        histogram, ["score"], ["value"], few_ties=True, negatives_up_to=("sum", "negatives")
     )
     well_ordered = "sum(positives * (negatives_up_to - negatives / 2))"
     quality = ranked.groupBy("score").agg(

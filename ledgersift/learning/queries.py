@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 def user_anomaly_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score how unusual each user is, beside the risk score; verdicts only judge the result."""
+    """Score how unusual each user is, beside the risk score; verdicts only test the result."""
     output_dir = output_dir or fresh_folder(spark, "anomalies")
     features = behaviour_features(read_transfers(spark, data_dir))
     users = materialize(with_risk_score(features, all_flags(spark, data_dir)))
@@ -78,8 +78,8 @@ def learned_rule_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_rulebook_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the three most relevant rulebook passages to each own and outside alert."""
-    alerts = materialize(all_flags(spark, data_dir).unionByName(read_outside_alerts(spark, data_dir)))
-    return rulebook.rulebook_context(alerts, read_table(spark, data_dir, "documents"))
+    alerts = all_flags(spark, data_dir).unionByName(read_outside_alerts(spark, data_dir))
+    return rulebook.rulebook_context(materialize(alerts), read_table(spark, data_dir, "documents"))
 
 
 def _report(spark: SparkSession, report: dict, output_dir: str) -> None:

@@ -22,6 +22,7 @@ K1, B = 1.2, 0.75
 
 _PASSAGE = quoted(rf"(?:\S++\s*+){{1,{PASSAGE_WORDS}}}+")
 _WORD = quoted(rf"\p{{L}}{{{TERM_LENGTH},}}+")
+_N_TERMS = f"(length(word) - {TERM_LENGTH - 1})"
 
 
 def rulebook_context(alerts: DataFrame, documents: DataFrame, n_passages: int = 3) -> DataFrame:
@@ -36,10 +37,9 @@ def rulebook_context(alerts: DataFrame, documents: DataFrame, n_passages: int =
 def best_passages(searches: DataFrame, documents: DataFrame, n_passages: int) -> DataFrame:
     """Rank all passages of ``documents`` for each ``rule``, given as weighted ``word`` rows."""
     wanted = materialize(_terms(searches).groupBy("rule", "term").agg(*named(weight="sum(weight)")))
+    cut = f"posexplode(regexp_extract_all(text, {_PASSAGE}, 0)) AS (passage_no, passage)"
     passages, corpus = keep_and_measure(
-        documents.hint("rebalance", "doc_id").selectExpr(
-            "doc_id", f"posexplode(regexp_extract_all(text, {_PASSAGE}, 0)) AS (passage_no, passage)"
-        ),
+        documents.hint("rebalance", "doc_id").selectExpr("doc_id", cut),
         "struct(count(*) AS size, coalesce(avg(length(passage)), 1) AS mean_length)",
     )
     words = passages.selectExpr(
@@ -71,7 +71,7 @@ def _typical_words(alerts: DataFrame) -> DataFrame:
     return (
         skew_join(uses.groupBy("rule", "word").count(), sizes, ["rule"])
         .where(f"count >= {TYPICAL_WORD_SHARE} * n_alerts")
-        .select("rule", "word", *named(weight=f"count / n_alerts / (length(word) - {TERM_LENGTH - 1})"))
+        .select("rule", "word", *named(weight=f"count / n_alerts / {_N_TERMS}"))
     )
 
 
@@ -80,5 +80,5 @@ def _words(text: str) -> str:
 
 
 def _terms(words: DataFrame) -> DataFrame:
-    starts = words.selectExpr("*", f"explode(sequence(1, length(word) - {TERM_LENGTH - 1})) AS at")
+    starts = words.selectExpr("*", f"explode(sequence(1, {_N_TERMS})) AS at")
     return starts.selectExpr("*", f"substring(word, at, {TERM_LENGTH}) AS term")

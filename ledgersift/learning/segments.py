@@ -17,6 +17,8 @@ from ledgersift.session import concurrently, shuffle_partitions
 # K-means can settle in a poor local optimum, so it starts from each of these seeds.
 SEEDS = (1, 2, 3, 4)
 ORDERING_FEATURE = "outflow_usd"
+# With fewer points a task spends more time starting than computing.
+POINTS_PER_TASK = 10_000
 
 Point = list[float]
 
@@ -45,7 +47,8 @@ class PeerGroups:
             .agg(*named(mean=f"array({averages})"))
             .collect()
         )
-        groups.sort(key=lambda row: (row.mean[list(SIZE_FEATURES).index(ORDERING_FEATURE)], row.mean))
+        ordering = list(SIZE_FEATURES).index(ORDERING_FEATURE)
+        groups.sort(key=lambda row: (row.mean[ordering], row.mean))
         means = [list(map(steady, row.mean)) for row in groups]
         return cls(scaling, [centres[row.centre] for row in groups], means)
 
@@ -72,11 +75,9 @@ class PeerGroups:
 def _centres(points: DataFrame, n_groups: int) -> list[Point]:
     """Fit on the distinct points in a fixed layout, which makes the seeded starts repeatable."""
     spark = points.sparkSession
+    n_tasks = min(shuffle_partitions(spark), 1 + points.count() // POINTS_PER_TASK)
     weighted, n_points = keep_and_measure(
-        points.groupBy("point")
-        .count()
-        .repartition(shuffle_partitions(spark), "point")
-        .sortWithinPartitions("point"),
+        points.groupBy("point").count().repartition(n_tasks, "point").sortWithinPartitions("point"),
         keep=checkpoint,
     )
     if n_points <= n_groups:

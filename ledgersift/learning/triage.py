@@ -51,7 +51,8 @@ def examples(
         .join(flagged, "user_id", "left")
         .fillna(0, [*RULE_CODES, "risk_score"])
         .join(verdicts, "user_id", "left")
-        .select("user_id", *named(cohort=cohort, label="coalesce(early, ever)"), "risk_score", *INPUTS)
+        .select("*", *named(cohort=cohort, label="coalesce(early, ever)"))
+        .select("user_id", "cohort", "label", "risk_score", *INPUTS)
     )
 
 
@@ -63,7 +64,8 @@ def fit(users: DataFrame) -> PipelineModel:
     """
     scaling = Scaling.fit(users, INPUTS)
     average = named(**{name: f"{mean}D" for name, mean in scaling.means.items()})
-    prior = users.sparkSession.range(2, numPartitions=1).select(*average, *named(target="double(id)"))
+    both_labels = users.sparkSession.range(2, numPartitions=1)
+    prior = both_labels.select(*average, *named(target="double(id)"))
     train = users.where("cohort = 'train'").selectExpr(*INPUTS, "double(label) AS target")
     train = train.unionByName(prior)
 

@@ -4,7 +4,7 @@ A window partitioned by account is the cheapest way to follow ordinary accounts:
 serves any number of windows and aggregates. It is also a bottleneck when an omnibus account or a
 service address holds a third of the table. ``per_key`` therefore runs the same computation in two
 lanes. Ordinary keys stay whole and use plain windows. Busy keys are pre-aggregated and cut into
-ranges over the whole cluster. Both lanes are exact, so the choice of lane only affects speed.
+slices over the whole cluster. Both lanes are exact, so the choice of lane only affects speed.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import named
 from ledgersift.operators.joins import skew_join, union_all
-from ledgersift.operators.lineage import materialize
+from ledgersift.operators.lineage import estimated_bytes, materialize
 from ledgersift.session import shuffle_partitions
 
 BUSY_ROWS_SETTING = "spark.ledgersift.busyKeyRows"
-DEFAULT_BUSY_ROWS = 25_000
+DEFAULT_BUSY_ROWS = 50_000
 # A key of exactly the busy size is seen this often in the probe, which sizes it within about 6%.
 PROBE_HITS = 250
+# An input this small fits in one task as a whole, so it is not probed.
+SMALL_INPUT_SETTING = "spark.ledgersift.smallInputBytes"
+DEFAULT_SMALL_INPUT = 8 * 2**20
 
 # "sum", "min" or "max", and the SQL expression that it accumulates.
 Fold = tuple[str, str]
@@ -36,17 +39,19 @@ _TWICE_MEDIAN = (
 class Lane(Protocol):
     """Adds per-group figures to every row. ``keys`` must include the key given to ``per_key``."""
 
+    splits_keys: bool
+
     def running(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        unique: bool = False,
+        few_ties: bool = False,
         **folds: Fold,
     ) -> DataFrame:
         """Accumulate each fold up to the row, along ``order``; rows that tie count together.
 
-        ``unique`` promises that no rows of a group tie, which saves a shuffle and a join.
+        ``few_ties`` promises that no large number of rows tie, which saves a shuffle and a join.
         """
 
     def totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -61,7 +66,9 @@ class Lane(Protocol):
 class WholeKeys:
     """The lane of keys that fit in a task."""
 
-    def running(self, rows, keys, order, unique=False, **folds):
+    splits_keys = False
+
+    def running(self, rows, keys, order, few_ties=False, **folds):
         so_far = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns(
             {name: F.expr(f"{fold}({value})").over(so_far) for name, (fold, value) in folds.items()}
@@ -81,56 +88,28 @@ class WholeKeys:
 class SplitKeys:
     """The lane of keys of any size."""
 
-    def running(self, rows, keys, order, unique=False, **folds):
-        if unique:
+    splits_keys = True
+
+    def running(self, rows, keys, order, few_ties=False, **folds):
+        if few_ties:
             steps = rows.select("*", *named(**{name: value for name, (_, value) in folds.items()}))
-            return self._accumulate(steps, keys, order, folds)
+            return _accumulate(steps, keys, order, folds)
         steps = rows.groupBy(*keys, *order).agg(
             *named(**{name: f"{fold}({value})" for name, (fold, value) in folds.items()})
         )
-        return skew_join(rows, self._accumulate(steps, keys, order, folds), [*keys, *order])
+        return skew_join(rows, _accumulate(steps, keys, order, folds), [*keys, *order])
 
     def totals(self, rows, keys, **aggregates):
         return skew_join(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys)
 
     def twice_median(self, rows, keys, value, name):
         counts = rows.groupBy(*keys, value).agg(*named(_count="count(*)"))
-        ranked = self.running(counts, keys, [value], unique=True, _rank=("sum", "_count"))
+        ranked = self.running(counts, keys, [value], few_ties=True, _rank=("sum", "_count"))
         ranked = self.totals(ranked, keys, _size="sum(_count)")
         middle = _TWICE_MEDIAN.format(value=value, over="")
         medians = materialize(ranked.groupBy(*keys).agg(*named(**{name: middle})))
         return skew_join(rows, medians, keys)
 
-    @staticmethod
-    def _accumulate(steps, keys, order, folds):
-        """Cut the ordered steps into even slices and start each from the total of those before.
-
-        The cuts come from a random sample, so the slices are written down before they are read
-        twice. Only one row per group and slice meets the other rows of its group.
-        """
-        n_slices = shuffle_partitions(steps.sparkSession)
-        sliced = materialize(
-            steps.repartitionByRange(n_slices, *keys, *order).select(
-                "*", *named(_slice="spark_partition_id()", _is_step="true")
-            )
-        )
-        combined = {name: f"{fold}({name})" for name, (fold, _) in folds.items()}
-        earlier = (
-            Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        )
-        openings = (
-            sliced.groupBy(*keys, "_slice")
-            .agg(*named(**combined, _is_step="false"))
-            .withColumns({name: F.expr(sql).over(earlier) for name, sql in combined.items()})
-        )
-        accumulated = WholeKeys().running(
-            union_all([sliced, openings]).repartitionById(n_slices, "_slice"),
-            ["_slice", *keys],
-            ["_is_step", *order],
-            **{name: (fold, name) for name, (fold, _) in folds.items()},
-        )
-        return accumulated.where("_is_step").drop("_slice", "_is_step")
-
 
 def busy_keys(rows: DataFrame, key: str) -> list:
     """Estimate which values of ``key`` have too many rows for one task.
@@ -139,6 +118,8 @@ def busy_keys(rows: DataFrame, key: str) -> list:
     no bigger than an average partition.
     """
     spark = rows.sparkSession
+    if estimated_bytes(rows) < int(spark.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT))):
+        return []
     busy_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
     fraction = min(1.0, PROBE_HITS / busy_rows)
     sizes = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
@@ -164,3 +145,40 @@ def per_key(
     is_busy = F.col(key).isNotNull() & F.col(key).isin(busy)
     ordinary = compute(rows.where(~is_busy).repartition(key), WholeKeys())
     return ordinary.unionByName(compute(rows.where(is_busy), SplitKeys()))
+
+
+def _accumulate(
+    steps: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
+) -> DataFrame:
+    """Cut the ordered steps into slices and start each slice from the total of those before it.
+
+    Only one row per group and slice ever meets the other rows of its group.
+    """
+    combined = {name: f"{fold}({name})" for name, (fold, _) in folds.items()}
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+    def with_openings(sliced: DataFrame) -> DataFrame:
+        openings = (
+            sliced.groupBy(*keys, "_slice")
+            .agg(*named(**combined, _is_step="false"))
+            .withColumns({name: F.expr(sql).over(earlier) for name, sql in combined.items()})
+        )
+        return union_all([sliced.selectExpr("*", "true AS _is_step"), openings])
+
+    if [dict(steps.dtypes)[column] for column in order] == ["timestamp_ntz"]:
+        # The steps are instants, of which a minute has only so many.
+        minute = f"({order[0]} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MINUTE"
+        spread = with_openings(steps.select("*", *named(_slice=minute)))
+    else:
+        # Spark draws the cuts from a random sample, so they are fixed before being read twice.
+        n_slices = shuffle_partitions(steps.sparkSession)
+        ranges = steps.repartitionByRange(n_slices, *keys, *order)
+        sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
+        spread = with_openings(sliced).repartitionById(n_slices, "_slice")
+    accumulated = WholeKeys().running(
+        spread,
+        ["_slice", *keys],
+        ["_is_step", *order],
+        **{name: (fold, name) for name, (fold, _) in folds.items()},
+    )
+    return accumulated.where("_is_step").drop("_slice", "_is_step")

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 
 from ledgersift.functions.expressions import named
 from ledgersift.session import fresh_folder, shared_folder
@@ -12,21 +12,34 @@ from ledgersift.sources.filesystem import hadoop_path
 Keep = Callable[[DataFrame], DataFrame]
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a scratch Parquet table that lasts until the application ends.
 
     Its readers prune columns, push filters down and know the table's real size.
     """
-    spark = spark or rows.sparkSession
-    scratch = fresh_folder(spark, "scratch")
-    rows.write.parquet(scratch)
-    filesystem, path = hadoop_path(spark, scratch)
-    filesystem.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(scratch)
+    return LoopState()(rows)
+
+
+class LoopState:
+    """Materializes one state of a loop after another, deleting each once the next is written."""
+
+    def __init__(self) -> None:
+        self._latest = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        scratch = fresh_folder(spark, "scratch")
+        rows.write.parquet(scratch)
+        filesystem, written = hadoop_path(spark, scratch)
+        filesystem.deleteOnExit(written)
+        if self._latest is not None:
+            filesystem.delete(self._latest, True)
+        self._latest = written
+        return spark.read.schema(rows.schema).parquet(scratch)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a reliable checkpoint; cheaper than a table for a loop's state."""
+    """Compute ``rows`` once, as a reliable checkpoint, which is quicker to start than a table."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -38,3 +51,8 @@ def keep_and_measure(
     observation = Observation()
     kept = keep(rows.observe(observation, *named(metric=metric)))
     return kept, observation.get["metric"]
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the size that Spark expects ``rows`` to have, which is known without running a job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -2,15 +2,24 @@
 
 import datetime
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.expressions import named
+from ledgersift.functions.expressions import DAY, named
 from ledgersift.operators.lanes import Lane
 
 
 def trailing_sum(
-    rows: DataFrame, lane: Lane, keys: Sequence[str], *, at: str, value: str, span: str, name: str
+    rows: DataFrame,
+    lane: Lane,
+    keys: Sequence[str],
+    *,
+    at: str,
+    value: str,
+    span: str,
+    name: str,
+    few_ties: bool = False,
 ) -> DataFrame:
     """Add ``name``, the sum of ``value`` over the group's rows in ``(at - span, at]``.
 
@@ -27,15 +36,30 @@ def trailing_sum(
         .select("*", *named(_moment=f"IF(_leaves, ({at}) + {span}, {at})"))
     )
     step = ("sum", f"IF(_leaves, -({value}), {value})")
-    summed = lane.running(events, keys, ["_moment"], **{name: step})
+    summed = lane.running(events, keys, ["_moment"], few_ties, **{name: step})
     return summed.where("NOT _leaves").drop("_leaves", "_moment")
 
 
-def days_around(rows: DataFrame, day: str, before: int = 0, after: int = 0) -> list[datetime.date]:
-    """List the dates that the expression ``day`` takes, widened by some days on either side."""
-    days = rows.select(*named(day=day)).distinct()
-    widened = days.selectExpr(f"explode(sequence(day - {before}, day + {after})) AS day")
-    return sorted({row.day for row in widened.collect()})
+@dataclass(frozen=True)
+class Days:
+    """Some calendar dates, as SQL conditions with which Spark can skip files and partitions."""
+
+    literals: list[str]
+
+    @classmethod
+    def around(cls, rows: DataFrame, before: int, after: int) -> "Days":
+        """Find the dates of ``ts`` in ``rows``, widened by some days on either side."""
+        days = rows.select(*named(day=f"unix_date({DAY})")).dropna().distinct().collect()
+        widened = {row.day + shift for row in days for shift in range(-before, after + 1)}
+        return cls([f"date_from_unix_date({day})" for day in sorted(widened)])
+
+    def include(self, day: str) -> str:
+        """Return the condition that the column ``day`` holds one of the dates."""
+        return _is_in(day, self.literals)
+
+    def touch_week(self, week_start: str) -> str:
+        """Return the condition that one of the dates lies in the week of ``week_start``."""
+        return _is_in(week_start, [f"trunc({day}, 'week')" for day in self.literals])
 
 
 def even_cuts(rows: DataFrame, column: str, count: int) -> list[datetime.datetime]:
@@ -56,3 +80,7 @@ def between_cuts(
     """Keep the rows with ``column`` in ``(after, until]``; None leaves the start open."""
     rows = rows.where(f"{column} <= TIMESTAMP_NTZ '{until}'")
     return rows if after is None else rows.where(f"{column} > TIMESTAMP_NTZ '{after}'")
+
+
+def _is_in(column: str, values: list[str]) -> str:
+    return f"{column} IN ({', '.join(values)})" if values else "false"

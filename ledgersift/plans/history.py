@@ -10,59 +10,98 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.functions.expressions import DAY, is_one_of_days, named, total_of
+from ledgersift.functions.expressions import DAY, WEEK_START, named, total_of
 from ledgersift.operators.joins import skew_join, union_all
-from ledgersift.operators.lanes import busy_keys, per_key
-from ledgersift.operators.timeline import days_around
+from ledgersift.operators.lanes import Lane, busy_keys, per_key
+from ledgersift.operators.timeline import Days
 from ledgersift.rules import findings
-from ledgersift.rules.features import movements, timed_withdrawals
+from ledgersift.rules.features import movements
 from ledgersift.rules.thresholds import Thresholds, with_limits
-from ledgersift.session import concurrently
 from ledgersift.sources.stored import StoredTable
 
 USER_DAY = ["user_id", "day"]
 
+# What makes a day notable: each is null unless the day met the rule that it speaks for.
+DAY_HIGHLIGHTS = {
+    "busiest": "struct<rank: bigint, day: date, n: bigint>",
+    "peak": "struct<rank: decimal(38,2), ts: timestamp_ntz, usd: decimal(38,2)>",
+    "first_breach_at": "timestamp_ntz",
+    "forwarded": """struct<rank: double, ts: timestamp_ntz, tx_id: bigint, usd: decimal(18,2),
+        sent_usd: decimal(38,2), ratio: double>""",
+}
 
-class AmountTotals:
-    """Each user's findings on large and just-under amounts, which merge from batch to batch."""
 
-    SCHEMA = """user_id string, n_large bigint, max_large_usd decimal(18,2),
-        large_usd decimal(38,2), n_band bigint, first_band array<struct<
-            undated: boolean, ts: timestamp_ntz, tx_id: bigint, usd: decimal(18,2)>>"""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, self.SCHEMA, ["user_id"])
-
-    def add(self, version: int, rows: DataFrame) -> None:
-        """Merge a batch into the totals of its users."""
-        earliest_first = "array_sort(flatten(collect_list(first_band)))"
-        self.table.accumulate(
-            version,
-            union_all([findings.large_amounts(rows), findings.band_amounts(rows)]),
-            n_large="sum(n_large)",
-            max_large_usd="max(max_large_usd)",
-            large_usd="sum(large_usd)",
-            n_band="sum(n_band)",
-            first_band=f"slice({earliest_first}, 1, {findings.BAND_AMOUNTS_SHOWN})",
-        )
+@dataclass(frozen=True)
+class Tally:
+    """Some ``columns`` of a user's stored row, and the aggregates that ``merge`` news into them."""
+
+    columns: str
+    merge: dict[str, str]
+
+
+# Takes its news from ``findings.amount_totals``.
+AMOUNTS = Tally(
+    columns="""n_large bigint, max_large_usd decimal(18,2), large_usd decimal(38,2), n_band bigint,
+        first_band array<struct<
+            undated: boolean, ts: timestamp_ntz, tx_id: bigint, usd: decimal(18,2)>>""",
+    merge={
+        "n_large": "sum(n_large)",
+        "max_large_usd": "max(max_large_usd)",
+        "large_usd": "sum(large_usd)",
+        "n_band": "sum(n_band)",
+        "first_band": f"""slice(
+            array_sort(flatten(collect_list(first_band))), 1, {findings.BAND_AMOUNTS_SHOWN})""",
+    },
+)
+
+# Takes its news from ``outflow_news``. A day that was measured again replaces the stored one.
+OUTFLOW = Tally(
+    columns=f"""outflow_usd decimal(38,2), was_notable boolean, notable_days array<struct<
+        day: date, {", ".join(f"{name}: {kind}" for name, kind in DAY_HIGHLIGHTS.items())}>>""",
+    merge={
+        "outflow_usd": total_of("outflow_usd"),
+        "was_notable": "size(flatten(collect_list(notable_days))) > 0",
+        "notable_days": """concat(
+            filter(flatten(collect_list(notable_days)),
+                   stored -> NOT array_contains(collect_list(day), stored.day)),
+            collect_list(notable_day))""",
+    },
+)
+
+
+class AccountTable:
+    """One stored row per user, made of the given tallies."""
+
+    def __init__(self, spark: SparkSession, path: str, *tallies: Tally) -> None:
+        schema = ", ".join(["user_id string", *(tally.columns for tally in tallies)])
+        self._table = StoredTable(spark, path, schema, ["user_id"])
+        self._merge = {name: sql for tally in tallies for name, sql in tally.merge.items()}
+
+    def add(self, version: int, batch: DataFrame, *news: DataFrame) -> DataFrame:
+        """Merge the ``news`` about the users of ``batch`` into their rows, and return those."""
+        stored = self._table.lookup(batch.select("user_id"), version)
+        merged = union_all([stored, *news]).groupBy("user_id").agg(*named(**self._merge))
+        self._table.commit(version, merged)
+        return self._table.written(version)
 
 
 @dataclass(frozen=True)
 class Remeasured:
-    """The ``stale`` user-days whose windows a batch may have changed, and their new ``facts``."""
+    """A batch's ``logged`` movements, the user-days they made ``stale``, and the new ``facts``."""
 
+    logged: DataFrame
     stale: DataFrame
     facts: DataFrame
 
 
 class MovementLog:
-    """All withdrawals and material deposits, by day, so that no row is ever too late."""
+    """All withdrawals and material deposits, filed by week, so that no row is ever too late."""
 
     SCHEMA = """tx_id bigint, user_id string, ts timestamp_ntz, amount_usd decimal(18,2),
-        outgoing boolean, day date"""
+        outgoing boolean, day date, week_start date"""
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds) -> None:
-        self._table = StoredTable(spark, path, self.SCHEMA, partition_by=["day"])
+        self._table = StoredTable(spark, path, self.SCHEMA, partition_by=["week_start"])
         self._thresholds = thresholds
 
     def add(
@@ -71,9 +110,11 @@ class MovementLog:
         """Log a batch, and apply ``facts_of`` to the ``rule_windows`` of the days that it affects.
 
         A movement changes the trailing windows of the days after it and the forwarding windows of
-        the days before it. Only the partitions that those windows reach into are read.
+        the days before it. Only the days that those windows reach into are read. The batch's own
+        movements are marked ``is_new``.
         """
-        self._table.commit(version, movements(rows).select("*", *named(day=DAY)))
+        filed = movements(rows).select("*", *named(day=DAY, week_start=WEEK_START))
+        self._table.commit(version, filed)
         logged = self._table.written(version)
         after = math.ceil(self._thresholds.velocity_hours / 24)
         before = math.ceil(self._thresholds.forward_hours / 24)
@@ -83,64 +124,46 @@ class MovementLog:
             .groupBy("user_id", *named(day="date_add(day, shift)"))
             .agg(*named(is_stale=f"bool_or(shift BETWEEN {-before} AND {after})"))
         )
-        days = days_around(logged, "day", reach, reach)
-        history = self._table.read(where=is_one_of_days("day", days))
+        earlier = self._table.read(version)
+        if version > 0:
+            days = Days.around(logged, reach, reach)
+            earlier = earlier.where(f"{days.include('day')} AND {days.touch_week('week_start')}")
 
-        def remeasure(moves: DataFrame, lane) -> DataFrame:
+        def remeasure(moves: DataFrame, lane: Lane) -> DataFrame:
             windows = findings.rule_windows(with_limits(moves, self._thresholds), lane)
             return facts_of(windows.where("is_stale"))
 
-        context = skew_join(history, nearby, USER_DAY)
-        facts = per_key(context, "user_id", remeasure, busy_keys(history, "user_id"))
-        return Remeasured(nearby.where("is_stale").select(*USER_DAY), facts)
-
-
-class OutflowHistory:
-    """Each user's total outflow, and the few days on which one of the timed rules was met."""
-
-    DAY_SCHEMA = """user_id string, day date, n_withdrawals bigint, first_breach_at timestamp_ntz,
-        peak struct<rank: decimal(38,2), ts: timestamp_ntz, usd: decimal(38,2)>,
-        forwarded struct<rank: double, ts: timestamp_ntz, tx_id: bigint, usd: decimal(18,2),
-                         sent_usd: decimal(38,2), ratio: double>"""
-    TOTAL_SCHEMA = "user_id string, outflow_usd decimal(38,2)"
-
-    def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds) -> None:
-        self._log = MovementLog(spark, f"{path}/movements", thresholds)
-        self._days = StoredTable(spark, f"{path}/notable_days", self.DAY_SCHEMA, USER_DAY)
-        self._totals = StoredTable(spark, f"{path}/totals", self.TOTAL_SCHEMA, ["user_id"])
-        self._thresholds = thresholds
-
-    def add(self, version: int, rows: DataFrame) -> None:
-        """Take in a batch, adding, changing and removing notable days."""
-
-        def update_days() -> None:
-            days = self._log.add(version, rows, self._notable_days)
-            self._days.commit(version, days.facts, self._days.lookup(days.stale, version))
-
-        sent = timed_withdrawals(rows).selectExpr("user_id", "amount_usd AS outflow_usd")
-        concurrently(
-            rows.sparkSession,
-            update_days,
-            lambda: self._totals.accumulate(version, sent, outflow_usd=total_of("outflow_usd")),
-        )
-
-    def findings_on(self, users: DataFrame) -> DataFrame:
-        """Return what the timed rules find about those ``users`` who have a notable day."""
-        days = with_limits(self._days.lookup(users), self._thresholds)
-        highlights = days.groupBy("user_id").agg(
-            *named(
-                busiest=findings.BUSIEST_DAY,
-                peak="min(peak)",
-                first_breach_at="min(first_breach_at)",
-                forwarded="min(forwarded)",
-            )
+        context = union_all(
+            [
+                logged.select("*", *named(is_stale="true", is_new="true")),
+                skew_join(earlier, nearby, USER_DAY).select("*", *named(is_new="false")),
+            ]
         )
-        return highlights.join(self._totals.read(), "user_id")
-
-    @staticmethod
-    def _notable_days(windows: DataFrame) -> DataFrame:
-        counted = "count_if(outgoing AND window_hours = velocity_hours)"
-        days = windows.groupBy(*USER_DAY, "daily_withdrawal_limit").agg(
-            *named(n_withdrawals=counted, **findings.WINDOW_HIGHLIGHTS)
+        busy = busy_keys(logged.unionByName(earlier), "user_id")
+        stale = nearby.where("is_stale").select(*USER_DAY)
+        return Remeasured(logged, stale, per_key(context, "user_id", remeasure, busy))
+
+
+def outflow_news(windows: DataFrame) -> DataFrame:
+    """Per remeasured user-day: the batch's ``outflow_usd``, and ``notable_day`` if it is one."""
+    once = "outgoing AND window_hours = velocity_hours"
+    days = windows.groupBy(*USER_DAY).agg(
+        *named(
+            **findings.WINDOW_HIGHLIGHTS,
+            n_withdrawals=f"count_if({once})",
+            daily_withdrawal_limit="max(daily_withdrawal_limit)",
+            outflow_usd=total_of("amount_usd", f"{once} AND is_new"),
         )
-        return days.where(f"{findings.IS_BUSY_DAY} OR peak IS NOT NULL OR forwarded IS NOT NULL")
+    )
+    is_notable = " OR ".join(f"{name} IS NOT NULL" for name in DAY_HIGHLIGHTS)
+    return days.select("*", *named(busiest=findings.BUSY_DAY)).select(
+        *USER_DAY,
+        "outflow_usd",
+        *named(notable_day=f"IF({is_notable}, struct(day, {', '.join(DAY_HIGHLIGHTS)}), NULL)"),
+    )
+
+
+def with_highlights(accounts: DataFrame) -> DataFrame:
+    """Add the highlights of the whole history to rows that have the ``OUTFLOW`` tally."""
+    overall = {name: f"array_min(notable_days.{name})" for name in DAY_HIGHLIGHTS}
+    return accounts.select("*", *named(**overall))

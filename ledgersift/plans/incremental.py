@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift.functions.expressions import HAS_USER, named
 from ledgersift.operators.joins import skew_join, union_all
 from ledgersift.operators.timeline import between_cuts
-from ledgersift.plans.history import AmountTotals, OutflowHistory
-from ledgersift.rules import catalog
+from ledgersift.plans import history
+from ledgersift.rules import catalog, findings
 from ledgersift.rules.features import payments
 from ledgersift.rules.scoring import SCORE_SCHEMA, risk_scores
-from ledgersift.rules.screening import ALERT_SCHEMA, explain, subject_of
+from ledgersift.rules.screening import STORED_ALERT_KEYS, STORED_ALERT_SCHEMA, explain, subject_of
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds, with_limits
 from ledgersift.session import concurrently
 from ledgersift.sources.stored import StoredTable
 
-AMOUNT_RULES = (catalog.LARGE_TRANSACTION, catalog.STRUCTURING)
-TIMED_RULES = (catalog.RAPID_FIRE, catalog.HIGH_VELOCITY, catalog.PASS_THROUGH)
 PAYER = ["to_address", "user_id"]
 
 
@@ -30,26 +28,36 @@ class Monitor:
     """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
-        alert_schema = f"{ALERT_SCHEMA}, subject string"
-        self._alerts = StoredTable(spark, f"{path}/alerts", alert_schema, ["subject"])
+        self._alerts = StoredTable(spark, f"{path}/alerts", STORED_ALERT_SCHEMA, STORED_ALERT_KEYS)
         self._scores = StoredTable(spark, f"{path}/risk_scores", SCORE_SCHEMA, ["user_id"])
         self._payers = StoredTable(spark, f"{path}/payers", "to_address string, user_id string")
-        self._amounts = AmountTotals(spark, f"{path}/amounts")
-        self._outflow = OutflowHistory(spark, f"{path}/outflow", thresholds)
+        self._movements = history.MovementLog(spark, f"{path}/movements", thresholds)
+        self._accounts = history.AccountTable(
+            spark, f"{path}/accounts", history.AMOUNTS, history.OUTFLOW
+        )
         self._thresholds = thresholds
 
     def take_in(self, version: int, transactions: DataFrame) -> None:
-        """Apply a batch. Versions must rise; the latest may be repeated, as after a stop."""
+        """Apply a batch. Versions rise from 0; the latest may be repeated, as after a stop."""
         rows = with_limits(transactions.where(HAS_USER), self._thresholds)
-        concurrently(
+        accounts, payers = concurrently(
             rows.sparkSession,
-            lambda: self._amounts.add(version, rows),
-            lambda: self._outflow.add(version, rows),
-            lambda: self._add_payers(version, rows),
+            lambda: self._changed_accounts(version, rows),
+            lambda: self._payers_of_changed_addresses(version, rows),
+        )
+        alerts = union_all(
+            [
+                explain(with_limits(accounts, self._thresholds), catalog.ACCOUNT_RULES),
+                explain(with_limits(payers, self._thresholds), [catalog.SHARED_ADDRESS]),
+            ]
+        )
+        # Amounts and payers only add up, so only an alert about a notable day can be withdrawn.
+        at_stake = accounts.where("was_notable").select(
+            "user_id", *named(subject=subject_of("user_id"))
         )
-        users = rows.select("user_id")
-        self._update_alerts(version, users)
-        self._update_scores(version, users)
+        self._alerts.commit(version, alerts, replacing=at_stake)
+        affected = self._alerts.touched_since(version).select("user_id")
+        self._scores.commit(version, risk_scores(self._alerts.lookup(affected)), replacing=at_stake)
 
     def alerts(self) -> DataFrame:
         """Return the current alerts."""
@@ -59,30 +67,18 @@ class Monitor:
         """Return the current score of every flagged user."""
         return self._scores.read()
 
-    def _add_payers(self, version: int, rows: DataFrame) -> None:
+    def _changed_accounts(self, version: int, rows: DataFrame) -> DataFrame:
+        days = self._movements.add(version, rows, history.outflow_news)
+        accounts = self._accounts.add(version, rows, findings.amount_totals(rows), days.facts)
+        return history.with_highlights(accounts)
+
+    def _payers_of_changed_addresses(self, version: int, rows: DataFrame) -> DataFrame:
         pairs = payments(rows).select(*PAYER).distinct()
         known = self._payers.lookup(pairs, version)
         self._payers.commit(version, skew_join(pairs, known, PAYER, "left_anti"))
-
-    def _update_alerts(self, version: int, users: DataFrame) -> None:
         payers = self._payers.lookup(self._payers.written(version).select("to_address"))
         fan_in = payers.groupBy("to_address").agg(*named(n_users="count(*)"))
-        found = {
-            AMOUNT_RULES: self._amounts.table.lookup(users),
-            TIMED_RULES: self._outflow.findings_on(users),
-            (catalog.SHARED_ADDRESS,): skew_join(payers, fan_in, ["to_address"]),
-        }
-        alerts = union_all(
-            explain(with_limits(rows, self._thresholds), rules) for rules, rows in found.items()
-        )
-        # An address never loses a payer, so only alerts about accounts can be withdrawn.
-        earlier = self._alerts.lookup(users, version).where(f"subject = {subject_of('user_id')}")
-        self._alerts.commit(version, alerts, replacing=earlier)
-
-    def _update_scores(self, version: int, users: DataFrame) -> None:
-        affected = users.union(self._alerts.written(version).select("user_id"))
-        scores = risk_scores(self._alerts.lookup(affected))
-        self._scores.commit(version, scores, replacing=self._scores.lookup(users, version))
+        return skew_join(payers, fan_in, ["to_address"])
 
 
 class BookingLoads:

@@ -57,7 +57,7 @@ class Ledger:
         differences = ", ".join(
             f"IF(booked.{name} <=> delivered.{name}, NULL, '{name}')" for name in COMPARED_COLUMNS
         )
-        judged = materialize(
+        compared = materialize(
             delivered.join(booked, "tx_id", "left").select(
                 "*",
                 *named(
@@ -69,11 +69,11 @@ class Ledger:
             )
         )
         concurrently(
-            judged.sparkSession,
-            lambda: self.rows.upsert(judged.where("status = 'added'")),
-            lambda: self.conflicts.upsert(judged.where("status = 'conflict'")),
+            compared.sparkSession,
+            lambda: self.rows.upsert(compared.where("status = 'added'")),
+            lambda: self.conflicts.upsert(compared.where("status = 'conflict'")),
         )
-        return judged.select("tx_id", "line_id", "status", "differing")
+        return compared.select("tx_id", "line_id", "status", "differing")
 
     def apply_fixes(self, fixes: DataFrame) -> None:
         """Amend, insert and cancel transactions; fixes of another kind go to ``unusable_fixes``.

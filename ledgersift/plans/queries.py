@@ -4,14 +4,11 @@ Each keeps its files in ``output_dir``, by default a new shared folder. Running
 the same folder replaces its output or resumes it.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.functions.expressions import WEEK_START
 from ledgersift.operators.joins import skew_join
 from ledgersift.operators.lineage import materialize
-from ledgersift.operators.timeline import days_around, even_cuts
+from ledgersift.operators.timeline import even_cuts
 from ledgersift.plans import screening_run as run
 from ledgersift.plans import weekly
 from ledgersift.plans.incremental import BookingLoads
@@ -67,10 +64,10 @@ def alert_register(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Fold the older and then the newer half of the weekly runs into the alert register."""
     register = AlertRegister(spark, output_dir or fresh_folder(spark, "register"))
     transfers = read_transfers(spark, data_dir)
-    if weeks := days_around(transfers, WEEK_START):
+    if weeks := weekly.weeks_of(transfers):
         alerts = weekly.weekly_alerts(transfers)
         alerts = materialize(alerts.select("week_start", "user_id", "rule"))
-        register.fold(alerts, weeks[len(weeks) // 2] - datetime.timedelta(weeks=1))
+        register.fold(alerts, weeks[(len(weeks) - 1) // 2])
         register.fold(alerts, weeks[-1])
     return register.entries()
 

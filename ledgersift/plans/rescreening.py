@@ -8,8 +8,9 @@ from ledgersift.operators.lineage import materialize
 from ledgersift.plans.ledger import Ledger
 from ledgersift.rules.catalog import RULES
 from ledgersift.rules.screening import (
-    ALERT_SCHEMA,
     SCREENED_COLUMNS,
+    STORED_ALERT_KEYS,
+    STORED_ALERT_SCHEMA,
     raise_alerts,
     subject_of,
 )
@@ -30,8 +31,7 @@ class AlertBook:
     def __init__(
         self, spark: SparkSession, path: str, ledger: Ledger, thresholds: Thresholds = DEFAULTS
     ) -> None:
-        schema = f"{ALERT_SCHEMA}, subject string"
-        self.alerts = StoredTable(spark, f"{path}/alerts", schema, ["subject"])
+        self.alerts = StoredTable(spark, f"{path}/alerts", STORED_ALERT_SCHEMA, STORED_ALERT_KEYS)
         self.audit_log = StoredTable(spark, f"{path}/audit_log", AUDIT_SCHEMA)
         self._spark = spark
         self._ledger = ledger.rows
@@ -66,7 +66,7 @@ class AlertBook:
         subjects = parties.selectExpr(f"explode({both}) AS subject")
         outdated = self.alerts.lookup(subjects)
         self.audit_log.commit(version, _differences(outdated, fresh, version))
-        self.alerts.commit(version, fresh, replacing=outdated.select("subject").distinct())
+        self.alerts.commit(version, fresh, replacing=outdated)
         return version
 
     def outcomes(self, version: int) -> DataFrame:

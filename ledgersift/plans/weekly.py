@@ -47,6 +47,12 @@ def weekly_score_changes(transactions: DataFrame, alerts: DataFrame) -> DataFram
     )
 
 
+def weeks_of(transactions: DataFrame) -> list[datetime.date]:
+    """List the Mondays of the weeks that have transactions, oldest first."""
+    weeks = transactions.selectExpr(WEEK_START).dropna().distinct()
+    return sorted(monday for (monday,) in weeks.collect())
+
+
 def require_monday(week: datetime.date) -> None:
     """Raise ``ValueError`` unless ``week`` is the first day of a week."""
     if week.weekday() != 0:

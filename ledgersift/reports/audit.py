@@ -113,7 +113,7 @@ def _reported(rows: DataFrame) -> DataFrame:
     """Per flagged user: the band count, day, window and deposit that the alerts report."""
     reported = union_all(
         [
-            findings.band_amounts(rows)
+            findings.amount_totals(rows)
             .where(catalog.STRUCTURING.fires)
             .select("user_id", "n_band"),
             findings.busiest_days(rows).selectExpr("user_id", "busiest.day AS busiest_day"),

@@ -47,7 +47,7 @@ LARGE_TRANSACTION = Rule(
     code="LARGE_TRANSACTION",
     label="Large transaction",
     severity="MEDIUM",
-    find=findings.large_amounts,
+    find=findings.amount_totals,
     fires="n_large > 0",
     detail="{n_large} transaction(s) >= {large_amount:usd}",
     evidence="max {max_large_usd:usd}, total {large_usd:usd}",
@@ -56,7 +56,7 @@ STRUCTURING = Rule(
     code="STRUCTURING",
     label="Structuring",
     severity="HIGH",
-    find=findings.band_amounts,
+    find=findings.amount_totals,
     fires="n_band >= band_min_count",
     detail=(
         "{n_band} transactions in the {band_low:usd}-{band_high:usd} band (just below threshold)"

@@ -72,7 +72,9 @@ def movements(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def window_outflow(moves: DataFrame, lane: Lane, by: Sequence[str] = ()) -> DataFrame:
+def window_outflow(
+    moves: DataFrame, lane: Lane, by: Sequence[str] = (), few_ties: bool = False
+) -> DataFrame:
     """Add ``window_usd`` to movements that have a ``window_hours`` column.
 
     For a withdrawal it is the user's outflow in ``(ts - window, ts]``. For a deposit it is the
@@ -88,6 +90,7 @@ def window_outflow(moves: DataFrame, lane: Lane, by: Sequence[str] = ()) -> Data
         value="IF(outgoing, amount_usd, NULL)",
         span=window,
         name="_outflow",
+        few_ties=few_ties,
     )
     return summed.selectExpr(
         *moves.columns,

@@ -31,6 +31,7 @@ BAND_AMOUNTS_SHOWN = 5
 # Sorts like the band transactions themselves: by time, undated ones last, then by id.
 BAND_ENTRY = "named_struct('undated', ts IS NULL, 'ts', ts, 'tx_id', tx_id, 'usd', amount_usd)"
 
+AMOUNT_LIMITS = ["large_amount", "band_low", "band_high", "band_min_count"]
 WINDOW_LIMITS = [
     "velocity_amount",
     "velocity_hours",
@@ -42,8 +43,8 @@ WINDOW_LIMITS = [
 
 # Each highlight is the least of its candidates, so the highlights of several periods combine with
 # ``min``. Ties go to the earliest. It is null where nothing crosses the limit.
-BUSIEST_DAY = f"""min(named_struct('rank', -n_withdrawals, 'day', day, 'n', n_withdrawals))
-    FILTER (WHERE {IS_BUSY_DAY})"""
+BUSY_DAY = f"""IF({IS_BUSY_DAY},
+    named_struct('rank', -n_withdrawals, 'day', day, 'n', n_withdrawals), NULL)"""
 WINDOW_HIGHLIGHTS = {
     "peak": f"""min(named_struct('rank', -window_usd, 'ts', ts, 'usd', window_usd))
         FILTER (WHERE {IS_BREACH})""",
@@ -56,34 +57,35 @@ WINDOW_HIGHLIGHTS = {
 }
 
 
-def large_amounts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per user: the number, maximum and total of reportable transfers in either direction."""
-    large = rows.where(f"{HAS_USER} AND {IS_LARGE}")
-    return large.groupBy("user_id", *by, "large_amount").agg(
-        *named(n_large="count(*)", max_large_usd="max(amount_usd)", large_usd="sum(amount_usd)")
-    )
-
+def amount_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per user: the reportable transfers and those just under the threshold, in either direction.
 
-def band_amounts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per user: ``n_band`` transfers just under the threshold, the earliest in ``first_band``."""
+    ``first_band`` lists the earliest of the latter; Spark skips it if no alert text is wanted.
+    """
     account = ["user_id", *by]
-    band = rows.where(f"{HAS_USER} AND {IS_IN_BAND}")
-    counts = band.groupBy(*account, "band_low", "band_high", "band_min_count").agg(
-        *named(n_band="count(*)")
+    sizeable = rows.where(f"{HAS_USER} AND ({IS_LARGE} OR {IS_IN_BAND})")
+    totals = sizeable.groupBy(*account).agg(
+        *named(
+            n_large=f"count_if({IS_LARGE})",
+            max_large_usd=f"max(amount_usd) FILTER (WHERE {IS_LARGE})",
+            large_usd=f"sum(amount_usd) FILTER (WHERE {IS_LARGE})",
+            n_band=f"count_if({IS_IN_BAND})",
+            **_passed_on(AMOUNT_LIMITS),
+        )
     )
     shown = (
-        first_rows(band, account, "ts NULLS LAST, tx_id", BAND_AMOUNTS_SHOWN)
+        first_rows(sizeable.where(IS_IN_BAND), account, "ts NULLS LAST, tx_id", BAND_AMOUNTS_SHOWN)
         .groupBy(*account)
         .agg(*named(first_band=in_place_order(BAND_ENTRY)))
     )
-    return counts.join(shown, account, "left")
+    return totals.join(shown, account, "left")
 
 
 def busiest_days(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per user who exceeds the daily limit: the day with the most withdrawals, as ``busiest``."""
     carried = [*by, "daily_withdrawal_limit"]
     busy = daily_withdrawal_counts(rows, carried).where(IS_BUSY_DAY)
-    return busy.groupBy("user_id", *carried).agg(*named(busiest=BUSIEST_DAY))
+    return busy.groupBy("user_id", *carried).agg(*named(busiest=f"min({BUSY_DAY})"))
 
 
 def paid_addresses(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -91,20 +93,50 @@ def paid_addresses(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return address_payers(rows, by, ["shared_min_users"])
 
 
-def rule_windows(moves: DataFrame, lane: Lane, by: Sequence[str] = ()) -> DataFrame:
-    """Measure movements over the velocity and forwarding windows, only once if they are equal."""
-    lengths = """IF(outgoing,
-        array_distinct(array(velocity_hours, forward_hours)), array(forward_hours))"""
-    return window_outflow(moves.selectExpr("*", f"explode({lengths}) AS window_hours"), lane, by)
-
-
 def outflow_windows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per user: the ``WINDOW_HIGHLIGHTS``, and the whole period's outflow as ``outflow_usd``."""
-    carried = [*by, *WINDOW_LIMITS]
+    """Per user who may meet a window rule: the ``WINDOW_HIGHLIGHTS`` and all ``outflow_usd``."""
 
     def summarise(moves: DataFrame, lane: Lane) -> DataFrame:
-        accounts = rule_windows(moves, lane, by).groupBy("user_id", *carried)
+        windows = rule_windows(deciding_moves(moves, lane, by), lane, by, few_ties=True)
         outflow = total_of("amount_usd", "outgoing AND window_hours = velocity_hours")
-        return accounts.agg(*named(**WINDOW_HIGHLIGHTS, outflow_usd=outflow))
+        return windows.groupBy("user_id", *by).agg(
+            *named(**WINDOW_HIGHLIGHTS, outflow_usd=outflow, **_passed_on(WINDOW_LIMITS))
+        )
+
+    return per_key(movements(rows, [*by, *WINDOW_LIMITS]), "user_id", summarise)
+
+
+def deciding_moves(moves: DataFrame, lane: Lane, by: Sequence[str] = ()) -> DataFrame:
+    """Shrink movements to fewer rows that meet the window rules in exactly the same way.
+
+    A busy account's withdrawals of one instant become one, and so do the copies of a deposit.
+    Most other accounts have no material deposit and withdraw less than the velocity limit
+    altogether, so their windows need not be measured.
+    """
+    if lane.splits_keys:
+        alike = [name for name in moves.columns if name not in ("tx_id", "amount_usd")]
+        deposit = named(tx_id="IF(outgoing, NULL, tx_id)", usd="IF(outgoing, NULL, amount_usd)")
+        instants = moves.groupBy(*alike, *deposit).agg(*named(sum_usd="sum(amount_usd)"))
+        return instants.selectExpr(*alike, "tx_id", "coalesce(usd, sum_usd) AS amount_usd")
+    accounts = lane.totals(
+        moves,
+        ["user_id", *by],
+        _all_outgoing="bool_and(outgoing)",
+        _volume="sum(greatest(amount_usd, 0))",
+    )
+    return accounts.where("NOT _all_outgoing OR _volume >= velocity_amount").select(*moves.columns)
+
+
+def rule_windows(
+    moves: DataFrame, lane: Lane, by: Sequence[str] = (), few_ties: bool = False
+) -> DataFrame:
+    """Measure movements over the velocity and forwarding windows, only once if they are equal."""
+    lengths = """IF(outgoing,
+        array_distinct(array(velocity_hours, forward_hours)), array(forward_hours))"""
+    sized = moves.selectExpr("*", f"explode({lengths}) AS window_hours")
+    return window_outflow(sized, lane, by, few_ties)
+
 
-    return per_key(movements(rows, carried), "user_id", summarise)
+def _passed_on(limits: Sequence[str]) -> dict[str, str]:
+    """Aggregate limits, which are the same in all of a user's rows, into themselves."""
+    return {name: f"max({name})" for name in limits}

@@ -4,12 +4,12 @@ Alerts are a bag: rules never suppress each other, and two alerts that read alik
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.expressions import HAS_USER, quoted
+from ledgersift.functions.expressions import HAS_USER, named, quoted
 from ledgersift.functions.text import render
 from ledgersift.operators.joins import skew_join, union_all
 from ledgersift.operators.lineage import materialize
@@ -19,6 +19,9 @@ from ledgersift.session import concurrently
 
 ALERT_COLUMNS = ["user_id", "rule", "severity", "detail", "evidence"]
 ALERT_SCHEMA = ", ".join(f"{name} string" for name in ALERT_COLUMNS)
+# Jobs that store alerts replace them by user and ``subject``, the account or address concerned.
+STORED_ALERT_SCHEMA = f"{ALERT_SCHEMA}, subject string"
+STORED_ALERT_KEYS = ["user_id", "subject"]
 # All that the built-in rules read of a transaction.
 SCREENED_COLUMNS = ["tx_id", "user_id", "direction", "amount_usd", "to_address", "ts"]
 
@@ -76,17 +79,27 @@ def raise_alerts(
 
 def explain(found: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Turn findings into the worded alerts of those ``rules`` that fire, in one pass."""
-    candidates = ", ".join(
-        f"""IF({rule.fires}, named_struct(
-            'rule', {quoted(rule.code)}, 'severity', {quoted(rule.severity)},
-            'detail', {render(rule.detail)}, 'evidence', {render(rule.evidence)},
-            'subject', {subject_of(rule.subject)}), NULL)"""
-        for rule in rules
-    )
+    codes = ", ".join(f"IF({rule.fires}, {quoted(rule.code)}, NULL)" for rule in rules)
+
+    def by_rule(expression: Callable[[Rule], str]) -> str:
+        cases = " ".join(f"WHEN {quoted(rule.code)} THEN {expression(rule)}" for rule in rules)
+        return f"CASE rule {cases} END"
+
     return (
         found.where(" OR ".join(f"({rule.fires})" for rule in rules))
-        .selectExpr(*by, "user_id", f"inline(array({candidates}))")
+        .selectExpr("*", f"explode(array({codes})) AS rule")
         .where("rule IS NOT NULL")
+        .select(
+            *by,
+            "user_id",
+            "rule",
+            *named(
+                severity=by_rule(lambda rule: quoted(rule.severity)),
+                detail=by_rule(lambda rule: render(rule.detail)),
+                evidence=by_rule(lambda rule: render(rule.evidence)),
+                subject=by_rule(lambda rule: subject_of(rule.subject)),
+            ),
+        )
     )
 
 

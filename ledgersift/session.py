@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
         folder = tempfile.mkdtemp(prefix="ledgersift-")
     if context.getCheckpointDir() is None:

@@ -50,7 +50,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     fields = split.select(
         "*", *named(**{name: _unquoted(at) for at, name in enumerate(TRANSACTION_COLUMNS)})
     )
-    judged = fields.select(
+    checked = fields.select(
         "*",
         *named(
             is_blank=f"raw_line IS NULL OR raw_line IN ('', {quoted(HEADER)})",
@@ -67,7 +67,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "amount_usd": f"CAST({_matching('amount_usd', _AMOUNT, 1)} AS DECIMAL(18, 2))",
         "ts": f"try_cast({_matching('ts', _TIME, 0)} AS TIMESTAMP_NTZ)",
     }
-    return judged.select(
+    return checked.select(
         *ORIGIN_COLUMNS,
         *named(
             **typed,

@@ -38,7 +38,7 @@ class _Part:
 class StoredTable:
     """A table with a single writer. Without ``keys`` it is a log that only grows.
 
-    A commit replaces all stored rows of each key that it mentions, and a key may have several
+    A commit replaces all stored rows of each key that it mentions, and a key may have a few
     rows. Every ``snapshot_every`` commits the table is written out whole, which bounds the work
     of a read. Older folders stay as an audit trail until their owner expires them.
     """
@@ -63,9 +63,8 @@ class StoredTable:
         parts = self._since_snapshot(parts)
         rows = self._scan(parts).where(f"NOT _removed AND ({where})")
         if self.keys and len(parts) > 1:
-            changes = self._scan(parts[1:]).where(where)
-            newest = changes.groupBy(*self.keys).agg(*named(_newest="max(_version)"))
-            rows = skew_join(rows, newest, self.keys, "left_anti", "_version < _newest")
+            changes = self._scan(parts[1:]).where(where).selectExpr(*self.keys, "_version AS _at")
+            rows = skew_join(rows, changes, self.keys, "left_anti", "_version < _at")
         return rows.drop("_version", "_removed")
 
     def lookup(

@@ -5,6 +5,7 @@ therefore the same under any partitioning and after any retry.
 """
 
 import datetime
+import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -130,5 +131,9 @@ def _cents(profile: Profile) -> str:
 
 
 def _address(key: str) -> str:
-    characters = (_pick(key, str(at), tuple(ADDRESS_CHARACTERS)) for at in range(ADDRESS_LENGTH))
-    return f"concat('T', {', '.join(characters)})"
+    """Write three hashes as base-33 numbers, whose digits are the characters of an address."""
+    base, width = len(ADDRESS_CHARACTERS), ADDRESS_LENGTH // 3
+    numbers = (_between(key, f"address{third}", 0, base**width - 1) for third in range(3))
+    body = " || ".join(f"lpad(conv({number}, 10, {base}), {width}, '0')" for number in numbers)
+    digits = (string.digits + string.ascii_uppercase)[:base]
+    return f"concat('T', translate({body}, '{digits}', '{ADDRESS_CHARACTERS}'))"

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import DAY, HAS_USER, ON_TIMELINE, named
-from ledgersift.operators.lineage import materialize
-from ledgersift.plans.history import USER_DAY, AmountTotals, MovementLog, OutflowHistory
-from ledgersift.plans.incremental import AMOUNT_RULES
+from ledgersift.plans import history
 from ledgersift.rules import catalog, findings
 from ledgersift.rules.features import MOVEMENT_COLUMNS, timed_withdrawals
 from ledgersift.rules.screening import ALERT_SCHEMA, explain
@@ -16,20 +14,22 @@ from ledgersift.streaming.job import LiveJob
 class AmountRules(LiveJob):
     """Keeps the large-transaction and structuring alerts current, wording included."""
 
+    RULES = (catalog.LARGE_TRANSACTION, catalog.STRUCTURING)
+
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
         super().__init__(spark, path)
         self.thresholds = thresholds
         self.alerts = self.table("alerts", ALERT_SCHEMA, "user_id")
-        self._totals = AmountTotals(spark, f"{path}/amounts")
+        self._accounts = history.AccountTable(spark, f"{path}/accounts", history.AMOUNTS)
 
     def prepare(self, feed):
         matters = f"{HAS_USER} AND ({findings.IS_LARGE} OR {findings.IS_IN_BAND})"
         return with_limits(feed, self.thresholds).where(matters).select(*MOVEMENT_COLUMNS)
 
     def store(self, batch, version):
-        self._totals.add(version, with_limits(materialize(batch, self.spark), self.thresholds))
-        changed = with_limits(self._totals.table.written(version), self.thresholds)
-        self.alerts.commit(version, explain(changed, AMOUNT_RULES))
+        rows = with_limits(self.staged(batch), self.thresholds)
+        changed = self._accounts.add(version, rows, findings.amount_totals(rows))
+        self.alerts.commit(version, explain(with_limits(changed, self.thresholds), self.RULES))
 
     def current(self):
         return self.alerts.read()
@@ -45,7 +45,7 @@ class RapidFire(LiveJob):
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
         super().__init__(spark, path)
         self.thresholds = thresholds
-        self.alerts = self.table("alerts", self.SCHEMA, *USER_DAY)
+        self.alerts = self.table("alerts", self.SCHEMA, "user_id", "day")
 
     def prepare(self, feed):
         days = timed_withdrawals(feed).groupBy("user_id", *named(day=DAY))
@@ -69,21 +69,21 @@ class HighVelocity(LiveJob):
         super().__init__(spark, path)
         self.thresholds = thresholds
         self.alerts = self.table("alerts", self.SCHEMA, "user_id")
-        self._history = OutflowHistory(spark, f"{path}/outflow", thresholds)
+        self._movements = history.MovementLog(spark, f"{path}/movements", thresholds)
+        self._accounts = history.AccountTable(spark, f"{path}/accounts", history.OUTFLOW)
 
     def prepare(self, feed):
         return timed_withdrawals(feed).select(*MOVEMENT_COLUMNS, "direction")
 
     def store(self, batch, version):
-        rows = with_limits(materialize(batch, self.spark), self.thresholds)
-        self._history.add(version, rows)
-        users = rows.select("user_id")
-        breaches = self._history.findings_on(users).where(catalog.HIGH_VELOCITY.fires)
-        alerts = breaches.select(
+        rows = with_limits(batch, self.thresholds)
+        days = self._movements.add(version, rows, history.outflow_news)
+        changed = history.with_highlights(self._accounts.add(version, days.logged, days.facts))
+        alerts = changed.where(catalog.HIGH_VELOCITY.fires).select(
             "*", *named(peak_usd="peak.usd", peak_at="peak.ts", total_usd="outflow_usd")
         )
         # A late reversal can bring a window back under the limit.
-        self.alerts.commit(version, alerts, replacing=self.alerts.lookup(users, version))
+        self.alerts.commit(version, alerts, replacing=changed.where("was_notable"))
 
     def current(self):
         return self.alerts.read()
@@ -101,15 +101,15 @@ class PassThrough(LiveJob):
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
         super().__init__(spark, path)
         self.thresholds = thresholds
-        self.alerts = self.table("alerts", self.SCHEMA, *USER_DAY)
-        self._log = MovementLog(spark, f"{path}/movements", thresholds)
+        self.alerts = self.table("alerts", self.SCHEMA, "tx_id")
+        self._movements = history.MovementLog(spark, f"{path}/movements", thresholds)
 
     def prepare(self, feed):
         return feed.where(ON_TIMELINE).select(*MOVEMENT_COLUMNS, "direction")
 
     def store(self, batch, version):
-        rows = with_limits(materialize(batch, self.spark), self.thresholds)
-        days = self._log.add(version, rows, self._forwarded_deposits)
+        rows = with_limits(batch, self.thresholds)
+        days = self._movements.add(version, rows, self._forwarded_deposits)
         self.alerts.commit(version, days.facts, replacing=self.alerts.lookup(days.stale, version))
 
     def current(self):

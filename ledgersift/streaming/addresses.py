@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import IS_WITHDRAWAL
 from ledgersift.operators.joins import skew_join
-from ledgersift.operators.lineage import materialize
 from ledgersift.operators.ranking import first_rows
 from ledgersift.rules.features import payments
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
@@ -72,7 +71,7 @@ class WatchlistHits(LiveJob):
         return while_listed(withdrawals, self._watched, "to_address").dropDuplicates(["tx_id"])
 
     def store(self, batch, version):
-        hits = materialize(batch, self.spark)
+        hits = self.staged(batch)
         listings = while_listed(hits, self._watched, "to_address", "inner")
         self.hits.commit(version, first_rows(listings, ["tx_id"], "entry_id", 1))
 

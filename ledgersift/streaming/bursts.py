@@ -9,10 +9,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.functions.expressions import DAY, is_one_of_days, named, total_of
+from ledgersift.functions.expressions import DAY, named, total_of
 from ledgersift.operators.joins import union_all
-from ledgersift.operators.lineage import materialize
-from ledgersift.operators.timeline import days_around
+from ledgersift.operators.timeline import Days
 from ledgersift.rules.features import timed_withdrawals
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
 from ledgersift.streaming.job import LiveJob
@@ -24,24 +23,23 @@ class WithdrawalBursts(LiveJob):
     """Lists the runs of withdrawals at most an hour apart that exceed the daily limit.
 
     Shorter runs are kept too, as a late row can extend or join them. Having few rows they span
-    few hours, so they are filed by ``short_day`` and a batch reads only the days near its own.
+    few hours, so they are filed by ``short_week`` and a batch reads only the weeks near its own.
     """
 
     SCHEMA = """user_id string, started_at timestamp_ntz, ended_at timestamp_ntz,
-        n_withdrawals bigint, total_usd decimal(38,2), short_day date"""
+        n_withdrawals bigint, total_usd decimal(38,2), short_week date"""
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
         super().__init__(spark, path)
         self._limit = thresholds.daily_withdrawal_limit
-        self._bursts = self.table(
-            "bursts", self.SCHEMA, "user_id", "short_day", partition_by=["short_day"]
-        )
+        keys = ("user_id", "started_at", "short_week")
+        self._bursts = self.table("bursts", self.SCHEMA, *keys, partition_by=["short_week"])
 
     def prepare(self, feed):
         return timed_withdrawals(feed).select("user_id", "ts", "amount_usd")
 
     def store(self, batch, version):
-        rows = materialize(batch, self.spark)
+        rows = self.staged(batch)
         hours = rows.groupBy("user_id", *named(day=DAY, hour="hour(ts)")).agg(
             *named(
                 started_at="min(ts)",
@@ -50,15 +48,15 @@ class WithdrawalBursts(LiveJob):
                 total_usd=total_of("amount_usd"),
             )
         )
-        days = days_around(rows, DAY, before=math.ceil(self._limit / 24), after=1)
-        within_reach = f"short_day IS NULL OR {is_one_of_days('short_day', days)}"
+        days = Days.around(rows, before=math.ceil(self._limit / 24), after=1)
+        within_reach = f"short_week IS NULL OR {days.touch_week('short_week')}"
         neighbours = self._bursts.lookup(rows.select("user_id"), version, within_reach)
-        short_day = f"IF(n_withdrawals <= {self._limit}, CAST(started_at AS DATE), NULL)"
-        merged = _merge(union_all([neighbours, hours])).select("*", *named(short_day=short_day))
+        week = f"IF(n_withdrawals <= {self._limit}, trunc(date(started_at), 'week'), NULL)"
+        merged = _merge(union_all([neighbours, hours])).select("*", *named(short_week=week))
         self._bursts.commit(version, merged, replacing=neighbours)
 
     def current(self):
-        return self._bursts.read(where="short_day IS NULL").drop("short_day")
+        return self._bursts.read(where="short_week IS NULL").drop("short_week")
 
 
 def _merge(intervals: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Streams of Parquet files: a live inbox, or a stored table replayed in its order of arrival."""
+"""Streams of Parquet files: a live inbox, or a stored table replayed piece by piece."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators.timeline import between_cuts, even_cuts
-from ledgersift.sources.tables import TABLE_SCHEMAS, read_table
+from ledgersift.operators.lineage import estimated_bytes
+from ledgersift.sources.filesystem import finished_folders
+from ledgersift.sources.tables import TABLE_SCHEMAS, publish, read_table, table_path
 
-ARRIVAL_COLUMNS = {"transfers": "booked_at", "transfer_lines": "received_at"}
+ARRIVAL_ORDER = {"transfers": ("booked_at", "tx_id"), "transfer_lines": ("received_at", "line_id")}
+PIECE_BYTES = 8 * 2**20
 
 
 def read_feed(
@@ -21,16 +23,19 @@ def read_feed(
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, inbox: str, n_batches: int = 3
+    spark: SparkSession, data_dir: str, table: str, work_dir: str, n_batches: int = 3
 ) -> DataFrame:
-    """Deliver a whole table to the new folder ``inbox``, oldest rows first, and stream it.
+    """Stream a whole stored table in about ``n_batches``, to backfill or rehearse a live job.
 
-    This is how a live job is backfilled, or rehearsed on history.
+    The table is streamed where it lies. A batch cannot end inside a file, though, so a table with
+    too few files is first cut by time of arrival into pieces under ``work_dir``. A later replay
+    with the same folder finds those pieces again, so that the job can resume.
     """
-    rows, column = read_table(spark, data_dir, table), ARRIVAL_COLUMNS[table]
-    cuts = even_cuts(rows, column, n_batches)
-    for after, until in zip([None, *cuts], cuts):
-        mode = "errorifexists" if after is None else "append"
-        between_cuts(rows, column, after, until).hint("rebalance").write.parquet(inbox, mode)
-    n_files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return read_feed(spark, inbox, table, math.ceil(n_files / n_batches))
+    rows, source = read_table(spark, data_dir, table), table_path(data_dir, table)
+    if len(rows.inputFiles()) < n_batches:
+        source = f"{work_dir}/pieces"
+        if "pieces" not in finished_folders(spark, work_dir):
+            per_batch = max(1, math.ceil(estimated_bytes(rows) / n_batches / PIECE_BYTES))
+            publish(rows.repartitionByRange(n_batches * per_batch, *ARRIVAL_ORDER[table]), source)
+        rows = spark.read.schema(rows.schema).parquet(source)
+    return read_feed(spark, source, table, max(1, round(len(rows.inputFiles()) / n_batches)))

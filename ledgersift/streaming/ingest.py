@@ -1,11 +1,10 @@
 """Continuous ingestion of delivered CSV lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from ledgersift.operators.lineage import materialize
 from ledgersift.session import concurrently
 from ledgersift.sources import deliveries
-from ledgersift.sources.deliveries import ORIGIN_COLUMNS, ORIGIN_SCHEMA
+from ledgersift.sources.deliveries import ORIGIN_SCHEMA
 from ledgersift.sources.tables import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from ledgersift.streaming.job import LiveJob
 
@@ -25,13 +24,12 @@ class Ingest(LiveJob):
         return deliveries.check_lines(feed)
 
     def store(self, batch, version):
-        checked = materialize(batch, self.spark)
+        checked = self.staged(batch)
         accepted = deliveries.accepted_rows(checked).selectExpr("*", "1L AS n_versions")
-        merged = {
-            name: f"max_by({name}, struct(received_at, line_id))"
-            for name in [*TRANSACTION_COLUMNS, *ORIGIN_COLUMNS]
-            if name != "tx_id"
-        } | {"n_versions": "sum(n_versions)"}
+        versioned = ["received_at", "line_id", "file_name", *TRANSACTION_COLUMNS[1:]]
+        latest = f"max(struct({', '.join(versioned)}))"
+        merged = {name: f"{latest}.{name}" for name in versioned}
+        merged["n_versions"] = "sum(n_versions)"
         concurrently(
             self.spark,
             lambda: self.transactions.accumulate(version, accepted, **merged),

@@ -60,6 +60,11 @@ class LiveJob(ABC):
         self.start(feed, availableNow=True).awaitTermination()
         return self.current()
 
+    def staged(self, batch: DataFrame) -> DataFrame:
+        """Write a batch down in place of the one before, so that it can be read several times."""
+        batch.write.parquet(f"{self.path}/batch", mode="overwrite")
+        return self.spark.read.schema(batch.schema).parquet(f"{self.path}/batch")
+
     def table(self, name: str, schema: str, *keys: str, **layout) -> StoredTable:
         """Declare one of the job's stored tables."""
         return StoredTable(self.spark, f"{self.path}/{name}", schema, keys, **layout)

@@ -1,4 +1,8 @@
-"""The live jobs, each run from scratch on a replay of the tables in a data folder."""
+"""The live jobs, each run on a replay of the tables in a data folder.
+
+Each keeps its checkpoint and tables in ``output_dir``, by default a new shared folder. Running a
+job again with the same folder resumes it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,51 +17,76 @@ from ledgersift.streaming.job import LiveJob
 from ledgersift.streaming.scores import RiskScores
 
 
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the delivered lines as they arrived, and return each transaction's latest version."""
-    return _backfill(Ingest(spark, fresh_folder(spark, "ingest")), data_dir, "transfer_lines")
+    job = Ingest(spark, output_dir or fresh_folder(spark, "ingest"))
+    return _backfill(job, data_dir, "transfer_lines")
 
 
-def stream_amount_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_amount_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Follow the large-transaction and structuring alerts, and return their final wording."""
-    return _backfill(AmountRules(spark, fresh_folder(spark, "amount-rules")), data_dir)
+    job = AmountRules(spark, output_dir or fresh_folder(spark, "amount-rules"))
+    return _backfill(job, data_dir)
 
 
-def stream_rapid_fire(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rapid_fire(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Follow daily withdrawal counts, and return the days over the limit."""
-    return _backfill(RapidFire(spark, fresh_folder(spark, "rapid-fire")), data_dir)
+    job = RapidFire(spark, output_dir or fresh_folder(spark, "rapid-fire"))
+    return _backfill(job, data_dir)
 
 
-def stream_high_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_high_velocity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Follow rolling 24-hour outflow, and return the users who reached the limit."""
-    return _backfill(HighVelocity(spark, fresh_folder(spark, "velocity")), data_dir)
+    job = HighVelocity(spark, output_dir or fresh_folder(spark, "velocity"))
+    return _backfill(job, data_dir)
 
 
-def stream_shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shared_addresses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Follow the payers of each address, and return all payers of the shared ones."""
-    return _backfill(SharedAddresses(spark, fresh_folder(spark, "shared-addresses")), data_dir)
+    job = SharedAddresses(spark, output_dir or fresh_folder(spark, "shared-addresses"))
+    return _backfill(job, data_dir)
 
 
-def stream_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pass_through(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Follow material deposits, and return those that were forwarded."""
-    return _backfill(PassThrough(spark, fresh_folder(spark, "pass-through")), data_dir)
+    job = PassThrough(spark, output_dir or fresh_folder(spark, "pass-through"))
+    return _backfill(job, data_dir)
 
 
-def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run all six rules on the feed, and return the final scores."""
-    return _backfill(RiskScores(spark, fresh_folder(spark, "risk-scores")), data_dir)
+    job = RiskScores(spark, output_dir or fresh_folder(spark, "risk-scores"))
+    return _backfill(job, data_dir)
 
 
-def stream_withdrawal_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_withdrawal_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group withdrawals into bursts, and return those longer than the rapid-fire limit."""
-    return _backfill(WithdrawalBursts(spark, fresh_folder(spark, "bursts")), data_dir)
+    job = WithdrawalBursts(spark, output_dir or fresh_folder(spark, "bursts"))
+    return _backfill(job, data_dir)
 
 
-def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watchlist_hits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check each withdrawal against the watched addresses, and return the log of hits."""
     watched = read_table(spark, data_dir, "watched_addresses")
-    return _backfill(WatchlistHits(spark, fresh_folder(spark, "watchlist"), watched), data_dir)
+    job = WatchlistHits(spark, output_dir or fresh_folder(spark, "watchlist"), watched)
+    return _backfill(job, data_dir)
 
 
 def _backfill(job: LiveJob, data_dir: str, table: str = "transfers") -> DataFrame:
-    return job.catch_up(replay(job.spark, data_dir, table, f"{job.path}/inbox"))
+    return job.catch_up(replay(job.spark, data_dir, table, job.path))

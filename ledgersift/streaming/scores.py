@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import HAS_USER
-from ledgersift.operators.lineage import materialize
 from ledgersift.plans.incremental import Monitor
 from ledgersift.rules.screening import SCREENED_COLUMNS
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
@@ -21,7 +20,7 @@ class RiskScores(LiveJob):
         return feed.where(HAS_USER).select(*SCREENED_COLUMNS)
 
     def store(self, batch, version):
-        self._monitor.take_in(version, materialize(batch, self.spark))
+        self._monitor.take_in(version, self.staged(batch))
 
     def current(self):
         return self._monitor.scores()

@@ -1,4 +1,4 @@
-"""Judges the rules and the score against each other and against analysts' verdicts."""
+"""Measures the rules and the score against each other and against analysts' verdicts."""
 
 from collections.abc import Sequence
 from itertools import combinations

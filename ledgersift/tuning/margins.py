@@ -60,7 +60,9 @@ def threshold_calibration(
     """
     histogram = volume_peaks(transactions, thresholds).groupBy("rule", "measure").count()
     lane = SplitKeys()
-    counted = lane.running(histogram, ["rule"], ["measure"], unique=True, n_up_to=("sum", "count"))
+    counted = lane.running(
+        histogram, ["rule"], ["measure"], few_ties=True, n_up_to=("sum", "count")
+    )
     return (
         lane.totals(counted, ["rule"], n_users="sum(count)")
         .selectExpr(

@@ -42,7 +42,7 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each rule against analysts' verdicts."""
+    """Measure each rule against analysts' verdicts."""
     reviews = read_table(spark, data_dir, "case_reviews")
     return backtest.rule_backtest(all_flags(spark, data_dir), reviews)
 

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import HAS_USER, named, quoted
 from ledgersift.operators.joins import union_all
@@ -17,6 +18,16 @@ from ledgersift.rules.thresholds import DEFAULTS, LIMIT_NAMES, Thresholds, usabl
 
 SETS_PER_PASS = 32
 
+# When one row of a rule's figures counts towards an alert.
+CONDITIONS = {
+    catalog.LARGE_TRANSACTION: findings.IS_LARGE,
+    catalog.STRUCTURING: findings.IS_IN_BAND,
+    catalog.RAPID_FIRE: findings.IS_BUSY_DAY,
+    catalog.HIGH_VELOCITY: findings.IS_BREACH,
+    catalog.SHARED_ADDRESS: findings.IS_SHARED,
+    catalog.PASS_THROUGH: findings.IS_FORWARDED,
+}
+
 # The baseline travels among the candidates as the set without a name.
 Candidates = Mapping[str | None, Thresholds]
 
@@ -70,46 +81,16 @@ def _compare(transactions: DataFrame, sets: Candidates) -> DataFrame:
 
 def _hits(transactions: DataFrame, sets: Candidates) -> DataFrame:
     """Return ``set_no``, ``rule`` and ``user_id`` once for each alert that a set would raise."""
-
-    def judge(figures: DataFrame, conditions: dict[catalog.Rule, str]) -> DataFrame:
-        limits = {
-            name: f"array({', '.join(each.as_sql()[name] for each in sets.values())})[set_no]"
-            for name in LIMIT_NAMES
-        }
-        verdict = " ".join(f"WHEN {met} THEN '{rule.code}'" for rule, met in conditions.items())
-        return (
-            figures.selectExpr("*", f"explode(sequence(0, {len(sets) - 1})) AS set_no")
-            .select("*", *named(**limits))
-            .select("set_no", "user_id", "band_min_count", *named(rule=f"CASE {verdict} END"))
-            .where("rule IS NOT NULL")
-        )
-
-    def window_hits(moves: DataFrame, lane: Lane) -> DataFrame:
-        forward = {each.forward_hours for each in sets.values()}
-        either = forward | {each.velocity_hours for each in sets.values()}
-        lengths = f"IF(outgoing, {_array(either)}, {_array(forward)})"
-        sized = moves.selectExpr("*", f"explode({lengths}) AS window_hours")
-        conditions = {
-            catalog.HIGH_VELOCITY: findings.IS_BREACH,
-            catalog.PASS_THROUGH: findings.IS_FORWARDED,
-        }
-        return judge(features.window_outflow(sized, lane), conditions)
-
-    def lowest(*names: str) -> str:
-        return f"{min(getattr(each, name) for each in sets.values() for name in names)}"
-
-    sizeable = f"{HAS_USER} AND amount_usd >= {lowest('large_amount', 'band_low')}"
+    sizeable = f"{HAS_USER} AND amount_usd >= {_lowest(sets, 'large_amount', 'band_low')}"
     amounts = transactions.where(sizeable)
-    moves = features.movements(
-        transactions.select("*", *named(forward_min_deposit=lowest("forward_min_deposit")))
-    )
+    windows = _window_figures(transactions, sets)
     days = features.daily_withdrawal_counts(transactions)
+    busy_days = days.where(f"n_withdrawals > {_lowest(sets, 'daily_withdrawal_limit')}")
     occurrences = union_all(
         [
-            judge(amounts, {catalog.LARGE_TRANSACTION: findings.IS_LARGE}),
-            judge(amounts, {catalog.STRUCTURING: findings.IS_IN_BAND}),
-            judge(days, {catalog.RAPID_FIRE: findings.IS_BUSY_DAY}),
-            per_key(moves, "user_id", window_hits),
+            _meeting(amounts, sets, catalog.LARGE_TRANSACTION, catalog.STRUCTURING),
+            _meeting(busy_days, sets, catalog.RAPID_FIRE),
+            _meeting(windows, sets, catalog.HIGH_VELOCITY, catalog.PASS_THROUGH),
         ]
     )
     one_per_user = (
@@ -118,7 +99,49 @@ def _hits(transactions: DataFrame, sets: Candidates) -> DataFrame:
         .where(f"rule != '{catalog.STRUCTURING.code}' OR count >= band_min_count")
     )
     payers = features.address_payers(transactions)
-    return union_all([one_per_user, judge(payers, {catalog.SHARED_ADDRESS: findings.IS_SHARED})])
+    crowds = payers.where(f"n_users >= {_lowest(sets, 'shared_min_users')}")
+    return union_all([one_per_user, _meeting(crowds, sets, catalog.SHARED_ADDRESS)])
+
+
+def _window_figures(transactions: DataFrame, sets: Candidates) -> DataFrame:
+    """Per user and window length: the peak outflow, and each material deposit with its ratio."""
+    forward = {each.forward_hours for each in sets.values()}
+    either = forward | {each.velocity_hours for each in sets.values()}
+    lengths = f"IF(outgoing, {_array(either)}, {_array(forward)})"
+
+    def measure(moves: DataFrame, lane: Lane) -> DataFrame:
+        sized = findings.deciding_moves(moves, lane).selectExpr(
+            "*", f"explode({lengths}) AS window_hours"
+        )
+        return (
+            features.window_outflow(sized, lane, few_ties=True)
+            .withColumn("amount_usd", F.expr("IF(outgoing, NULL, amount_usd)"))
+            .groupBy("user_id", "window_hours", "outgoing", "amount_usd", "ratio")
+            .agg(*named(window_usd="max(window_usd)"))
+        )
+
+    loosest = {name: _lowest(sets, name) for name in ("velocity_amount", "forward_min_deposit")}
+    moves = features.movements(transactions.select("*", *named(**loosest)), ["velocity_amount"])
+    return per_key(moves, "user_id", measure)
+
+
+def _meeting(figures: DataFrame, sets: Candidates, *rules: catalog.Rule) -> DataFrame:
+    """Repeat each row of ``figures`` for every set and rule whose condition it meets."""
+    limits = {
+        name: f"array({', '.join(each.as_sql()[name] for each in sets.values())})[set_no]"
+        for name in LIMIT_NAMES
+    }
+    codes = ", ".join(f"IF({CONDITIONS[rule]}, '{rule.code}', NULL)" for rule in rules)
+    return (
+        figures.selectExpr("*", f"explode(sequence(0, {len(sets) - 1})) AS set_no")
+        .select("*", *named(**limits))
+        .selectExpr("set_no", "user_id", "band_min_count", f"explode(array({codes})) AS rule")
+        .where("rule IS NOT NULL")
+    )
+
+
+def _lowest(sets: Candidates, *limits: str) -> str:
+    return str(min(getattr(each, name) for each in sets.values() for name in limits))
 
 
 def _array(numbers: set[int]) -> str:

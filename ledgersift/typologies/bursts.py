@@ -17,9 +17,12 @@ def rolling_rapid_fire(transactions: DataFrame, thresholds: Thresholds = DEFAULT
     limit = thresholds.daily_withdrawal_limit
 
     def busiest_windows(rows: DataFrame, lane: Lane) -> DataFrame:
-        counted = trailing_sum(rows, lane, ["user_id"], at="ts", value="1", span=ONE_DAY, name="n")
+        times = rows.groupBy("user_id", "ts").count()
+        counted = trailing_sum(
+            times, lane, ["user_id"], at="ts", value="count", span=ONE_DAY, name="n", few_ties=True
+        )
         days = counted.groupBy("user_id", *named(day=DAY)).agg(
-            *named(n_that_day="count(*)", peak="min(struct(-n AS rank, ts))")
+            *named(n_that_day="sum(count)", peak="min(struct(-n AS rank, ts))")
         )
         return days.groupBy("user_id").agg(
             *named(

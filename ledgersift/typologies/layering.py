@@ -34,7 +34,7 @@ def fifo_fund_matching(transactions: DataFrame) -> DataFrame:
             _stretches(rows.distinct(), lane),
             USER,
             ["start", "is_deposit"],
-            unique=True,
+            few_ties=True,
             deposit=("max", f"IF(is_deposit, {stretch}, NULL)"),
             withdrawal=("max", f"IF(is_deposit, NULL, {stretch})"),
         )
@@ -57,7 +57,7 @@ def asset_switching(transactions: DataFrame, thresholds: Thresholds = DEFAULTS)
 
     def switches(rows: DataFrame, lane: Lane) -> DataFrame:
         latest = ("max", "IF(is_deposit, struct(ts, tx_id, asset, amount_usd), NULL)")
-        assigned = lane.running(rows.distinct(), USER, LEDGER_ORDER, unique=True, deposit=latest)
+        assigned = lane.running(rows.distinct(), USER, LEDGER_ORDER, few_ties=True, deposit=latest)
         switched = assigned.where(
             f"""NOT is_deposit AND asset != deposit.asset
                 AND ts <= deposit.ts + {hours(thresholds.forward_hours)}"""
@@ -86,12 +86,12 @@ def _stretches(rows: DataFrame, lane: Lane) -> DataFrame:
     """Place each deposit, and the covered part of each withdrawal, from ``start`` to ``stop``."""
     paid_in, paid_out = "IF(is_deposit, amount_usd, 0)", "IF(is_deposit, 0, amount_usd)"
     totals = lane.running(
-        rows, USER, LEDGER_ORDER, unique=True, came=("sum", paid_in), went=("sum", paid_out)
+        rows, USER, LEDGER_ORDER, few_ties=True, came=("sum", paid_in), went=("sum", paid_out)
     )
     # The outflow left unmatched before a row is the deepest overdraft up to then.
     overdraft_before = f"(went - {paid_out}) - (came - {paid_in})"
     totals = lane.running(
-        totals, USER, LEDGER_ORDER, unique=True, unmatched=("max", overdraft_before)
+        totals, USER, LEDGER_ORDER, few_ties=True, unmatched=("max", overdraft_before)
     )
     end_if_covered = "IF(is_deposit, came, went - unmatched)"
     return totals.select(

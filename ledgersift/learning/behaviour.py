@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.expressions import HAS_USER, named
+from ledgersift.functions.expressions import named
 from ledgersift.reports.profiles import user_activity_profile
 
 
@@ -35,20 +35,16 @@ def size_features(transactions: DataFrame) -> DataFrame:
 def behaviour_features(transactions: DataFrame) -> DataFrame:
     """Give each user all ``FEATURES``; none is ever null or infinite."""
     # Summed as whole thousandths, the logarithms add up the same in any order.
-    thousandths = "bigint(1000 * ln(amount_usd))"
-    mean, mean_square = (f"try_divide(sum({x}), count(size))" for x in ("size", "size * size"))
-    habits = (
-        transactions.where(HAS_USER)
-        .select("user_id", "ts", *named(size=thousandths))
-        .groupBy("user_id")
-        .agg(
-            *named(
-                n_at_night="count_if(hour(ts) < 6)",
-                log_amount_variance=f"({mean_square} - pow({mean}, 2)) / 1e6",
-            )
-        )
+    size = "bigint(1000 * ln(amount_usd))"
+    users = user_activity_profile(
+        transactions,
+        n_at_night="IF(hour(ts) < 6, 1, 0)",
+        n_sized="IF(amount_usd > 0, 1, NULL)",
+        sizes=size,
+        squares=f"{size} * {size}",
     )
-    users = user_activity_profile(transactions).join(habits, "user_id")
+    variance = "(squares / n_sized - pow(sizes / n_sized, 2)) / 1e6"
+    users = users.select("*", *named(log_amount_variance=variance))
     return users.select("user_id", *named(**FEATURES))
 
 

@@ -105,13 +105,13 @@ class MovementLog:
         self._thresholds = thresholds
 
     def add(
-        self, version: int, rows: DataFrame, facts_of: Callable[[DataFrame], DataFrame]
+        self, version: int, rows: DataFrame, facts_of: Callable[[DataFrame, Lane], DataFrame]
     ) -> Remeasured:
-        """Log a batch, and apply ``facts_of`` to the ``rule_windows`` of the days that it affects.
+        """Log a batch, and apply ``facts_of`` to the movements around it, as ``per_key`` does.
 
         A movement changes the trailing windows of the days after it and the forwarding windows of
-        the days before it. Only the days that those windows reach into are read. The batch's own
-        movements are marked ``is_new``.
+        the days before it; those days are marked ``is_stale``, and the batch itself ``is_new``.
+        Only the days that the stale windows reach into are read.
         """
         filed = movements(rows).select("*", *named(day=DAY, week_start=WEEK_START))
         self._table.commit(version, filed)
@@ -130,8 +130,7 @@ class MovementLog:
             earlier = earlier.where(f"{days.include('day')} AND {days.touch_week('week_start')}")
 
         def remeasure(moves: DataFrame, lane: Lane) -> DataFrame:
-            windows = findings.rule_windows(with_limits(moves, self._thresholds), lane)
-            return facts_of(windows.where("is_stale"))
+            return facts_of(with_limits(moves, self._thresholds), lane)
 
         context = union_all(
             [
@@ -144,13 +143,14 @@ class MovementLog:
         return Remeasured(logged, stale, per_key(context, "user_id", remeasure, busy))
 
 
-def outflow_news(windows: DataFrame) -> DataFrame:
-    """Per remeasured user-day: the batch's ``outflow_usd``, and ``notable_day`` if it is one."""
+def outflow_news(moves: DataFrame, lane: Lane) -> DataFrame:
+    """Per stale user-day: the batch's ``outflow_usd``, and ``notable_day`` if it is one."""
     once = "outgoing AND window_hours = velocity_hours"
+    windows = findings.rule_windows(findings.condensed(moves, lane), lane).where("is_stale")
     days = windows.groupBy(*USER_DAY).agg(
         *named(
             **findings.WINDOW_HIGHLIGHTS,
-            n_withdrawals=f"count_if({once})",
+            n_withdrawals=f"sum(n_moves) FILTER (WHERE {once})",
             daily_withdrawal_limit="max(daily_withdrawal_limit)",
             outflow_usd=total_of("amount_usd", f"{once} AND is_new"),
         )

@@ -66,3 +66,25 @@ def write_case_files(
     first_pages = cases.selectExpr("*", "0L AS page").join(pages, ["user_id", "page"], "left")
     union_all([first_pages, pages.where("page > 0")]).write.json(path, mode="overwrite")
     return cases
+
+
+def review_backlog(scores: DataFrame, triggers: DataFrame, case_reviews: DataFrame) -> DataFrame:
+    """List the flagged users who have no verdict yet, and since when they have been waiting.
+
+    ``triggers`` are the ``first_alert_times``; a user flagged on undated rows alone has no time.
+    ``status`` is ``open`` once a review has been started, and ``unassigned`` before that.
+    """
+    since = triggers.groupBy("user_id").agg(*named(waiting_since="min(triggered_at)"))
+    reviews = case_reviews.groupBy("user_id").agg(*named(n_verdicts="count(suspicious)"))
+    return (
+        scores.join(since, "user_id", "left")
+        .join(reviews, "user_id", "left")
+        .where("coalesce(n_verdicts, 0) = 0")
+        .select(
+            "user_id",
+            "risk_score",
+            "top_rule",
+            "waiting_since",
+            *named(status="IF(n_verdicts IS NULL, 'unassigned', 'open')"),
+        )
+    )

@@ -14,8 +14,11 @@ from ledgersift.rules.features import payments
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
 
 
-def user_activity_profile(transactions: DataFrame) -> DataFrame:
-    """Summarise each user's counts, volumes, destinations and active period."""
+def user_activity_profile(transactions: DataFrame, **sums: str) -> DataFrame:
+    """Summarise each user's counts, volumes, destinations and active period.
+
+    ``sums`` names further SQL expressions to add up over the user's rows in the same pass.
+    """
     # Two distinct counts in one aggregation would make Spark shuffle every row three times.
     days = (
         transactions.where(HAS_USER)
@@ -29,6 +32,7 @@ def user_activity_profile(transactions: DataFrame) -> DataFrame:
                 max_amount_usd="max(amount_usd)",
                 first_ts="min(ts)",
                 last_ts="max(ts)",
+                **{name: f"sum({value})" for name, value in sums.items()},
             )
         )
     )
@@ -45,6 +49,7 @@ def user_activity_profile(transactions: DataFrame) -> DataFrame:
             n_active_days="count(day)",
             first_ts="min(first_ts)",
             last_ts="max(last_ts)",
+            **{name: f"sum({name})" for name in sums},
         )
     )
 

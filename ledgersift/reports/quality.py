@@ -1,6 +1,7 @@
 """Defects in the ledger, and the alerts that they hide or invent."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import (
     HAS_USER,
@@ -37,6 +38,14 @@ CHECKS = {
     "booked_late": "booked_at > ts + INTERVAL 24 HOURS",
 }
 
+_BLANKS = r"' \t\r\n'"
+# The regular spelling of each text that the rules compare.
+TIDIED = {
+    "user_id": f"upper(btrim(user_id, {_BLANKS}))",
+    "direction": f"lower(btrim(direction, {_BLANKS}))",
+    "to_address": f"nullif(upper(btrim(to_address, {_BLANKS})), '')",
+}
+
 
 def failing_rows(transfers: DataFrame) -> DataFrame:
     """Return each defective row once, with its ``n_copies`` and its ``failed_checks``."""
@@ -115,3 +124,20 @@ def repeat_row_impact(transfers: DataFrame, thresholds: Thresholds = DEFAULTS) -
             distinct_score="sum(as_distinct) OVER (PARTITION BY user_id)",
         ),
     ).where("effect IS NOT NULL")
+
+
+def spelling_variant_impact(transfers: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """Find where padded or wrongly cased text changes a user's number of alerts for a rule.
+
+    The rules compare text exactly, so such a variant splits one user or address in two. Both
+    counts are reported under the user's tidied id.
+    """
+    views = transfers.selectExpr("*", "explode(array(false, true)) AS is_tidied").withColumns(
+        {name: F.expr(f"IF(is_tidied, {tidy}, {name})") for name, tidy in TIDIED.items()}
+    )
+    return (
+        screen(views, thresholds, by=["is_tidied"])
+        .groupBy(*named(user_id=TIDIED["user_id"]), "rule")
+        .agg(*named(n_as_spelled="count_if(NOT is_tidied)", n_tidied="count_if(is_tidied)"))
+        .where("n_as_spelled != n_tidied")
+    )

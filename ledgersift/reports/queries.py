@@ -6,7 +6,7 @@ A report that writes files puts them in ``output_dir``, by default a new shared
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators.lineage import materialize
-from ledgersift.reports import audit, cases, dashboard, profiles, quality, sketches
+from ledgersift.reports import audit, cases, counterparties, dashboard, profiles, quality, sketches
 from ledgersift.rules.queries import all_flags
 from ledgersift.rules.scoring import risk_scores
 from ledgersift.session import fresh_folder
@@ -51,6 +51,18 @@ def shared_address_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.shared_address_profile(read_transfers(spark, data_dir), watched)
 
 
+def customer_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find users who withdraw to another customer's deposit address."""
+    accounts = read_table(spark, data_dir, "accounts")
+    return counterparties.customer_transfers(read_transfers(spark, data_dir), accounts)
+
+
+def listing_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find withdrawals to addresses that were put on the watch list within the next 30 days."""
+    watched = read_table(spark, data_dir, "watched_addresses")
+    return counterparties.listing_lookback(read_transfers(spark, data_dir), watched)
+
+
 def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every point of every score to its rule, and rank the review queue."""
     return audit.score_breakdown(all_flags(spark, data_dir))
@@ -79,6 +91,15 @@ def case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return cases.write_case_files(summaries, alerts, f"{output_dir}/cases")
 
 
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the flagged users who are still waiting for an analyst's verdict."""
+    return cases.review_backlog(
+        risk_scores(all_flags(spark, data_dir)),
+        first_alert_times(spark, data_dir),
+        read_table(spark, data_dir, "case_reviews"),
+    )
+
+
 def input_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -98,6 +119,11 @@ def repeat_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeat_row_impact(read_transfers(spark, data_dir))
 
 
+def spelling_variant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find alerts that padded or wrongly cased ids, directions and addresses hide or invent."""
+    return quality.spelling_variant_impact(read_transfers(spark, data_dir))
+
+
 def approx_active_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

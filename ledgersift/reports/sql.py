@@ -216,3 +216,49 @@ SELECT date_trunc('week', ts)::DATE AS week_start, to_address,
 FROM transfers WHERE direction = 'withdrawal' AND to_address IS NOT NULL AND ts IS NOT NULL
 GROUP BY week_start, to_address QUALIFY 500 * est_withdrawals >= week_total
 """
+
+_BLANKS = "chr(32) || chr(9) || chr(13) || chr(10)"
+_TIDIED = f"""
+SELECT * REPLACE (upper(trim(user_id, {_BLANKS})) AS user_id,
+                  lower(trim(direction, {_BLANKS})) AS direction,
+                  nullif(upper(trim(to_address, {_BLANKS})), '') AS to_address)
+FROM transfers
+"""
+SPELLING_VARIANT_IMPACT = f"""
+SELECT user_id, rule, coalesce(a.n, 0) AS n_as_spelled, coalesce(b.n, 0) AS n_tidied
+FROM (SELECT upper(trim(user_id, {_BLANKS})) AS user_id, rule, count(*) AS n
+      FROM ({ALL_FLAGS}) GROUP BY 1, 2) a
+FULL JOIN (SELECT user_id, rule, count(*) AS n FROM ({alerts_of(_TIDIED)}) GROUP BY 1, 2) b
+    USING (user_id, rule)
+WHERE a.n IS DISTINCT FROM b.n
+"""
+
+REVIEW_BACKLOG = f"""
+SELECT user_id, risk_score, top_rule, waiting_since,
+       IF(user_id IN (SELECT user_id FROM case_reviews), 'open', 'unassigned') AS status
+FROM ({RISK_SCORES})
+LEFT JOIN (SELECT user_id, min(triggered_at) AS waiting_since
+           FROM ({FIRST_ALERT_TIMES}) GROUP BY user_id) USING (user_id)
+WHERE user_id NOT IN (SELECT user_id FROM case_reviews WHERE suspicious IS NOT NULL)
+"""
+
+_PAID = """count(*) AS n_withdrawals, coalesce(sum(amount_usd), 0) AS total_usd,
+           min(ts) AS first_ts, max(ts) AS last_ts"""
+
+CUSTOMER_TRANSFERS = f"""
+SELECT user_id, payee_id, {_PAID}
+FROM (SELECT DISTINCT * FROM ({PAYMENTS}))
+JOIN (SELECT user_id AS payee_id, deposit_address FROM accounts
+      QUALIFY count(*) OVER (PARTITION BY deposit_address) = 1) ON to_address = deposit_address
+WHERE user_id != payee_id GROUP BY user_id, payee_id
+"""
+
+LISTING_LOOKBACK = f"""
+SELECT user_id, to_address, {_PAID}
+FROM (SELECT DISTINCT * FROM ({PAYMENTS}))
+WHERE EXISTS (SELECT 1 FROM watched_addresses WHERE address = to_address
+              AND listed_at > ts AND listed_at <= ts + INTERVAL 30 DAYS)
+  AND NOT EXISTS (SELECT 1 FROM watched_addresses WHERE address = to_address
+                  AND coalesce(listed_at <= ts, true) AND coalesce(ts < delisted_at, true))
+GROUP BY user_id, to_address
+"""

@@ -97,7 +97,7 @@ def outflow_windows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per user who may meet a window rule: the ``WINDOW_HIGHLIGHTS`` and all ``outflow_usd``."""
 
     def summarise(moves: DataFrame, lane: Lane) -> DataFrame:
-        windows = rule_windows(deciding_moves(moves, lane, by), lane, by, few_ties=True)
+        windows = rule_windows(deciding_moves(moves, lane, by), lane, by)
         outflow = total_of("amount_usd", "outgoing AND window_hours = velocity_hours")
         return windows.groupBy("user_id", *by).agg(
             *named(**WINDOW_HIGHLIGHTS, outflow_usd=outflow, **_passed_on(WINDOW_LIMITS))
@@ -106,18 +106,30 @@ def outflow_windows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return per_key(movements(rows, [*by, *WINDOW_LIMITS]), "user_id", summarise)
 
 
+def condensed(moves: DataFrame, lane: Lane) -> DataFrame:
+    """Merge a busy account's withdrawals of one instant, and the copies of each of its deposits.
+
+    Windows come out the same, but few rows tie any more. ``n_moves`` is what a row stands for.
+    """
+    if not lane.splits_keys:
+        return moves.selectExpr("*", "1L AS n_moves")
+    alike = [name for name in moves.columns if name not in ("tx_id", "amount_usd")]
+    deposit = named(tx_id="IF(outgoing, NULL, tx_id)", usd="IF(outgoing, NULL, amount_usd)")
+    return (
+        moves.groupBy(*alike, *deposit)
+        .agg(*named(sum_usd="sum(amount_usd)", n_moves="count(*)"))
+        .selectExpr(*alike, "tx_id", "coalesce(usd, sum_usd) AS amount_usd", "n_moves")
+    )
+
+
 def deciding_moves(moves: DataFrame, lane: Lane, by: Sequence[str] = ()) -> DataFrame:
     """Shrink movements to fewer rows that meet the window rules in exactly the same way.
 
-    A busy account's withdrawals of one instant become one, and so do the copies of a deposit.
-    Most other accounts have no material deposit and withdraw less than the velocity limit
-    altogether, so their windows need not be measured.
+    Busy accounts are ``condensed``. Most others have no material deposit and withdraw less than
+    the velocity limit altogether, so their windows need not be measured.
     """
     if lane.splits_keys:
-        alike = [name for name in moves.columns if name not in ("tx_id", "amount_usd")]
-        deposit = named(tx_id="IF(outgoing, NULL, tx_id)", usd="IF(outgoing, NULL, amount_usd)")
-        instants = moves.groupBy(*alike, *deposit).agg(*named(sum_usd="sum(amount_usd)"))
-        return instants.selectExpr(*alike, "tx_id", "coalesce(usd, sum_usd) AS amount_usd")
+        return condensed(moves, lane).select(*moves.columns)
     accounts = lane.totals(
         moves,
         ["user_id", *by],
@@ -127,14 +139,12 @@ def deciding_moves(moves: DataFrame, lane: Lane, by: Sequence[str] = ()) -> Data
     return accounts.where("NOT _all_outgoing OR _volume >= velocity_amount").select(*moves.columns)
 
 
-def rule_windows(
-    moves: DataFrame, lane: Lane, by: Sequence[str] = (), few_ties: bool = False
-) -> DataFrame:
-    """Measure movements over the velocity and forwarding windows, only once if they are equal."""
+def rule_windows(moves: DataFrame, lane: Lane, by: Sequence[str] = ()) -> DataFrame:
+    """Measure ``condensed`` movements over both rules' windows, only once if those are equal."""
     lengths = """IF(outgoing,
         array_distinct(array(velocity_hours, forward_hours)), array(forward_hours))"""
     sized = moves.selectExpr("*", f"explode({lengths}) AS window_hours")
-    return window_outflow(sized, lane, by, few_ties)
+    return window_outflow(sized, lane, by, few_ties=True)
 
 
 def _passed_on(limits: Sequence[str]) -> dict[str, str]:

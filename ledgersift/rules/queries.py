@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import named
-from ledgersift.rules import catalog, features, scoring
+from ledgersift.rules import catalog, chain, features, scoring
 from ledgersift.rules.screening import screen, screen_by_account
 from ledgersift.rules.thresholds import report_unusable_sets
 from ledgersift.rules.watchlist import watched_address_rule
@@ -77,6 +77,11 @@ def account_threshold_screening(
     return screen_by_account(read_transfers(spark, data_dir), accounts, threshold_sets)
 
 
+def chain_address_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert on outside addresses that behave like suspicious accounts, such as relays."""
+    return chain.screen_addresses(read_table(spark, data_dir, "chain_hops"))
+
+
 def daily_withdrawal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count withdrawals per user and day: the figures behind rapid-fire alerts."""
     return features.daily_withdrawal_counts(read_transfers(spark, data_dir))

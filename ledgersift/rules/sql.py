@@ -209,3 +209,13 @@ FROM (
     FROM transfers d
     WHERE direction = 'deposit' AND amount_usd >= 50000 AND user_id IS NOT NULL AND ts IS NOT NULL)
 """
+
+_HOPS_AS_TRANSFERS = """
+SELECT hop_id AS tx_id, amount_usd, ts, NULL::VARCHAR AS to_address,
+       unnest([payer, payee]) AS user_id, unnest(['withdrawal', 'deposit']) AS direction
+FROM (SELECT DISTINCT hop_id, from_address AS payer, to_address AS payee, amount_usd, ts
+      FROM chain_hops WHERE from_address != to_address)
+"""
+CHAIN_ADDRESS_SCREENING = f"""
+SELECT * RENAME (user_id AS address) FROM ({alerts_of(_HOPS_AS_TRANSFERS)})
+"""

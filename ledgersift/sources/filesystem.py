@@ -1,5 +1,7 @@
 """Looks at folders through Hadoop, so that any path Spark can read works here too."""
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -14,3 +16,11 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     filesystem, pattern = hadoop_path(spark, f"{parent}/*/_SUCCESS")
     markers = filesystem.globStatus(pattern) or []
     return [marker.getPath().getParent().getName() for marker in markers]
+
+
+def date_in_order(spark: SparkSession, folder: str) -> None:
+    """Give a folder's part files rising modification times, in the order of their names."""
+    filesystem, pattern = hadoop_path(spark, f"{folder}/part-*")
+    parts = filesystem.globStatus(pattern)
+    for second, part in enumerate(parts, int(time.time()) - len(parts)):
+        filesystem.setTimes(part.getPath(), 1000 * second, -1)

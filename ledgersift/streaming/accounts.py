@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import DAY, HAS_USER, ON_TIMELINE, named
+from ledgersift.operators.lanes import Lane
 from ledgersift.plans import history
 from ledgersift.rules import catalog, findings
 from ledgersift.rules.features import MOVEMENT_COLUMNS, timed_withdrawals
@@ -116,6 +117,8 @@ class PassThrough(LiveJob):
         return self.alerts.read().drop("day")
 
     @staticmethod
-    def _forwarded_deposits(windows: DataFrame) -> DataFrame:
+    def _forwarded_deposits(moves: DataFrame, lane: Lane) -> DataFrame:
+        windows = findings.rule_windows(findings.deciding_moves(moves, lane), lane)
         columns = [*MOVEMENT_COLUMNS, "window_usd AS sent_usd", "ratio", "day"]
-        return windows.where(findings.IS_FORWARDED).selectExpr(*columns).distinct()
+        forwarded = windows.where(f"is_stale AND {findings.IS_FORWARDED}")
+        return forwarded.selectExpr(*columns).distinct()

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators.lineage import estimated_bytes
-from ledgersift.sources.filesystem import finished_folders
+from ledgersift.sources.filesystem import date_in_order, finished_folders
 from ledgersift.sources.tables import TABLE_SCHEMAS, publish, read_table, table_path
 
 ARRIVAL_ORDER = {"transfers": ("booked_at", "tx_id"), "transfer_lines": ("received_at", "line_id")}
@@ -35,7 +35,13 @@ def replay(
     if len(rows.inputFiles()) < n_batches:
         source = f"{work_dir}/pieces"
         if "pieces" not in finished_folders(spark, work_dir):
-            per_batch = max(1, math.ceil(estimated_bytes(rows) / n_batches / PIECE_BYTES))
-            publish(rows.repartitionByRange(n_batches * per_batch, *ARRIVAL_ORDER[table]), source)
+            _write_pieces(rows, ARRIVAL_ORDER[table], n_batches, source)
         rows = spark.read.schema(rows.schema).parquet(source)
     return read_feed(spark, source, table, max(1, round(len(rows.inputFiles()) / n_batches)))
+
+
+def _write_pieces(rows: DataFrame, order: tuple[str, ...], n_batches: int, path: str) -> None:
+    per_batch = max(1, math.ceil(estimated_bytes(rows) / n_batches / PIECE_BYTES))
+    publish(rows.repartitionByRange(n_batches * per_batch, *order), path)
+    # A stream takes the oldest file first. Any order is correct, but this one is the cheapest.
+    date_in_order(rows.sparkSession, path)

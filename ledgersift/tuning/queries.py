@@ -6,7 +6,7 @@ from ledgersift.rules.queries import all_flags
 from ledgersift.rules.thresholds import report_unusable_sets
 from ledgersift.session import fresh_folder
 from ledgersift.sources.tables import read_table, read_transfers
-from ledgersift.tuning import backtest, drift, margins, sampling, sweep
+from ledgersift.tuning import backtest, drift, margins, sampling, services, sweep
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,3 +59,8 @@ def score_cutoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each asset's amounts shift from one week to the next."""
     return drift.amount_drift(read_transfers(spark, data_dir))
+
+
+def service_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what is left of each score once payments to popular services are excused."""
+    return services.service_adjusted_scores(read_transfers(spark, data_dir))

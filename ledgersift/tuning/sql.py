@@ -120,3 +120,11 @@ FROM shares p JOIN shares q
   ON p.asset = q.asset AND p.low = q.low AND p.week_start = q.week_start + 7
 GROUP BY ALL
 """
+
+SERVICE_ADJUSTED_SCORES = f"""
+SELECT user_id, risk_score, risk_score - 8 * count(to_address) AS adjusted_score,
+       count(to_address) AS n_services
+FROM ({RISK_SCORES})
+LEFT JOIN (SELECT * FROM ({ADDRESS_PAYERS}) WHERE n_users >= 25) USING (user_id)
+GROUP BY user_id, risk_score
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.sources.tables import read_transfers
-from ledgersift.typologies import bursts, layering, outliers
+from ledgersift.typologies import bursts, dormancy, layering, outliers
 
 
 def rolling_rapid_fire(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,8 @@ def asset_switching(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find transactions far above the user's own usual amounts."""
     return outliers.transfer_outliers(read_transfers(spark, data_dir))
+
+
+def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find material sums moved by accounts that had been silent for ten days or more."""
+    return dormancy.dormant_reactivations(read_transfers(spark, data_dir))

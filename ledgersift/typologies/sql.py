@@ -85,3 +85,13 @@ SELECT tx_id, user_id, amount_usd, middle::DOUBLE AS median_usd, spread::DOUBLE
        (amount_usd - middle)::DOUBLE / spread::DOUBLE AS outlier_score
 FROM measured WHERE spread > 0 AND amount_usd - middle > 10 * spread
 """
+
+DORMANT_REACTIVATIONS = """
+WITH days AS (
+    SELECT user_id, ts::DATE AS day, count(*) AS n_transfers, sum(amount_usd) AS moved_usd
+    FROM transfers WHERE direction IN ('withdrawal', 'deposit') AND amount_usd > 0 GROUP BY ALL)
+SELECT d.user_id, d.day, d.n_transfers, d.moved_usd, (d.day - max(e.day) - 1)::INT AS silent_days,
+       max(e.moved_usd) AS earlier_peak_usd
+FROM days d JOIN days e ON d.user_id = e.user_id AND e.day < d.day WHERE d.moved_usd >= 50000
+GROUP BY d.user_id, d.day, d.n_transfers, d.moved_usd HAVING silent_days >= 10
+"""

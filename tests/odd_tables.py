@@ -124,6 +124,8 @@ def _planted():
         *(withdrawal(f"TWIN{n % 2}", 10, at(30 * n), address(f"P{n // 2}")) for n in range(7)),
         *(deposit(f"CALM{n}", 10, at(n)) for n in range(70)),
         withdrawal("U00", 10, at(0), address("RELAY1")),
+        *(withdrawal("HASTY", 10, at(days=n), address("LATE")) for n in (0, 1, 22)),
+        *(deposit("SLEEPER", 50_000, at(days=n)) for n in (0, 10, 21)),
     ]
 
 
@@ -241,7 +243,7 @@ def _listings(draw):
             "delisted_at": draw.choice([None, at(48), at(days=8)]),
         }
         for n in range(16)
-    ]
+    ] + [{"entry_id": 16, "address": address("LATE"), "listed_at": at(days=31)}]
 
 
 def _documents():

@@ -37,13 +37,17 @@ def json_lines(folder):
         (queries.flagged_volume_rollup, sql.FLAGGED_VOLUME_ROLLUP),
         (queries.user_activity_profile, sql.USER_ACTIVITY_PROFILE),
         (queries.shared_address_profile, sql.SHARED_ADDRESS_PROFILE),
+        (queries.customer_transfers, sql.CUSTOMER_TRANSFERS),
+        (queries.listing_lookback, sql.LISTING_LOOKBACK),
         (queries.score_breakdown, sql.SCORE_BREAKDOWN),
         (queries.alert_transactions, sql.ALERT_TRANSACTIONS),
         (queries.first_alert_times, sql.FIRST_ALERT_TIMES),
         (queries.case_files, sql.CASE_FILES),
+        (queries.review_backlog, sql.REVIEW_BACKLOG),
         (queries.input_quality_report, sql.INPUT_QUALITY_REPORT),
         (queries.late_row_restatement, sql.LATE_ROW_RESTATEMENT),
         (queries.repeat_row_impact, sql.REPEAT_ROW_IMPACT),
+        (queries.spelling_variant_impact, sql.SPELLING_VARIANT_IMPACT),
         (queries.heavy_addresses, sql.HEAVY_ADDRESSES),
     ],
     ids=job_name,

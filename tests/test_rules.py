@@ -44,6 +44,7 @@ def boundaries(spark):
         (queries.score_flag_table, sql.SCORE_FLAG_TABLE),
         (queries.custom_rule_screening, sql.CUSTOM_RULE_SCREENING),
         (queries.account_threshold_screening, sql.ACCOUNT_THRESHOLD_SCREENING),
+        (queries.chain_address_screening, sql.CHAIN_ADDRESS_SCREENING),
         (queries.daily_withdrawal_counts, sql.DAILY_WITHDRAWAL_COUNTS),
         (queries.rolling_outflow, sql.ROLLING_OUTFLOW),
         (queries.address_fan_in, sql.ADDRESS_FAN_IN),

@@ -18,6 +18,7 @@ from tests.helpers import assert_matches_sql, job_name
         (queries.rule_backtest, sql.RULE_BACKTEST),
         (queries.score_cutoff_curve, sql.SCORE_CUTOFF_CURVE),
         (queries.amount_drift, sql.AMOUNT_DRIFT),
+        (queries.service_adjusted_scores, sql.SERVICE_ADJUSTED_SCORES),
     ],
     ids=job_name,
 )

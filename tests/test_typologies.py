@@ -15,6 +15,7 @@ from tests.helpers import assert_matches_sql, at, bag, deposit, job_name, ledger
         (queries.fifo_fund_matching, sql.FIFO_FUND_MATCHING),
         (queries.asset_switching, sql.ASSET_SWITCHING),
         (queries.transfer_outliers, sql.TRANSFER_OUTLIERS),
+        (queries.dormant_reactivations, sql.DORMANT_REACTIVATIONS),
     ],
     ids=job_name,
 )

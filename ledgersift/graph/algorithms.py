@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import named
-from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
+from ledgersift.operators.joins import broadcast_if_few, by_hash, skew_join, union_all
 from ledgersift.operators.lineage import Keep, LoopState, checkpoint, keep_and_measure, materialize
 
 
@@ -145,7 +145,7 @@ def page_rank(
 
     def walk(visits: DataFrame, steps: int, *joining: DataFrame) -> DataFrame:
         for _ in range(steps):
-            moved = skew_join(shares, visits, ["node"])
+            moved = skew_join(shares, by_hash(visits), ["node"])
             arrivals = moved.selectExpr("dst AS node", "visits * share AS visits")
             visits = _added_up([arrivals, *joining])
         return visits

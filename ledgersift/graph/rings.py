@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named
 from ledgersift.graph.algorithms import lowest_reaching
-from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.operators.joins import by_hash, skew_join, union_all
 from ledgersift.operators.lanes import SplitKeys
 from ledgersift.operators.lineage import LoopState, keep_and_measure, materialize
 from ledgersift.rules.features import address_payers
@@ -61,12 +61,12 @@ def risk_propagation(transactions: DataFrame, scores: DataFrame, steps: int = 10
     users = links.groupBy("user_id", "risk_score").agg(*named(network_score="double(risk_score)"))
     for step in range(1, steps + 1):
         addresses = (
-            skew_join(links, users.drop("risk_score"), ["user_id"])
+            skew_join(links, by_hash(users.drop("risk_score")), ["user_id"])
             .groupBy("to_address")
             .agg(*named(exposure="avg(network_score)"))
         )
         users = (
-            skew_join(links, addresses, ["to_address"])
+            skew_join(links, by_hash(addresses), ["to_address"])
             .groupBy("user_id", "risk_score")
             .agg(*named(network_score="(risk_score + avg(exposure)) / 2"))
         )

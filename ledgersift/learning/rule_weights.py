@@ -5,10 +5,11 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from ledgersift.functions.expressions import quoted
 from ledgersift.rules.catalog import RULE_CODES
 from ledgersift.tuning.backtest import rules_fired, verdicts
 
-SCHEMA = "term string, odds_factor double, n_examples bigint"
+TERM = "struct<term: string, odds_factor: double, n_examples: bigint>"
 
 
 def learned_rule_weights(
@@ -34,8 +35,9 @@ def learned_rule_weights(
         design = np.column_stack([table[:, :-2], np.ones(len(table))])
         labels, counts = table[:, -2], table[:, -1]
         factors = np.exp(_ridge_logistic(design, labels, counts))
-        terms = zip([*codes, "INTERCEPT"], factors.tolist(), map(int, counts @ design))
-    return alerts.sparkSession.createDataFrame(list(terms), SCHEMA)
+        terms = zip([*codes, "INTERCEPT"], factors, counts @ design)
+    rows = ", ".join(f"({quoted(term)}, {factor}D, {size:.0f}L)" for term, factor, size in terms)
+    return alerts.sparkSession.sql(f"SELECT inline(CAST(array({rows}) AS array<{TERM}>))")
 
 
 def _ridge_logistic(design: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:

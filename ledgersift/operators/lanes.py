@@ -114,19 +114,19 @@ class SplitKeys:
 def busy_keys(rows: DataFrame, key: str) -> list:
     """Estimate which values of ``key`` have too many rows for one task.
 
-    The list has at most one key per shuffle partition. A large key that is left out is therefore
-    no bigger than an average partition.
+    Such a key also fills more than half of an average shuffle partition, so there are at most two
+    for each partition, and in practice a handful.
     """
     spark = rows.sparkSession
     if estimated_bytes(rows) < int(spark.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT))):
         return []
     busy_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
     fraction = min(1.0, PROBE_HITS / busy_rows)
-    sizes = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
-    busiest = sizes.where(f"count >= {busy_rows * fraction} AND {key} IS NOT NULL").orderBy(
-        "count", ascending=False
-    )
-    return [row[key] for row in busiest.take(shuffle_partitions(spark))]
+    # The largest count is the rollup's grand total, which has no key.
+    sizes = rows.select(key).sample(fraction=fraction, seed=0).rollup(key).count()
+    n_halves = 2 * shuffle_partitions(spark)
+    large = sizes.where(f"count >= {busy_rows * fraction}").orderBy(F.desc("count")).take(n_halves)
+    return [value for value, size in large if value is not None and size * n_halves > large[0][1]]
 
 
 def per_key(

@@ -19,7 +19,8 @@ def case_summaries(
     cases = alerts.groupBy("user_id").agg(
         *score_columns(), *named(rules="array_sort(collect_set(rule))")
     )
-    own = skew_join(transactions, alerts.select("user_id").distinct(), ["user_id"], "left_semi")
+    rows = transactions.select("user_id", "user_name", "tx_id", "amount_usd", "booked_at")
+    own = materialize(skew_join(rows, cases.select("user_id"), ["user_id"], "left_semi"))
     names = (
         own.where("user_name IS NOT NULL")
         .groupBy("user_id")

@@ -6,7 +6,7 @@ applies them with an anti-join. A folder counts once Spark has finished it, and
 again replaces it. A job that stops half-way therefore simply repeats its last version.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,19 +59,17 @@ class StoredTable:
 
         ``where`` is applied before the changes are, so in a keyed table it may name only keys.
         """
-        parts = [part for part in self._parts() if before is None or part.version < before]
-        parts = self._since_snapshot(parts)
-        rows = self._scan(parts).where(f"NOT _removed AND ({where})")
-        if self.keys and len(parts) > 1:
-            changes = self._scan(parts[1:]).where(where).selectExpr(*self.keys, "_version AS _at")
-            rows = skew_join(rows, changes, self.keys, "left_anti", "_version < _at")
-        return rows.drop("_version", "_removed")
+        return self._resolve(before, where, lambda rows: rows)
 
     def lookup(
         self, wanted: DataFrame, before: int | None = None, where: str = "true"
     ) -> DataFrame:
         """Like ``read``, but only the rows that agree with a row of ``wanted`` in its columns."""
-        return skew_join(self.read(before, where), wanted.distinct(), wanted.columns, "left_semi")
+        return self._resolve(
+            before,
+            where,
+            lambda rows: skew_join(rows, wanted.distinct(), wanted.columns, "left_semi"),
+        )
 
     def written(self, version: int) -> DataFrame:
         """Return the rows that ``version`` inserted or updated."""
@@ -110,6 +108,18 @@ class StoredTable:
             whole = kept.unionByName(self.written(version))
             self._write(_Part(version, True), whole.selectExpr("*", "false AS _removed"))
 
+    def _resolve(
+        self, before: int | None, where: str, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Narrow the stored rows down first, and then drop those that a later version replaced."""
+        parts = [part for part in self._parts() if before is None or part.version < before]
+        parts = self._since_snapshot(parts)
+        rows = narrow(self._scan(parts).where(f"NOT _removed AND ({where})"))
+        if self.keys and len(parts) > 1:
+            changes = self._scan(parts[1:]).where(where).selectExpr(*self.keys, "_version AS _at")
+            rows = skew_join(rows, changes, self.keys, "left_anti", "_version < _at")
+        return rows.drop("_version", "_removed")
+
     def _parts(self) -> list[_Part]:
         return sorted(map(_Part.parse, finished_folders(self.spark, self.path)))
 

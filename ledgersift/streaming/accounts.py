@@ -1,5 +1,7 @@
 """Live versions of the rules that follow one account."""
 
+from typing import override
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import DAY, HAS_USER, ON_TIMELINE, named
@@ -23,16 +25,19 @@ class AmountRules(LiveJob):
         self.alerts = self.table("alerts", ALERT_SCHEMA, "user_id")
         self._accounts = history.AccountTable(spark, f"{path}/accounts", history.AMOUNTS)
 
-    def prepare(self, feed):
+    @override
+    def prepare(self, feed: DataFrame) -> DataFrame:
         matters = f"{HAS_USER} AND ({findings.IS_LARGE} OR {findings.IS_IN_BAND})"
         return with_limits(feed, self.thresholds).where(matters).select(*MOVEMENT_COLUMNS)
 
-    def store(self, batch, version):
+    @override
+    def store(self, batch: DataFrame, version: int) -> None:
         rows = with_limits(self.staged(batch), self.thresholds)
         changed = self._accounts.add(version, rows, findings.amount_totals(rows))
         self.alerts.commit(version, explain(with_limits(changed, self.thresholds), self.RULES))
 
-    def current(self):
+    @override
+    def current(self) -> DataFrame:
         return self.alerts.read()
 
 
@@ -48,15 +53,18 @@ class RapidFire(LiveJob):
         self.thresholds = thresholds
         self.alerts = self.table("alerts", self.SCHEMA, "user_id", "day")
 
-    def prepare(self, feed):
+    @override
+    def prepare(self, feed: DataFrame) -> DataFrame:
         days = timed_withdrawals(feed).groupBy("user_id", *named(day=DAY))
         counts = days.agg(*named(n_withdrawals="count(*)", first_ts="min(ts)", last_ts="max(ts)"))
         return counts.where(f"n_withdrawals > {self.thresholds.daily_withdrawal_limit}")
 
-    def store(self, batch, version):
+    @override
+    def store(self, batch: DataFrame, version: int) -> None:
         self.alerts.commit(version, batch)
 
-    def current(self):
+    @override
+    def current(self) -> DataFrame:
         return self.alerts.read()
 
 
@@ -73,10 +81,12 @@ class HighVelocity(LiveJob):
         self._movements = history.MovementLog(spark, f"{path}/movements", thresholds)
         self._accounts = history.AccountTable(spark, f"{path}/accounts", history.OUTFLOW)
 
-    def prepare(self, feed):
+    @override
+    def prepare(self, feed: DataFrame) -> DataFrame:
         return timed_withdrawals(feed).select(*MOVEMENT_COLUMNS, "direction")
 
-    def store(self, batch, version):
+    @override
+    def store(self, batch: DataFrame, version: int) -> None:
         rows = with_limits(batch, self.thresholds)
         days = self._movements.add(version, rows, history.outflow_news)
         changed = history.with_highlights(self._accounts.add(version, days.logged, days.facts))
@@ -86,7 +96,8 @@ class HighVelocity(LiveJob):
         # A late reversal can bring a window back under the limit.
         self.alerts.commit(version, alerts, replacing=changed.where("was_notable"))
 
-    def current(self):
+    @override
+    def current(self) -> DataFrame:
         return self.alerts.read()
 
 
@@ -105,15 +116,18 @@ class PassThrough(LiveJob):
         self.alerts = self.table("alerts", self.SCHEMA, "tx_id")
         self._movements = history.MovementLog(spark, f"{path}/movements", thresholds)
 
-    def prepare(self, feed):
+    @override
+    def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.where(ON_TIMELINE).select(*MOVEMENT_COLUMNS, "direction")
 
-    def store(self, batch, version):
+    @override
+    def store(self, batch: DataFrame, version: int) -> None:
         rows = with_limits(batch, self.thresholds)
         days = self._movements.add(version, rows, self._forwarded_deposits)
         self.alerts.commit(version, days.facts, replacing=self.alerts.lookup(days.stale, version))
 
-    def current(self):
+    @override
+    def current(self) -> DataFrame:
         return self.alerts.read().drop("day")
 
     @staticmethod

@@ -1,5 +1,7 @@
 """Live checks on where withdrawals go."""
 
+from typing import override
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import IS_WITHDRAWAL
@@ -29,10 +31,12 @@ class SharedAddresses(LiveJob):
             "fan_in", "to_address string, n_users bigint, n_earlier bigint", "to_address"
         )
 
-    def prepare(self, feed):
+    @override
+    def prepare(self, feed: DataFrame) -> DataFrame:
         return payments(feed).select("to_address", "user_id").dropDuplicates()
 
-    def store(self, batch, version):
+    @override
+    def store(self, batch: DataFrame, version: int) -> None:
         self._payers.commit(version, batch)
         newcomers = self._payers.written(version)
         self.fan_in.accumulate(
@@ -48,7 +52,8 @@ class SharedAddresses(LiveJob):
         )
         self.alerts.commit(version, alerts)
 
-    def current(self):
+    @override
+    def current(self) -> DataFrame:
         shared = self.fan_in.read().where(f"n_users >= {self._min_users}").drop("n_earlier")
         return skew_join(self.alerts.read(), shared, ["to_address"])
 
@@ -65,15 +70,18 @@ class WatchlistHits(LiveJob):
         self._watched = watched
         self.hits = self.table("hits", self.SCHEMA)
 
-    def prepare(self, feed):
+    @override
+    def prepare(self, feed: DataFrame) -> DataFrame:
         # Matching comes first, so that only the ids of hits are kept as state.
         withdrawals = feed.where(IS_WITHDRAWAL).select(*self.COLUMNS)
         return while_listed(withdrawals, self._watched, "to_address").dropDuplicates(["tx_id"])
 
-    def store(self, batch, version):
+    @override
+    def store(self, batch: DataFrame, version: int) -> None:
         hits = self.staged(batch)
         listings = while_listed(hits, self._watched, "to_address", "inner")
         self.hits.commit(version, first_rows(listings, ["tx_id"], "entry_id", 1))
 
-    def current(self):
+    @override
+    def current(self) -> DataFrame:
         return self.hits.read()

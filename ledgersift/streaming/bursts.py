@@ -6,6 +6,7 @@ those are merged with the stored bursts next to them.
 """
 
 import math
+from typing import override
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,10 +36,12 @@ class WithdrawalBursts(LiveJob):
         keys = ("user_id", "started_at", "short_week")
         self._bursts = self.table("bursts", self.SCHEMA, *keys, partition_by=["short_week"])
 
-    def prepare(self, feed):
+    @override
+    def prepare(self, feed: DataFrame) -> DataFrame:
         return timed_withdrawals(feed).select("user_id", "ts", "amount_usd")
 
-    def store(self, batch, version):
+    @override
+    def store(self, batch: DataFrame, version: int) -> None:
         rows = self.staged(batch)
         hours = rows.groupBy("user_id", *named(day=DAY, hour="hour(ts)")).agg(
             *named(
@@ -55,7 +58,8 @@ class WithdrawalBursts(LiveJob):
         merged = _merge(union_all([neighbours, hours])).select("*", *named(short_week=week))
         self._bursts.commit(version, merged, replacing=neighbours)
 
-    def current(self):
+    @override
+    def current(self) -> DataFrame:
         return self._bursts.read(where="short_week IS NULL").drop("short_week")
 
 

@@ -32,12 +32,13 @@ def replay(
     with the same folder finds those pieces again, so that the job can resume.
     """
     rows, source = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < n_batches:
+    n_files = len(rows.inputFiles())
+    if n_files < n_batches:
         source = f"{work_dir}/pieces"
         if "pieces" not in finished_folders(spark, work_dir):
             _write_pieces(rows, ARRIVAL_ORDER[table], n_batches, source)
-        rows = spark.read.schema(rows.schema).parquet(source)
-    return read_feed(spark, source, table, max(1, round(len(rows.inputFiles()) / n_batches)))
+        n_files = len(spark.read.schema(rows.schema).parquet(source).inputFiles())
+    return read_feed(spark, source, table, max(1, round(n_files / n_batches)))
 
 
 def _write_pieces(rows: DataFrame, order: tuple[str, ...], n_batches: int, path: str) -> None:

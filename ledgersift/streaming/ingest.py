@@ -1,6 +1,8 @@
 """Continuous ingestion of delivered CSV lines."""
 
-from pyspark.sql import SparkSession
+from typing import override
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.session import concurrently
 from ledgersift.sources import deliveries
@@ -20,10 +22,12 @@ class Ingest(LiveJob):
             "quarantine", f"{ORIGIN_SCHEMA}, raw_line string, reason string"
         )
 
-    def prepare(self, feed):
+    @override
+    def prepare(self, feed: DataFrame) -> DataFrame:
         return deliveries.check_lines(feed)
 
-    def store(self, batch, version):
+    @override
+    def store(self, batch: DataFrame, version: int) -> None:
         checked = self.staged(batch)
         accepted = deliveries.accepted_rows(checked).selectExpr("*", "1L AS n_versions")
         versioned = ["received_at", "line_id", "file_name", *TRANSACTION_COLUMNS[1:]]
@@ -36,5 +40,6 @@ class Ingest(LiveJob):
             lambda: self.quarantine.commit(version, deliveries.rejected_lines(checked)),
         )
 
-    def current(self):
+    @override
+    def current(self) -> DataFrame:
         return self.transactions.read()

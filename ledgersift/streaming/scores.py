@@ -1,5 +1,7 @@
 """The whole monitoring, run continuously."""
 
+from typing import override
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import HAS_USER
@@ -16,13 +18,16 @@ class RiskScores(LiveJob):
         super().__init__(spark, path)
         self._monitor = Monitor(spark, path, thresholds)
 
-    def prepare(self, feed):
+    @override
+    def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.where(HAS_USER).select(*SCREENED_COLUMNS)
 
-    def store(self, batch, version):
+    @override
+    def store(self, batch: DataFrame, version: int) -> None:
         self._monitor.take_in(version, self.staged(batch))
 
-    def current(self):
+    @override
+    def current(self) -> DataFrame:
         return self._monitor.scores()
 
     def alerts(self) -> DataFrame:

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import HAS_USER, as_total, named
 from ledgersift.operators.joins import union_all
-from ledgersift.operators.lanes import SplitKeys
+from ledgersift.operators.lanes import Lane, SplitKeys, per_key
 from ledgersift.rules import catalog, features
+from ledgersift.rules.findings import condensed
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds, with_limits
 
 TARGET_PERCENTS = (1, 2, 5, 10)
@@ -25,12 +27,18 @@ def volume_peaks(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) ->
     """Give each user's largest amount, daily count and window outflow as a rule's ``measure``."""
     amounts = transactions.where(f"{HAS_USER} AND amount_usd IS NOT NULL")
     days = features.daily_withdrawal_counts(transactions)
-    windows = features.rolling_outflow(transactions, thresholds)
+    sent = features.movements(with_limits(transactions, thresholds)).where("outgoing")
+
+    def outflow_peaks(moves: DataFrame, lane: Lane) -> DataFrame:
+        sized = condensed(moves, lane).withColumn("window_hours", F.lit(thresholds.velocity_hours))
+        windows = features.window_outflow(sized, lane, few_ties=True)
+        return _peaks(catalog.HIGH_VELOCITY, windows, "window_usd")
+
     return union_all(
         [
             _peaks(catalog.LARGE_TRANSACTION, amounts, "amount_usd"),
             _peaks(catalog.RAPID_FIRE, days, "n_withdrawals"),
-            _peaks(catalog.HIGH_VELOCITY, windows, "outflow_usd"),
+            per_key(sent, "user_id", outflow_peaks),
         ]
     )
 

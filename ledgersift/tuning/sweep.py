@@ -17,6 +17,7 @@ from ledgersift.rules import catalog, features, findings
 from ledgersift.rules.thresholds import DEFAULTS, LIMIT_NAMES, Thresholds, usable_sets
 
 SETS_PER_PASS = 32
+MAX_SETS = 4096
 
 # When one row of a rule's figures counts towards an alert.
 CONDITIONS = {
@@ -34,10 +35,10 @@ Candidates = Mapping[str | None, Thresholds]
 
 def read_sets(threshold_sets: DataFrame) -> dict[str, Thresholds]:
     """Load the usable rows of the hand-kept settings table as ``Thresholds``, by name."""
-    return {
-        row.set_name: Thresholds(**{name: row[name] for name in LIMIT_NAMES})
-        for row in usable_sets(threshold_sets).collect()
-    }
+    rows = usable_sets(threshold_sets).take(MAX_SETS + 1)
+    if len(rows) > MAX_SETS:
+        raise ValueError(f"a sweep takes up to {MAX_SETS} threshold sets; divide them over several")
+    return {row.set_name: Thresholds(**{name: row[name] for name in LIMIT_NAMES}) for row in rows}
 
 
 def threshold_sweep(

@@ -61,6 +61,10 @@ def shared_address_bursts(transactions: DataFrame, thresholds: Thresholds = DEFA
     """
 
     def peak_crowds(rows: DataFrame, lane: Lane) -> DataFrame:
+        if not lane.splits_keys:
+            # Most addresses are paid once or twice in all.
+            rows = lane.totals(rows, ["to_address"], n_payments="count(*)")
+            rows = rows.where(f"n_payments >= {thresholds.shared_min_users}")
         stays = (
             rows.groupBy("to_address", "user_id", *named(day=DAY))
             .agg(*named(first="min(ts)", last="max(ts)"))

@@ -15,14 +15,6 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
 
 
-def by_hash(one_per_key: DataFrame) -> DataFrame:
-    """Mark a table to be joined by partition-wise hash lookups, so that neither side is sorted.
-
-    Its keys must be unique; its partitions are then even, and a task's share fits in memory.
-    """
-    return one_per_key.hint("shuffle_hash")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate DataFrames by column name, keeping repeats and filling gaps with null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -19,12 +19,12 @@ from ledgersift.operators.lineage import estimated_bytes, materialize
 from ledgersift.session import shuffle_partitions
 
 BUSY_ROWS_SETTING = "spark.ledgersift.busyKeyRows"
-DEFAULT_BUSY_ROWS = 50_000
+DEFAULT_BUSY_ROWS = 200_000
 # A key of exactly the busy size is seen this often in the probe, which sizes it within about 6%.
 PROBE_HITS = 250
-# An input this small fits in one task as a whole, so it is not probed.
+# An input whose key column is this small fits in one task as a whole, so it is not probed.
 SMALL_INPUT_SETTING = "spark.ledgersift.smallInputBytes"
-DEFAULT_SMALL_INPUT = 8 * 2**20
+DEFAULT_SMALL_INPUT = 4 * 2**20
 
 # "sum", "min" or "max", and the SQL expression that it accumulates.
 Fold = tuple[str, str]
@@ -117,13 +117,13 @@ def busy_keys(rows: DataFrame, key: str) -> list:
     Such a key also fills more than half of an average shuffle partition, so there are at most two
     for each partition, and in practice a handful.
     """
-    spark = rows.sparkSession
-    if estimated_bytes(rows) < int(spark.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT))):
+    spark, keys = rows.sparkSession, rows.select(key)
+    if estimated_bytes(keys) < int(spark.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT))):
         return []
     busy_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
     fraction = min(1.0, PROBE_HITS / busy_rows)
     # The largest count is the rollup's grand total, which has no key.
-    sizes = rows.select(key).sample(fraction=fraction, seed=0).rollup(key).count()
+    sizes = keys.sample(fraction=fraction, seed=0).rollup(key).count()
     n_halves = 2 * shuffle_partitions(spark)
     large = sizes.where(f"count >= {busy_rows * fraction}").orderBy(F.desc("count")).take(n_halves)
     return [value for value, size in large if value is not None and size * n_halves > large[0][1]]

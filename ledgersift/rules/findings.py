@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import HAS_USER, named, total_of
-from ledgersift.operators.lanes import Lane, per_key
+from ledgersift.operators.lanes import Lane, busy_keys, per_key
 from ledgersift.operators.ranking import first_rows, in_place_order
 from ledgersift.rules.features import (
     address_payers,
@@ -103,7 +103,9 @@ def outflow_windows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             *named(**WINDOW_HIGHLIGHTS, outflow_usd=outflow, **_passed_on(WINDOW_LIMITS))
         )
 
-    return per_key(movements(rows, [*by, *WINDOW_LIMITS]), "user_id", summarise)
+    # Before the filters, the probe has only one column to read.
+    busy = busy_keys(rows, "user_id")
+    return per_key(movements(rows, [*by, *WINDOW_LIMITS]), "user_id", summarise, busy)
 
 
 def condensed(moves: DataFrame, lane: Lane) -> DataFrame:

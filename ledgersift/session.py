@@ -15,6 +15,8 @@ JOB_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Joins need not sort once Spark has seen that each partition of one side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One screening generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -4,7 +4,7 @@ import pytest
 
 from ledgersift import screen
 from ledgersift.operators.joins import skew_join
-from ledgersift.operators.lanes import SplitKeys
+from ledgersift.operators.lanes import DEFAULT_BUSY_ROWS, SplitKeys
 from ledgersift.rules import catalog, features, queries
 from tests.helpers import settings
 
@@ -66,7 +66,7 @@ def test_a_dense_day_is_measured_without_pairing_its_rows(spark):
 
 def test_no_task_gets_the_whole_omnibus_account(spark):
     with settings(spark, NO_COALESCING):
-        outflow = features.rolling_outflow(omnibus_ledger(spark, 600_000, 1000))
+        outflow = features.rolling_outflow(omnibus_ledger(spark, 4 * DEFAULT_BUSY_ROWS, 1000))
         shares = outflow.selectExpr("nullif(outflow_usd, 0) AS outflow_usd")
         assert largest_share(shares, "outflow_usd") < 0.2
 

@@ -1,4 +1,4 @@
-"""The command line: screen a ledger, make one up, or run any job on a folder of tables."""
+"""Screens a ledger once, weekly, load by load or live, or runs any job on a folder of tables."""
 
 import argparse
 import datetime
@@ -10,13 +10,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.plans.incremental import BookingLoads
 from ledgersift.plans.screening_run import run_screening
 from ledgersift.plans.weekly import WeeklyRuns
 from ledgersift.rules.thresholds import LIMIT_NAMES, Thresholds
 from ledgersift.session import job_session
 from ledgersift.sources.synthetic import numbered_users, synthetic_transactions
-from ledgersift.sources.tables import publish
+from ledgersift.sources.tables import publish, read_transfers
 from ledgersift.sources.transactions import export_transactions, read_transactions
+from ledgersift.streaming.feeds import read_feed
+from ledgersift.streaming.scores import RiskScores
 
 JOB_PACKAGES = (
     "rules",
@@ -66,6 +69,20 @@ def _weekly(options: argparse.Namespace) -> None:
         runs.rerun(transactions, options.week)
 
 
+def _load(options: argparse.Namespace) -> None:
+    loads = BookingLoads(_spark(), options.output, _thresholds(options))
+    loads.load_until(read_transfers(_spark(), options.data_dir), options.until)
+
+
+def _live(options: argparse.Namespace) -> None:
+    job = RiskScores(_spark(), options.output, _thresholds(options))
+    feed = read_feed(job.spark, options.inbox, "transfers", options.files_per_batch)
+    if options.every is None:
+        job.catch_up(feed)
+    else:
+        job.start(feed, processingTime=options.every).awaitTermination()
+
+
 def _generate(options: argparse.Namespace) -> None:
     users = numbered_users(_spark(), options.users)
     rows = synthetic_transactions(users, options.days, seed=options.seed)
@@ -101,19 +118,32 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    ledger = argparse.ArgumentParser(add_help=False)
+    limits = argparse.ArgumentParser(add_help=False)
+    for limit in fields(Thresholds):
+        flag = f"--{limit.name.replace('_', '-')}"
+        limits.add_argument(flag, type=limit.type, default=limit.default, help="%(default)s")
+
+    ledger = argparse.ArgumentParser(add_help=False, parents=[limits])
     ledger.add_argument("input", help="CSV or Parquet transactions, as a file or a folder")
     ledger.add_argument("output", help="the folder for the results")
     ledger.add_argument("--format", choices=["csv", "parquet"], help="default: by the ending")
-    for limit in fields(Thresholds):
-        flag = f"--{limit.name.replace('_', '-')}"
-        ledger.add_argument(flag, type=limit.type, default=limit.default, help="%(default)s")
 
     command("screen", _screen, "raise alerts, score users and print a summary", ledger)
 
     weekly = command("weekly", _weekly, "screen each week alone and store the weeks apart", ledger)
     weekly.add_argument("--week", type=datetime.date.fromisoformat, help="rerun this Monday's week")
 
+    load = command("load", _load, "add newly booked rows to the stored alerts and scores", limits)
+    load.add_argument("data_dir", help="the folder with transfers.parquet")
+    load.add_argument("output", help="the folder of the stored tables")
+    load.add_argument("until", type=datetime.datetime.fromisoformat, help="last booking time, UTC")
+
+    live = command("live", _live, "keep alerts and scores current as files arrive", limits)
+    live.add_argument("inbox", help="the folder in which Parquet files of transfers appear")
+    live.add_argument("output", help="the folder of the checkpoint and the stored tables")
+    live.add_argument("--every", help="such as '5 minutes'; default: catch up once and stop")
+    live.add_argument("--files-per-batch", type=int)
+
     generate = command("generate", _generate, "make up a ledger to try the rules on")
     generate.add_argument("output", help="the folder in which to write transactions.csv")
     generate.add_argument("--users", type=int, default=120)

@@ -45,3 +45,8 @@ def ratio_of(part: str, whole: str) -> str:
 def hours(count: str | int) -> str:
     """Return an interval of ``count`` hours, where ``count`` is a number or an expression."""
     return f"make_dt_interval(0, {count})"
+
+
+def minute_number(time: str) -> str:
+    """Count the whole minutes from 1970 to ``time``; ``timestampdiff`` would apply a time zone."""
+    return f"({time} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MINUTE"

@@ -13,7 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.functions.expressions import named
+from ledgersift.functions.expressions import minute_number, named
 from ledgersift.operators.joins import skew_join, union_all
 from ledgersift.operators.lineage import estimated_bytes, materialize
 from ledgersift.session import shuffle_partitions
@@ -51,7 +51,8 @@ class Lane(Protocol):
     ) -> DataFrame:
         """Accumulate each fold up to the row, along ``order``; rows that tie count together.
 
-        ``few_ties`` promises that no large number of rows tie, which saves a shuffle and a join.
+        ``few_ties`` saves a shuffle and a join. It promises that no large number of rows tie and,
+        if the order is a single time, that no minute has many more rows than instants.
         """
 
     def totals(self, rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -167,8 +168,7 @@ def _accumulate(
 
     if [dict(steps.dtypes)[column] for column in order] == ["timestamp_ntz"]:
         # The steps are instants, of which a minute has only so many.
-        minute = f"({order[0]} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MINUTE"
-        spread = with_openings(steps.select("*", *named(_slice=minute)))
+        spread = with_openings(steps.select("*", *named(_slice=minute_number(order[0]))))
     else:
         # Spark draws the cuts from a random sample, so they are fixed before being read twice.
         n_slices = shuffle_partitions(steps.sparkSession)

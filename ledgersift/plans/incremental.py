@@ -12,7 +12,7 @@ from ledgersift.rules import catalog, findings
 from ledgersift.rules.features import payments
 from ledgersift.rules.scoring import SCORE_SCHEMA, risk_scores
 from ledgersift.rules.screening import STORED_ALERT_KEYS, STORED_ALERT_SCHEMA, explain, subject_of
-from ledgersift.rules.thresholds import DEFAULTS, Thresholds, with_limits
+from ledgersift.rules.thresholds import DEFAULTS, Thresholds, pin_thresholds, with_limits
 from ledgersift.session import concurrently
 from ledgersift.sources.stored import StoredTable
 
@@ -28,6 +28,7 @@ class Monitor:
     """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
+        pin_thresholds(spark, path, thresholds)
         self._alerts = StoredTable(spark, f"{path}/alerts", STORED_ALERT_SCHEMA, STORED_ALERT_KEYS)
         self._scores = StoredTable(spark, f"{path}/risk_scores", SCORE_SCHEMA, ["user_id"])
         self._payers = StoredTable(spark, f"{path}/payers", "to_address string, user_id string")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.expressions import HAS_USER, named, total_of
+from ledgersift.functions.expressions import HAS_USER, minute_number, named, total_of
 from ledgersift.operators.lanes import Lane, busy_keys, per_key
 from ledgersift.operators.ranking import first_rows, in_place_order
 from ledgersift.rules.features import (
@@ -111,7 +111,7 @@ def outflow_windows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def condensed(moves: DataFrame, lane: Lane) -> DataFrame:
     """Merge a busy account's withdrawals of one instant, and the copies of each of its deposits.
 
-    Windows come out the same, but few rows tie any more. ``n_moves`` is what a row stands for.
+    Windows come out the same, from fewer rows. ``n_moves`` is what a row stands for.
     """
     if not lane.splits_keys:
         return moves.selectExpr("*", "1L AS n_moves")
@@ -146,7 +146,15 @@ def rule_windows(moves: DataFrame, lane: Lane, by: Sequence[str] = ()) -> DataFr
     lengths = """IF(outgoing,
         array_distinct(array(velocity_hours, forward_hours)), array(forward_hours))"""
     sized = moves.selectExpr("*", f"explode({lengths}) AS window_hours")
-    return window_outflow(sized, lane, by, few_ties=True)
+    return window_outflow(sized, lane, by, has_few_ties(moves, lane))
+
+
+def has_few_ties(moves: DataFrame, lane: Lane) -> bool:
+    """Check that no busy account crowds one minute with deposits, which ``condensed`` keeps."""
+    if not lane.splits_keys:
+        return True
+    minutes = named(minute=f"xxhash64(user_id, {minute_number('ts')})")
+    return not busy_keys(moves.where("NOT outgoing").select(*minutes), "minute")
 
 
 def _passed_on(limits: Sequence[str]) -> dict[str, str]:

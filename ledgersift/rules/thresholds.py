@@ -5,9 +5,10 @@ import math
 from dataclasses import dataclass, fields
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgersift.functions.expressions import named
+from ledgersift.sources.filesystem import claim
 from ledgersift.sources.tables import publish
 
 log = logging.getLogger(__name__)
@@ -68,6 +69,13 @@ def with_limits(rows: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame
     return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in thresholds.as_sql().items()))
 
 
+def pin_thresholds(spark: SparkSession, path: str, thresholds: Thresholds) -> None:
+    """Raise ``ValueError`` if the state under ``path`` was built with other thresholds."""
+    limits = [float(getattr(thresholds, name)) for name in LIMIT_NAMES]
+    if not claim(spark, path, str(limits)):
+        raise ValueError(f"{path} was screened with other thresholds; start over in a new folder")
+
+
 def check_sets(threshold_sets: DataFrame) -> DataFrame:
     """Add ``bad_limits``: the names of the set's limits that are null, infinite or not positive."""
     verdicts = ", ".join(

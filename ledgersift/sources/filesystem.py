@@ -1,6 +1,7 @@
 """Looks at folders through Hadoop, so that any path Spark can read works here too."""
 
 import time
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,14 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
+def claim(spark: SparkSession, folder: str, settings: str) -> bool:
+    """Mark ``folder`` as made with ``settings``; return False if it was made with other ones."""
+    filesystem, marker = hadoop_path(spark, f"{folder}/_settings-{crc32(settings.encode()):08x}")
+    if filesystem.globStatus(hadoop_path(spark, f"{folder}/_settings-*")[1]):
+        return filesystem.exists(marker)
+    return filesystem.createNewFile(marker)
+
+
 def date_in_order(spark: SparkSession, folder: str) -> None:
     """Give a folder's part files rising modification times, in the order of their names."""
     filesystem, pattern = hadoop_path(spark, f"{folder}/part-*")

@@ -20,8 +20,7 @@ class AmountRules(LiveJob):
     RULES = (catalog.LARGE_TRANSACTION, catalog.STRUCTURING)
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
-        super().__init__(spark, path)
-        self.thresholds = thresholds
+        super().__init__(spark, path, thresholds)
         self.alerts = self.table("alerts", ALERT_SCHEMA, "user_id")
         self._accounts = history.AccountTable(spark, f"{path}/accounts", history.AMOUNTS)
 
@@ -49,8 +48,7 @@ class RapidFire(LiveJob):
         first_ts timestamp_ntz, last_ts timestamp_ntz"""
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
-        super().__init__(spark, path)
-        self.thresholds = thresholds
+        super().__init__(spark, path, thresholds)
         self.alerts = self.table("alerts", self.SCHEMA, "user_id", "day")
 
     @override
@@ -75,8 +73,7 @@ class HighVelocity(LiveJob):
         first_breach_at timestamp_ntz, total_usd decimal(38,2)"""
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
-        super().__init__(spark, path)
-        self.thresholds = thresholds
+        super().__init__(spark, path, thresholds)
         self.alerts = self.table("alerts", self.SCHEMA, "user_id")
         self._movements = history.MovementLog(spark, f"{path}/movements", thresholds)
         self._accounts = history.AccountTable(spark, f"{path}/accounts", history.OUTFLOW)
@@ -111,8 +108,7 @@ class PassThrough(LiveJob):
         sent_usd decimal(38,2), ratio double, day date"""
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
-        super().__init__(spark, path)
-        self.thresholds = thresholds
+        super().__init__(spark, path, thresholds)
         self.alerts = self.table("alerts", self.SCHEMA, "tx_id")
         self._movements = history.MovementLog(spark, f"{path}/movements", thresholds)
 

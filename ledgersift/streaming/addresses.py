@@ -23,7 +23,7 @@ class SharedAddresses(LiveJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, thresholds)
         self._min_users = thresholds.shared_min_users
         self._payers = self.table("payers", PAYER_SCHEMA)
         self.alerts = self.table("alerts", PAYER_SCHEMA)

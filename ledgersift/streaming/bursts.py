@@ -31,7 +31,7 @@ class WithdrawalBursts(LiveJob):
         n_withdrawals bigint, total_usd decimal(38,2), short_week date"""
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, thresholds)
         self._limit = thresholds.daily_withdrawal_limit
         keys = ("user_id", "started_at", "short_week")
         self._bursts = self.table("bursts", self.SCHEMA, *keys, partition_by=["short_week"])

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgersift.rules.thresholds import DEFAULTS, Thresholds, pin_thresholds
 from ledgersift.sources.stored import StoredTable
 
 # State is never expired, so it belongs on disk and not on the executors' heaps.
@@ -27,9 +28,11 @@ class LiveJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
+        pin_thresholds(spark, path, thresholds)
         self.spark = spark
         self.path = path
+        self.thresholds = thresholds
 
     @abstractmethod
     def prepare(self, feed: DataFrame) -> DataFrame:

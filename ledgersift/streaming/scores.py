@@ -15,7 +15,7 @@ class RiskScores(LiveJob):
     """Keeps the scores of all six rules equal to a full screening of the feed so far."""
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, thresholds)
         self._monitor = Monitor(spark, path, thresholds)
 
     @override

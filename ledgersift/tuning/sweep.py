@@ -111,11 +111,10 @@ def _window_figures(transactions: DataFrame, sets: Candidates) -> DataFrame:
     lengths = f"IF(outgoing, {_array(either)}, {_array(forward)})"
 
     def measure(moves: DataFrame, lane: Lane) -> DataFrame:
-        sized = findings.deciding_moves(moves, lane).selectExpr(
-            "*", f"explode({lengths}) AS window_hours"
-        )
+        moves = findings.deciding_moves(moves, lane)
+        sized = moves.selectExpr("*", f"explode({lengths}) AS window_hours")
         return (
-            features.window_outflow(sized, lane, few_ties=True)
+            features.window_outflow(sized, lane, few_ties=findings.has_few_ties(moves, lane))
             .withColumn("amount_usd", F.expr("IF(outgoing, NULL, amount_usd)"))
             .groupBy("user_id", "window_hours", "outgoing", "amount_usd", "ratio")
             .agg(*named(window_usd="max(window_usd)"))

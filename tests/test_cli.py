@@ -1,9 +1,15 @@
 """The command line, and what all jobs have in common."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from ledgersift.cli import jobs, main
-from tests.helpers import csv_rows
+from ledgersift.plans.incremental import Monitor
+from ledgersift.rules.sql import RISK_SCORES
+from ledgersift.sources.tables import read_transfers
+from tests.helpers import assert_matches_sql, csv_rows
 
 # The jobs that report a fixed list of figures, with its length.
 FIXED_ROWS = {"kpis": 1, "input_quality_report": 10, "rule_overlap": 15, "rule_backtest": 6}
@@ -23,6 +29,21 @@ def test_one_week_is_rerun(odd_dir, tmp_path):
     assert [path.name for path in (tmp_path / "alerts").iterdir()] == ["week_start=2026-03-09"]
 
 
+def test_loads_and_a_live_feed_leave_the_same_scores(spark, odd_dir, tmp_path):
+    read_transfers(spark, odd_dir).write.parquet(f"{tmp_path}/inbox")
+    main(["load", odd_dir, f"{tmp_path}/loaded", "2027-01-01"])
+    main(["live", f"{tmp_path}/inbox", f"{tmp_path}/live"])
+    for folder in ("loaded", "live"):
+        assert_matches_sql(Monitor(spark, f"{tmp_path}/{folder}").scores(), odd_dir, RISK_SCORES)
+    with pytest.raises(ValueError, match="other thresholds"):
+        main(["live", f"{tmp_path}/inbox", f"{tmp_path}/live", "--velocity-hours", "48"])
+
+
+def test_the_list_of_jobs_is_up_to_date():
+    listing = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(jobs())
+
+
 def test_a_job_is_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     main(["jobs"])
     assert "input_quality_report" in capsys.readouterr().out

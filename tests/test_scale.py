@@ -6,7 +6,7 @@ from ledgersift import screen
 from ledgersift.operators.joins import skew_join
 from ledgersift.operators.lanes import DEFAULT_BUSY_ROWS, SplitKeys
 from ledgersift.rules import catalog, features, queries
-from tests.helpers import settings
+from tests.helpers import at, deposit, ledger, settings, withdrawal
 
 NO_COALESCING = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -64,6 +64,15 @@ def test_a_dense_day_is_measured_without_pairing_its_rows(spark):
     assert alert.detail == "24h outflow reached $2,000,000 (>= $1,000,000)"
 
 
+@pytest.mark.usefixtures("split_busy_keys")
+def test_a_crowd_of_deposits_at_one_instant_reads_its_window_once(spark, plan_of):
+    rows = [deposit("OMNIBUS", 50_000 + 10 * n, at(0)) for n in range(300)]
+    transfers = ledger(spark, [*rows, withdrawal("OMNIBUS", 51_004, at(1))])
+    alerts = screen(transfers, rules=[catalog.PASS_THROUGH])
+    assert "Join" in plan_of(alerts)
+    assert alerts.first().detail == "$51,000 deposit forwarded out within 24h ($51,004, 100%)"
+
+
 def test_no_task_gets_the_whole_omnibus_account(spark):
     with settings(spark, NO_COALESCING):
         outflow = features.rolling_outflow(omnibus_ledger(spark, 4 * DEFAULT_BUSY_ROWS, 1000))

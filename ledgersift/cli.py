@@ -121,7 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     limits = argparse.ArgumentParser(add_help=False)
     for limit in fields(Thresholds):
         flag = f"--{limit.name.replace('_', '-')}"
-        limits.add_argument(flag, type=limit.type, default=limit.default, help="%(default)s")
+        kind = int if limit.type is int else float
+        limits.add_argument(flag, type=kind, default=limit.default, help="%(default)s")
 
     ledger = argparse.ArgumentParser(add_help=False, parents=[limits])
     ledger.add_argument("input", help="CSV or Parquet transactions, as a file or a folder")

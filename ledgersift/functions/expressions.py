@@ -1,5 +1,8 @@
 """SQL fragments that many jobs share.
 
+Expressions are written as SQL text inside DataFrame calls. Spark parses a whole expression in one
+call to the JVM, where ``Column`` arithmetic makes several calls for every operator.
+
 Times are ``timestamp_ntz`` values that mean UTC. Nothing here converts them to zoned timestamps,
 so no result depends on the session's time zone.
 """

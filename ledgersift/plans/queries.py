@@ -31,9 +31,9 @@ def screening_run(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def write_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the alerts and scores as CSV, and return the alerts as a recipient reads them."""
+    """Write transactions, alerts and scores as CSV, and return the alerts as they read back."""
     output_dir = output_dir or fresh_folder(spark, "results")
-    run.write_results(all_flags(spark, data_dir), output_dir)
+    run.write_results(read_transfers(spark, data_dir), all_flags(spark, data_dir), output_dir)
     return read_csv(spark, f"{output_dir}/flags", ALERT_SCHEMA)
 
 

@@ -64,25 +64,15 @@ def run_screening(
     rules: Sequence[Rule] = RULES,
     file_format: str | None = None,
 ) -> tuple[Results, Summary]:
-    """Screen CSV or Parquet transactions and write three CSV folders, replacing earlier ones.
-
-    ``transactions`` is in time order, ``flags`` by rule and user, ``risk_scores`` highest first.
-    """
+    """Screen CSV or Parquet transactions, ``write_results`` and report the summary."""
     file_format = file_format or format_of(input_path)
     transactions = read_transactions(spark, input_path, file_format)
     if file_format == "csv":
         # The rules scan their input several times, and text is slow to parse.
         transactions = materialize(transactions)
-
-    def screen_and_summarise() -> tuple[Results, Summary]:
-        results = write_results(screen(transactions, thresholds, rules), output_dir, rules)
-        return results, summarise(transactions, results)
-
-    (results, summary), _ = concurrently(
-        spark,
-        screen_and_summarise,
-        lambda: export_transactions(transactions, f"{output_dir}/transactions"),
-    )
+    alerts = screen(transactions, thresholds, rules)
+    results = write_results(transactions, alerts, output_dir, rules)
+    summary = summarise(transactions, results)
     log.info("%s", summary)
     return results, summary
 
@@ -93,10 +83,25 @@ def screen_delivery(
     """Load unparsed CSV lines, and screen the latest version of each transaction among them."""
     delivery = load_delivery(lines, f"{output_dir}/lines")
     transactions = materialize(latest_versions(delivery.accepted))
-    return write_results(screen(transactions, thresholds), output_dir)
+    return write_alerts(screen(transactions, thresholds), output_dir)
+
+
+def write_results(
+    transactions: DataFrame, alerts: DataFrame, output_dir: str, rules: Sequence[Rule] = RULES
+) -> Results:
+    """Write a run's three CSV folders, replacing earlier ones.
+
+    ``transactions`` is in time order, ``flags`` by rule and user, ``risk_scores`` highest first.
+    """
+    results, _ = concurrently(
+        alerts.sparkSession,
+        lambda: write_alerts(alerts, output_dir, rules),
+        lambda: export_transactions(transactions, f"{output_dir}/transactions"),
+    )
+    return results
 
 
-def write_results(alerts: DataFrame, output_dir: str, rules: Sequence[Rule] = RULES) -> Results:
+def write_alerts(alerts: DataFrame, output_dir: str, rules: Sequence[Rule] = RULES) -> Results:
     """Score ``alerts`` and write the CSV folders ``flags`` and ``risk_scores``."""
     alerts = materialize(alerts)
     scores = highest_first(risk_scores(alerts, rules))

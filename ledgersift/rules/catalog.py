@@ -33,6 +33,8 @@ class Rule:
     subject: str = "user_id"
 
     def __post_init__(self) -> None:
+        if not self.code.isidentifier():
+            raise ValueError(f"a rule's code must be one word, not {self.code!r}")
         if self.severity not in SEVERITY_WEIGHTS:
             raise ValueError(f"rule {self.code} has the unknown severity {self.severity!r}")
 

@@ -16,7 +16,8 @@ def read_feed(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that appear in ``inbox``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    # By default Spark ignores a file that is dated more than a week before the newest one.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

@@ -157,6 +157,8 @@ def test_a_bad_limit_is_refused(value):
 def test_bad_rules_are_refused(boundaries):
     with pytest.raises(ValueError, match="unknown severity"):
         replace(catalog.RAPID_FIRE, severity="URGENT")
+    with pytest.raises(ValueError, match="one word"):
+        replace(catalog.RAPID_FIRE, code="RAPID' FIRE")
     with pytest.raises(ValueError, match="distinct codes"):
         screen(boundaries, rules=[*RULES, catalog.RAPID_FIRE])
     with pytest.raises(ValueError, match="unknown style"):

@@ -1,5 +1,6 @@
 """The live jobs: their final tables, whatever the order, the batches and the stops."""
 
+import os
 import random
 
 import pytest
@@ -132,6 +133,15 @@ def test_a_late_row_joins_bursts_across_the_end_of_a_week(spark, tmp_path):
     assert bag(bursts, *figures) == {(at(164), at(175), 12): 1}
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
+    live = RapidFire(spark, f"{tmp_path}/job")
+    rows = [withdrawal("A", 1, at(hour)) for hour in range(6)]
+    assert live.catch_up(deliver(spark, tmp_path, "new", rows[:5])).isEmpty()
+    feed = deliver(spark, tmp_path, "old", rows[5:])
+    os.utime(tmp_path / "inbox/old.parquet", (86_400, 86_400))
+    assert bag(live.catch_up(feed), "n_withdrawals") == {(6,): 1}
+
+
 def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, odd_dir, tmp_path):
     read_transfers(spark, odd_dir).repartition(6).write.parquet(table_path(tmp_path, "transfers"))
     for _ in range(2):

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.expressions import DAY, named
 from ledgersift.graph.algorithms import Progress, relax
 from ledgersift.graph.flows import CARRIES_FUNDS
+from ledgersift.graph.shortcuts import Shortcuts, as_links
 from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
 from ledgersift.operators.lanes import Lane, busy_keys, per_key
 from ledgersift.operators.lineage import materialize
+from ledgersift.operators.ranking import first_rows
 from ledgersift.rules.features import address_fan_in, payments
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
 from ledgersift.rules.watchlist import while_listed
@@ -17,19 +19,16 @@ def watchlist_distance(
     transactions: DataFrame, chain_hops: DataFrame, watched: DataFrame
 ) -> DataFrame:
     """Count the fewest ``hops`` from an address that a user pays to any watched address."""
-    links = chain_hops.selectExpr("from_address", "to_address AS address").dropna().distinct()
-    links = materialize(links)
-
-    def one_hop_back(progress: Progress) -> DataFrame:
-        return progress.across(links, "address").selectExpr(
-            "from_address AS address", "struct(route.hops + 1 AS hops, route.target) AS route"
-        )
-
-    targets = watched.selectExpr("address", "struct(0 AS hops, address AS target) AS route")
-    routes = relax(targets, ["address"], ["route"], one_hop_back)
+    pairs = chain_hops.where("from_address != to_address").groupBy("from_address", "to_address")
+    pairs = materialize(pairs.agg(*named(amount_usd="max(amount_usd)")))
+    routes = _search(
+        watched.selectExpr("address", "struct(0 AS hops, address AS target)"),
+        as_links(pairs, "to_address", "from_address"),
+        offer="struct(best.hops + n_links AS hops, best.target)",
+    )
     paid = payments(transactions).selectExpr("user_id", "to_address AS address")
     exposed = skew_join(paid, routes, ["address"]).groupBy("user_id")
-    return exposed.agg(*named(hops="min(route).hops", nearest_address="min(route).target"))
+    return exposed.agg(*named(hops="min(best).hops", nearest_address="min(best).target"))
 
 
 def trace_watched_funds(
@@ -40,14 +39,12 @@ def trace_watched_funds(
     Funds leave an address no earlier than they arrive, so only the earliest arrival matters.
     """
     hops = _dated_hops(chain_hops)
-    departures = hops.withColumnRenamed("from_address", "address")
-    arrival = ["to_address AS address", "ts AS reached_at"]
-
-    def one_hop_on(progress: Progress) -> DataFrame:
-        return progress.across(departures, "address").where("ts >= reached_at").selectExpr(*arrival)
-
-    first_hops = while_listed(hops, watched, "from_address").selectExpr(*arrival)
-    reached = relax(first_hops, ["address"], ["reached_at"], one_hop_on)
+    reached = _search(
+        while_listed(hops, watched, "from_address").select("to_address", "ts"),
+        as_links(hops, "from_address", "to_address", "ts"),
+        offer="last_ts",
+        usable="first_ts >= best",
+    ).withColumnRenamed("best", "reached_at")
     homes = accounts.selectExpr("deposit_address AS address", "true AS is_deposit_address")
     return reached.join(homes.distinct(), "address", "left").fillna({"is_deposit_address": False})
 
@@ -79,26 +76,57 @@ def round_trips(
     )
     visits = union_all([hops, sent]).selectExpr("explode(array(from_address, to_address)) AS via")
     busy = busy_keys(visits, "via")
+    shortcuts = Shortcuts(_main_relays(hops))
 
-    def one_hop_back(progress: Progress) -> DataFrame:
+    def further_back(progress: Progress) -> DataFrame:
         open_days = broadcast_if_few(_open_days(progress.fresh), 2 * progress.n_fresh)
         arrivals = skew_join(_arrivals(hops), open_days, ["via", "day"])
-        return _best_onward(arrivals, progress.fresh, busy).selectExpr(
-            "home", "from_address AS via", "ts", "hops + 1 AS hops", "returned_at"
+        one_hop = _best_onward(arrivals, progress.fresh, busy).selectExpr(
+            "*", "struct(from_address AS via, ts) AS dst", "1 AS n_links"
+        )
+        leaps = shortcuts.leaps(progress.best.selectExpr("*", "struct(via, ts) AS src"))
+        return union_all([one_hop, *leaps]).selectExpr(
+            "home", "dst.via", "dst.ts", "hops + n_links AS hops", "returned_at"
         )
 
     last_hops = hops.selectExpr(
         "to_address AS home", "from_address AS via", "ts", "1 AS hops", "ts AS returned_at"
     )
     last_hops = skew_join(last_hops, sent.select("home").distinct(), ["home"], "left_semi")
-    ways_home = relax(last_hops, ["home", "via", "ts"], ["hops", "returned_at"], one_hop_back)
+    ways_home = relax(last_hops, ["home", "via", "ts"], ["hops", "returned_at"], further_back)
     trips = _best_onward(_arrivals(sent), ways_home, busy).groupBy("tx_id", "user_id")
     return trips.agg(*named(hops="min(hops)", returned_at="min(returned_at)"))
 
 
+def _search(start: DataFrame, links: DataFrame, offer: str, usable: str = "true") -> DataFrame:
+    """Give each ``address`` the least value, ``best``, that spreads to it from those in ``start``.
+
+    ``offer`` and ``usable`` are SQL expressions on a link and the ``best`` value of its source.
+    """
+    shortcuts = Shortcuts(links)
+
+    def offers(progress: Progress) -> DataFrame:
+        onward = union_all([progress.across(links, "src"), *shortcuts.leaps(progress.best)])
+        return onward.where(usable).selectExpr("dst AS src", f"{offer} AS best")
+
+    return relax(start.toDF("src", "best"), ["src"], ["best"], offers).toDF("address", "best")
+
+
 def _dated_hops(chain_hops: DataFrame) -> DataFrame:
     hops = chain_hops.where(f"{CARRIES_FUNDS} AND ts IS NOT NULL")
-    return hops.select("from_address", "to_address", "ts")
+    return hops.select("from_address", "to_address", "ts", "amount_usd")
+
+
+def _main_relays(hops: DataFrame) -> DataFrame:
+    """Link each address's largest departure back to the hops that arrive in time to catch it."""
+    largest = first_rows(hops, ["from_address"], "amount_usd DESC, ts", 1)
+    onward = largest.selectExpr("from_address AS to_address", "ts AS onward_ts")
+    in_time = "onward_ts > ts AND onward_ts <= ts + INTERVAL 24 HOURS"
+    return as_links(
+        skew_join(hops, onward, ["to_address"], "inner", in_time),
+        "struct(to_address AS via, onward_ts AS ts)",
+        "struct(from_address AS via, ts)",
+    )
 
 
 def _arrivals(moves: DataFrame) -> DataFrame:

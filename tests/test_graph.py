@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -12,11 +13,44 @@ from ledgersift.graph.communities import modularity_communities
 from ledgersift.graph.similarity import similar_users
 from ledgersift.rules.features import payments
 from ledgersift.sources.tables import read_transfers
-from tests.helpers import assert_matches_sql, frame, job_name, ledger, query, withdrawal
+from tests import odd_tables
+from tests.helpers import assert_matches_sql, at, frame, job_name, ledger, query, withdrawal
 
 LINKS = "src bigint, dst bigint"
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """Gains an entry for each step that an iterative algorithm takes."""
+    taken, measure = [], algorithms.keep_and_measure
+    monkeypatch.setattr(
+        algorithms, "keep_and_measure", lambda *step: taken.append(step) or measure(*step)
+    )
+    return taken
+
+
+@pytest.fixture(scope="module")
+def peel_dir(tmp_path_factory):
+    """A made-up peel chain of 600 hops, whose 500th hop goes back in time."""
+    moves = [
+        (f"P{n}", payee, Decimal(usd), at(n + 1 if n != 500 else 0))
+        for n in range(600)
+        for payee, usd in [(f"P{n + 1}", 9000 - n), (f"LEAF{n}", 1)]
+    ]
+    moves += [("P100", "P110", Decimal(1), at(105)), ("P300", "P200", Decimal(1), at(301))]
+    columns = ("from_address", "to_address", "amount_usd", "ts")
+    tables = {
+        "chain_hops": [dict(zip(columns, move), hop_id=n) for n, move in enumerate(moves)],
+        "transfers": [withdrawal(f"U{n}", 1, at(n), f"P{n}", tx_id=n) for n in (1, 2, 250)],
+        "accounts": [
+            {"user_id": user_id, "deposit_address": home}
+            for user_id, home in [("U1", "P480"), ("U2", "P520"), ("U250", "LEAF450")]
+        ],
+        "watched_addresses": [{"entry_id": n, "address": f"P{n}"} for n in (0, 600)],
+    }
+    return odd_tables.write(tmp_path_factory.mktemp("peel"), tables)
+
+
 def groups_of(labelled):
     groups = defaultdict(set)
     for member, label in labelled:
@@ -69,17 +103,27 @@ def test_the_node_table_balances(spark, odd_dir, tmp_path):
     assert sum(node.outflow_usd for node in nodes if node.node_type == "user") == withdrawn
 
 
-def test_a_long_chain_is_labelled_in_few_steps(spark, monkeypatch):
-    steps, measure = [], algorithms.keep_and_measure
-    monkeypatch.setattr(
-        algorithms, "keep_and_measure", lambda *step: steps.append(step) or measure(*step)
-    )
+def test_a_long_chain_is_labelled_in_few_steps(spark, steps):
     chain = frame(spark, pairwise(random.Random(6).sample(range(2000), 2000)), LINKS)
     labels = algorithms.lowest_reaching(chain, symmetric=True).collect()
     assert Counter(label for _, label in labels) == {0: 2000}
     assert len(steps) < 25
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (queries.watchlist_distance, sql.WATCHLIST_DISTANCE),
+        (queries.trace_watched_funds, sql.TRACE_WATCHED_FUNDS),
+        (queries.round_trips, sql.ROUND_TRIPS),
+    ],
+    ids=job_name,
+)
+def test_a_long_trail_is_followed_exactly_in_few_steps(spark, peel_dir, steps, job, statement):
+    assert assert_matches_sql(job(spark, peel_dir), peel_dir, statement)
+    assert len(steps) < 60
+
+
 def test_cycles_joined_one_way_stay_apart(spark):
     nodes = random.Random(7).sample(range(66), 66)
     cycles = [nodes[:60], nodes[60:62], nodes[62:65]]

@@ -1,12 +1,14 @@
 """Keeps stored alerts in line with a changing ledger, and logs every change for auditors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import named
 from ledgersift.operators.joins import union_all
 from ledgersift.operators.lineage import materialize
 from ledgersift.plans.ledger import Ledger
-from ledgersift.rules.catalog import RULES
+from ledgersift.rules.catalog import RULES, Rule
 from ledgersift.rules.screening import (
     SCREENED_COLUMNS,
     STORED_ALERT_KEYS,
@@ -41,7 +43,7 @@ class AlertBook:
         """Catch up with the ledger and return the version reached.
 
         The first call screens everything. Later ones screen only the users and addresses that
-        occur in the old or new version of a changed transaction.
+        occur in any version of a changed transaction.
         """
         version, screened = self._ledger.latest_version(), self.alerts.latest_version()
         if version == screened:
@@ -51,8 +53,7 @@ class AlertBook:
             return version
 
         changed = self._ledger.touched_since(screened + 1)
-        versions = [self._ledger.lookup(changed, screened + 1), self._ledger.lookup(changed)]
-        parties = materialize(union_all(versions).select("user_id", "to_address"))
+        parties = materialize(self._ledger.all_versions(changed).select("user_id", "to_address"))
         fresh = materialize(
             union_all(
                 concurrently(
@@ -93,7 +94,7 @@ class AlertBook:
         rows = self._ledger.lookup(parties.select(subject).dropna()).select(*SCREENED_COLUMNS)
         return self._screen(materialize(rows), [rule for rule in RULES if rule.subject == subject])
 
-    def _screen(self, rows: DataFrame, rules) -> DataFrame:
+    def _screen(self, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         return raise_alerts(with_limits(rows, self._thresholds), rules)
 
 

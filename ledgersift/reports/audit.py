@@ -1,5 +1,6 @@
 """Lets an auditor follow a score to its rules, and an alert to its transactions and its moment."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -67,7 +68,7 @@ def alert_transactions(transactions: DataFrame, thresholds: Thresholds = DEFAULT
         rows.sparkSession, lambda: materialize(_reported(rows)), partial(materialize, shared)
     )
 
-    def supporting(candidates: DataFrame, rules) -> DataFrame:
+    def supporting(candidates: DataFrame, rules: Sequence[catalog.Rule]) -> DataFrame:
         codes = ", ".join(f"IF({SUPPORTS[rule]}, '{rule.code}', NULL)" for rule in rules)
         return candidates.selectExpr(
             f"explode(array({codes})) AS rule", "tx_id", "user_id", "amount_usd", "ts"

@@ -71,6 +71,12 @@ class StoredTable:
             lambda rows: skew_join(rows, wanted.distinct(), wanted.columns, "left_semi"),
         )
 
+    def all_versions(self, keys: DataFrame) -> DataFrame:
+        """Return every row that was ever written for ``keys``, the replaced ones included."""
+        changes = self._scan([part for part in self._parts() if not part.is_snapshot])
+        rows = changes.where("NOT _removed").drop("_version", "_removed")
+        return skew_join(rows, keys.distinct(), self.keys, "left_semi")
+
     def written(self, version: int) -> DataFrame:
         """Return the rows that ``version`` inserted or updated."""
         return self._scan([_Part(version)]).where("NOT _removed").drop("_version", "_removed")

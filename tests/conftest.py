@@ -20,6 +20,7 @@ def spark():
             # Its clocks change during the test data's first week, which must affect nothing.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "3g",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )

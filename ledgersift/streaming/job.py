@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds, pin_thresholds
+from ledgersift.session import PARTITIONS_SETTING, shuffle_partitions
 from ledgersift.sources.stored import StoredTable
 
 # State is never expired, so it belongs on disk and not on the executors' heaps.
@@ -55,7 +56,8 @@ class LiveJob(ABC):
             .trigger(**(trigger or {"processingTime": "0 seconds"}))
             .foreachBatch(self.store)
         )
-        with _unless_configured(feed.sparkSession, STATE_SETTINGS):
+        settings = STATE_SETTINGS | {PARTITIONS_SETTING: str(shuffle_partitions(self.spark))}
+        with _unless_configured(feed.sparkSession, settings):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from ledgersift.graph.algorithms import Progress, relax
 from ledgersift.graph.flows import CARRIES_FUNDS
 from ledgersift.graph.shortcuts import Shortcuts, as_links
 from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
-from ledgersift.operators.lanes import Lane, busy_keys, per_key
+from ledgersift.operators.lanes import Lane, busy_keys, per_key, salted_join
 from ledgersift.operators.lineage import materialize
 from ledgersift.operators.ranking import first_rows
-from ledgersift.rules.features import address_fan_in, payments
+from ledgersift.rules.features import address_fan_in, payments, timed_withdrawals
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
 from ledgersift.rules.watchlist import while_listed
 
@@ -27,7 +27,7 @@ def watchlist_distance(
         offer="struct(best.hops + n_links AS hops, best.target)",
     )
     paid = payments(transactions).selectExpr("user_id", "to_address AS address")
-    exposed = skew_join(paid, routes, ["address"]).groupBy("user_id")
+    exposed = salted_join(paid, routes, "address").groupBy("user_id")
     return exposed.agg(*named(hops="min(best).hops", nearest_address="min(best).target"))
 
 
@@ -69,11 +69,9 @@ def round_trips(
     hops = materialize(hops)
     homes = accounts.selectExpr("user_id", "deposit_address AS home").dropna()
     relays = hops.selectExpr("from_address AS to_address").distinct()
-    sent = payments(transactions).where("ts IS NOT NULL")
-    sent = skew_join(sent, relays, ["to_address"], "left_semi")
-    sent = materialize(
-        skew_join(sent.select("tx_id", "user_id", "to_address", "ts"), homes, ["user_id"])
-    )
+    sent = timed_withdrawals(transactions).select("tx_id", "user_id", "to_address", "ts")
+    sent = salted_join(sent.dropna(subset="to_address"), relays, "to_address", "left_semi")
+    sent = materialize(skew_join(sent.distinct(), homes, ["user_id"]))
     visits = union_all([hops, sent]).selectExpr("explode(array(from_address, to_address)) AS via")
     busy = busy_keys(visits, "via")
     shortcuts = Shortcuts(_main_relays(hops))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import minute_number, named
-from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
 from ledgersift.operators.lineage import estimated_bytes, materialize
 from ledgersift.session import shuffle_partitions
 
@@ -87,10 +87,13 @@ class WholeKeys:
 
 
 class SplitKeys:
-    """The lane of keys of any size."""
+    """The lane of keys of any size. ``n_keys`` is their number, if that is known."""
 
     splits_keys = True
 
+    def __init__(self, n_keys: int | None = None) -> None:
+        self._n_keys = n_keys
+
     def running(self, rows, keys, order, few_ties=False, **folds):
         if few_ties:
             steps = rows.select("*", *named(**{name: value for name, (_, value) in folds.items()}))
@@ -101,7 +104,7 @@ class SplitKeys:
         return skew_join(rows, _accumulate(steps, keys, order, folds), [*keys, *order])
 
     def totals(self, rows, keys, **aggregates):
-        return skew_join(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys)
+        return self._attach(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys)
 
     def twice_median(self, rows, keys, value, name):
         counts = rows.groupBy(*keys, value).agg(*named(_count="count(*)"))
@@ -109,7 +112,12 @@ class SplitKeys:
         ranked = self.totals(ranked, keys, _size="sum(_count)")
         middle = _TWICE_MEDIAN.format(value=value, over="")
         medians = materialize(ranked.groupBy(*keys).agg(*named(**{name: middle})))
-        return skew_join(rows, medians, keys)
+        return self._attach(rows, medians, keys)
+
+    def _attach(self, rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if self._n_keys is not None and len(keys) == 1:
+            per_group = broadcast_if_few(per_group, self._n_keys)
+        return skew_join(rows, per_group, keys)
 
 
 def busy_keys(rows: DataFrame, key: str) -> list:
@@ -145,7 +153,22 @@ def per_key(
         return compute(rows.repartition(key), WholeKeys())
     is_busy = F.col(key).isNotNull() & F.col(key).isin(busy)
     ordinary = compute(rows.where(~is_busy).repartition(key), WholeKeys())
-    return ordinary.unionByName(compute(rows.where(is_busy), SplitKeys()))
+    return ordinary.unionByName(compute(rows.where(is_busy), SplitKeys(len(busy))))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a ledger that is read from files to a ``table`` with one row per ``key``.
+
+    The table's row for a busy key is copied once per shuffle partition, and each input split sends
+    that key's rows to just one of the copies. A retried task picks the same one again.
+    """
+    busy = busy_keys(rows, key)
+    if not busy:
+        return skew_join(rows, table, [key], how)
+    n_salts = F.when(F.col(key).isin(busy), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return skew_join(salted, copies, [key, "_salt"], how).drop("_salt")
 
 
 def _accumulate(

@@ -14,6 +14,7 @@ from ledgersift.functions.expressions import (
     named,
 )
 from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.operators.lanes import salted_join
 from ledgersift.operators.lineage import materialize
 from ledgersift.operators.ranking import first_rows
 from ledgersift.rules import catalog, findings
@@ -76,8 +77,8 @@ def alert_transactions(transactions: DataFrame, thresholds: Thresholds = DEFAULT
 
     support = union_all(
         [
-            supporting(skew_join(rows, per_user, ["user_id"], "left"), catalog.ACCOUNT_RULES),
-            supporting(skew_join(payments(rows), shared, ["to_address"]), [catalog.SHARED_ADDRESS]),
+            supporting(salted_join(rows, per_user, "user_id", "left"), catalog.ACCOUNT_RULES),
+            supporting(salted_join(payments(rows), shared, "to_address"), [catalog.SHARED_ADDRESS]),
         ]
     )
     return support.groupBy(*support.columns).agg(*named(n_rows="count(*)"))

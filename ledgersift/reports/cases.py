@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named
 from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.operators.lanes import salted_join
 from ledgersift.operators.lineage import materialize
 from ledgersift.operators.ranking import first_rows, in_place_order
 from ledgersift.rules.scoring import score_columns
@@ -20,7 +21,7 @@ def case_summaries(
         *score_columns(), *named(rules="array_sort(collect_set(rule))")
     )
     rows = transactions.select("user_id", "user_name", "tx_id", "amount_usd", "booked_at")
-    own = materialize(skew_join(rows, cases.select("user_id"), ["user_id"], "left_semi"))
+    own = materialize(salted_join(rows, cases.select("user_id"), "user_id", "left_semi"))
     names = (
         own.where("user_name IS NOT NULL")
         .groupBy("user_id")

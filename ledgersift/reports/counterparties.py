@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named, total_of
 from ledgersift.operators.joins import skew_join
+from ledgersift.operators.lanes import salted_join
 from ledgersift.rules.features import payments
 from ledgersift.rules.watchlist import while_listed
 
@@ -18,8 +19,8 @@ def customer_transfers(transactions: DataFrame, accounts: DataFrame) -> DataFram
         .agg(*named(payee_id="min(user_id)", n_owners="count(*)"))
         .where("n_owners = 1")
     )
-    paid = skew_join(payments(transactions), owners, ["to_address"], "inner", "user_id != payee_id")
-    return _summed_up(paid, "payee_id")
+    paid = salted_join(payments(transactions), owners, "to_address")
+    return _summed_up(paid.where("user_id != payee_id"), "payee_id")
 
 
 def listing_lookback(transactions: DataFrame, watched: DataFrame, days: int = 30) -> DataFrame:

@@ -13,7 +13,8 @@ from ledgersift.functions.expressions import (
     quoted,
     ratio_of,
 )
-from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.operators.joins import union_all
+from ledgersift.operators.lanes import salted_join
 from ledgersift.operators.lineage import materialize
 from ledgersift.rules.catalog import ACCOUNT_RULES, SHARED_ADDRESS
 from ledgersift.rules.scoring import WEIGHT
@@ -95,7 +96,7 @@ def repeat_row_impact(transfers: DataFrame, thresholds: Thresholds = DEFAULTS) -
     """
     rows = transfers.where(HAS_USER).select(*SCREENED_COLUMNS)
     repeaters = rows.groupBy("user_id", "tx_id").count().where("count > 1").select("user_id")
-    delivered = materialize(skew_join(rows, repeaters.distinct(), ["user_id"], "left_semi"))
+    delivered = materialize(salted_join(rows, repeaters.distinct(), "user_id", "left_semi"))
     views = union_all(
         [
             delivered.selectExpr("*", "'delivered' AS view"),

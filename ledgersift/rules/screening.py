@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.expressions import HAS_USER, named, quoted
 from ledgersift.functions.text import render
 from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.operators.lanes import salted_join
 from ledgersift.operators.lineage import materialize
 from ledgersift.rules.catalog import RULES, Finder, Rule
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds, usable_sets, with_limits
@@ -54,7 +55,7 @@ def screen_by_account(
         accounts.select("user_id", "set_name"), usable_sets(threshold_sets), ["set_name"]
     )
     limits = [f"coalesce({name}, {sql}) AS {name}" for name, sql in fallback.as_sql().items()]
-    rows = skew_join(transactions.where(HAS_USER), assigned, ["user_id"], "left")
+    rows = salted_join(transactions.where(HAS_USER), assigned, "user_id", "left")
     alerts = raise_alerts(materialize(rows.selectExpr(*SCREENED_COLUMNS, *limits)))
     return skew_join(alerts, assigned, ["user_id"], "left").select(*ALERT_COLUMNS, "set_name")
 

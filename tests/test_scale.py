@@ -4,7 +4,7 @@ import pytest
 
 from ledgersift import screen
 from ledgersift.operators.joins import skew_join
-from ledgersift.operators.lanes import DEFAULT_BUSY_ROWS, SplitKeys
+from ledgersift.operators.lanes import DEFAULT_BUSY_ROWS, SplitKeys, salted_join
 from ledgersift.rules import catalog, features, queries
 from tests.helpers import at, deposit, ledger, settings, withdrawal
 
@@ -25,7 +25,7 @@ def plan_of(capsys):
 
 def omnibus_ledger(spark, n_rows, milliseconds_apart):
     """Return withdrawals of $10 each, a third of them by one account."""
-    return spark.range(n_rows).selectExpr(
+    return spark.range(n_rows, numPartitions=16).selectExpr(
         "id AS tx_id",
         "IF(id % 3 = 0, 'OMNIBUS', string(id % 9000)) AS user_id",
         "'withdrawal' AS direction",
@@ -88,6 +88,15 @@ def test_a_single_key_is_accumulated_by_all_tasks(spark, order):
         assert largest_share(summed, "total") < 0.2
 
 
+def test_a_salted_join_spreads_the_omnibus_account_and_repeats_no_row(spark):
+    rows = omnibus_ledger(spark, 4 * DEFAULT_BUSY_ROWS, 1)
+    accounts = rows.select("user_id").distinct().selectExpr("*", "length(user_id) AS size")
+    with settings(spark, NO_COALESCING):
+        joined = salted_join(rows, accounts, "user_id")
+        assert joined.count() == rows.count()
+        assert largest_share(joined, "size") < 0.25
+
+
 def test_spark_can_split_a_dominant_key_in_a_join_to_an_aggregate(spark, plan_of):
     rows = spark.range(200_000).selectExpr("IF(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS tag")
     small_skew = {

@@ -108,8 +108,8 @@ class SplitKeys:
 
     def twice_median(self, rows, keys, value, name):
         counts = rows.groupBy(*keys, value).agg(*named(_count="count(*)"))
+        counts = self.totals(counts, keys, _size="sum(_count)")
         ranked = self.running(counts, keys, [value], few_ties=True, _rank=("sum", "_count"))
-        ranked = self.totals(ranked, keys, _size="sum(_count)")
         middle = _TWICE_MEDIAN.format(value=value, over="")
         medians = materialize(ranked.groupBy(*keys).agg(*named(**{name: middle})))
         return self._attach(rows, medians, keys)

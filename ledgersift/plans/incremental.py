@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import HAS_USER, named
 from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.operators.lineage import LoopState
 from ledgersift.operators.timeline import between_cuts
 from ledgersift.plans import history
 from ledgersift.rules import catalog, findings
 from ledgersift.rules.features import payments
 from ledgersift.rules.scoring import SCORE_SCHEMA, risk_scores
-from ledgersift.rules.screening import STORED_ALERT_KEYS, STORED_ALERT_SCHEMA, explain, subject_of
+from ledgersift.rules.screening import (
+    SCREENED_COLUMNS,
+    STORED_ALERT_KEYS,
+    STORED_ALERT_SCHEMA,
+    explain,
+    subject_of,
+)
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds, pin_thresholds, with_limits
 from ledgersift.session import concurrently
 from ledgersift.sources.stored import StoredTable
@@ -37,6 +44,7 @@ class Monitor:
             spark, f"{path}/accounts", history.AMOUNTS, history.OUTFLOW
         )
         self._thresholds = thresholds
+        self._keep = LoopState()
 
     def take_in(self, version: int, transactions: DataFrame) -> None:
         """Apply a batch. Versions rise from 0; the latest may be repeated, as after a stop."""
@@ -74,12 +82,18 @@ class Monitor:
         return history.with_highlights(accounts)
 
     def _payers_of_changed_addresses(self, version: int, rows: DataFrame) -> DataFrame:
-        pairs = payments(rows).select(*PAYER).distinct()
-        known = self._payers.lookup(pairs, version)
-        self._payers.commit(version, skew_join(pairs, known, PAYER, "left_anti"))
-        payers = self._payers.lookup(self._payers.written(version).select("to_address"))
-        fan_in = payers.groupBy("to_address").agg(*named(n_users="count(*)"))
-        return skew_join(payers, fan_in, ["to_address"])
+        """Log the batch's new payers, and return all payers of the shared addresses that grew."""
+        paid = payments(rows).selectExpr(*PAYER, "true AS is_new")
+        known = self._payers.lookup(paid.select("to_address"), version)
+        both = paid.unionByName(known.selectExpr("*", "false AS is_new"))
+        payers = self._keep(both.groupBy(*PAYER).agg(*named(is_new="bool_and(is_new)")))
+        self._payers.commit(version, payers.where("is_new"))
+        grown = (
+            payers.groupBy("to_address")
+            .agg(*named(n_users="count(*)", has_grown="bool_or(is_new)"))
+            .where(f"has_grown AND n_users >= {self._thresholds.shared_min_users}")
+        )
+        return skew_join(payers, grown, ["to_address"])
 
 
 class BookingLoads:
@@ -88,6 +102,7 @@ class BookingLoads:
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
         self.monitor = Monitor(spark, path, thresholds)
         self.done = StoredTable(spark, f"{path}/loads", "booked_until timestamp_ntz, n_rows bigint")
+        self._keep = LoopState()
 
     def load_until(self, transfers: DataFrame, cut: datetime.datetime) -> None:
         """Take in the rows booked since the last finished load, up to and including ``cut``.
@@ -99,7 +114,8 @@ class BookingLoads:
         if reached is not None and cut <= reached:
             return
         version = self.done.latest_version() + 1
-        load = between_cuts(transfers, "booked_at", reached, cut)
+        booked = between_cuts(transfers, "booked_at", reached, cut)
+        load = self._keep(booked.select(*SCREENED_COLUMNS))
         self.monitor.take_in(version, load)
         record = load.agg(*named(booked_until=f"TIMESTAMP_NTZ '{cut}'", n_rows="count(*)"))
         self.done.commit(version, record)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import WEEK_START, named
+from ledgersift.operators.lineage import materialize
 from ledgersift.rules.scoring import SCORE_SCHEMA, WEIGHT, risk_scores
-from ledgersift.rules.screening import ALERT_COLUMNS, ALERT_SCHEMA, screen
+from ledgersift.rules.screening import ALERT_COLUMNS, ALERT_SCHEMA, SCREENED_COLUMNS, screen
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
 from ledgersift.sources.tables import publish
 
@@ -80,9 +81,9 @@ class WeeklyRuns:
     def rerun(self, transactions: DataFrame, week: datetime.date) -> None:
         """Screen one week and replace only that week, even if it now has no alerts."""
         require_monday(week)
-        rows = transactions.where(
-            f"ts >= TIMESTAMP_NTZ '{week}' AND ts < TIMESTAMP_NTZ '{week}' + INTERVAL 7 DAYS"
-        )
+        in_week = f"ts >= TIMESTAMP_NTZ '{week}' AND ts < TIMESTAMP_NTZ '{week}' + INTERVAL 7 DAYS"
+        # Each rule would otherwise search the whole history for this week.
+        rows = materialize(transactions.where(in_week).select(*SCREENED_COLUMNS))
         stored = publish(screen(rows, self.thresholds), f"{self.path}/alerts/week_start={week}")
         publish(risk_scores(stored), f"{self.path}/risk_scores/week_start={week}")
 

@@ -4,7 +4,7 @@ from typing import override
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.functions.expressions import IS_WITHDRAWAL
+from ledgersift.functions.expressions import IS_WITHDRAWAL, named
 from ledgersift.operators.joins import skew_join
 from ledgersift.operators.ranking import first_rows
 from ledgersift.rules.features import payments
@@ -22,6 +22,8 @@ class SharedAddresses(LiveJob):
     address and not per alert, so one more payer of a busy service writes two rows, not millions.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
         super().__init__(spark, path, thresholds)
         self._min_users = thresholds.shared_min_users
@@ -33,7 +35,7 @@ class SharedAddresses(LiveJob):
 
     @override
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return payments(feed).select("to_address", "user_id").dropDuplicates()
+        return _first_sightings(payments(feed).select("to_address", "user_id"))
 
     @override
     def store(self, batch: DataFrame, version: int) -> None:
@@ -61,6 +63,7 @@ class SharedAddresses(LiveJob):
 class WatchlistHits(LiveJob):
     """Logs each withdrawal to an address that was listed at the time, once per transaction."""
 
+    output_mode = "update"
     COLUMNS = ("tx_id", "user_id", "to_address", "amount_usd", "ts")
     SCHEMA = """tx_id bigint, user_id string, to_address string, amount_usd decimal(18,2),
         ts timestamp_ntz, entry_id bigint, category string"""
@@ -72,9 +75,9 @@ class WatchlistHits(LiveJob):
 
     @override
     def prepare(self, feed: DataFrame) -> DataFrame:
-        # Matching comes first, so that only the ids of hits are kept as state.
+        # Matching comes first, so that only hits are kept as state.
         withdrawals = feed.where(IS_WITHDRAWAL).select(*self.COLUMNS)
-        return while_listed(withdrawals, self._watched, "to_address").dropDuplicates(["tx_id"])
+        return _first_sightings(while_listed(withdrawals, self._watched, "to_address"))
 
     @override
     def store(self, batch: DataFrame, version: int) -> None:
@@ -85,3 +88,14 @@ class WatchlistHits(LiveJob):
     @override
     def current(self) -> DataFrame:
         return self.hits.read()
+
+
+def _first_sightings(feed: DataFrame) -> DataFrame:
+    """Let each distinct row through once, in a query whose output mode is ``update``.
+
+    ``dropDuplicates`` would send all copies of a row to one task, where an aggregate combines them
+    first. In a stream the current time is that of the batch, also when the batch is repeated.
+    """
+    sightings = feed.select("*", *named(seen_at="current_timestamp()")).groupBy(*feed.columns)
+    firsts = sightings.agg(*named(is_first="min(seen_at) = max(seen_at)"))
+    return firsts.where("is_first").drop("is_first")

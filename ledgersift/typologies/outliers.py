@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import HAS_USER, named
 from ledgersift.operators.lanes import Lane, per_key
+from ledgersift.operators.lineage import materialize
 
 
 def transfer_outliers(
@@ -17,8 +18,10 @@ def transfer_outliers(
     user = ["user_id"]
 
     def deviations(rows: DataFrame, lane: Lane) -> DataFrame:
+        # A split account is read once for each figure that is taken of it.
+        once = materialize(rows.distinct()) if lane.splits_keys else rows.distinct()
         regulars = (
-            lane.totals(rows.distinct(), user, history="count(*)")
+            lane.totals(once, user, history="count(*)")
             .where(f"history >= {min_history}")
             .select("*", *named(cents="CAST(amount_usd * 100 AS BIGINT)"))
         )

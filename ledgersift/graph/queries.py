@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.graph import communities, flows, rings, similarity, trails
+from ledgersift.graph import communities, flows, relays, rings, similarity, trails
 from ledgersift.rules.queries import all_flags
 from ledgersift.rules.scoring import risk_scores
 from ledgersift.session import fresh_folder
@@ -64,6 +64,11 @@ def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trails.round_trips(read_transfers(spark, data_dir), _hops(spark, data_dir), accounts)
 
 
+def relay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find runs of single-use addresses that each forward a sum at once, as in a peel chain."""
+    return relays.relay_chains(_hops(spark, data_dir))
+
+
 def circular_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of addresses among which funds can circulate back to where they started."""
     return flows.circular_flows(_hops(spark, data_dir))

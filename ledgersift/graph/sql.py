@@ -114,3 +114,25 @@ SELECT * FROM members JOIN (
     FROM hops JOIN members a ON from_address = a.address JOIN members b ON to_address = b.address
     WHERE a.group_id = b.group_id GROUP BY a.group_id) USING (group_id)
 """
+
+RELAY_CHAINS = f"""
+WITH RECURSIVE hops AS MATERIALIZED ({_HOPS} AND ts IS NOT NULL),
+relays AS MATERIALIZED (
+    SELECT i.to_address AS address, i.from_address AS source_address, o.to_address AS sink_address,
+           i.ts AS started_at, o.ts AS ended_at, i.amount_usd AS in_usd, o.amount_usd AS out_usd
+    FROM (SELECT * FROM hops QUALIFY count(*) OVER (PARTITION BY to_address) = 1) i
+    JOIN (SELECT * FROM hops QUALIFY row_number() OVER (
+              PARTITION BY from_address ORDER BY amount_usd DESC, ts DESC, to_address DESC) = 1) o
+      ON i.to_address = o.from_address
+    WHERE o.ts > i.ts AND o.ts <= i.ts + INTERVAL 24 HOURS
+      AND o.amount_usd::DOUBLE / i.amount_usd::DOUBLE BETWEEN 0.8 AND 1.5),
+runs(first_relay, last_relay, n_relays) AS (
+    SELECT address, address, 1 FROM relays WHERE address NOT IN (SELECT sink_address FROM relays)
+    UNION ALL
+    SELECT first_relay, sink_address, n_relays + 1 FROM runs JOIN relays ON address = last_relay
+    WHERE sink_address IN (SELECT address FROM relays))
+SELECT first_relay, n_relays::BIGINT AS n_relays, a.source_address, z.sink_address, a.started_at,
+       z.ended_at, a.in_usd, z.out_usd
+FROM runs JOIN relays a ON a.address = first_relay JOIN relays z ON z.address = last_relay
+WHERE n_relays >= 3 AND z.sink_address NOT IN (SELECT address FROM relays)
+"""

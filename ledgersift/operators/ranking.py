@@ -20,10 +20,14 @@ def in_place_order(value: str) -> str:
     return f"array_sort(collect_list(named_struct('place', place, 'value', {value}))).value"
 
 
-def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+def sort_evenly(rows: DataFrame, *order: Column | str, n_parts: int | None = None) -> DataFrame:
     """Sort a table read from files, letting a long run of equal rows span several partitions.
 
-    Ties are broken by the input split that a row came from, which a retried task repeats.
+    Ties are broken by the input split that a row came from, which a retried task repeats. Spark
+    chooses the number of partitions unless ``n_parts`` is given.
     """
     tagged = rows.selectExpr("*", "spark_partition_id() AS _split")
-    return tagged.orderBy(*order, "_split").drop("_split")
+    if n_parts is None:
+        return tagged.orderBy(*order, "_split").drop("_split")
+    ranges = tagged.repartitionByRange(n_parts, *order, "_split")
+    return ranges.drop("_split").sortWithinPartitions(*order)

@@ -181,6 +181,9 @@ def _hops(draw):
     moves = [(draw.choice(ends), draw.choice(ends), _amount(draw), _time(draw)) for _ in range(190)]
     relays = [address(label) for label in ("RELAY1", "RELAY2", "HME", "RELAY1")]
     moves += [(relays[n], relays[n + 1], Decimal(5), at(24 * n + 24)) for n in range(3)]
+    for n, dollars in enumerate(["125", "100", "100", "150", "119.99", "119.99"]):
+        payer, payee = address(f"PEEL{n}"), address(f"PEEL{n + 1}")
+        moves += [(payer, payee, Decimal(dollars), at(24 * n)), (payer, SERVICE, Decimal(1), at(0))]
     columns = ("from_address", "to_address", "amount_usd", "ts")
     hops = [dict(zip(columns, move), hop_id=n) for n, move in enumerate(moves)]
     return _with_repeats(draw, hops)

@@ -87,6 +87,7 @@ def assert_finds_best_peers(transfers):
         (queries.watchlist_distance, sql.WATCHLIST_DISTANCE),
         (queries.trace_watched_funds, sql.TRACE_WATCHED_FUNDS),
         (queries.round_trips, sql.ROUND_TRIPS),
+        (queries.relay_chains, sql.RELAY_CHAINS),
         (queries.circular_flows, sql.CIRCULAR_FLOWS),
     ],
     ids=job_name,
@@ -116,6 +117,7 @@ def test_a_long_chain_is_labelled_in_few_steps(spark, steps):
         (queries.watchlist_distance, sql.WATCHLIST_DISTANCE),
         (queries.trace_watched_funds, sql.TRACE_WATCHED_FUNDS),
         (queries.round_trips, sql.ROUND_TRIPS),
+        (queries.relay_chains, sql.RELAY_CHAINS),
     ],
     ids=job_name,
 )

@@ -31,3 +31,9 @@ def test_more_sets_than_fit_in_a_pass_are_all_tried(spark, odd_dir, monkeypatch)
     sets = sweep.read_sets(read_table(spark, odd_dir, "threshold_sets"))
     loads = sweep.threshold_sweep(read_transfers(spark, odd_dir), sets)
     assert assert_matches_sql(loads, odd_dir, sql.THRESHOLD_SWEEP) == 3 * 6
+
+
+def test_an_oversized_settings_table_is_refused_and_not_cut_short(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(sweep, "MAX_SETS", 2)
+    with pytest.raises(ValueError, match="up to 2 threshold sets"):
+        sweep.read_sets(read_table(spark, odd_dir, "threshold_sets"))

@@ -6,7 +6,7 @@ from ledgersift.graph import communities, flows, relays, rings, similarity, trai
 from ledgersift.rules.queries import all_flags
 from ledgersift.rules.scoring import risk_scores
 from ledgersift.session import fresh_folder
-from ledgersift.sources.tables import publish, read_table, read_transfers
+from ledgersift.sources.tables import publish, read_table, read_transfers, write_table
 
 
 def fund_flow_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -14,7 +14,7 @@ def fund_flow_edges(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or fresh_folder(spark, "network")
     edges = flows.fund_flow_edges(read_transfers(spark, data_dir), _hops(spark, data_dir))
     edges = publish(edges, f"{output_dir}/edges")
-    publish(flows.fund_flow_nodes(edges), f"{output_dir}/nodes")
+    write_table(flows.fund_flow_nodes(edges), f"{output_dir}/nodes")
     return edges
 
 

@@ -34,6 +34,7 @@ class LoopState:
         filesystem.deleteOnExit(written)
         if self._latest is not None:
             filesystem.delete(self._latest, True)
+            filesystem.cancelDeleteOnExit(self._latest)
         self._latest = written
         return spark.read.schema(rows.schema).parquet(scratch)
 

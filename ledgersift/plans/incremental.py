@@ -35,7 +35,7 @@ class Monitor:
     """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
-        pin_thresholds(spark, path, thresholds)
+        self._path = path
         self._alerts = StoredTable(spark, f"{path}/alerts", STORED_ALERT_SCHEMA, STORED_ALERT_KEYS)
         self._scores = StoredTable(spark, f"{path}/risk_scores", SCORE_SCHEMA, ["user_id"])
         self._payers = StoredTable(spark, f"{path}/payers", "to_address string, user_id string")
@@ -48,6 +48,7 @@ class Monitor:
 
     def take_in(self, version: int, transactions: DataFrame) -> None:
         """Apply a batch. Versions rise from 0; the latest may be repeated, as after a stop."""
+        pin_thresholds(transactions.sparkSession, self._path, self._thresholds)
         rows = with_limits(transactions.where(HAS_USER), self._thresholds)
         accounts, payers = concurrently(
             rows.sparkSession,

@@ -11,7 +11,7 @@ from ledgersift.operators.lineage import materialize
 from ledgersift.rules.scoring import SCORE_SCHEMA, WEIGHT, risk_scores
 from ledgersift.rules.screening import ALERT_COLUMNS, ALERT_SCHEMA, SCREENED_COLUMNS, screen
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
-from ledgersift.sources.tables import publish
+from ledgersift.sources.tables import publish, write_table
 
 
 def weekly_alerts(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -76,7 +76,7 @@ class WeeklyRuns:
         alerts = weekly_alerts(transactions, self.thresholds).hint("rebalance", "week_start")
         stored = publish(alerts, f"{self.path}/alerts", "week_start")
         scores = risk_scores(stored, by=["week_start"]).hint("rebalance", "week_start")
-        publish(scores, f"{self.path}/risk_scores", "week_start")
+        write_table(scores, f"{self.path}/risk_scores", "week_start")
 
     def rerun(self, transactions: DataFrame, week: datetime.date) -> None:
         """Screen one week and replace only that week, even if it now has no alerts."""
@@ -85,7 +85,7 @@ class WeeklyRuns:
         # Each rule would otherwise search the whole history for this week.
         rows = materialize(transactions.where(in_week).select(*SCREENED_COLUMNS))
         stored = publish(screen(rows, self.thresholds), f"{self.path}/alerts/week_start={week}")
-        publish(risk_scores(stored), f"{self.path}/risk_scores/week_start={week}")
+        write_table(risk_scores(stored), f"{self.path}/risk_scores/week_start={week}")
 
     def alerts(self) -> DataFrame:
         """Return the stored alerts of all weeks."""

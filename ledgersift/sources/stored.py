@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from ledgersift.functions.expressions import named
 from ledgersift.operators.joins import skew_join, union_all
 from ledgersift.sources.filesystem import finished_folders
+from ledgersift.sources.tables import write_table
 
 
 @dataclass(frozen=True, order=True)
@@ -146,10 +147,4 @@ class StoredTable:
             for field in StructType.fromDDL(self.schema)
         ]
         rows = rows.selectExpr(*declared, f"{part.version}L AS _version", "_removed")
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        (
-            rows.write.option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{part.folder}", "overwrite", list(self.partition_by))
-        )
+        write_table(rows, f"{self.path}/{part.folder}", *self.partition_by)

@@ -61,9 +61,19 @@ def read_outside_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "outside_flags").withColumnRenamed("rule_code", "rule")
 
 
-def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path``, replacing an earlier one, and read it."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(
-        path, mode="overwrite", partitionBy=list(partition_by)
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``rows`` as the Parquet table at ``path``, replacing all of an earlier one.
+
+    The folder is marked as finished, even on a cluster that leaves such marks out by default.
+    """
+    (
+        rows.write.option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .parquet(path, mode="overwrite", partitionBy=list(partition_by))
     )
+
+
+def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Like ``write_table``, but also return the written table."""
+    write_table(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

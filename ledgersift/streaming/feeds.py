@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift.operators.lineage import estimated_bytes
 from ledgersift.operators.ranking import sort_evenly
 from ledgersift.sources.filesystem import date_in_order, finished_folders
-from ledgersift.sources.tables import TABLE_SCHEMAS, publish, read_table, table_path
+from ledgersift.sources.tables import TABLE_SCHEMAS, read_table, table_path, write_table
 
 ARRIVAL_ORDER = {"transfers": ("booked_at", "tx_id"), "transfer_lines": ("received_at", "line_id")}
 PIECE_BYTES = 8 * 2**20
@@ -45,6 +45,6 @@ def replay(
 
 def _write_pieces(rows: DataFrame, order: tuple[str, ...], n_batches: int, path: str) -> None:
     per_batch = max(1, math.ceil(estimated_bytes(rows) / n_batches / PIECE_BYTES))
-    publish(sort_evenly(rows, *order, n_parts=n_batches * per_batch), path)
+    write_table(sort_evenly(rows, *order, n_parts=n_batches * per_batch), path)
     # A stream takes the oldest file first. Any order is correct, but this one is the cheapest.
     date_in_order(rows.sparkSession, path)

@@ -30,7 +30,6 @@ class LiveJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
-        pin_thresholds(spark, path, thresholds)
         self.spark = spark
         self.path = path
         self.thresholds = thresholds
@@ -49,6 +48,7 @@ class LiveJob(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; ``trigger`` is as in ``DataStreamWriter.trigger``."""
+        pin_thresholds(self.spark, self.path, self.thresholds)
         writer = (
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)

@@ -1,7 +1,8 @@
 """A convolutional classifier of sequences, after Y. Kim (2014).
 
 Each position has a few feature ids, whose embeddings add up. Filters of several widths slide over
-the positions, each keeps its strongest response, and a softmax turns those into class probabilities.
+the positions and are max-pooled: each keeps its strongest response, or its ``n_peaks`` strongest
+(Kalchbrenner et al., 2014). A softmax turns those into class probabilities.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,28 +24,31 @@ class ConvNet:
     """The network. Its input is a ``Ragged`` whose values have one row of ids for each position."""
 
     def __init__(
-        self, embedding: np.ndarray, widths: Sequence[int], n_filters: int, n_classes: int
+        self,
+        embedding: np.ndarray,
+        widths: Sequence[int],
+        n_filters: int,
+        n_classes: int,
+        n_peaks: int = 1,
     ) -> None:
+        """Start with random filters, ``n_filters`` of each width, and all classes equally likely."""
         random = np.random.default_rng(0)
-        self.widths, self.n_filters = tuple(widths), n_filters
+        self.widths, self.n_filters, self.n_peaks = tuple(widths), n_filters, n_peaks
         n_features, dimension = len(widths) * n_filters, embedding.shape[1]
         self.weights: Weights = {
             "embedding": embedding,
             **{f"filters{w}": random_matrix(random, n_filters, w * dimension) for w in widths},
             "filter_bias": np.zeros(n_features, np.float32),
-            "output": random_matrix(random, n_classes, n_features),
+            "output": np.zeros((n_classes, n_peaks * n_features), np.float32),
             "output_bias": np.zeros(n_classes, np.float32),
         }
 
     def probabilities(self, sequences: Ragged) -> np.ndarray:
         """Return a row of class probabilities for each sequence."""
         ids, owners = self._laid_out(sequences)
-        pooled = self._unpooled(len(sequences))
-        for start, responses in self._responses(ids):
-            cuts = run_bounds(owners[start : start + responses.shape[1]])[:-1]
-            rows = owners[start + cuts]
-            pooled[rows] = np.maximum(pooled[rows], np.maximum.reduceat(responses, cuts, 1).T)
-        return self._classify(pooled[:-1])[1]
+        if self.n_peaks == 1:
+            return self._classify(self._maxima(ids, owners, len(sequences)))[1]
+        return self._classify(self._peaks(ids, owners, len(sequences))[0])[1]
 
     def fit(
         self,
@@ -74,7 +78,8 @@ class ConvNet:
         features, errors = self._classify(pooled)
         errors[np.arange(len(classes)), classes] -= 1
         errors /= len(classes)
-        to_pooled = (errors @ self.weights["output"]) * (features > 0)
+        peaks = peaks.reshape(-1, peaks.shape[2])
+        to_pooled = ((errors @ self.weights["output"]) * (features > 0)).reshape(peaks.shape)
         gradients = {
             "output": errors.T @ features,
             "output_bias": errors.sum(0),
@@ -84,7 +89,7 @@ class ConvNet:
         for number, width in enumerate(self.widths):
             own = slice(number * self.n_filters, (number + 1) * self.n_filters)
             seen = ids[peaks[:, own, None] + np.arange(width)]
-            inputs = embedding[seen].sum(3).reshape(len(classes), self.n_filters, -1)
+            inputs = embedding[seen].sum(3).reshape(len(peaks), self.n_filters, -1)
             gradients[f"filters{width}"] = (to_pooled[:, own, None] * inputs).sum(0)
             to_inputs = to_pooled[:, own, None] * self.weights[f"filters{width}"]
             used_ids.append(seen.ravel())
@@ -113,26 +118,40 @@ class ConvNet:
                 np.matmul(self.weights[f"filters{width}"], windows[:, : width * dimension].T, own)
             yield start, responses.reshape(-1, len(windows))
 
+    def _maxima(self, ids: np.ndarray, owners: np.ndarray, n_sequences: int) -> np.ndarray:
+        """Return each filter's strongest response in each sequence, without a loop over them."""
+        pooled = self._unpooled(n_sequences)
+        for start, responses in self._responses(ids):
+            cuts = run_bounds(owners[start : start + responses.shape[1]])[:-1]
+            rows, strongest = owners[start + cuts], np.maximum.reduceat(responses, cuts, 1).T
+            pooled[rows, 0] = np.maximum(pooled[rows, 0], strongest)
+        return pooled[:-1]
+
     def _peaks(
         self, ids: np.ndarray, owners: np.ndarray, n_sequences: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Return each filter's strongest response in each sequence, and its position."""
+        """Return the strongest responses by sequence, rank and filter, and their positions."""
         pooled = self._unpooled(n_sequences)
-        peaks = np.zeros(pooled.shape, np.int64)
+        peaks, filters = np.zeros(pooled.shape, np.int64), np.arange(pooled.shape[2])
         for start, responses in self._responses(ids):
             for low, high in pairwise(run_bounds(owners[start : start + responses.shape[1]])):
-                if (owner := owners[start + low]) < n_sequences:
-                    places = low + responses[:, low:high].argmax(1)
-                    strongest = responses[np.arange(len(places)), places]
-                    peaks[owner] = np.where(strongest > pooled[owner], start + places, peaks[owner])
-                    pooled[owner] = np.maximum(strongest, pooled[owner])
+                if (owner := owners[start + low]) == n_sequences:
+                    continue
+                rivals = np.hstack([responses[:, low:high], pooled[owner].T])
+                best = np.empty_like(peaks[owner])
+                for rank in range(self.n_peaks):
+                    best[rank] = rivals.argmax(1)
+                    pooled[owner, rank] = rivals[filters, best[rank]]
+                    rivals[filters, best[rank]] = -np.inf
+                former = peaks[owner, np.maximum(best - (high - low), 0), filters]
+                peaks[owner] = np.where(best < high - low, start + low + best, former)
         return pooled[:-1], peaks[:-1]
 
     def _unpooled(self, n_sequences: int) -> np.ndarray:
         bias = self.weights["filter_bias"]
-        return np.full((n_sequences + 1, len(bias)), -np.inf, bias.dtype)
+        return np.full((n_sequences + 1, self.n_peaks, len(bias)), -np.inf, bias.dtype)
 
     def _classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        features = np.maximum(pooled + self.weights["filter_bias"], 0)
+        features = np.maximum(pooled + self.weights["filter_bias"], 0).reshape(len(pooled), -1)
         logits = features @ self.weights["output"].T + self.weights["output_bias"]
         return features, softmax(logits, axis=1)

@@ -15,15 +15,20 @@ from ledgersift.llm.corpus import KEY, KEY_SCHEMA, KEYED, VALID_TEXT, lacking_ke
 from ledgersift.llm.neural import softmax
 from ledgersift.llm.scratch import Scratch
 from ledgersift.llm.tasks import MEGABYTE, blocks, map_blocks, passed_on, share
-from ledgersift.llm.words import GOLDEN, Words
+from ledgersift.llm.words import Words
 from ledgersift.operators.joins import skew_join
 from ledgersift.operators.lineage import materialize
 
-EMBEDDING_ROWS = 1 << 20
-DIMENSION = 8
+# A word has two hashes, so that a collision does little harm, and one more for each of its stems.
+STEM_BYTES = (4, 6)
+N_HASHES = 2 + len(STEM_BYTES)
+ROWS_PER_HASH = 1 << 18
+EMBEDDING_ROWS = 1 + N_HASHES * ROWS_PER_HASH
+DIMENSION = 6
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-STEM_BYTES = 4
+# Several peaks per filter let the network tell one stray word from a habit.
+N_PEAKS = 3
 DEFAULT_THRESHOLD = 0.7
 THRESHOLD_STEPS = 20
 
@@ -55,14 +60,15 @@ class ToxicityModel:
         sample = _sample(docs, _verdicts(labels), max_per_class, max_bytes)
         classes = sample["toxic"].to_numpy()
         embedding = np.zeros((EMBEDDING_ROWS, DIMENSION), np.float32)
-        network = ConvNet(embedding, FILTER_WIDTHS, FILTERS_PER_WIDTH, n_classes=2)
+        network = ConvNet(embedding, FILTER_WIDTHS, FILTERS_PER_WIDTH, n_classes=2, n_peaks=N_PEAKS)
         if len(np.unique(classes)) == 2:
             parts = [_features(block["text"]) for block in blocks(sample.to_batches(), MEGABYTE)]
             texts = Ragged.of_lengths(
                 np.concatenate([part.values for part in parts]),
                 np.concatenate([part.lengths for part in parts]),
             )
-            embedding[:, 0] = _marker_chances(texts, classes)
+            rows = np.arange(1, EMBEDDING_ROWS)
+            embedding[rows, (rows - 1) // ROWS_PER_HASH] = _marker_chances(texts, classes)[rows]
             network.fit(texts, classes, n_steps=300, batch_size=32, rate=0.02, embedding_rate=0.1)
         return cls(network)
 
@@ -143,15 +149,16 @@ def _sample(docs: DataFrame, verdicts: DataFrame, max_per_class: int, max_bytes:
 
 
 def _features(texts: pa.Array) -> Ragged:
-    """Give each word three embedding rows: two for itself, so that collisions do little harm, and
-    one for its stem. Case and punctuation are ignored."""
+    """Give each word one embedding row per hash, whatever its case and punctuation."""
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     data = Ragged.of_binary(lowered)
     is_word_byte = np.array([code > 0x7F or chr(code).isalnum() for code in range(256)])
     words = Words(data, is_word_byte[data.values])
-    whole, stems = words.hashes(), words.hashes(STEM_BYTES)
-    hashes = np.column_stack([whole.values, whole.values >> 32, (stems.values * GOLDEN) >> 32])
-    return whole.with_values(1 + hashes.astype(np.uint32) % (EMBEDDING_ROWS - 1))
+    whole = words.hashes()
+    stems = (words.hashes(length).values for length in STEM_BYTES)
+    hashes = np.column_stack([whole.values, whole.values >> 32, *stems]).astype(np.uint32)
+    first_rows = np.arange(1, EMBEDDING_ROWS, ROWS_PER_HASH, dtype=np.uint32)
+    return whole.with_values(first_rows + (hashes & (ROWS_PER_HASH - 1)))
 
 
 def _marker_chances(texts: Ragged, classes: np.ndarray) -> np.ndarray:

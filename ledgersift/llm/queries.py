@@ -86,9 +86,17 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, record the rules that it fails, and apply the current policy."""
-    ledger = quality_ledger(_documents(spark, data_dir))
-    return apply_policy(
-        ledger.selectExpr("*", f"failure_bits & {BASE_POLICY.mask} != 0 AS base_failed")
+    return apply_policy(quality_ledger(_documents(spark, data_dir))).selectExpr(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        f"failure_bits & {BASE_POLICY.mask} != 0 AS base_failed",
+        "kept",
+        "failure_bits",
+        "policy_version",
     )
 
 

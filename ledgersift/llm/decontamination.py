@@ -50,9 +50,8 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     their ``min_distance``, which is null without any. A null or empty text is clean. Rows under one
     id, or none, are judged by their own texts. No rows give no rows.
     """
-    summary = matches.groupBy(*KEY).agg(
-        *named(item_ids="sort_array(collect_list(item_id))", min_distance="min(distance)")
-    )
+    item_ids = "sort_array(collect_list(struct(item_id)).item_id)"
+    summary = matches.groupBy(*KEY).agg(*named(item_ids=item_ids, min_distance="min(distance)"))
     return skew_join(docs.selectExpr("doc_id", *KEYED), summary, KEY, "left").selectExpr(
         "doc_id",
         "min_distance IS NOT NULL AS contaminated",

@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import minute_number, named
 from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
-from ledgersift.operators.lineage import estimated_bytes, materialize
+from ledgersift.operators.lineage import is_small, materialize
 from ledgersift.session import shuffle_partitions
 
 BUSY_ROWS_SETTING = "spark.ledgersift.busyKeyRows"
 DEFAULT_BUSY_ROWS = 200_000
 # A key of exactly the busy size is seen this often in the probe, which sizes it within about 6%.
 PROBE_HITS = 250
-# An input whose key column is this small fits in one task as a whole, so it is not probed.
-SMALL_INPUT_SETTING = "spark.ledgersift.smallInputBytes"
-DEFAULT_SMALL_INPUT = 4 * 2**20
 
 # "sum", "min" or "max", and the SQL expression that it accumulates.
 Fold = tuple[str, str]
@@ -127,9 +124,9 @@ def busy_keys(rows: DataFrame, key: str) -> list:
     for each partition, and in practice a handful.
     """
     spark, keys = rows.sparkSession, rows.select(key)
-    if estimated_bytes(keys) < int(spark.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT))):
-        return []
     busy_rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
+    if is_small(keys, max_rows=busy_rows):
+        return []
     fraction = min(1.0, PROBE_HITS / busy_rows)
     # The largest count is the rollup's grand total, which has no key.
     sizes = keys.sample(fraction=fraction, seed=0).rollup(key).count()

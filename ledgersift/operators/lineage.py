@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, Observation
 
 from ledgersift.functions.expressions import named
 from ledgersift.session import fresh_folder, shared_folder
-from ledgersift.sources.filesystem import hadoop_path
+from ledgersift.sources.filesystem import hadoop_path, parquet_rows
+
+# An input this small is read as a whole, without first asking how to read less or to split it.
+SMALL_INPUT_SETTING = "spark.ledgersift.smallInputBytes"
+DEFAULT_SMALL_INPUT = 4 * 2**20
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -57,3 +61,18 @@ def keep_and_measure(
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the size that Spark expects ``rows`` to have, which is known without running a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(rows: DataFrame, max_rows: int | None = None) -> bool:
+    """Tell without running a job whether ``rows`` take few bytes.
+
+    Copies compress to almost nothing, so ``max_rows`` also limits the rows of their Parquet files.
+    """
+    spark = rows.sparkSession
+    if estimated_bytes(rows) >= int(spark.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT))):
+        return False
+    if max_rows is None:
+        return True
+    files = rows.inputFiles()
+    is_parquet = all(file.endswith(".parquet") for file in files)
+    return is_parquet and sum(parquet_rows(spark, file) for file in files) <= max_rows

@@ -101,7 +101,9 @@ class MovementLog:
         outgoing boolean, day date, week_start date"""
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds) -> None:
-        self._table = StoredTable(spark, path, self.SCHEMA, partition_by=["week_start"])
+        self._table = StoredTable(
+            spark, path, self.SCHEMA, partition_by=["week_start"], filed_by="user_id"
+        )
         self._thresholds = thresholds
 
     def add(
@@ -124,7 +126,7 @@ class MovementLog:
             .groupBy("user_id", *named(day="date_add(day, shift)"))
             .agg(*named(is_stale=f"bool_or(shift BETWEEN {-before} AND {after})"))
         )
-        earlier = self._table.read(version)
+        earlier = self._table.read(version, near=logged)
         if version > 0:
             days = Days.around(logged, reach, reach)
             earlier = earlier.where(f"{days.include('day')} AND {days.touch_week('week_start')}")

@@ -4,97 +4,77 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.functions.expressions import HAS_USER, named
-from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.functions.expressions import HAS_USER, named, quoted
 from ledgersift.operators.lineage import LoopState
 from ledgersift.operators.timeline import between_cuts
 from ledgersift.plans import history
+from ledgersift.plans.payers import PayerBook
 from ledgersift.rules import catalog, findings
 from ledgersift.rules.features import payments
 from ledgersift.rules.scoring import SCORE_SCHEMA, risk_scores
-from ledgersift.rules.screening import (
-    SCREENED_COLUMNS,
-    STORED_ALERT_KEYS,
-    STORED_ALERT_SCHEMA,
-    explain,
-    subject_of,
-)
+from ledgersift.rules.screening import ALERT_COLUMNS, ALERT_SCHEMA, SCREENED_COLUMNS, explain
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds, pin_thresholds, with_limits
 from ledgersift.session import concurrently
 from ledgersift.sources.stored import StoredTable
 
-PAYER = ["to_address", "user_id"]
-
 
 class Monitor:
     """Stored alerts and scores of all six rules, updated batch by batch.
 
     Rows may come in any order and be any age. A batch can add an alert, reword one, flag an
-    address's earlier payers or withdraw an alert. Only affected users are written. The thresholds
+    address's earlier payers or withdraw an alert. Only affected users are written: alerts on shared
+    addresses are worded on reading, so a new payer leaves the others as they are. The thresholds
     must stay the same for the life of ``path``.
     """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
         self._path = path
-        self._alerts = StoredTable(spark, f"{path}/alerts", STORED_ALERT_SCHEMA, STORED_ALERT_KEYS)
+        self._alerts = StoredTable(spark, f"{path}/alerts", ALERT_SCHEMA, ["user_id"])
         self._scores = StoredTable(spark, f"{path}/risk_scores", SCORE_SCHEMA, ["user_id"])
-        self._payers = StoredTable(spark, f"{path}/payers", "to_address string, user_id string")
+        self._payers = PayerBook(spark, f"{path}/payers", thresholds.shared_min_users)
         self._movements = history.MovementLog(spark, f"{path}/movements", thresholds)
         self._accounts = history.AccountTable(
             spark, f"{path}/accounts", history.AMOUNTS, history.OUTFLOW
         )
         self._thresholds = thresholds
-        self._keep = LoopState()
 
     def take_in(self, version: int, transactions: DataFrame) -> None:
         """Apply a batch. Versions rise from 0; the latest may be repeated, as after a stop."""
         pin_thresholds(transactions.sparkSession, self._path, self._thresholds)
         rows = with_limits(transactions.where(HAS_USER), self._thresholds)
-        accounts, payers = concurrently(
+        at_stake, _ = concurrently(
             rows.sparkSession,
-            lambda: self._changed_accounts(version, rows),
-            lambda: self._payers_of_changed_addresses(version, rows),
-        )
-        alerts = union_all(
-            [
-                explain(with_limits(accounts, self._thresholds), catalog.ACCOUNT_RULES),
-                explain(with_limits(payers, self._thresholds), [catalog.SHARED_ADDRESS]),
-            ]
+            lambda: self._update_account_alerts(version, rows),
+            lambda: self._payers.add(version, payments(rows)),
         )
-        # Amounts and payers only add up, so only an alert about a notable day can be withdrawn.
-        at_stake = accounts.where("was_notable").select(
-            "user_id", *named(subject=subject_of("user_id"))
+        newly_alerted = self._payers.alerted.written(version).select("user_id")
+        affected = self._alerts.touched_since(version).union(newly_alerted)
+        rule = catalog.SHARED_ADDRESS
+        on_addresses = self._payers.alerted.lookup(affected).select(
+            "user_id", *named(rule=quoted(rule.code), severity=quoted(rule.severity))
         )
-        self._alerts.commit(version, alerts, replacing=at_stake)
-        affected = self._alerts.touched_since(version).select("user_id")
-        self._scores.commit(version, risk_scores(self._alerts.lookup(affected)), replacing=at_stake)
+        alerts = on_addresses.union(self._alerts.lookup(affected).select(*on_addresses.columns))
+        self._scores.commit(version, risk_scores(alerts), replacing=at_stake)
 
     def alerts(self) -> DataFrame:
         """Return the current alerts."""
-        return self._alerts.read().drop("subject")
+        payers = with_limits(self._payers.shared(), self._thresholds)
+        on_addresses = explain(payers, [catalog.SHARED_ADDRESS])
+        return self._alerts.read().union(on_addresses.select(*ALERT_COLUMNS))
 
     def scores(self) -> DataFrame:
         """Return the current score of every flagged user."""
         return self._scores.read()
 
-    def _changed_accounts(self, version: int, rows: DataFrame) -> DataFrame:
+    def _update_account_alerts(self, version: int, rows: DataFrame) -> DataFrame:
+        """Store the alerts of the batch's users, and return those who may have lost their last."""
         days = self._movements.add(version, rows, history.outflow_news)
         accounts = self._accounts.add(version, rows, findings.amount_totals(rows), days.facts)
-        return history.with_highlights(accounts)
-
-    def _payers_of_changed_addresses(self, version: int, rows: DataFrame) -> DataFrame:
-        """Log the batch's new payers, and return all payers of the shared addresses that grew."""
-        paid = payments(rows).selectExpr(*PAYER, "true AS is_new")
-        known = self._payers.lookup(paid.select("to_address"), version)
-        both = paid.unionByName(known.selectExpr("*", "false AS is_new"))
-        payers = self._keep(both.groupBy(*PAYER).agg(*named(is_new="bool_and(is_new)")))
-        self._payers.commit(version, payers.where("is_new"))
-        grown = (
-            payers.groupBy("to_address")
-            .agg(*named(n_users="count(*)", has_grown="bool_or(is_new)"))
-            .where(f"has_grown AND n_users >= {self._thresholds.shared_min_users}")
-        )
-        return skew_join(payers, grown, ["to_address"])
+        figures = with_limits(history.with_highlights(accounts), self._thresholds)
+        # Amounts and payers only add up, so only an alert about a notable day can be withdrawn.
+        at_stake = accounts.where("was_notable")
+        self._alerts.commit(version, explain(figures, catalog.ACCOUNT_RULES), replacing=at_stake)
+        return at_stake
 
 
 class BookingLoads:

@@ -64,11 +64,12 @@ def alert_register(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Fold the older and then the newer half of the weekly runs into the alert register."""
     register = AlertRegister(spark, output_dir or fresh_folder(spark, "register"))
     transfers = read_transfers(spark, data_dir)
-    if weeks := weekly.weeks_of(transfers):
+    middle, last = weekly.middle_and_last_week(transfers)
+    if last is not None:
         alerts = weekly.weekly_alerts(transfers)
         alerts = materialize(alerts.select("week_start", "user_id", "rule"))
-        register.fold(alerts, weeks[(len(weeks) - 1) // 2])
-        register.fold(alerts, weeks[-1])
+        register.fold(alerts, middle)
+        register.fold(alerts, last)
     return register.entries()
 
 
@@ -116,4 +117,5 @@ def rescreen_corrections(
     ledger.start_from(read_transfers(spark, data_dir))
     book.refresh()
     ledger.apply_fixes(read_table(spark, data_dir, "transfer_fixes"))
-    return book.outcomes(book.refresh())
+    book.refresh()
+    return book.outcomes(since=1)

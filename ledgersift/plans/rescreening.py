@@ -16,7 +16,7 @@ from ledgersift.rules.screening import (
     raise_alerts,
     subject_of,
 )
-from ledgersift.rules.thresholds import DEFAULTS, Thresholds, with_limits
+from ledgersift.rules.thresholds import DEFAULTS, Thresholds, pin_thresholds, with_limits
 from ledgersift.session import concurrently
 from ledgersift.sources.stored import StoredTable
 
@@ -27,7 +27,8 @@ AUDIT_SCHEMA = """ledger_version bigint, user_id string, rule string, detail str
 class AlertBook:
     """The stored ``alerts`` of a ledger, versioned like it, and their ``audit_log``.
 
-    The log has one row for each alert text that a refresh removed or added.
+    The log has one row for each alert text that a refresh removed or added. The thresholds must stay
+    the same for the life of ``path``.
     """
 
     def __init__(
@@ -36,6 +37,7 @@ class AlertBook:
         self.alerts = StoredTable(spark, f"{path}/alerts", STORED_ALERT_SCHEMA, STORED_ALERT_KEYS)
         self.audit_log = StoredTable(spark, f"{path}/audit_log", AUDIT_SCHEMA)
         self._spark = spark
+        self._path = path
         self._ledger = ledger.rows
         self._thresholds = thresholds
 
@@ -45,39 +47,29 @@ class AlertBook:
         The first call screens everything. Later ones screen only the users and addresses that
         occur in any version of a changed transaction.
         """
-        version, screened = self._ledger.latest_version(), self.alerts.latest_version()
-        if version == screened:
-            return version
-        if screened < 0:
+        pin_thresholds(self._spark, self._path, self._thresholds)
+        version = self._ledger.latest_version()
+        if self.alerts.latest_version() < 0 <= version:
             self.alerts.commit(version, self._screen(self._ledger.read(), RULES))
-            return version
-
-        changed = self._ledger.touched_since(screened + 1)
-        parties = materialize(self._ledger.all_versions(changed).select("user_id", "to_address"))
-        fresh = materialize(
-            union_all(
-                concurrently(
-                    self._spark,
-                    lambda: self._rescreen(parties, "user_id"),
-                    lambda: self._rescreen(parties, "to_address"),
-                )
-            )
-        )
-        both = f"array({subject_of('user_id')}, {subject_of('to_address')})"
-        subjects = parties.selectExpr(f"explode({both}) AS subject")
-        outdated = self.alerts.lookup(subjects)
-        self.audit_log.commit(version, _differences(outdated, fresh, version))
-        self.alerts.commit(version, fresh, replacing=outdated)
+        # A refresh that stopped after writing its log is finished first, or it would be logged twice.
+        self._advance_to(self.audit_log.latest_version())
+        self._advance_to(version)
         return version
 
-    def outcomes(self, version: int) -> DataFrame:
-        """Say per user and rule whether a refresh ``raised``, ``withdrawn`` or ``changed`` it."""
+    def outcomes(self, since: int) -> DataFrame:
+        """Say per user and rule whether its alerts were ``raised``, ``withdrawn`` or ``changed``.
+
+        The current alerts are compared with those from before the ledger's version ``since``.
+        """
         moves = (
-            self.audit_log.read(where=f"ledger_version = {version}")
-            .groupBy("user_id", "rule")
+            self.audit_log.read(where=f"ledger_version >= {since}")
+            .groupBy("user_id", "rule", "detail", "evidence")
             .agg(*named(gained="sum(copies_after - copies_before)"))
+            .where("gained != 0")
+            .groupBy("user_id", "rule")
+            .agg(*named(gained="sum(gained)"))
         )
-        earlier = self.alerts.read(version).groupBy("user_id", "rule").count()
+        earlier = self.alerts.read(since).groupBy("user_id", "rule").count()
         counts = moves.join(earlier, ["user_id", "rule"], "left").fillna({"count": 0})
         return counts.select(
             "user_id",
@@ -90,8 +82,28 @@ class AlertBook:
             ),
         )
 
-    def _rescreen(self, parties: DataFrame, subject: str) -> DataFrame:
-        rows = self._ledger.lookup(parties.select(subject).dropna()).select(*SCREENED_COLUMNS)
+    def _advance_to(self, version: int) -> None:
+        if version <= (screened := self.alerts.latest_version()):
+            return
+        changed = self._ledger.versions_between(screened + 1, version + 1)
+        parties = materialize(changed.select("user_id", "to_address"))
+        fresh = materialize(
+            union_all(
+                concurrently(
+                    self._spark,
+                    lambda: self._rescreen(parties, "user_id", version),
+                    lambda: self._rescreen(parties, "to_address", version),
+                )
+            )
+        )
+        both = f"array({subject_of('user_id')}, {subject_of('to_address')})"
+        outdated = self.alerts.lookup(parties.selectExpr(f"explode({both}) AS subject"))
+        self.audit_log.commit(version, _differences(outdated, fresh, version))
+        self.alerts.commit(version, fresh, replacing=outdated)
+
+    def _rescreen(self, parties: DataFrame, subject: str, version: int) -> DataFrame:
+        wanted = parties.select(subject).dropna()
+        rows = self._ledger.lookup(wanted, before=version + 1).select(*SCREENED_COLUMNS)
         return self._screen(materialize(rows), [rule for rule in RULES if rule.subject == subject])
 
     def _screen(self, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -48,10 +48,11 @@ def weekly_score_changes(transactions: DataFrame, alerts: DataFrame) -> DataFram
     )
 
 
-def weeks_of(transactions: DataFrame) -> list[datetime.date]:
-    """List the Mondays of the weeks that have transactions, oldest first."""
-    weeks = transactions.selectExpr(WEEK_START).dropna().distinct()
-    return sorted(monday for (monday,) in weeks.collect())
+def middle_and_last_week(transactions: DataFrame) -> tuple[datetime.date | None, ...]:
+    """Return the Mondays of the middle and the last week with transactions, or two Nones."""
+    weeks = transactions.selectExpr(f"unix_date({WEEK_START}) AS day").dropna().distinct()
+    days = ("int(percentile_disc(0.5) WITHIN GROUP (ORDER BY day))", "max(day)")
+    return tuple(weeks.selectExpr(*(f"date_from_unix_date({day})" for day in days)).first())
 
 
 def require_monday(week: datetime.date) -> None:

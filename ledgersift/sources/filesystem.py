@@ -1,6 +1,7 @@
 """Looks at folders through Hadoop, so that any path Spark can read works here too."""
 
 import time
+from contextlib import closing
 from zlib import crc32
 
 from pyspark.sql import SparkSession
@@ -8,15 +9,30 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str):
     """Return the Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Name the folders directly inside ``parent`` that Spark has finished writing."""
-    filesystem, pattern = hadoop_path(spark, f"{parent}/*/_SUCCESS")
-    markers = filesystem.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """Name what lies directly inside ``parent``, which need not exist."""
+    filesystem, folder = hadoop_path(spark, parent)
+    entries = filesystem.listStatus(folder) if filesystem.exists(folder) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Tell whether Spark has finished writing ``folder``."""
+    filesystem, marker = hadoop_path(spark, f"{folder}/_SUCCESS")
+    return filesystem.exists(marker)
+
+
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """Read the number of rows from the footer of one Parquet file."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(settings, location)
+    with closing(reader):
+        return reader.getRecordCount()
 
 
 def claim(spark: SparkSession, folder: str, settings: str) -> bool:

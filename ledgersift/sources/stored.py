@@ -4,44 +4,71 @@ Plain Parquet cannot change rows in place, and rewriting a large table for every
 far more than the load. So each load adds one folder that holds only its changes, and reading
 applies them with an anti-join. A folder counts once Spark has finished it, and writing a version
 again replaces it. A job that stops half-way therefore simply repeats its last version.
+
+Folders are nested by the digits of their version. Once a run of 16, 256 or 4,096 versions is over,
+its changes are merged into one folder. A read thus lists and opens few folders, and no row is
+rewritten more than three times. Files are sorted by a hash of one column, so that a lookup of a few
+values reads only the Parquet pages that can hold them.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgersift.functions.expressions import named
 from ledgersift.operators.joins import skew_join, union_all
-from ledgersift.sources.filesystem import finished_folders
+from ledgersift.operators.lineage import is_small
+from ledgersift.operators.ranking import sort_evenly
+from ledgersift.sources.filesystem import is_finished, subfolders
 from ledgersift.sources.tables import write_table
 
+RUN_LENGTH = 16
+LEVELS = ("_era", "_age", "_run", "_load")
+N_BUCKETS = 1 << 20
+# A lookup that touches more buckets than this would read nearly every page anyway.
+MAX_LISTED_BUCKETS = 10_000
+PAGE_ROWS = 2_000
+
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class _Part:
-    """The folder with one version's changes, or with the whole table as of that version."""
+    """The folder with the changes of all versions that begin with some ``digits``."""
 
-    version: int
-    is_snapshot: bool = False
+    digits: tuple[int, ...] = ()
+
+    @classmethod
+    def of(cls, version: int) -> "_Part":
+        digits = (version,)
+        while len(digits) < len(LEVELS):
+            digits = (*divmod(digits[0], RUN_LENGTH), *digits[1:])
+        return cls(digits)
 
     @property
-    def folder(self) -> str:
-        return f"_part={'snapshot' if self.is_snapshot else 'changes'}-{self.version:012d}"
+    def versions(self) -> range:
+        sizes = [RUN_LENGTH**power for power in reversed(range(len(LEVELS)))]
+        first = sum(digit * size for digit, size in zip(self.digits, sizes))
+        return range(first, first + sizes[len(self.digits) - 1])
 
-    @classmethod
-    def parse(cls, folder: str) -> "_Part":
-        kind, version = folder.removeprefix("_part=").split("-")
-        return cls(int(version), kind == "snapshot")
+    @property
+    def branch(self) -> str:
+        return "".join(f"/{level}={digit}" for level, digit in zip(LEVELS, self.digits))
+
+    @property
+    def folder(self) -> str:
+        return self.branch + "".join(f"/{level}=all" for level in LEVELS[len(self.digits) :])
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table with a single writer. Without ``keys`` it is a log that only grows.
 
-    A commit replaces all stored rows of each key that it mentions, and a key may have a few
-    rows. Every ``snapshot_every`` commits the table is written out whole, which bounds the work
-    of a read. Older folders stay as an audit trail until their owner expires them.
+    A commit replaces all stored rows of each key that it mentions, and a key may have a few rows.
+    Lookups are quick by the first key, or in a log by the column it is ``filed_by``. Folders that
+    have been merged stay as an audit trail until their owner expires them.
     """
 
     spark: SparkSession
@@ -49,18 +76,21 @@ class StoredTable:
     schema: str
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    snapshot_every: int = 32
+    filed_by: str | None = None
 
     def latest_version(self) -> int:
         """Return the last finished version, or -1 if there is none."""
-        return max((part.version for part in self._parts()), default=-1)
+        return max((part.versions.start for part in self._parts()), default=-1)
 
-    def read(self, before: int | None = None, where: str = "true") -> DataFrame:
+    def read(
+        self, before: int | None = None, where: str = "true", near: DataFrame | None = None
+    ) -> DataFrame:
         """Return the table as it is now, or as it was just before version ``before``.
 
         ``where`` is applied before the changes are, so in a keyed table it may name only keys.
+        With ``near``, rows may be left out unless they are filed under one of its values.
         """
-        return self._resolve(before, where, lambda rows: rows)
+        return self._resolve(before, where, near, lambda rows: rows)
 
     def lookup(
         self, wanted: DataFrame, before: int | None = None, where: str = "true"
@@ -69,23 +99,25 @@ class StoredTable:
         return self._resolve(
             before,
             where,
+            wanted,
             lambda rows: skew_join(rows, wanted.distinct(), wanted.columns, "left_semi"),
         )
 
-    def all_versions(self, keys: DataFrame) -> DataFrame:
-        """Return every row that was ever written for ``keys``, the replaced ones included."""
-        changes = self._scan([part for part in self._parts() if not part.is_snapshot])
-        rows = changes.where("NOT _removed").drop("_version", "_removed")
-        return skew_join(rows, keys.distinct(), self.keys, "left_semi")
+    def versions_between(self, since: int, before: int) -> DataFrame:
+        """Return the rows of the keys that a range of versions touched, from before and after it."""
+        changes = self._parts(since, before)
+        keys = self._scan(changes).select(*self.keys).distinct()
+        stored = self._scan(self._parts(before=since) + changes)
+        rows = stored.where(f"NOT _removed AND {self._pages_of(keys, stored)}")
+        return skew_join(rows.select(*self._types), keys, self.keys, "left_semi")
 
     def written(self, version: int) -> DataFrame:
         """Return the rows that ``version`` inserted or updated."""
-        return self._scan([_Part(version)]).where("NOT _removed").drop("_version", "_removed")
+        return self._scan([_Part.of(version)]).where("NOT _removed").select(*self._types)
 
     def touched_since(self, version: int) -> DataFrame:
         """Return the keys written or removed by ``version`` and later ones, possibly repeated."""
-        parts = [part for part in self._parts() if part.version >= version and not part.is_snapshot]
-        return self._scan(parts).select(*self.keys)
+        return self._scan(self._parts(version)).select(*self.keys)
 
     def accumulate(self, version: int, rows: DataFrame, **aggregates: str) -> None:
         """Commit, for each key in ``rows``, the SQL ``aggregates`` of its stored and new rows."""
@@ -100,51 +132,96 @@ class StoredTable:
 
     def commit(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store ``rows`` as ``version``; keys in ``replacing`` that have no new row are removed."""
-        parts = self._parts()
-        if parts and version < parts[-1].version:
+        if version < self.latest_version():
             raise ValueError(f"{self.path} is already past version {version}")
         changes = rows.selectExpr("*", "false AS _removed")
         if replacing is not None:
             changes = union_all([changes, replacing.selectExpr(*self.keys, "true AS _removed")])
-        self._write(_Part(version), changes)
+        changes = changes.selectExpr(
+            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._types.items()),
+            f"{version}L AS _version",
+            "_removed",
+            f"{self._bucket} AS _bucket",
+        )
+        self._write(_Part.of(version), changes.sortWithinPartitions(*self.partition_by, "_bucket"))
+        if version >= RUN_LENGTH:
+            self._merge_runs(before=version)
 
-        earlier = self._since_snapshot([part for part in parts if part.version < version])
-        if self.keys and len(earlier) >= self.snapshot_every:
-            replaced = self.touched_since(version)
-            kept = skew_join(self.read(version), replaced, self.keys, "left_anti")
-            whole = kept.unionByName(self.written(version))
-            self._write(_Part(version, True), whole.selectExpr("*", "false AS _removed"))
+    @cached_property
+    def _types(self) -> dict[str, str]:
+        return {each.name: each.dataType.simpleString() for each in StructType.fromDDL(self.schema)}
+
+    @property
+    def _filing_column(self) -> str | None:
+        return self.keys[0] if self.keys else self.filed_by
+
+    @property
+    def _bucket(self) -> str:
+        if (column := self._filing_column) is None:
+            return "0"
+        return f"pmod(hash(CAST(`{column}` AS {self._types[column]})), {N_BUCKETS})"
+
+    def _merge_runs(self, before: int) -> None:
+        """Merge each run that is over and still in several parts, the short ones first."""
+        for depth in reversed(range(1, len(LEVELS))):
+            parts = [part for part in self._parts(before=before) if len(part.digits) > depth]
+            for run in {_Part(part.digits[:depth]) for part in parts}:
+                if run.versions.stop <= before:
+                    own = [part for part in parts if part.digits[:depth] == run.digits]
+                    rows = self._current(self._scan(own), own, "true")
+                    self._write(run, sort_evenly(rows, *self.partition_by, "_bucket"))
 
     def _resolve(
-        self, before: int | None, where: str, narrow: Callable[[DataFrame], DataFrame]
+        self,
+        before: int | None,
+        where: str,
+        near: DataFrame | None,
+        narrow: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         """Narrow the stored rows down first, and then drop those that a later version replaced."""
-        parts = [part for part in self._parts() if before is None or part.version < before]
-        parts = self._since_snapshot(parts)
-        rows = narrow(self._scan(parts).where(f"NOT _removed AND ({where})"))
-        if self.keys and len(parts) > 1:
-            changes = self._scan(parts[1:]).where(where).selectExpr(*self.keys, "_version AS _at")
-            rows = skew_join(rows, changes, self.keys, "left_anti", "_version < _at")
-        return rows.drop("_version", "_removed")
-
-    def _parts(self) -> list[_Part]:
-        return sorted(map(_Part.parse, finished_folders(self.spark, self.path)))
-
-    @staticmethod
-    def _since_snapshot(parts: list[_Part]) -> list[_Part]:
-        return parts[max((at for at, part in enumerate(parts) if part.is_snapshot), default=0) :]
+        parts = self._parts(before=math.inf if before is None else before)
+        stored = self._scan(parts)
+        where = f"({where}) AND {self._pages_of(near, stored)}"
+        rows = narrow(stored.where(f"NOT _removed AND {where}"))
+        return self._current(rows, parts, where).select(*self._types)
+
+    def _current(self, rows: DataFrame, parts: list[_Part], where: str) -> DataFrame:
+        if not self.keys or len(parts) < 2:
+            return rows
+        changes = self._scan(parts[1:]).where(where).selectExpr(*self.keys, "_version AS _at")
+        return skew_join(rows, changes, self.keys, "left_anti", "_version < _at")
+
+    def _pages_of(self, wanted: DataFrame | None, stored: DataFrame) -> str:
+        """Return a condition with which Parquet skips the pages that hold nothing ``wanted``."""
+        if wanted is None or self._filing_column not in wanted.columns or is_small(stored):
+            return "true"
+        buckets = wanted.selectExpr(self._bucket).distinct().take(MAX_LISTED_BUCKETS + 1)
+        if len(buckets) > MAX_LISTED_BUCKETS:
+            return "true"
+        return f"_bucket IN ({', '.join(str(each) for (each,) in buckets)})" if buckets else "false"
+
+    def _parts(
+        self, since: int = 0, before: float = math.inf, within: _Part = _Part()
+    ) -> list[_Part]:
+        """Cover a range of versions with the fewest finished folders, in order."""
+        names, parts = subfolders(self.spark, self.path + within.branch), []
+        values = (name.partition("=")[2] for name in names)
+        for digit in sorted(int(value) for value in values if value.isdigit()):
+            part = _Part((*within.digits, digit))
+            first, last = part.versions[0], part.versions[-1]
+            if since <= first and last < before and is_finished(self.spark, self.path + part.folder):
+                parts.append(part)
+            elif first < last and since <= last and first < before:
+                parts += self._parts(since, before, part)
+        return parts
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        schema = f"{self.schema}, _version bigint, _removed boolean"
+        schema = f"{self.schema}, _version bigint, _removed boolean, _bucket int"
         if not parts:
             return self.spark.range(0).limit(0).to(StructType.fromDDL(schema))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{part.folder}" for part in parts)).drop("_part")
+        return reader.parquet(*(self.path + part.folder for part in parts)).drop(*LEVELS)
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
-        declared = [
-            f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in StructType.fromDDL(self.schema)
-        ]
-        rows = rows.selectExpr(*declared, f"{part.version}L AS _version", "_removed")
-        write_table(rows, f"{self.path}/{part.folder}", *self.partition_by)
+        pages = {"parquet.page.row.count.limit": str(PAGE_ROWS)}
+        write_table(rows, self.path + part.folder, *self.partition_by, **pages)

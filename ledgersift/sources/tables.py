@@ -61,13 +61,13 @@ def read_outside_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "outside_flags").withColumnRenamed("rule_code", "rule")
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_table(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
     """Write ``rows`` as the Parquet table at ``path``, replacing all of an earlier one.
 
     The folder is marked as finished, even on a cluster that leaves such marks out by default.
     """
     (
-        rows.write.option("partitionOverwriteMode", "static")
+        rows.write.options(partitionOverwriteMode="static", **options)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .parquet(path, mode="overwrite", partitionBy=list(partition_by))
     )

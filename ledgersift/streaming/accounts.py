@@ -109,7 +109,7 @@ class PassThrough(LiveJob):
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
         super().__init__(spark, path, thresholds)
-        self.alerts = self.table("alerts", self.SCHEMA, "tx_id")
+        self.alerts = self.table("alerts", self.SCHEMA, "user_id", "tx_id")
         self._movements = history.MovementLog(spark, f"{path}/movements", thresholds)
 
     @override

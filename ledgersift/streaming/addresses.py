@@ -5,59 +5,32 @@ from typing import override
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import IS_WITHDRAWAL, named
-from ledgersift.operators.joins import skew_join
 from ledgersift.operators.ranking import first_rows
+from ledgersift.plans.payers import PAYER, PayerBook
 from ledgersift.rules.features import payments
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
 from ledgersift.rules.watchlist import while_listed
 from ledgersift.streaming.job import LiveJob
 
-PAYER_SCHEMA = "to_address string, user_id string"
-
 
 class SharedAddresses(LiveJob):
-    """Alerts on every payer of an address once it is shared, including those who paid before.
-
-    Spark's state lets each payer of an address through once. The payer count is stored per
-    address and not per alert, so one more payer of a busy service writes two rows, not millions.
-    """
-
-    output_mode = "update"
+    """Alerts on every payer of an address once it is shared, including those who paid before."""
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULTS) -> None:
         super().__init__(spark, path, thresholds)
-        self._min_users = thresholds.shared_min_users
-        self._payers = self.table("payers", PAYER_SCHEMA)
-        self.alerts = self.table("alerts", PAYER_SCHEMA)
-        self.fan_in = self.table(
-            "fan_in", "to_address string, n_users bigint, n_earlier bigint", "to_address"
-        )
+        self.payers = PayerBook(spark, path, thresholds.shared_min_users)
 
     @override
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return _first_sightings(payments(feed).select("to_address", "user_id"))
+        return payments(feed).select(*PAYER)
 
     @override
     def store(self, batch: DataFrame, version: int) -> None:
-        self._payers.commit(version, batch)
-        newcomers = self._payers.written(version)
-        self.fan_in.accumulate(
-            version,
-            newcomers,
-            n_users="coalesce(sum(n_users), 0) + count(user_id)",
-            n_earlier="coalesce(sum(n_users), 0)",
-        )
-        shared = self.fan_in.written(version).where(f"n_users >= {self._min_users}")
-        newly_shared = shared.where(f"n_earlier < {self._min_users}").select("to_address")
-        alerts = skew_join(newcomers, shared, ["to_address"], "left_semi").unionByName(
-            self._payers.lookup(newly_shared, version)
-        )
-        self.alerts.commit(version, alerts)
+        self.payers.add(version, self.staged(batch))
 
     @override
     def current(self) -> DataFrame:
-        shared = self.fan_in.read().where(f"n_users >= {self._min_users}").drop("n_earlier")
-        return skew_join(self.alerts.read(), shared, ["to_address"])
+        return self.payers.shared()
 
 
 class WatchlistHits(LiveJob):

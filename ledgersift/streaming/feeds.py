@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators.lineage import estimated_bytes
 from ledgersift.operators.ranking import sort_evenly
-from ledgersift.sources.filesystem import date_in_order, finished_folders
+from ledgersift.sources.filesystem import date_in_order, is_finished
 from ledgersift.sources.tables import TABLE_SCHEMAS, read_table, table_path, write_table
 
 ARRIVAL_ORDER = {"transfers": ("booked_at", "tx_id"), "transfer_lines": ("received_at", "line_id")}
@@ -37,7 +37,7 @@ def replay(
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
         source = f"{work_dir}/pieces"
-        if "pieces" not in finished_folders(spark, work_dir):
+        if not is_finished(spark, f"{work_dir}/pieces"):
             _write_pieces(rows, ARRIVAL_ORDER[table], n_batches, source)
         n_files = len(spark.read.schema(rows.schema).parquet(source).inputFiles())
     return read_feed(spark, source, table, max(1, round(n_files / n_batches)))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgersift.operators import lanes
+from ledgersift.operators import lanes, lineage
 from ledgersift.session import job_session
 from tests import odd_tables
 from tests.helpers import settings
@@ -56,7 +56,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def split_busy_keys(spark):
     """Treat keys with a hundred rows as busy, so that small tables take both lanes."""
-    with settings(spark, {lanes.BUSY_ROWS_SETTING: 100, lanes.SMALL_INPUT_SETTING: 0}):
+    with settings(spark, {lanes.BUSY_ROWS_SETTING: 100, lineage.SMALL_INPUT_SETTING: 0}):
         yield
 
 

@@ -9,9 +9,11 @@ from decimal import Decimal
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgersift.operators.lineage import LoopState
 from ledgersift.sources.stored import StoredTable
 from ledgersift.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -112,6 +114,25 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def kept_sizes():
+    """Collect the number of rows of every intermediate result that the block keeps."""
+    sizes = []
+
+    def counting(keep):
+        def keep_and_count(*arguments):
+            kept = keep(*arguments)
+            sizes.append(kept.count())
+            return kept
+
+        return keep_and_count
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LoopState, "__call__", counting(LoopState.__call__))
+        patch.setattr(DataFrame, "checkpoint", counting(DataFrame.checkpoint))
+        yield sizes
+
+
 @contextmanager
 def stopped_before(table, version):
     """Expect the block to die just before it commits ``version`` of the named stored table."""

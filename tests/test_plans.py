@@ -4,6 +4,7 @@ import datetime
 from collections import Counter
 
 import pytest
+from pyarrow.parquet import read_metadata
 
 from ledgersift import Thresholds, risk_scores, screen
 from ledgersift.plans import queries, sql
@@ -128,6 +129,18 @@ def test_each_batch_leaves_the_alerts_of_a_full_screening(spark, tmp_path):
     assert {user for (user,) in bag(monitor.scores(), "user_id")} == {"EARLY", "FAST", "ANCIENT"}
 
 
+def test_one_more_payer_of_a_busy_address_writes_a_handful_of_rows(spark, tmp_path):
+    payers = [withdrawal(f"U{n}", 1, None, "SERVICE") for n in range(10_001)]
+    monitor = Monitor(spark, str(tmp_path))
+    monitor.take_in(0, ledger(spark, payers[:-1]))
+    monitor.take_in(1, ledger(spark, payers[-2:], first_id=10_000))
+    written = [read_metadata(file).num_rows for file in tmp_path.glob("**/_load=1/**/*.parquet")]
+    assert sum(written) == 3
+    alerts = screen(ledger(spark, payers))
+    assert bag(monitor.alerts()) == bag(alerts)
+    assert bag(monitor.scores()) == bag(risk_scores(alerts))
+
+
 def test_loads_resume_after_a_stop_and_never_count_twice(spark, tmp_path):
     transfers = ledger(spark, [deposit("A", 100_000, at(0), booked_at=at(n)) for n in range(3)])
     BookingLoads(spark, str(tmp_path)).load_until(transfers, at(0))
@@ -175,10 +188,22 @@ def test_a_correction_reaches_other_payers_and_the_audit_log(spark, tmp_path):
     book.refresh()
     fixes = [fix(1, "cancel", 1, 0), fix(2, "amend", 3, 0, deposit("C", 200_000, at(0)))]
     stored.apply_fixes(frame(spark, fixes, "transfer_fixes"))
-    outcomes = book.outcomes(book.refresh()).select("user_id", "outcome")
+    outcomes = book.outcomes(since=book.refresh()).select("user_id", "outcome")
     assert dict(outcomes.collect()) == {"A": "withdrawn", "B": "withdrawn", "C": "changed"}
     assert bag(book.alerts.read(), *ALERT_COLUMNS) == bag(screen(stored.rows.read(), limits))
     assert bag(book.audit_log.read(where="user_id = 'C'"), "evidence", "copies_after") == {
         ("max $100,000, total $100,000", 0): 1,
         ("max $200,000, total $200,000", 1): 1,
     }
+    with pytest.raises(ValueError, match="other thresholds"):
+        AlertBook(spark, str(tmp_path), stored).refresh()
+
+
+def test_rescreening_reports_the_same_after_stops_and_on_a_rerun(spark, sample_dir, tmp_path):
+    commits = [("alerts", 0), ("winning_fixes", 0), ("transactions", 1), ("audit_log", 1), ("alerts", 1)]
+    for table, version in commits:
+        with stopped_before(table, version):
+            queries.rescreen_corrections(spark, sample_dir, str(tmp_path))
+    for _ in range(2):
+        outcomes = queries.rescreen_corrections(spark, sample_dir, str(tmp_path))
+        assert assert_matches_sql(outcomes, sample_dir, sql.RESCREEN_CORRECTIONS)

@@ -4,7 +4,7 @@ import pytest
 
 from ledgersift import screen
 from ledgersift.operators.joins import skew_join
-from ledgersift.operators.lanes import DEFAULT_BUSY_ROWS, SplitKeys, salted_join
+from ledgersift.operators.lanes import DEFAULT_BUSY_ROWS, SplitKeys, busy_keys, salted_join
 from ledgersift.rules import catalog, features, queries
 from tests.helpers import at, deposit, ledger, settings, withdrawal
 
@@ -73,6 +73,12 @@ def test_a_crowd_of_deposits_at_one_instant_reads_its_window_once(spark, plan_of
     assert alerts.first().detail == "$51,000 deposit forwarded out within 24h ($51,004, 100%)"
 
 
+def test_a_busy_key_is_noticed_in_a_file_that_compresses_to_nothing(spark, tmp_path):
+    copies = spark.range(2 * DEFAULT_BUSY_ROWS).selectExpr("'OMNIBUS' AS user_id")
+    copies.write.parquet(f"{tmp_path}/with space")
+    assert busy_keys(spark.read.parquet(f"{tmp_path}/with space"), "user_id") == ["OMNIBUS"]
+
+
 def test_no_task_gets_the_whole_omnibus_account(spark):
     with settings(spark, NO_COALESCING):
         outflow = features.rolling_outflow(omnibus_ledger(spark, 4 * DEFAULT_BUSY_ROWS, 1000))

@@ -53,16 +53,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _screen(options: argparse.Namespace) -> None:
-    thresholds = _thresholds(options)
-    _, summary = run_screening(
-        _spark(), options.input, options.output, thresholds, file_format=options.format
-    )
+    source = {"file_format": options.format, "multiline": options.multiline}
+    limits = _thresholds(options)
+    _, summary = run_screening(_spark(), options.input, options.output, limits, **source)
     print(summary)
 
 
 def _weekly(options: argparse.Namespace) -> None:
     runs = WeeklyRuns(_spark(), options.output, _thresholds(options))
-    transactions = read_transactions(runs.spark, options.input, options.format)
+    transactions = read_transactions(runs.spark, options.input, options.format, options.multiline)
     if options.week is None:
         runs.run_all(transactions)
     else:
@@ -128,6 +127,12 @@ def _parser() -> argparse.ArgumentParser:
     ledger.add_argument("input", help="CSV or Parquet transactions, as a file or a folder")
     ledger.add_argument("output", help="the folder for the results")
     ledger.add_argument("--format", choices=["csv", "parquet"], help="default: by the ending")
+    ledger.add_argument(
+        "--single-line",
+        dest="multiline",
+        action="store_false",
+        help="no CSV value spans lines, so many tasks can read one large file",
+    )
 
     command("screen", _screen, "raise alerts, score users and print a summary", ledger)
 

@@ -16,7 +16,7 @@ from ledgersift.rules.thresholds import DEFAULTS, Thresholds
 from ledgersift.session import concurrently
 from ledgersift.sources.csv_files import write_csv
 from ledgersift.sources.deliveries import latest_versions, load_delivery
-from ledgersift.sources.transactions import export_transactions, format_of, read_transactions
+from ledgersift.sources.transactions import export_transactions, read_transactions
 
 log = logging.getLogger(__name__)
 
@@ -63,13 +63,13 @@ def run_screening(
     thresholds: Thresholds = DEFAULTS,
     rules: Sequence[Rule] = RULES,
     file_format: str | None = None,
+    multiline: bool = True,
 ) -> tuple[Results, Summary]:
-    """Screen CSV or Parquet transactions, ``write_results`` and report the summary."""
-    file_format = file_format or format_of(input_path)
-    transactions = read_transactions(spark, input_path, file_format)
-    if file_format == "csv":
-        # The rules scan their input several times, and text is slow to parse.
-        transactions = materialize(transactions)
+    """Screen CSV or Parquet transactions, ``write_results`` and report the summary.
+
+    Without ``multiline``, no CSV value may span lines, and many tasks can read one large file.
+    """
+    transactions = read_transactions(spark, input_path, file_format, multiline)
     alerts = screen(transactions, thresholds, rules)
     results = write_results(transactions, alerts, output_dir, rules)
     summary = summarise(transactions, results)

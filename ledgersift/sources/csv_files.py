@@ -34,7 +34,9 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read anyone's CSV files as text columns named by their header.
 
-    Spark cannot split a file whose values may span lines. Pass ``multiline=False`` for very large
-    files that hold one record per line.
+    A record with more or fewer fields than the header fails the read, as its values may have moved
+    to other columns. Spark cannot split a file whose values may span lines; pass ``multiline=False``
+    for very large files that hold one record per line.
     """
-    return spark.read.options(**DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
+    reader = spark.read.options(**DIALECT, columnPruning="false")
+    return reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST")

@@ -1,9 +1,8 @@
-"""Loading, exporting and generating transactions, run on the tables in a data folder."""
+"""Loading and exporting transactions, run on the tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.session import fresh_folder
-from ledgersift.sources import synthetic
 from ledgersift.sources.deliveries import load_delivery
 from ledgersift.sources.tables import TRANSACTION_COLUMNS, read_table, read_transfers
 from ledgersift.sources.transactions import export_transactions
@@ -24,8 +23,3 @@ def export_transactions_csv(
     """Export the ledger as CSV in time order, and return the rows as an auditor reads them."""
     output_dir = output_dir or fresh_folder(spark, "export")
     return export_transactions(read_transfers(spark, data_dir), f"{output_dir}/transactions")
-
-
-def synthetic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make up two weeks of activity for every account: a stand-in ledger that holds no secrets."""
-    return synthetic.synthetic_transactions(read_table(spark, data_dir, "accounts"))

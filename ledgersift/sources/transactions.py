@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.functions.expressions import named
+from ledgersift.functions.expressions import named, quoted
+from ledgersift.operators.lineage import materialize
 from ledgersift.operators.ranking import sort_evenly
 from ledgersift.sources.csv_files import read_csv, read_csv_text, write_csv
 from ledgersift.sources.tables import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, TRANSACTION_TYPES
@@ -12,11 +13,14 @@ from ledgersift.sources.tables import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, T
 DELIVERED_NAMES = {"user_name": "name", "ts": "timestamp"}
 # No rule reads these.
 OPTIONAL_COLUMNS = {"user_name", "asset"}
+# A time of day that is followed by an offset or the name of a zone.
+ZONED_TIME = r":[\d.]+\s*[-+A-Za-z]"
 
 
 def conform(table: DataFrame) -> DataFrame:
     """Select and type the transaction columns; unreadable values such as NaN become null.
 
+    Times with a zone are converted to UTC, and those without one mean UTC.
     Raises ``ValueError`` if a column that the rules need is missing.
     """
     types = dict(table.dtypes)
@@ -29,6 +33,10 @@ def conform(table: DataFrame) -> DataFrame:
             columns[name] = f"CAST(NULL AS {kind})"
         elif types[source] == "timestamp":
             columns[name] = _utc_clock_time(f"`{source}`")
+        elif types[source] == "string" and kind == "timestamp_ntz":
+            zoned = _utc_clock_time(f"try_cast(`{source}` AS TIMESTAMP_LTZ)")
+            plain = f"try_cast(`{source}` AS {kind})"
+            columns[name] = f"IF(`{source}` RLIKE {quoted(ZONED_TIME)}, {zoned}, {plain})"
         else:
             columns[name] = f"try_cast(`{source}` AS {kind})"
     if missing:
@@ -44,10 +52,13 @@ def format_of(path: str) -> str:
 def read_transactions(
     spark: SparkSession, path: str, file_format: str | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Read transactions from ``"csv"`` or ``"parquet"``; by default the path's ending decides."""
+    """Read transactions from ``"csv"`` or ``"parquet"``; by default the path's ending decides.
+
+    CSV is parsed and checked here, once and as a whole; see ``read_csv_text`` for ``multiline``.
+    """
     file_format = file_format or format_of(path)
     if file_format == "csv":
-        return conform(read_csv_text(spark, path, multiline))
+        return materialize(conform(read_csv_text(spark, path, multiline)))
     if file_format == "parquet":
         return conform(spark.read.parquet(path))
     raise ValueError(f"unknown file format {file_format!r}; use 'csv' or 'parquet'")

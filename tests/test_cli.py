@@ -8,11 +8,17 @@ import pytest
 from ledgersift.cli import jobs, main
 from ledgersift.plans.incremental import Monitor
 from ledgersift.rules.sql import RISK_SCORES
+from ledgersift.sources import transactions
+from ledgersift.sources.deliveries import HEADER
 from ledgersift.sources.tables import read_transfers
-from tests.helpers import assert_matches_sql, csv_rows
+from tests.helpers import assert_matches_sql, bag, csv_rows, settings
 
 # The jobs that report a fixed list of figures, with its length.
 FIXED_ROWS = {"kpis": 1, "input_quality_report": 10, "rule_overlap": 15, "rule_backtest": 6}
+# The names and types on which readers of each job's result rely, in order.
+RESULT_COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
 
 
 @pytest.mark.usefixtures("spark")
@@ -23,6 +29,18 @@ def test_a_made_up_ledger_is_screened_with_the_given_limits(tmp_path, capsys):
     assert any(row["detail"].endswith(">= $7,500") for row in csv_rows(tmp_path / "run/flags"))
 
 
+@pytest.mark.parametrize(("flags", "is_split"), [([], False), (["--single-line"], True)])
+def test_one_csv_file_can_be_read_by_many_tasks(spark, tmp_path, monkeypatch, flags, is_split):
+    lines = [HEADER, *(f"{n},U,,deposit,,1,,2026-03-02 00:00:00" for n in range(999))]
+    (tmp_path / "ledger.csv").write_text("\n".join(lines))
+    parsed = []
+    monkeypatch.setattr(transactions, "materialize", lambda rows: parsed.append(rows) or rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        main(["screen", f"{tmp_path}/ledger.csv", f"{tmp_path}/run", *flags])
+        assert (len(bag(parsed[0].selectExpr("spark_partition_id() AS task"))) > 1) == is_split
+    assert len(csv_rows(tmp_path / "run/transactions")) == 999
+
+
 @pytest.mark.usefixtures("spark")
 def test_one_week_is_rerun(odd_dir, tmp_path):
     main(["weekly", f"{odd_dir}/transfers.parquet", str(tmp_path), "--week", "2026-03-09"])
@@ -53,5 +71,12 @@ def test_a_job_is_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_every_job_accepts_empty_tables(spark, empty_dir, name):
-    assert len(jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_every_job_accepts_empty_tables_and_keeps_its_columns(spark, empty_dir, name):
+    result = jobs()[name](spark, empty_dir)
+    assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+    if name in RESULT_COLUMNS:
+        assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
+
+
+def test_promised_columns_belong_to_jobs():
+    assert set(RESULT_COLUMNS) <= set(jobs())

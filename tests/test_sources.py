@@ -4,19 +4,30 @@ import datetime
 import random
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ledgersift import conform, read_transactions, screen
 from ledgersift.reports.quality import ADDRESS_PATTERN
 from ledgersift.rules.catalog import RULE_CODES
-from ledgersift.sources import queries, sql
+from ledgersift.sources import queries, sql, stored
 from ledgersift.sources.deliveries import HEADER, check_lines, load_delivery
 from ledgersift.sources.stored import StoredTable
 from ledgersift.sources.synthetic import numbered_users, synthetic_transactions
 from ledgersift.sources.tables import TRANSACTION_TYPES, read_table, read_transfers
 from ledgersift.sources.transactions import export_transactions
-from tests.helpers import assert_matches_sql, at, bag, csv_rows, deposit, frame, job_name, ledger
+from tests.helpers import (
+    assert_matches_sql,
+    at,
+    bag,
+    csv_rows,
+    deposit,
+    frame,
+    job_name,
+    ledger,
+    settings,
+)
 
 
 def checked(spark, lines):
@@ -119,11 +130,34 @@ def test_conform_types_any_table(spark):
         read_transactions(spark, "ledger.xml", "xml")
 
 
-def test_a_stored_table_follows_its_changes_through_snapshots(spark, tmp_path):
+def test_times_with_a_zone_are_read_as_utc(spark, tmp_path):
+    times = {
+        "2026-03-01T21:30:00-05:00": at(2.5),
+        "2026-03-02 03:00:00.5Z": at(3, seconds=0.5),
+        "2026-03-02 05:00:00 Europe/Paris": at(4),
+        "2026-03-08 02:30:00": at(146.5),
+        "2026-03-02": at(0),
+    }
+    lines = [HEADER, *(f"{n},U,,deposit,,1,,{text}" for n, text in enumerate(times))]
+    (tmp_path / "zones.csv").write_text("\n".join(lines))
+    found = read_transactions(spark, f"{tmp_path}/zones.csv")
+    assert bag(found, "tx_id", "ts") == Counter(enumerate(times.values()))
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("line", ["1,U,,withdrawal,,150,000.00,X,2026-03-02", "1,U,,deposit"])
+def test_a_line_with_too_many_or_too_few_fields_is_refused(spark, tmp_path, line, multiline):
+    (tmp_path / "ragged.csv").write_text(f"{HEADER}\n{line}\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_transactions(spark, f"{tmp_path}/ragged.csv", multiline=multiline)
+
+
+def test_a_stored_table_follows_its_changes_through_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "RUN_LENGTH", 2)
     schema = "key int, value int"
-    table = StoredTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
+    table = StoredTable(spark, str(tmp_path), schema, ["key"])
     draw, states = random.Random(3), [{}]
-    for version in range(8):
+    for version in range(10):
         keys = draw.sample([None, *range(6)], 4)
         written = {key: version for key in keys[:2]}
         removed = frame(spark, [(key, None) for key in keys[1:]], schema)
@@ -133,6 +167,26 @@ def test_a_stored_table_follows_its_changes_through_snapshots(spark, tmp_path):
     assert bag(table.read(before=5)) == Counter(states[5].items())
 
 
+def test_a_log_of_a_hundred_loads_is_read_from_few_folders(spark, tmp_path):
+    log = StoredTable(spark, str(tmp_path), "id bigint, parity int", partition_by=["parity"])
+    for version in range(100):
+        log.commit(version, spark.sql(f"SELECT {version} AS id, {version % 2} AS parity"))
+    assert bag(log.read()) == Counter((n, n % 2) for n in range(100))
+    assert len({Path(file).parents[1] for file in log.read().inputFiles()}) == 6 + 4
+    assert (log.latest_version(), log.read(before=40).count()) == (99, 40)
+
+
+def test_a_small_lookup_reads_only_the_pages_of_its_keys(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint, note string", ["id"])
+    table.commit(0, spark.range(500_000, numPartitions=2).selectExpr("id", "string(id) AS note"))
+    table.commit(1, spark.sql("SELECT 7 AS id, 'new' AS note"), replacing=spark.range(8, 9))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(spark.range(6, 9).selectExpr("int(id) AS id"))
+        assert sorted(found.collect()) == [(6, "6"), (7, "new")]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 20_000
+
+
 def test_a_stored_table_ignores_an_unfinished_version_and_can_repeat_it(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.commit(0, spark.range(2))
@@ -163,6 +217,6 @@ def test_a_made_up_ledger_has_the_stated_shape(spark):
 
 
 def test_a_made_up_ledger_depends_only_on_the_users_and_the_seed(spark, sample_dir):
-    users = read_table(spark, sample_dir, "accounts").repartition(7)
-    usual = bag(queries.synthetic_transactions(spark, sample_dir))
+    users = read_table(spark, sample_dir, "accounts")
+    usual = bag(synthetic_transactions(users.repartition(7)))
     assert usual == bag(synthetic_transactions(users)) != bag(synthetic_transactions(users, seed=1))

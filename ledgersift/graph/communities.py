@@ -5,12 +5,14 @@ propagation lets those services swallow their neighbours. Modularity discounts t
 hub would have anyway.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named
 from ledgersift.graph.algorithms import number_nodes
 from ledgersift.operators.joins import skew_join
-from ledgersift.operators.lineage import keep_and_measure, materialize
+from ledgersift.operators.lineage import LoopState, keep_and_measure, materialize
 from ledgersift.rules.features import payments
 
 
@@ -42,31 +44,42 @@ def flow_communities(transactions: DataFrame, chain_hops: DataFrame) -> DataFram
     return skew_join(members, communities, ["community"]).drop("community")
 
 
-def modularity_communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
+def modularity_communities(links: DataFrame) -> DataFrame:
     """Give each ``node`` of undirected, weighted links a ``community`` by greedy merging.
 
-    In every step all communities choose a neighbour at once, and merged ones become a single node,
-    so each step works on a smaller graph. Merging stops when a whole step would raise
-    the modularity by less than ``min_gain``.
+    In every step all communities choose a neighbour at once, until no merge would raise the
+    modularity. Merged ones become a single node. One that gains from no neighbour never will, and
+    leaves the graph, so that late steps are cheap.
     """
+    keep = LoopState()
     graph, total_weight = keep_and_measure(
-        links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-        .groupBy("src", "dst")
-        .agg(*named(weight="sum(weight)")),
+        _added_up(links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")),
         "coalesce(sum(weight), 1)",
+        keep,
     )
-    members = graph.selectExpr("src AS node", "src AS community").distinct()
+    steps = [materialize(graph.selectExpr("src AS mover", "src AS target").distinct())]
     while True:
-        merges, gain = keep_and_measure(_best_merges(graph, total_weight), "coalesce(sum(gain), 0)")
-        members = _follow(members, "community", merges)
-        if 2 * gain / total_weight < min_gain:
-            return members
-        moved = _follow(_follow(graph, "src", merges), "dst", merges)
-        graph = materialize(moved.groupBy("src", "dst").agg(*named(weight="sum(weight)")))
+        moves, n_moves = keep_and_measure(_best_moves(graph, total_weight))
+        if not n_moves:
+            break
+        steps.append(moves)
+        moved = skew_join(graph, moves.toDF("src", "new_src"), ["src"])
+        moved = skew_join(moved, moves.toDF("dst", "new_dst"), ["dst"], "left")
+        # A link to a finished community becomes a loop, as it still counts towards the volume.
+        moved = moved.selectExpr("new_src AS src", "coalesce(new_dst, new_src) AS dst", "weight")
+        graph = keep(_added_up(moved))
+    return reduce(_preceded_by, reversed(steps)).toDF("node", "community")
+
+
+def _added_up(links: DataFrame) -> DataFrame:
+    return links.groupBy("src", "dst").agg(*named(weight="sum(weight)"))
+
 
+def _best_moves(graph: DataFrame, total_weight: int) -> DataFrame:
+    """Give each ``mover`` that can gain its ``target``: itself, or its best neighbour.
 
-def _best_merges(graph: DataFrame, total_weight: int) -> DataFrame:
-    """Merge a community into its best neighbour if that one is larger and is itself staying put."""
+    It joins that neighbour if the neighbour is the larger one and is itself staying put.
+    """
     volumes = graph.groupBy("src").agg(*named(volume="sum(weight)"))
     options = skew_join(graph.where("src != dst"), volumes, ["src"])
     options = skew_join(options, volumes.toDF("dst", "dst_volume"), ["dst"]).select(
@@ -77,18 +90,18 @@ def _best_merges(graph: DataFrame, total_weight: int) -> DataFrame:
             is_larger="dst_volume > volume OR dst_volume = volume AND dst > src",
         ),
     )
-    movers = (
+    wishes = (
         options.where("gain > 0")
         .groupBy("src")
         .agg(*named(best="max(struct(gain, dst, is_larger))"))
-        .where("best.is_larger")
-        .selectExpr("src AS mover", "best.dst AS target", "best.gain")
+        .selectExpr("src AS mover", "IF(best.is_larger, best.dst, src) AS wish")
+    )
+    return skew_join(wishes, wishes.toDF("wish", "its_wish"), ["wish"]).selectExpr(
+        "mover", "IF(its_wish = wish, wish, mover) AS target"
     )
-    return skew_join(movers, movers.selectExpr("mover AS target"), ["target"], "left_anti")
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    moves = merges.selectExpr(f"mover AS {column}", "target")
-    return skew_join(rows, moves, [column], "left").selectExpr(
-        f"* EXCEPT ({column}, target)", f"coalesce(target, {column}) AS {column}"
-    )
+def _preceded_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Combine two steps of moves into one."""
+    both = skew_join(earlier, later.toDF("target", "further"), ["target"], "left")
+    return both.selectExpr("mover", "coalesce(further, target) AS target")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.graph import communities, flows, relays, rings, similarity, trails
+from ledgersift.graph import communities, flows, relays, returns, rings, similarity, trails
 from ledgersift.rules.queries import all_flags
 from ledgersift.rules.scoring import risk_scores
 from ledgersift.session import fresh_folder
@@ -61,7 +61,7 @@ def trace_watched_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find withdrawals that outside addresses relay straight back to the same user."""
     accounts = read_table(spark, data_dir, "accounts")
-    return trails.round_trips(read_transfers(spark, data_dir), _hops(spark, data_dir), accounts)
+    return returns.round_trips(read_transfers(spark, data_dir), _hops(spark, data_dir), accounts)
 
 
 def relay_chains(spark: SparkSession, data_dir: str) -> DataFrame:

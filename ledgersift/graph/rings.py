@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named
 from ledgersift.graph.algorithms import lowest_reaching
-from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
 from ledgersift.operators.lanes import SplitKeys
 from ledgersift.operators.lineage import LoopState, keep_and_measure, materialize
 from ledgersift.rules.features import address_payers
@@ -35,18 +35,30 @@ def user_rings(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) -> Da
 def ring_cores(
     transactions: DataFrame, thresholds: Thresholds = DEFAULTS, min_addresses: int = 2
 ) -> DataFrame:
-    """Peel the shared-address network until every user pays several addresses that stay shared."""
+    """Peel the shared-address network until every user pays several addresses that stay shared.
+
+    The network is rewritten only while that shrinks it by a tenth. The long tail of small layers is
+    followed from the removed nodes alone, and taken out in one go.
+    """
     keep, lane, min_users = LoopState(), SplitKeys(), thresholds.shared_min_users
-    core, size = keep_and_measure(_payers_of_crowds(transactions, min_users), keep=keep)
+    holds = f"user_degree >= {min_addresses} AND address_degree >= {min_users}"
+    links = materialize(_payers_of_crowds(transactions, min_users))
     while True:
-        links = core.select("user_id", "to_address")
-        links = lane.totals(links, ["user_id"], user_degree="count(*)")
-        links = links.where(f"user_degree >= {min_addresses}")
-        links = lane.totals(links, ["to_address"], address_degree="count(*)")
-        core, left = keep_and_measure(links.where(f"address_degree >= {min_users}"), keep=keep)
-        if left == size:
-            return core
-        size = left
+        links = lane.totals(links.select("user_id", "to_address"), ["user_id"], user_degree="count(*)")
+        links, (n_links, n_holding) = keep_and_measure(
+            lane.totals(links, ["to_address"], address_degree="count(*)"),
+            f"struct(count(*), count_if({holds}))",
+            keep,
+        )
+        if n_holding == n_links:
+            return links
+        if n_holding <= 0.9 * n_links:
+            links = links.where(holds)
+            continue
+        fallen = _fallen_nodes(links, min_addresses, min_users)
+        for column, side in (("user_id", "is_user"), ("to_address", "NOT is_user")):
+            gone = fallen.where(side).selectExpr(f"node AS {column}")
+            links = skew_join(links, gone, [column], "left_anti")
 
 
 def risk_propagation(transactions: DataFrame, scores: DataFrame, steps: int = 10) -> DataFrame:
@@ -75,5 +87,38 @@ def risk_propagation(transactions: DataFrame, scores: DataFrame, steps: int = 10
     return users
 
 
+def _fallen_nodes(links: DataFrame, min_addresses: int, min_users: int) -> DataFrame:
+    """Find every ``node`` that peeling removes; only nodes that have lost a neighbour are written.
+
+    A node's ``slack`` is the number of neighbours that it can spare.
+    """
+    user = f"true, user_id, user_degree, user_degree - {min_addresses}"
+    address = f"false, to_address, address_degree, address_degree - {min_users}"
+    node = ["is_user", "node", "degree", "slack"]
+    ends = links.selectExpr(
+        f"stack(2, {user}, to_address, {address}, user_id) AS ({', '.join(node)}, neighbour)"
+    )
+    is_falling = "n_lost > slack AND NOT has_fallen"
+
+    def next_layer(losses: DataFrame, max_falling: int) -> DataFrame:
+        falling = losses.where(is_falling).selectExpr("NOT is_user AS is_user", "node AS neighbour")
+        hit = skew_join(ends, broadcast_if_few(falling, max_falling), ["is_user", "neighbour"])
+        return (
+            losses.selectExpr(*node, "n_lost", "n_lost > slack AS has_fallen")
+            .union(hit.selectExpr(*node, "1", "false"))
+            .groupBy(*node)
+            .agg(*named(n_lost="sum(n_lost)", has_fallen="bool_or(has_fallen)"))
+        )
+
+    losses = ends.where("slack < 0").select(*node, *named(n_lost="0L", has_fallen="false")).distinct()
+    keep = LoopState()
+    while True:
+        # These links bound both the nodes that are falling and those that they take along.
+        losses, n_links = keep_and_measure(losses, f"sum(IF({is_falling}, degree, 0))", keep)
+        if not n_links:
+            return losses.where("n_lost > slack")
+        losses = next_layer(next_layer(losses, n_links), n_links)
+
+
 def _payers_of_crowds(transactions: DataFrame, min_users: int) -> DataFrame:
     return address_payers(transactions).where(f"n_users >= {min_users}").drop("n_users")

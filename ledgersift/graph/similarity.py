@@ -9,8 +9,6 @@ from ledgersift.operators.ranking import first_rows
 from ledgersift.rules.features import address_payers
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
 
-# The payers of an address this quiet can all be paired, at no more than 7 pairs per payer.
-QUIET_ADDRESS_PAYERS = 8
 # MinHash bands of several widths. Narrow ones catch distant peers, and wide ones single out close
 # peers among the many users who pay the same few services.
 BAND_WIDTHS = (1, 2, 3, 4, 6, 8, 12)
@@ -47,28 +45,21 @@ def similar_users(
 ) -> DataFrame:
     """Name each user's closest peer by the Jaccard ``similarity`` of their destinations.
 
-    Peers who share a quiet address are always found. Peers who share only busier ones are found
-    by MinHash, and so with high probability. Every reported similarity is exact.
+    Candidates come from MinHash over the addresses that anyone else pays, however busy or quiet,
+    so the closest peer is found with high probability. Every reported similarity is exact.
     """
     payers = materialize(address_payers(transactions))
     sizes = materialize(
         payers.groupBy("user_id")
-        .agg(*named(size="count(*)", n_busy=f"count_if(n_users > {QUIET_ADDRESS_PAYERS})"))
-        .where(f"size >= {min_addresses}")
+        .agg(*named(size="count(*)", n_shareable="count_if(n_users > 1)"))
+        .where(f"size >= {min_addresses} AND n_shareable >= {min_similarity} * size")
+        .drop("n_shareable")
     )
-    mostly_busy = skew_join(
-        payers, sizes.where(f"n_busy >= {min_similarity} * size"), ["user_id"]
-    ).where(f"n_users > {QUIET_ADDRESS_PAYERS}")
-    candidates = (
-        _fellow_payers(payers.where(f"n_users <= {QUIET_ADDRESS_PAYERS}"))
-        .union(_minhash_peers(mostly_busy))
-        .where("user_id != peer_id")
-        .distinct()
-    )
-    comparable = _with_sizes(candidates, sizes.drop("n_busy")).where(
+    shareable = payers.where("n_users > 1").select("user_id", "to_address")
+    candidates = _minhash_peers(skew_join(shareable, sizes, ["user_id"]))
+    comparable = _with_sizes(candidates.where("user_id != peer_id").distinct(), sizes).where(
         f"least(size, peer_size) >= {min_similarity} * greatest(size, peer_size)"
     )
-    shareable = payers.where("n_users > 1").select("user_id", "to_address")
     in_common = skew_join(
         skew_join(comparable, shareable, ["user_id"]),
         shareable.withColumnRenamed("user_id", "peer_id"),

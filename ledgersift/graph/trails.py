@@ -1,17 +1,15 @@
-"""Follows funds along the chain: towards watched addresses, away from them, and back home."""
+"""Follows funds along the chain: towards watched addresses and away from them."""
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.expressions import DAY, named
+from ledgersift.functions.expressions import named
 from ledgersift.graph.algorithms import Progress, relax
 from ledgersift.graph.flows import CARRIES_FUNDS
 from ledgersift.graph.shortcuts import Shortcuts, as_links
-from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
-from ledgersift.operators.lanes import Lane, busy_keys, per_key, salted_join
+from ledgersift.operators.joins import union_all
+from ledgersift.operators.lanes import salted_join
 from ledgersift.operators.lineage import materialize
-from ledgersift.operators.ranking import first_rows
-from ledgersift.rules.features import address_fan_in, payments, timed_withdrawals
-from ledgersift.rules.thresholds import DEFAULTS, Thresholds
+from ledgersift.rules.features import payments
 from ledgersift.rules.watchlist import while_listed
 
 
@@ -38,7 +36,7 @@ def trace_watched_funds(
 
     Funds leave an address no earlier than they arrive, so only the earliest arrival matters.
     """
-    hops = _dated_hops(chain_hops)
+    hops = dated_hops(chain_hops)
     reached = _search(
         while_listed(hops, watched, "from_address").select("to_address", "ts"),
         as_links(hops, "from_address", "to_address", "ts"),
@@ -49,51 +47,10 @@ def trace_watched_funds(
     return reached.join(homes.distinct(), "address", "left").fillna({"is_deposit_address": False})
 
 
-def round_trips(
-    transactions: DataFrame,
-    chain_hops: DataFrame,
-    accounts: DataFrame,
-    thresholds: Thresholds = DEFAULTS,
-) -> DataFrame:
-    """Find withdrawals that are relayed back to the same user's deposit address, their home.
-
-    Each hop follows the move before it within 24 hours, and none leaves a shared address, where
-    funds mingle. The fewest ``hops`` and the earliest ``returned_at`` may be of different trails.
-
-    The search runs backwards from the homes and meets the withdrawals only at the end. Its state
-    is thus one row per home and hop, however many withdrawals feed a trail.
-    """
-    shared = address_fan_in(transactions).where(f"n_users >= {thresholds.shared_min_users}")
-    mingling = shared.selectExpr("to_address AS from_address")
-    hops = skew_join(_dated_hops(chain_hops).distinct(), mingling, ["from_address"], "left_anti")
-    hops = materialize(hops)
-    homes = accounts.selectExpr("user_id", "deposit_address AS home").dropna()
-    relays = hops.selectExpr("from_address AS to_address").distinct()
-    sent = timed_withdrawals(transactions).select("tx_id", "user_id", "to_address", "ts")
-    sent = salted_join(sent.dropna(subset="to_address"), relays, "to_address", "left_semi")
-    sent = materialize(skew_join(sent.distinct(), homes, ["user_id"]))
-    visits = union_all([hops, sent]).selectExpr("explode(array(from_address, to_address)) AS via")
-    busy = busy_keys(visits, "via")
-    shortcuts = Shortcuts(_main_relays(hops))
-
-    def further_back(progress: Progress) -> DataFrame:
-        open_days = broadcast_if_few(_open_days(progress.fresh), 2 * progress.n_fresh)
-        arrivals = skew_join(_arrivals(hops), open_days, ["via", "day"])
-        one_hop = _best_onward(arrivals, progress.fresh, busy).selectExpr(
-            "*", "struct(from_address AS via, ts) AS dst", "1 AS n_links"
-        )
-        leaps = shortcuts.leaps(progress.best.selectExpr("*", "struct(via, ts) AS src"))
-        return union_all([one_hop, *leaps]).selectExpr(
-            "home", "dst.via", "dst.ts", "hops + n_links AS hops", "returned_at"
-        )
-
-    last_hops = hops.selectExpr(
-        "to_address AS home", "from_address AS via", "ts", "1 AS hops", "ts AS returned_at"
-    )
-    last_hops = skew_join(last_hops, sent.select("home").distinct(), ["home"], "left_semi")
-    ways_home = relax(last_hops, ["home", "via", "ts"], ["hops", "returned_at"], further_back)
-    trips = _best_onward(_arrivals(sent), ways_home, busy).groupBy("tx_id", "user_id")
-    return trips.agg(*named(hops="min(hops)", returned_at="min(returned_at)"))
+def dated_hops(chain_hops: DataFrame) -> DataFrame:
+    """Keep the hops that carry funds at a known time."""
+    hops = chain_hops.where(f"{CARRIES_FUNDS} AND ts IS NOT NULL")
+    return hops.select("from_address", "to_address", "ts", "amount_usd")
 
 
 def _search(start: DataFrame, links: DataFrame, offer: str, usable: str = "true") -> DataFrame:
@@ -108,68 +65,3 @@ def _search(start: DataFrame, links: DataFrame, offer: str, usable: str = "true"
         return onward.where(usable).selectExpr("dst AS src", f"{offer} AS best")
 
     return relax(start.toDF("src", "best"), ["src"], ["best"], offers).toDF("address", "best")
-
-
-def _dated_hops(chain_hops: DataFrame) -> DataFrame:
-    hops = chain_hops.where(f"{CARRIES_FUNDS} AND ts IS NOT NULL")
-    return hops.select("from_address", "to_address", "ts", "amount_usd")
-
-
-def _main_relays(hops: DataFrame) -> DataFrame:
-    """Link each address's largest departure back to the hops that arrive in time to catch it."""
-    largest = first_rows(hops, ["from_address"], "amount_usd DESC, ts", 1)
-    onward = largest.selectExpr("from_address AS to_address", "ts AS onward_ts")
-    in_time = "onward_ts > ts AND onward_ts <= ts + INTERVAL 24 HOURS"
-    return as_links(
-        skew_join(hops, onward, ["to_address"], "inner", in_time),
-        "struct(to_address AS via, onward_ts AS ts)",
-        "struct(from_address AS via, ts)",
-    )
-
-
-def _arrivals(moves: DataFrame) -> DataFrame:
-    return moves.withColumnRenamed("to_address", "via").select("*", *named(day=DAY))
-
-
-def _open_days(departures: DataFrame) -> DataFrame:
-    """The days on which an arrival may catch a departure: the departure's and the one before."""
-    return departures.selectExpr(
-        "home", "via", f"explode(array({DAY}, {DAY} - 1)) AS day"
-    ).distinct()
-
-
-def _best_onward(arrivals: DataFrame, departures: DataFrame, busy: list) -> DataFrame:
-    """Give arrivals the least ``hops`` and ``returned_at`` of the departures within 24 hours.
-
-    Those 24 hours are the rest of the arrival's day, and the next day up to the same time. Each
-    part is a running minimum, so arrivals and departures are never paired. An arrival comes out
-    once for each part that has a departure.
-    """
-    clock = f"(ts - CAST({DAY} AS TIMESTAMP_NTZ))"
-    parts = "(day, is_next_day, position)"
-    events = union_all(
-        [
-            departures.selectExpr(
-                "home",
-                "via",
-                "hops AS onward_hops",
-                "returned_at AS onward_return",
-                f"""stack(2, {DAY}, false, INTERVAL '0.000001' SECOND - {clock},
-                    {DAY} - 1, true, {clock}) AS {parts}""",
-            ),
-            arrivals.selectExpr(
-                "* EXCEPT (day)", f"stack(2, day, false, -{clock}, day, true, {clock}) AS {parts}"
-            ),
-        ]
-    )
-
-    def best_so_far(rows: DataFrame, lane: Lane) -> DataFrame:
-        return lane.running(
-            rows,
-            ["via", "home", "day", "is_next_day"],
-            ["position"],
-            hops=("min", "onward_hops"),
-            returned_at=("min", "onward_return"),
-        )
-
-    return per_key(events, "via", best_so_far, busy).where("onward_hops IS NULL AND hops > 0")

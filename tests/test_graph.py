@@ -8,13 +8,24 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from ledgersift.graph import algorithms, queries, sql
+from ledgersift.graph import algorithms, queries, returns, sql
 from ledgersift.graph.communities import modularity_communities
+from ledgersift.graph.rings import ring_cores
 from ledgersift.graph.similarity import similar_users
 from ledgersift.rules.features import payments
 from ledgersift.sources.tables import read_transfers
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, at, frame, job_name, ledger, query, withdrawal
+from tests.helpers import (
+    assert_matches_sql,
+    at,
+    bag,
+    frame,
+    job_name,
+    kept_sizes,
+    ledger,
+    query,
+    withdrawal,
+)
 
 LINKS = "src bigint, dst bigint"
 
@@ -126,6 +137,59 @@ def test_a_long_trail_is_followed_exactly_in_few_steps(spark, peel_dir, steps, j
     assert len(steps) < 60
 
 
+def test_round_trips_through_hubs_keep_state_in_proportion_to_the_users(spark):
+    def largest_state(n_users):
+        users = range(n_users)
+        hops = [
+            (0, payer, payee, None, Decimal(1), at(6 * step, seconds=n))
+            for n in users
+            for step, (payer, payee) in enumerate(
+                pairwise([f"OUT{n}", "HUB", f"VIA{n}", "OTHER HUB", f"HOME{n}"]), 1
+            )
+        ]
+        transfers = ledger(spark, [withdrawal(f"U{n}", 1, at(0), f"OUT{n}") for n in users], 0)
+        accounts = frame(spark, [(f"U{n}", None, None, f"HOME{n}") for n in users], "accounts")
+        with kept_sizes() as sizes:
+            trips = bag(returns.round_trips(transfers, frame(spark, hops, "chain_hops"), accounts))
+        assert trips == Counter((n, f"U{n}", 4, at(24, seconds=n)) for n in users)
+        return max(sizes)
+
+    assert largest_state(20_000) <= 2.1 * largest_state(10_000)
+
+
+@pytest.mark.parametrize("hub_goals", [0, 3])
+def test_round_trips_do_not_depend_on_what_counts_as_a_hub(spark, tmp_path, monkeypatch, hub_goals):
+    monkeypatch.setattr(returns, "HUB_GOALS", hub_goals)
+    draw = random.Random(9)
+
+    def place():
+        return f"P{int(draw.expovariate(0.08))}"
+
+    def moment():
+        return at(3 * draw.randrange(32))
+
+    hop = {"amount_usd": Decimal(1), "hop_id": 0}
+    tables = {
+        "chain_hops": [
+            hop | {"from_address": place(), "to_address": place(), "ts": moment()} for _ in range(220)
+        ],
+        "transfers": [withdrawal(f"U{n % 4}", 1, moment(), place(), tx_id=n) for n in range(150)],
+        "accounts": [{"user_id": f"U{n}", "deposit_address": f"P{7 * n}"} for n in range(4)],
+    }
+    folder = odd_tables.write(tmp_path, tables)
+    assert assert_matches_sql(queries.round_trips(spark, folder), folder, sql.ROUND_TRIPS) > 20
+
+
+def test_a_long_chain_unravels_without_rewriting_the_core_beside_it(spark):
+    paid = [(f"CORE{n}", to) for n in range(5_000) for to in ("X", "Y")]
+    paid += [(f"U{n}-{k}", f"A{n + end}") for n in range(199) for k in range(3) for end in (0, 1)]
+    transfers = ledger(spark, [withdrawal(user, 1, None, to) for user, to in paid])
+    with kept_sizes() as sizes:
+        core = bag(ring_cores(transfers))
+    assert core == Counter((user, to, 2, 5_000) for user, to in paid[:10_000])
+    assert sum(size >= 10_000 for size in sizes) == 3
+
+
 def test_cycles_joined_one_way_stay_apart(spark):
     nodes = random.Random(7).sample(range(66), 66)
     cycles = [nodes[:60], nodes[60:62], nodes[62:65]]
@@ -160,6 +224,15 @@ def test_communities_recover_cliques_that_share_a_hub(spark):
     assert groups_of(found) == set(map(frozenset, cliques))
 
 
+def test_rings_stay_whole_beside_many_unrelated_links(spark):
+    rings = [range(-20, -4), range(-40, -24)]
+    links = [(user, address) for ring in rings for user in ring[:12] for address in ring[12:]]
+    unrelated = spark.range(100_000).selectExpr("2 * id", "2 * id + 1")
+    weighted = frame(spark, links, LINKS).union(unrelated).selectExpr("*", "1L AS weight")
+    found = modularity_communities(weighted).where("node < 0").collect()
+    assert groups_of(found) == set(map(frozenset, rings))
+
+
 def test_communities_cover_the_network_and_keep_most_links_inside(spark, sample_dir):
     rows = queries.flow_communities(spark, sample_dir).collect()
     community = {(row.node_type, row.node_id): row.community_id for row in rows}
@@ -187,3 +260,11 @@ def test_similar_users_who_share_only_busy_addresses(spark):
     paid |= {f"CLONE{n}": ["S1", "S2", "S3"] for n in range(200)} | {None: services}
     rows = [withdrawal(user, None, None, to) for user, some in paid.items() for to in some]
     assert_finds_best_peers(ledger(spark, rows))
+
+
+@pytest.mark.parametrize("n_payers", [2, 8, 9, 300])
+def test_twins_are_found_however_many_others_pay_their_addresses(spark, n_payers):
+    paid = [(user, to) for user in "AB" for to in ("X", "Y", "Z", f"OWN {user}")]
+    paid += [(f"{to}{n}", to) for to in "XYZ" for n in range(n_payers - 2)]
+    peers = similar_users(ledger(spark, [withdrawal(user, 1, None, to) for user, to in paid]))
+    assert bag(peers) == {("A", "B", 0.6): 1, ("B", "A", 0.6): 1}

@@ -1,77 +1,112 @@
 """Finds the passages of regulatory rulebooks that speak to an alert, by BM25 retrieval.
 
-Guidance depends on the typology and not on a customer's figures, so each rule is one search, made
-of the words that its alerts typically use. The work then grows with alerts plus passages, and not
-with their product. Words are compared by their runs of four letters, which matches "structuring"
-with "structured" in any language and leaves most function words out.
+Guidance depends on what an alert says and not on a customer's figures. So there is one search for
+each distinct *wording*: the words of rule, detail and evidence, without those that have a digit.
+Long words are compared by their runs of four letters, which matches "structuring" with "structured"
+in any language, and short ones such as "PEP" as they are.
 """
 
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named, quoted
-from ledgersift.operators.joins import skew_join
+from ledgersift.operators.joins import broadcast_if_few, skew_join
 from ledgersift.operators.lineage import keep_and_measure, materialize
 from ledgersift.operators.ranking import first_rows
 
 PASSAGE_WORDS = 100
 TERM_LENGTH = 4
-# A word describes a rule if this share of the rule's alerts use it; names and labels do not.
-TYPICAL_WORD_SHARE = 0.2
 # The usual BM25 constants: how soon repeats of a term saturate, and how much length counts.
 K1, B = 1.2, 0.75
+# Relevance is reported with six decimals, and passages this close may tie.
+ROUNDING = 2e-6
 
-_PASSAGE = quoted(rf"(?:\S++\s*+){{1,{PASSAGE_WORDS}}}+")
-_WORD = quoted(rf"\p{{L}}{{{TERM_LENGTH},}}+")
-_N_TERMS = f"(length(word) - {TERM_LENGTH - 1})"
+PASSAGE = ["doc_id", "passage_no"]
+_PASSAGE_TEXT = quoted(rf"(?:\S++\s*+){{1,{PASSAGE_WORDS}}}+")
+_WORD = quoted(r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})")
+_N_TERMS = f"greatest(length(word) - {TERM_LENGTH - 1}, 1)"
 
 
 def rulebook_context(alerts: DataFrame, documents: DataFrame, n_passages: int = 3) -> DataFrame:
-    """Repeat each alert once for each of its rule's best passages, numbered in ``place``.
+    """Repeat each alert once for each of its best passages, numbered in ``place``.
 
-    An alert whose rule matches no passage appears once, with nulls.
+    An alert that shares no term with any passage appears once, with nulls.
     """
-    best = best_passages(_typical_words(alerts), documents, n_passages)
-    return skew_join(alerts, best, ["rule"], "left")
+    words = _words("concat_ws(' ', rule, detail, evidence)")
+    worded = alerts.selectExpr("*", f"array_sort(array_distinct({words})) AS words").selectExpr(
+        "*", "unhex(md5(array_join(words, ' '))) AS wording"
+    )
+    searches = worded.select("wording", "words").distinct().selectExpr("wording", "explode(words)")
+    best = best_passages(searches.toDF("wording", "word"), documents, n_passages)
+    return skew_join(worded.drop("words"), best, ["wording"], "left").drop("wording")
 
 
 def best_passages(searches: DataFrame, documents: DataFrame, n_passages: int) -> DataFrame:
-    """Rank all passages of ``documents`` for each ``rule``, given as weighted ``word`` rows."""
-    wanted = materialize(_terms(searches).groupBy("rule", "term").agg(*named(weight="sum(weight)")))
-    cut = f"posexplode(regexp_extract_all(text, {_PASSAGE}, 0)) AS (passage_no, passage)"
+    """Find the best passages of ``documents`` for each ``wording``, given as rows of one ``word``.
+
+    Common terms would join each search to most passages. Those that even together cannot lift a
+    passage among the best are therefore looked up only for the passages that other terms put within
+    reach (the max-score rule of Turtle and Flood, 1995). The result is that of scoring all.
+    """
+    wanted, n_wanted = keep_and_measure(
+        _terms(searches).groupBy("wording", "term").agg(*named(weight=f"sum(1 / {_N_TERMS})"))
+    )
+    passages, postings = _index(documents, broadcast_if_few(wanted.select("term").distinct(), n_wanted))
+    terms = materialize(_with_reach(wanted, postings, n_passages))
+
+    leads = materialize(
+        skew_join(postings, terms.where("NOT is_minor"), ["term"])
+        .groupBy("wording", *PASSAGE)
+        .agg(*named(points="sum(weight * impact)", minor_reach="max(minor_reach)"))
+    )
+    last = first_rows(leads, ["wording"], "points DESC", n_passages).where(f"place = {n_passages}")
+    bars = last.selectExpr("wording", f"points - {ROUNDING} AS bar")
+    contenders = skew_join(leads, bars, ["wording"], "left_anti", "points + minor_reach < bar")
+    contenders = materialize(contenders.drop("minor_reach"))
+    asked = skew_join(contenders, terms.where("is_minor"), ["wording"])
+    extras = skew_join(asked, postings, [*PASSAGE, "term"]).selectExpr(
+        "wording", *PASSAGE, "weight * impact AS points"
+    )
+    relevance = (
+        contenders.unionByName(extras)
+        .groupBy("wording", *PASSAGE)
+        .agg(*named(relevance="round(sum(points), 6)"))
+    )
+    best = first_rows(relevance, ["wording"], "relevance DESC, doc_id, passage_no", n_passages)
+    return skew_join(materialize(best), passages, PASSAGE)
+
+
+def _index(documents: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut the documents into passages, and give each of ``terms`` its BM25 ``impact`` in each."""
+    cut = f"posexplode(regexp_extract_all(text, {_PASSAGE_TEXT}, 0)) AS (passage_no, passage)"
     passages, corpus = keep_and_measure(
         documents.hint("rebalance", "doc_id").selectExpr("doc_id", cut),
         "struct(count(*) AS size, coalesce(avg(length(passage)), 1) AS mean_length)",
     )
-    words = passages.selectExpr(
-        "doc_id", "passage_no", "length(passage) AS length", f"explode({_words('passage')}) AS word"
+    words = passages.selectExpr("*", "length(passage) AS length").selectExpr(
+        *PASSAGE, "length", f"explode({_words('passage')}) AS word"
     )
-    postings = materialize(
-        skew_join(_terms(words), wanted.select("term").distinct(), ["term"])
-        .groupBy("doc_id", "passage_no", "length", "term")
-        .count()
+    counts = materialize(
+        skew_join(_terms(words), terms, ["term"]).groupBy(*PASSAGE, "length", "term").count()
     )
-    rarity = postings.groupBy("term").agg(
+    rarity = counts.groupBy("term").agg(
         *named(rarity=f"ln(1 + ({corpus.size} - count(*) + 0.5D) / (count(*) + 0.5D))")
     )
     damping = f"{K1}D * ({1 - B}D + {B}D * length / {corpus.mean_length}D)"
-    relevance = (
-        skew_join(postings, wanted.join(rarity, "term"), ["term"])
-        .groupBy("rule", "doc_id", "passage_no")
-        .agg(*named(relevance=f"round(sum(weight * rarity * count / (count + {damping})), 6)"))
-    )
-    best = first_rows(relevance, ["rule"], "relevance DESC, doc_id, passage_no", n_passages)
-    return materialize(best).join(passages, ["doc_id", "passage_no"])
+    impact = f"rarity * count / (count + {damping}) AS impact"
+    return passages, skew_join(counts, rarity, ["term"]).selectExpr(*PASSAGE, "term", impact)
 
 
-def _typical_words(alerts: DataFrame) -> DataFrame:
-    """Weigh each rule's typical words by their share of its alerts, spread over their terms."""
-    words = _words("concat_ws(' ', rule, detail, evidence)")
-    uses = alerts.selectExpr("rule", f"explode(array_distinct({words})) AS word")
-    sizes = alerts.groupBy("rule").agg(*named(n_alerts="count(*)"))
+def _with_reach(wanted: DataFrame, postings: DataFrame, n_passages: int) -> DataFrame:
+    """Mark the terms that are minor in their search, and add what those can give at most."""
+    tops = first_rows(postings, ["term"], "impact DESC", n_passages).groupBy("term")
+    bounds = tops.agg(*named(most="max(impact)", sure=f"max(IF(place = {n_passages}, impact, 0))"))
+    search = "PARTITION BY wording"
+    is_minor = f"""sum(weight * most) OVER ({search} ORDER BY weight * most, term) + {ROUNDING}
+        < max(weight * sure) OVER ({search})"""
     return (
-        skew_join(uses.groupBy("rule", "word").count(), sizes, ["rule"])
-        .where(f"count >= {TYPICAL_WORD_SHARE} * n_alerts")
-        .select("rule", "word", *named(weight=f"count / n_alerts / {_N_TERMS}"))
+        skew_join(wanted, bounds, ["term"])
+        .select("*", *named(is_minor=is_minor))
+        .select("*", *named(minor_reach=f"sum(IF(is_minor, weight * most, 0)) OVER ({search})"))
     )
 
 

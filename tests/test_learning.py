@@ -1,6 +1,7 @@
 """The learned layers: held-out accuracy, saved models and degenerate input."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -164,6 +165,29 @@ def test_guidance_is_found_at_the_end_of_a_long_rulebook(spark):
     )
 
 
+def test_alerts_of_one_rule_get_the_passages_for_their_own_words(spark):
+    # These rulebooks and alerts are made up for the test.
+    texts = ["Check each shared device.", "Escalate sanctions evasion.", "KYC for a PEP on a VPN."]
+    alerts = [("A", "OTHER", "LOW", f"device D{n} shared") for n in range(9)]
+    alerts += [("B", "OTHER", "LOW", "sanctions evasion"), ("C", "KYC", "LOW", "PEP via VPN")]
+    context = rulebook_context(
+        frame(spark, alerts, ALERT_SCHEMA), frame(spark, enumerate(texts), "documents")
+    )
+    assert bag(context, "user_id", "doc_id") == {("A", 0): 9, ("B", 1): 1, ("C", 2): 1}
+
+
+def test_skipping_common_terms_changes_no_ranking(spark):
+    draw, letters = random.Random(5), "abcdefghijklmnopqrstuvwxyz"
+
+    def text(n_words):
+        return " ".join(draw.choices(letters, [0.8**n for n in range(26)], k=n_words))
+
+    documents = frame(spark, [(n, text(draw.randint(3, 30))) for n in range(150)], "documents")
+    alerts = frame(spark, [(f"U{n}", "", "", text(9)) for n in range(60)], ALERT_SCHEMA)
+    best, every = (rulebook_context(alerts, documents, n).where("place <= 3") for n in (3, 999))
+    assert bag(best) == bag(every)
+
+
 def test_guidance_loses_no_alert(spark, data_dir):
     context = queries.alert_rulebook_context(spark, data_dir)
     alerts = all_flags(spark, data_dir).unionByName(read_outside_alerts(spark, data_dir))

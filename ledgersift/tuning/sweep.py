@@ -4,20 +4,23 @@ The costly measurements do not depend on the limits: daily counts and payer coun
 and outflow once per distinct window length. Each set is then only a condition on those figures.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgersift.functions.expressions import HAS_USER, named, quoted
 from ledgersift.operators.joins import union_all
 from ledgersift.operators.lanes import Lane, per_key
+from ledgersift.operators.lineage import LoopState
 from ledgersift.rules import catalog, features, findings
 from ledgersift.rules.thresholds import DEFAULTS, LIMIT_NAMES, Thresholds, usable_sets
 
 SETS_PER_PASS = 32
-MAX_SETS = 4096
+LOAD_SCHEMA = """set_name string, rule string, n_alerts bigint, n_users bigint,
+    users_gained bigint, users_lost bigint"""
 
 # When one row of a rule's figures counts towards an alert.
 CONDITIONS = {
@@ -33,20 +36,25 @@ CONDITIONS = {
 Candidates = Mapping[str | None, Thresholds]
 
 
-def read_sets(threshold_sets: DataFrame) -> dict[str, Thresholds]:
-    """Load the usable rows of the hand-kept settings table as ``Thresholds``, by name."""
-    rows = usable_sets(threshold_sets).take(MAX_SETS + 1)
-    if len(rows) > MAX_SETS:
-        raise ValueError(f"a sweep takes up to {MAX_SETS} threshold sets; divide them over several")
-    return {row.set_name: Thresholds(**{name: row[name] for name in LIMIT_NAMES}) for row in rows}
+def read_sets(threshold_sets: DataFrame) -> Iterator[tuple[str, Thresholds]]:
+    """Yield the usable rows of the settings table by name, fetching one pass's worth at a time."""
+    remaining = usable = usable_sets(threshold_sets)
+    while rows := remaining.orderBy("set_name").take(SETS_PER_PASS):
+        for row in rows:
+            yield row.set_name, Thresholds(**{name: row[name] for name in LIMIT_NAMES})
+        remaining = usable.where(F.col("set_name") > rows[-1].set_name)
 
 
 def threshold_sweep(
-    transactions: DataFrame, sets: Mapping[str, Thresholds], baseline: Thresholds = DEFAULTS
+    transactions: DataFrame,
+    sets: Iterable[tuple[str, Thresholds]],
+    baseline: Thresholds = DEFAULTS,
 ) -> DataFrame:
-    """Per set and rule: the alert load, and the users gained and lost against ``baseline``."""
-    passes = list(batched(sets.items(), SETS_PER_PASS)) or [()]
-    return union_all(_compare(transactions, {None: baseline, **dict(some)}) for some in passes)
+    """Per named set and rule: the alert load, and the users gained and lost against ``baseline``."""
+    loads, keep = transactions.sparkSession.range(0).to(StructType.fromDDL(LOAD_SCHEMA)), LoopState()
+    for some in batched(sets, SETS_PER_PASS):
+        loads = keep(loads.union(_compare(transactions, {None: baseline, **dict(some)})))
+    return loads
 
 
 def _compare(transactions: DataFrame, sets: Candidates) -> DataFrame:

@@ -33,7 +33,9 @@ def test_more_sets_than_fit_in_a_pass_are_all_tried(spark, odd_dir, monkeypatch)
     assert assert_matches_sql(loads, odd_dir, sql.THRESHOLD_SWEEP) == 3 * 6
 
 
-def test_an_oversized_settings_table_is_refused_and_not_cut_short(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(sweep, "MAX_SETS", 2)
-    with pytest.raises(ValueError, match="up to 2 threshold sets"):
-        sweep.read_sets(read_table(spark, odd_dir, "threshold_sets"))
+def test_no_number_of_sets_is_refused(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(sweep, "SETS_PER_PASS", 999)
+    standard = read_table(spark, odd_dir, "threshold_sets").where("set_name = 'standard'")
+    names = "explode(transform(sequence(1, 5000), n -> string(n))) AS set_name"
+    sets = sweep.read_sets(standard.selectExpr("* EXCEPT (set_name)", names))
+    assert [name for name, _ in sets] == sorted(map(str, range(1, 5001)))

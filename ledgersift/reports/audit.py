@@ -84,10 +84,13 @@ def alert_transactions(transactions: DataFrame, thresholds: Thresholds = DEFAULT
     return support.groupBy(*support.columns).agg(*named(n_rows="count(*)"))
 
 
-def first_alert_times(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+def first_alert_times(
+    transactions: DataFrame, thresholds: Thresholds = DEFAULTS, windows: DataFrame | None = None
+) -> DataFrame:
     """Find ``triggered_at``, when each rule's condition was first met for each user.
 
     A pass-through is established only when its window closes, as more may leave until then.
+    ``windows`` are the ``outflow_windows`` of the transactions, if they have been measured already.
     """
     rows = with_limits(transactions.where(ON_TIMELINE), thresholds)
     band = rows.where(findings.IS_IN_BAND)
@@ -100,7 +103,8 @@ def first_alert_times(transactions: DataFrame, thresholds: Thresholds = DEFAULTS
         ),
         catalog.SHARED_ADDRESS: _sharing_moments(rows, thresholds.shared_min_users),
     }
-    from_windows = findings.outflow_windows(rows).selectExpr(
+    windows = findings.outflow_windows(rows) if windows is None else windows
+    from_windows = windows.selectExpr(
         "user_id",
         f"""stack(2, '{catalog.HIGH_VELOCITY.code}', first_breach_at,
             '{catalog.PASS_THROUGH.code}', first_forwarded_at + {hours("forward_hours")}

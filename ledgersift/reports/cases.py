@@ -1,16 +1,22 @@
 """Case records: everything an analyst needs about a flagged user, in one JSON document."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named
-from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.operators.joins import skew_join
 from ledgersift.operators.lanes import salted_join
 from ledgersift.operators.lineage import materialize
 from ledgersift.operators.ranking import first_rows, in_place_order
-from ledgersift.rules.scoring import score_columns
+from ledgersift.reports.audit import first_alert_times
+from ledgersift.rules.catalog import RULES
+from ledgersift.rules.findings import outflow_windows
+from ledgersift.rules.scoring import risk_scores, score_columns
+from ledgersift.rules.screening import screen
+from ledgersift.rules.thresholds import DEFAULTS, Thresholds, with_limits
 
 LARGEST_LISTED = 5
-ALERTS_PER_RECORD = 10_000
 
 
 def case_summaries(
@@ -49,33 +55,46 @@ def case_summaries(
     )
 
 
-def write_case_files(
-    cases: DataFrame, alerts: DataFrame, path: str, alerts_per_record: int = ALERTS_PER_RECORD
-) -> DataFrame:
-    """Write one JSON line per case with the texts of its alerts, replacing earlier output.
+def write_case_files(cases: DataFrame, alerts: DataFrame, path: str) -> DataFrame:
+    """Write one JSON line per case with the texts of all its alerts, replacing earlier output.
 
-    An omnibus account can have more alerts than fit in a row. Those of a case with more than
-    ``alerts_per_record`` are dealt over pages of about that size: the case record is page 0, and
-    the other pages are lines with just ``user_id``, ``page`` and ``alerts``. Returns the cases.
+    An omnibus account can have more alerts than fit in a row. A line is therefore written as sorted
+    fragments: the opening of the record, one for each alert, and its closing. Returns the cases.
     """
     cases = materialize(cases)
-    sizes = alerts.groupBy("user_id").agg(*named(n_pages=f"ceil(count(*) / {alerts_per_record})"))
-    pages = (
-        skew_join(alerts, sizes, ["user_id"])
-        .groupBy("user_id", *named(page="pmod(xxhash64(rule, evidence), n_pages)"))
-        .agg(*named(alerts="array_sort(collect_list(struct(rule, severity, detail, evidence)))"))
+    frames = cases.selectExpr("user_id", "to_json(struct(*)) AS record").selectExpr(
+        "user_id",
+        """stack(2, 0, left(record, length(record) - 1) || ',"alerts":[', 2, ']}') AS (part, text)""",
+    )
+    items = skew_join(alerts, cases.select("user_id"), ["user_id"], "left_semi").selectExpr(
+        "user_id", "1 AS part", "to_json(struct(rule, severity, detail, evidence)) AS text"
+    )
+    follows_item = "part = 1 AND lag(part) OVER (PARTITION BY user_id ORDER BY part, text) = 1"
+    follows_record = "part = 0 AND monotonically_increasing_id() % (1L << 33) > 0"
+    (
+        frames.union(items)
+        .selectExpr("part", f"IF({follows_item}, ',', '') || text AS text")
+        .selectExpr(rf"IF({follows_record}, '\n', '') || text")
+        .write.options(lineSep=" ", maxRecordsPerFile=0)
+        .mode("overwrite")
+        .text(path)
     )
-    first_pages = cases.selectExpr("*", "0L AS page").join(pages, ["user_id", "page"], "left")
-    union_all([first_pages, pages.where("page > 0")]).write.json(path, mode="overwrite")
     return cases
 
 
-def review_backlog(scores: DataFrame, triggers: DataFrame, case_reviews: DataFrame) -> DataFrame:
+def review_backlog(
+    transactions: DataFrame, case_reviews: DataFrame, thresholds: Thresholds = DEFAULTS
+) -> DataFrame:
     """List the flagged users who have no verdict yet, and since when they have been waiting.
 
-    ``triggers`` are the ``first_alert_times``; a user flagged on undated rows alone has no time.
-    ``status`` is ``open`` once a review has been started, and ``unassigned`` before that.
+    A user flagged on undated rows alone has no time. ``status`` is ``open`` once a review has been
+    started, and ``unassigned`` before that. Scores and times share one pass over the windows.
     """
+    windows = materialize(outflow_windows(with_limits(transactions, thresholds)))
+    measured = {outflow_windows: lambda rows, by: windows}
+    rules = [replace(rule, find=measured.get(rule.find, rule.find)) for rule in RULES]
+    scores = risk_scores(screen(transactions, thresholds, rules))
+    triggers = first_alert_times(transactions, thresholds, windows)
     since = triggers.groupBy("user_id").agg(*named(waiting_since="min(triggered_at)"))
     reviews = case_reviews.groupBy("user_id").agg(*named(n_verdicts="count(suspicious)"))
     return (

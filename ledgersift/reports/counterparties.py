@@ -10,17 +10,15 @@ from ledgersift.rules.watchlist import while_listed
 
 
 def customer_transfers(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Sum up what each user withdrew to the deposit address of another customer, the ``payee_id``.
+    """Sum up what each user withdrew to each deposit address of another customer.
 
-    An address that several accounts share names no payee, so payments to it are not listed.
+    ``n_owners`` accounts have that address. ``payee_id`` is its owner, or null if there are several.
     """
-    owners = (
-        accounts.groupBy(*named(to_address="deposit_address"))
-        .agg(*named(payee_id="min(user_id)", n_owners="count(*)"))
-        .where("n_owners = 1")
+    owners = accounts.groupBy(*named(to_address="deposit_address")).agg(
+        *named(payee_id="IF(count(*) = 1, min(user_id), NULL)", n_owners="count(*)")
     )
     paid = salted_join(payments(transactions), owners, "to_address")
-    return _summed_up(paid.where("user_id != payee_id"), "payee_id")
+    return _summed_up(paid.where("NOT user_id <=> payee_id"), "to_address", "payee_id", "n_owners")
 
 
 def listing_lookback(transactions: DataFrame, watched: DataFrame, days: int = 30) -> DataFrame:
@@ -35,9 +33,9 @@ def listing_lookback(transactions: DataFrame, watched: DataFrame, days: int = 30
     return _summed_up(while_listed(paid, watched, "to_address", "left_anti"), "to_address")
 
 
-def _summed_up(paid: DataFrame, counterparty: str) -> DataFrame:
-    once = paid.select("user_id", counterparty, "tx_id", "amount_usd", "ts").distinct()
-    return once.groupBy("user_id", counterparty).agg(
+def _summed_up(paid: DataFrame, *counterparty: str) -> DataFrame:
+    once = paid.select("user_id", *counterparty, "tx_id", "amount_usd", "ts").distinct()
+    return once.groupBy("user_id", *counterparty).agg(
         *named(
             n_withdrawals="count(*)",
             total_usd=total_of("amount_usd"),

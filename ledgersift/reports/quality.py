@@ -13,9 +13,9 @@ from ledgersift.functions.expressions import (
     quoted,
     ratio_of,
 )
-from ledgersift.operators.joins import union_all
+from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
 from ledgersift.operators.lanes import salted_join
-from ledgersift.operators.lineage import materialize
+from ledgersift.operators.lineage import keep_and_measure, materialize
 from ledgersift.rules.catalog import ACCOUNT_RULES, SHARED_ADDRESS
 from ledgersift.rules.scoring import WEIGHT
 from ledgersift.rules.screening import SCREENED_COLUMNS, screen
@@ -49,10 +49,16 @@ TIDIED = {
 
 
 def failing_rows(transfers: DataFrame) -> DataFrame:
-    """Return each defective row once, with its ``n_copies`` and its ``failed_checks``."""
-    rows = transfers.groupBy(*transfers.columns).agg(*named(n_copies="count(*)"))
+    """Return each defective row once, with its ``n_copies`` and its ``failed_checks``.
+
+    Copies are counted on the ids alone, so only the rows that fail are shuffled whole.
+    """
+    copies = transfers.groupBy("tx_id").agg(*named(n_copies="count(*)")).where("n_copies > 1")
+    repeated_ids = broadcast_if_few(*keep_and_measure(copies))
+    fails_any = " OR ".join(f"({fails})" for fails in CHECKS.values())
+    suspects = skew_join(transfers, repeated_ids, ["tx_id"], "left").where(fails_any)
+    failing = suspects.groupBy(*transfers.columns).agg(*named(n_copies="count(*)")).where(fails_any)
     verdicts = ", ".join(f"IF({fails}, '{name}', NULL)" for name, fails in CHECKS.items())
-    failing = rows.where(" OR ".join(f"({fails})" for fails in CHECKS.values()))
     return failing.select("*", *named(failed_checks=f"array_compact(array({verdicts}))"))
 
 

@@ -93,11 +93,8 @@ def case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flagged users who are still waiting for an analyst's verdict."""
-    return cases.review_backlog(
-        risk_scores(all_flags(spark, data_dir)),
-        first_alert_times(spark, data_dir),
-        read_table(spark, data_dir, "case_reviews"),
-    )
+    reviews = read_table(spark, data_dir, "case_reviews")
+    return cases.review_backlog(read_transfers(spark, data_dir), reviews)
 
 
 def input_quality_report(

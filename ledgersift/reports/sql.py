@@ -246,11 +246,12 @@ _PAID = """count(*) AS n_withdrawals, coalesce(sum(amount_usd), 0) AS total_usd,
            min(ts) AS first_ts, max(ts) AS last_ts"""
 
 CUSTOMER_TRANSFERS = f"""
-SELECT user_id, payee_id, {_PAID}
+SELECT user_id, to_address, CASE len(owners) WHEN 1 THEN owners[1] END AS payee_id,
+       len(owners) AS n_owners, {_PAID}
 FROM (SELECT DISTINCT * FROM ({PAYMENTS}))
-JOIN (SELECT user_id AS payee_id, deposit_address FROM accounts
-      QUALIFY count(*) OVER (PARTITION BY deposit_address) = 1) ON to_address = deposit_address
-WHERE user_id != payee_id GROUP BY user_id, payee_id
+JOIN (SELECT deposit_address, list(user_id) AS owners FROM accounts GROUP BY deposit_address)
+  ON to_address = deposit_address
+WHERE owners != [user_id] GROUP BY user_id, to_address, owners
 """
 
 LISTING_LOOKBACK = f"""

@@ -51,12 +51,14 @@ def screen_by_account(
     Users without an account or a usable set get ``fallback`` and a null name. An address's payers
     are counted over all users and compared with each payer's own limit.
     """
-    assigned = skew_join(
-        accounts.select("user_id", "set_name"), usable_sets(threshold_sets), ["set_name"]
-    )
-    limits = [f"coalesce({name}, {sql}) AS {name}" for name, sql in fallback.as_sql().items()]
+    usable = usable_sets(threshold_sets)
+    usable = broadcast_if_few(usable, usable.count())
+    assigned = skew_join(accounts.select("user_id", "set_name"), usable, ["set_name"], "left_semi")
     rows = salted_join(transactions.where(HAS_USER), assigned, "user_id", "left")
-    alerts = raise_alerts(materialize(rows.selectExpr(*SCREENED_COLUMNS, *limits)))
+    rows = materialize(rows.select(*SCREENED_COLUMNS, "set_name"))
+    limits = [f"coalesce({name}, {sql}) AS {name}" for name, sql in fallback.as_sql().items()]
+    limited = skew_join(rows, usable, ["set_name"], "left").selectExpr(*SCREENED_COLUMNS, *limits)
+    alerts = raise_alerts(limited)
     return skew_join(alerts, assigned, ["user_id"], "left").select(*ALERT_COLUMNS, "set_name")
 
 

@@ -23,7 +23,7 @@ GROUP BY day ORDER BY day
 
 
 def json_lines(folder):
-    texts = (part.read_text(encoding="utf-8") for part in folder.glob("*.json"))
+    texts = (part.read_text(encoding="utf-8") for part in folder.glob("part-*"))
     return [json.loads(line) for text in texts for line in text.split("\n") if line]
 
 
@@ -65,12 +65,15 @@ def test_each_case_record_holds_all_its_alerts(spark, odd_dir, tmp_path):
     )
 
 
-def test_a_huge_case_is_paged_and_a_rerun_replaces_it(spark, tmp_path):
-    alerts = frame(spark, [("A", "R", "LOW", "", f"no. {n}") for n in range(60)], ALERT_SCHEMA)
+def test_a_case_of_any_size_is_one_record_and_a_rerun_replaces_it(spark, tmp_path):
+    sizes = {"OMNIBUS": 25_000, "SINGLE": 1, "EMPTY": 0}
+    rows = [(user, "R", "LOW", '"\n', f"no. {n}") for user in sizes for n in range(sizes[user])]
+    alerts, users = frame(spark, rows, ALERT_SCHEMA), frame(spark, zip(sizes), "user_id string")
     for _ in range(2):
-        cases.write_case_files(alerts.select("user_id").distinct(), alerts, str(tmp_path), 20)
-    sizes = [len(record["alerts"]) for record in json_lines(tmp_path)]
-    assert (len(sizes), sum(sizes)) == (3, 60)
+        cases.write_case_files(users, alerts, str(tmp_path))
+    records = json_lines(tmp_path)
+    assert sorted((case["user_id"], len(case["alerts"])) for case in records) == sorted(sizes.items())
+    assert spark.read.json(str(tmp_path), mode="FAILFAST").count() == 3
 
 
 def test_failing_rows_are_set_aside_with_their_checks(spark, odd_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Packs tokenized documents into training sequences of near-equal length."""
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -10,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgersift.functions.expressions import named
 from ledgersift.llm.arrays import Ragged, ranges
@@ -21,6 +23,7 @@ from ledgersift.llm.tasks import MEGABYTE, blocks, share
 TOKEN_ID = np.dtype("<u4")
 # Documents with this much text are balanced together, which is thousands of sequences.
 POOL_BYTES = 12 * MEGABYTE
+RUN_CHARACTERS = 512
 
 PIECE_SCHEMA = """
     doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"""
@@ -39,7 +42,7 @@ def pack_documents(
     empty text is just the end id. Ids may be null, a repeated row is packed again, pieces of equal
     length are placed in the order of their rows, and no rows give no rows.
     """
-    memo = share(docs.sparkSession, ChunkMemo(partial(_encode, tokenizer)))
+    memo = share(docs.sparkSession, ChunkMemo(_encoder(tokenizer)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = TaskContext.get().partitionId() << 32
@@ -72,10 +75,37 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     )
 
 
-def _encode(tokenizer: Tokenizer, chunks: list[str]) -> pa.Array:
-    encoded = [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+def _encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
+    """Return a function that gives each chunk its ids, as bytes."""
+    if tokenizer.normalizer or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        return partial(_encode_each, tokenizer)
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, added in tokenizer.get_added_tokens_decoder().items():
+        token_bytes[number] = len(added.content.encode())
+    return partial(_encode_joined, tokenizer, token_bytes)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    # A task has one core, so handing each call to a pool of threads would only cost time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encoded = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
-    return Ragged.of_lengths(ids, np.fromiter(map(len, encoded), np.int64)).to_binary()
+    return Ragged.of_lengths(ids, list(map(len, encoded))).to_binary()
+
+
+def _encode_joined(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: list[str]) -> pa.Array:
+    """Encode runs of chunks as one text, which halves the time, and part the ids by their bytes."""
+    runs = [""]
+    for chunk in chunks:
+        if chunk[0] == " " and len(runs[-1]) < RUN_CHARACTERS and not runs[-1][-1:].isspace():
+            runs[-1] += chunk
+        else:
+            runs.append(chunk)
+    ids = Ragged.of_binary(_encode_each(tokenizer, runs), TOKEN_ID).values
+    cuts = Ragged.of_binary(pa.array(chunks, pa.string())).offsets
+    return Ragged(ids, np.searchsorted(np.cumsum(token_bytes[ids]), cuts, "right")).to_binary()
 
 
 def _place_pieces(

@@ -15,7 +15,7 @@ from ledgersift.llm.corpus import KEY, KEY_SCHEMA, KEYED, VALID_TEXT, lacking_ke
 from ledgersift.llm.neural import softmax
 from ledgersift.llm.scratch import Scratch
 from ledgersift.llm.tasks import MEGABYTE, blocks, map_blocks, passed_on, share
-from ledgersift.llm.words import Words
+from ledgersift.llm.words import Words, scramble
 from ledgersift.operators.joins import skew_join
 from ledgersift.operators.lineage import materialize
 
@@ -35,6 +35,7 @@ THRESHOLD_STEPS = 20
 # Before training, one feature in this many is expected to mark toxic texts, at these odds ratios.
 FEATURES_PER_MARKER = 10_000
 MARKER_ODDS = (20, 200, 2000)
+WORDS_PER_COLLISION = 1_000
 
 
 class ToxicityModel:
@@ -67,8 +68,9 @@ class ToxicityModel:
                 np.concatenate([part.values for part in parts]),
                 np.concatenate([part.lengths for part in parts]),
             )
-            rows = np.arange(1, EMBEDDING_ROWS)
-            embedding[rows, (rows - 1) // ROWS_PER_HASH] = _marker_chances(texts, classes)[rows]
+            rows, chances = np.arange(1, EMBEDDING_ROWS), _marker_chances(texts, classes)
+            embedding[rows, (rows - 1) // ROWS_PER_HASH] = chances[rows]
+            _add_collisions(texts, np.flatnonzero(chances > 0.5))
             network.fit(texts, classes, n_steps=300, batch_size=32, rate=0.02, embedding_rate=0.1)
         return cls(network)
 
@@ -156,9 +158,9 @@ def _features(texts: pa.Array) -> Ragged:
     words = Words(data, is_word_byte[data.values])
     whole = words.hashes()
     stems = (words.hashes(length).values for length in STEM_BYTES)
-    hashes = np.column_stack([whole.values, whole.values >> 32, *stems]).astype(np.uint32)
     first_rows = np.arange(1, EMBEDDING_ROWS, ROWS_PER_HASH, dtype=np.uint32)
-    return whole.with_values(first_rows + (hashes & (ROWS_PER_HASH - 1)))
+    hashes = scramble(np.column_stack([whole.values, whole.values, *stems]) + first_rows)
+    return whole.with_values(first_rows + (hashes.astype(np.uint32) & (ROWS_PER_HASH - 1)))
 
 
 def _marker_chances(texts: Ragged, classes: np.ndarray) -> np.ndarray:
@@ -176,3 +178,15 @@ def _marker_chances(texts: Ragged, classes: np.ndarray) -> np.ndarray:
     evidence = log_shares @ n_texts
     evidence[0] += np.log(FEATURES_PER_MARKER * len(MARKER_ODDS))
     return 1 - softmax(evidence, axis=0)[0]
+
+
+def _add_collisions(texts: Ragged, markers: np.ndarray) -> None:
+    """Give a few words of the sample one row of a marker, as chance does in very long texts.
+
+    The network then learns to trust only words whose rows agree.
+    """
+    if len(markers):
+        random = np.random.default_rng(0)
+        rows = random.choice(markers, len(texts.values) // WORDS_PER_COLLISION)
+        words = random.integers(len(texts.values), size=len(rows))
+        texts.values[words, (rows - 1) // ROWS_PER_HASH] = rows

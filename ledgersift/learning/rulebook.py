@@ -9,7 +9,7 @@ in any language, and short ones such as "PEP" as they are.
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named, quoted
-from ledgersift.operators.joins import broadcast_if_few, skew_join
+from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
 from ledgersift.operators.lineage import keep_and_measure, materialize
 from ledgersift.operators.ranking import first_rows
 
@@ -17,8 +17,8 @@ PASSAGE_WORDS = 100
 TERM_LENGTH = 4
 # The usual BM25 constants: how soon repeats of a term saturate, and how much length counts.
 K1, B = 1.2, 0.75
-# Relevance is reported with six decimals, and passages this close may tie.
-ROUNDING = 2e-6
+# Words in this share of all wordings are stock words. Any share gives the same result.
+STOCK_SHARE = 0.01
 
 PASSAGE = ["doc_id", "passage_no"]
 _PASSAGE_TEXT = quoted(rf"(?:\S++\s*+){{1,{PASSAGE_WORDS}}}+")
@@ -32,47 +32,61 @@ def rulebook_context(alerts: DataFrame, documents: DataFrame, n_passages: int =
     An alert that shares no term with any passage appears once, with nulls.
     """
     words = _words("concat_ws(' ', rule, detail, evidence)")
-    worded = alerts.selectExpr("*", f"array_sort(array_distinct({words})) AS words").selectExpr(
-        "*", "unhex(md5(array_join(words, ' '))) AS wording"
-    )
-    searches = worded.select("wording", "words").distinct().selectExpr("wording", "explode(words)")
-    best = best_passages(searches.toDF("wording", "word"), documents, n_passages)
+    worded = alerts.select("*", *named(words=f"array_distinct({words})", wording=_name_of("words")))
+    searches = worded.selectExpr("wording", "explode(words) AS word").distinct()
+    best = best_passages(materialize(searches), documents, n_passages)
     return skew_join(worded.drop("words"), best, ["wording"], "left").drop("wording")
 
 
 def best_passages(searches: DataFrame, documents: DataFrame, n_passages: int) -> DataFrame:
     """Find the best passages of ``documents`` for each ``wording``, given as rows of one ``word``.
 
-    Common terms would join each search to most passages. Those that even together cannot lift a
-    passage among the best are therefore looked up only for the passages that other terms put within
-    reach (the max-score rule of Turtle and Flood, 1995). The result is that of scoring all.
+    Most wordings are a ``stock`` phrase and a few words of their ``own``, such as a name. Each phrase
+    is scored once. A passage can then be among a wording's best only if it has one of its own words
+    or is among the best of its phrase, so the result is that of scoring every pair.
     """
-    wanted, n_wanted = keep_and_measure(
-        _terms(searches).groupBy("wording", "term").agg(*named(weight=f"sum(1 / {_N_TERMS})"))
+    n_stock = max(2, STOCK_SHARE * searches.select("wording").distinct().count())
+    uses = searches.groupBy("word").agg(*named(is_stock=f"count(*) >= {n_stock}"))
+    parts = materialize(
+        skew_join(searches, uses, ["word"])
+        .groupBy("wording")
+        .agg(
+            *named(
+                stock_words="array_sort(collect_list(IF(is_stock, word, NULL)))",
+                own_words="array_sort(collect_list(IF(is_stock, NULL, word)))",
+            )
+        )
+        .select("*", *named(stock=_name_of("stock_words"), own=_name_of("own_words")))
     )
-    passages, postings = _index(documents, broadcast_if_few(wanted.select("term").distinct(), n_wanted))
-    terms = materialize(_with_reach(wanted, postings, n_passages))
-
-    leads = materialize(
-        skew_join(postings, terms.where("NOT is_minor"), ["term"])
-        .groupBy("wording", *PASSAGE)
-        .agg(*named(points="sum(weight * impact)", minor_reach="max(minor_reach)"))
+    phrases = parts.selectExpr("stack(2, stock, stock_words, own, own_words) AS (phrase, words)")
+    wanted = materialize(
+        _terms(phrases.distinct().selectExpr("phrase", "explode(words) AS word"))
+        .groupBy("phrase", "term")
+        .agg(*named(weight=f"sum(1 / {_N_TERMS})"))
+    )
+    passages, postings = _index(documents, wanted.select("term").distinct())
+    scores = materialize(
+        skew_join(postings, wanted, ["term"])
+        .groupBy("phrase", *PASSAGE)
+        .agg(*named(points="round(sum(weight * impact), 6)"))
     )
-    last = first_rows(leads, ["wording"], "points DESC", n_passages).where(f"place = {n_passages}")
-    bars = last.selectExpr("wording", f"points - {ROUNDING} AS bar")
-    contenders = skew_join(leads, bars, ["wording"], "left_anti", "points + minor_reach < bar")
-    contenders = materialize(contenders.drop("minor_reach"))
-    asked = skew_join(contenders, terms.where("is_minor"), ["wording"])
-    extras = skew_join(asked, postings, [*PASSAGE, "term"]).selectExpr(
-        "wording", *PASSAGE, "weight * impact AS points"
+
+    def best(rows: DataFrame, key: str) -> DataFrame:
+        return first_rows(rows, [key], "points DESC, doc_id, passage_no", n_passages)
+
+    by_stock = scores.withColumnRenamed("phrase", "stock")
+    by_own = skew_join(parts, scores.toDF("own", *PASSAGE, "own_points"), ["own"])
+    contenders = union_all(
+        [
+            skew_join(parts, best(by_stock, "stock"), ["stock"]),
+            skew_join(by_own, by_stock, ["stock", *PASSAGE], "left"),
+        ]
     )
-    relevance = (
-        contenders.unionByName(extras)
-        .groupBy("wording", *PASSAGE)
-        .agg(*named(relevance="round(sum(points), 6)"))
+    totals = contenders.groupBy("wording", *PASSAGE).agg(
+        *named(points="round(max(coalesce(points, 0) + coalesce(own_points, 0)), 6)")
     )
-    best = first_rows(relevance, ["wording"], "relevance DESC, doc_id, passage_no", n_passages)
-    return skew_join(materialize(best), passages, PASSAGE)
+    found = materialize(best(totals, "wording").withColumnRenamed("points", "relevance"))
+    return skew_join(found, passages, PASSAGE)
 
 
 def _index(documents: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,6 +99,7 @@ def _index(documents: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame
     words = passages.selectExpr("*", "length(passage) AS length").selectExpr(
         *PASSAGE, "length", f"explode({_words('passage')}) AS word"
     )
+    terms = broadcast_if_few(terms, terms.count())
     counts = materialize(
         skew_join(_terms(words), terms, ["term"]).groupBy(*PASSAGE, "length", "term").count()
     )
@@ -96,18 +111,8 @@ def _index(documents: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame
     return passages, skew_join(counts, rarity, ["term"]).selectExpr(*PASSAGE, "term", impact)
 
 
-def _with_reach(wanted: DataFrame, postings: DataFrame, n_passages: int) -> DataFrame:
-    """Mark the terms that are minor in their search, and add what those can give at most."""
-    tops = first_rows(postings, ["term"], "impact DESC", n_passages).groupBy("term")
-    bounds = tops.agg(*named(most="max(impact)", sure=f"max(IF(place = {n_passages}, impact, 0))"))
-    search = "PARTITION BY wording"
-    is_minor = f"""sum(weight * most) OVER ({search} ORDER BY weight * most, term) + {ROUNDING}
-        < max(weight * sure) OVER ({search})"""
-    return (
-        skew_join(wanted, bounds, ["term"])
-        .select("*", *named(is_minor=is_minor))
-        .select("*", *named(minor_reach=f"sum(IF(is_minor, weight * most, 0)) OVER ({search})"))
-    )
+def _name_of(words: str) -> str:
+    return f"unhex(md5(array_join(array_sort({words}), ' ')))"
 
 
 def _words(text: str) -> str:

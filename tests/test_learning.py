@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgersift.learning import queries, triage
+from ledgersift.learning import queries, rulebook, triage
 from ledgersift.learning.anomalies import AnomalyModel
 from ledgersift.learning.behaviour import FEATURES, SIZE_FEATURES, behaviour_features, size_features
 from ledgersift.learning.rulebook import rulebook_context
@@ -176,16 +176,31 @@ def test_alerts_of_one_rule_get_the_passages_for_their_own_words(spark):
     assert bag(context, "user_id", "doc_id") == {("A", 0): 9, ("B", 1): 1, ("C", 2): 1}
 
 
-def test_skipping_common_terms_changes_no_ranking(spark):
+@pytest.mark.parametrize("stock_share", [0, 0.5, 2])
+def test_passages_rank_as_if_all_were_scored(spark, monkeypatch, stock_share):
+    monkeypatch.setattr(rulebook, "STOCK_SHARE", stock_share)
     draw, letters = random.Random(5), "abcdefghijklmnopqrstuvwxyz"
 
     def text(n_words):
         return " ".join(draw.choices(letters, [0.8**n for n in range(26)], k=n_words))
 
-    documents = frame(spark, [(n, text(draw.randint(3, 30))) for n in range(150)], "documents")
-    alerts = frame(spark, [(f"U{n}", "", "", text(9)) for n in range(60)], ALERT_SCHEMA)
-    best, every = (rulebook_context(alerts, documents, n).where("place <= 3") for n in (3, 999))
-    assert bag(best) == bag(every)
+    passages = [text(draw.randint(3, 30)) for _ in range(150)]
+    searches = {text(6) for _ in range(60)}
+    mean_length = sum(map(len, passages)) / len(passages)
+
+    def impact(term, passage):
+        n_having = sum(term in other for other in passages)
+        rarity = math.log(1 + (len(passages) - n_having + 0.5) / (n_having + 0.5))
+        count = passage.count(term)
+        return rarity * count / (count + 1.2 * (0.25 + 0.75 * len(passage) / mean_length))
+
+    alerts = frame(spark, [("U", "", "", search) for search in searches], ALERT_SCHEMA)
+    found = rulebook_context(alerts, frame(spark, enumerate(passages), "documents")).collect()
+    for search in searches:
+        scores = [sum(impact(term, each) for term in set(search.split())) for each in passages]
+        own = sorted((row for row in found if row.detail == search), key=lambda row: row.place)
+        best = pytest.approx(sorted(scores, reverse=True)[:3], abs=1e-5)
+        assert [row.relevance for row in own] == best and [scores[row.doc_id] for row in own] == best
 
 
 def test_guidance_loses_no_alert(spark, data_dir):

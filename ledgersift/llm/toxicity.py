@@ -75,7 +75,7 @@ class ToxicityModel:
         return cls(network)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Return ``doc_id``, the key, ``lang`` and a ``score`` from 0 to 1 for each row.
+        """Return each row's ``doc_id``, key and ``lang``, with a ``score`` from 0 to 1.
 
         Every word of a text counts, however long it is. A null text scores as an empty one, a
         repeated row is scored again, and no rows give no rows.

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from ledgersift.llm import queries
+from ledgersift.llm import queries, sql
 from ledgersift.llm.chunks import load_tokenizer
 from ledgersift.llm.corpus import SCHEMAS
 from ledgersift.sources.tables import table_path
-from tests.helpers import frame, job_name
+from tests.helpers import assert_matches_sql, frame, job_name
 from tests.llm.texts import prose, reworded
 
 RESULT_COLUMNS = {
@@ -42,6 +42,19 @@ def blank_tables(spark, tmp_path_factory, request):
     return write_tables(spark, tmp_path_factory.mktemp("blank"), **rows), request.param
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (queries.near_duplicates, sql.NEAR_DUPLICATES),
+        (queries.repeated_windows, sql.REPEATED_WINDOWS),
+        (queries.quality_verdicts, sql.QUALITY_VERDICTS),
+    ],
+    ids=job_name,
+)
+def test_job_matches_sql(spark, larger_dir, job, statement):
+    assert assert_matches_sql(job(spark, larger_dir), larger_dir, statement)
+
+
 @pytest.mark.parametrize("job", RESULT_COLUMNS, ids=job_name)
 def test_every_job_takes_blank_tables_and_keeps_its_columns(spark, blank_tables, job):
     folder, n_rows = blank_tables

@@ -2,8 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the columns that they were given. Null and empty texts pass all
-filters and are packed as a lone end mark; ids may be null; of repeated rows one stays; and no
-documents give no sequences.
+filters and are packed as a lone end mark; ids may be null; of repeated rows with words one stays;
+and no documents give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,6 @@ from ledgersift.llm.queries import PACKING_TOKENIZER, TOXICITY_HELD_OUT
 from ledgersift.llm.repeated_bytes import strip_repeated_bytes
 from ledgersift.llm.toxicity import drop_toxic
 from ledgersift.session import fresh_folder
-from ledgersift.sources.tables import publish
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +58,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the table ``documents`` and return the packed pieces.
 
     Each stage is written as Parquet under its name in ``output_dir``, by default a new folder
-    inside the shared one, and the next stage reads it from there.
+    inside the shared one, and the next stage reads it from there. Nothing is overwritten.
     """
     output_dir = output_dir or fresh_folder(spark, "corpus")
     rows = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        rows = publish(stage(spark, rows, sf_dir), f"{output_dir}/{name}")
+        result = stage(spark, rows, sf_dir)
+        result.write.parquet(f"{output_dir}/{name}")
+        rows = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return rows

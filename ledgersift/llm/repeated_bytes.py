@@ -81,8 +81,7 @@ def repeated_spans(docs: DataFrame, min_length: int) -> DataFrame:
     anchor_lengths = sorted({max(1, round(share * min_length)) for share in ANCHOR_SHARES})
     with Scratch(docs.sparkSession) as scratch:
         texts = docs.selectExpr(*KEYED, f"{TEXT_BYTES} AS text")
-        spans = _search(texts, min_length, anchor_lengths, scratch)
-        return materialize(_merged(spans.distinct()))
+        return materialize(_search(texts, min_length, anchor_lengths, scratch))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _search(
     texts: DataFrame, length: int, anchor_lengths: Sequence[int], scratch: Scratch
 ) -> DataFrame:
-    """Return ``start`` and ``end`` of overlapping spans that cover the repeats of keyed texts."""
+    """Find the ``repeated_spans`` of keyed texts, with the first of the ``anchor_lengths``."""
     anchor_length, *longer_anchors = anchor_lengths
     places = scratch.table(
         repeated_records(
@@ -135,12 +134,13 @@ def _search(
             "explode(array_repeat(text, int(least(copies, 2)))) AS text",
         )
         found = _search(scratch.table(crowd), length, longer_anchors, scratch)
+        found = found.selectExpr(*KEY, "inline(arrays_zip(starts, ends))")
         calm = stretches.join(crowded, "anchor", "left_anti")
         found = _sort_shards(calm, length, n_shards).union(found)
     else:
         found = _sort_shards(stretches, length, n_shards)
     spans = skew_join(places, scratch.table(found), STRETCH)
-    return spans.selectExpr(*KEY, "start + low AS start", "start + high AS end")
+    return _merged(spans.selectExpr(*KEY, "start + low AS start", "start + high AS end").distinct())
 
 
 def _distinct_stretches(texts: DataFrame, places: DataFrame) -> DataFrame:

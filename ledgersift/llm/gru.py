@@ -2,7 +2,8 @@
 
 Symbols are numbered from the most frequent one and split into classes of consecutive numbers. The
 chance of a symbol is that of its class times its own within the class, so a prediction costs about
-the square root of the number of symbols. Arrays of states have one column for each text.
+the square root of the number of symbols. States have one row for each text, and the update gate,
+the reset gate and the proposal lie along a first axis of three.
 """
 
 from itertools import pairwise
@@ -10,58 +11,63 @@ from itertools import pairwise
 import numpy as np
 
 from ledgersift.llm.arrays import Ragged, ranges, run_bounds
-from ledgersift.llm.neural import Adam, Weights, random_matrix, softmax, sum_by_row
+from ledgersift.llm.neural import Adam, Weights, random_matrix
 
 # Gradients flow back through this many steps; the state itself flows on to the end of the text.
 WINDOW_STEPS = 16
 MAX_LANES = 512
 MIN_UPDATES_PER_STREAM = 48
-SCORING_SLAB = 8192
+# So many states are scored, or classified, at a time, which keeps them in the processor's cache.
+SCORING_SLAB = 16_384
+CLASS_SLAB = 2_048
+# States lie between -1 and 1, so with weights and biases within these sums no odds can overflow.
+MAX_SWAY, MAX_BIAS = 48, 32
 
 
 class RecurrentModel:
     """Predicts each symbol of a text from all before it. Every text ends with the symbol ``end``."""
 
     def __init__(self, counts: np.ndarray, end: int, size: int = 16, n_classes: int = 32) -> None:
-        """Start as the unigram model of ``counts``, which must be positive and in falling order."""
+        """Start as the unigram model of ``counts``, positive and falling; ``size`` is even."""
         roots = np.sqrt(counts)
         self.bounds = run_bounds((n_classes * (np.cumsum(roots) - roots) / roots.sum()).astype(int))
         class_counts = np.add.reduceat(counts, self.bounds[:-1])
         self.class_of = np.repeat(np.arange(len(class_counts), dtype=np.int16), np.diff(self.bounds))
         self.end, self.size = end, size
         random = np.random.default_rng(0)
+        # The update gates start with memories from one step to about a hundred.
+        gate_bias = np.zeros((3, 1, size), np.float32)
+        gate_bias[0] = np.linspace(0, 4.5, size)
         self.weights: Weights = {
             "embedding": random_matrix(random, len(counts), size),
-            "input": random_matrix(random, 3 * size, size),
-            "recurrent": random_matrix(random, 3 * size, size),
-            # The update gates start with memories from one step to about a hundred.
-            "gate_bias": np.pad(np.linspace(0, 4.5, size, dtype=np.float32), (0, 2 * size)),
-            "class": np.zeros((len(class_counts), size), np.float32),
-            "class_bias": np.log(class_counts / counts.sum(), dtype=np.float32),
-            "symbol": np.zeros((len(counts), size), np.float32),
-            "symbol_bias": np.log(counts / class_counts[self.class_of], dtype=np.float32),
+            "input": random_matrix(random, 3 * size, size).reshape(3, size, size),
+            "recurrent": random_matrix(random, 3 * size, size).reshape(3, size, size),
+            "gate_bias": gate_bias,
+            "class": _softmax_layer(class_counts / counts.sum(), size),
+            "symbol": _softmax_layer(counts / class_counts[self.class_of], size),
         }
 
     def log_likelihoods(self, texts: Ragged) -> np.ndarray:
         """Return the natural log probability of each whole text.
 
-        All texts advance together, the longest on the left, and each drops out when it ends.
+        All texts advance together, the longest first, and each drops out when it ends.
         """
         order = np.argsort(-texts.lengths, kind="stable")
         n_active = len(texts) - np.cumsum(np.bincount(texts.lengths))[:-1]
-        state = np.zeros((self.size, len(texts)), np.float32)
+        state, drive_table = np.zeros((len(texts), self.size), np.float32), self._drive_table()
         inputs, totals = np.roll(texts.values, 1), np.zeros(len(texts))
         for first, last in pairwise(run_bounds(np.cumsum(n_active) // SCORING_SLAB)):
             widths = n_active[first:last]
             owners = order[ranges(0, widths)]
             places = texts.offsets[owners] + np.repeat(np.arange(first, last), widths)
-            drives = self._drive(self.weights["embedding"].take(inputs[places], 0))
-            states = np.empty((len(places), self.size), drives.dtype)
+            symbols = inputs[places].astype(np.intp)
+            states = np.empty((len(places), self.size), drive_table.dtype)
             for width, end in zip(widths.tolist(), np.cumsum(widths).tolist()):
-                state, *_ = self._step(drives[:, end - width : end], state[:, :width])
-                states[end - width : end] = state.T
-            chances = self._predict(states, texts.values[places])
-            totals += np.bincount(owners, np.log(chances), len(texts))
+                drive, before = drive_table.take(symbols[end - width : end], 1), state[:width]
+                state = states[end - width : end]
+                self._step(drive, before, state)
+            logs = self._log_chances(states, texts.values[places])
+            totals += np.bincount(owners, logs, len(texts))
         return totals
 
     def train(self, stream: np.ndarray, optimiser: Adam, rate: float) -> None:
@@ -70,98 +76,136 @@ class RecurrentModel:
         The stream is cut into lanes that run side by side; its start fills up the last one. Few
         lanes give noisy gradients, and get a lower rate.
         """
-        n_lanes = int(np.clip(len(stream) // (WINDOW_STEPS * MIN_UPDATES_PER_STREAM), 1, MAX_LANES))
+        n_lanes = min(max(len(stream) // (WINDOW_STEPS * MIN_UPDATES_PER_STREAM), 1), MAX_LANES)
         shape = (n_lanes, -(-len(stream) // (n_lanes * WINDOW_STEPS)), WINDOW_STEPS)
         inputs, targets = (np.resize(symbols, shape) for symbols in (np.roll(stream, 1), stream))
-        state = np.zeros((self.size, n_lanes), np.float32)
+        state, limit = np.zeros((n_lanes, self.size), np.float32), MAX_SWAY / self.size
         for window in range(shape[1]):
             gradients, state = self.gradients(inputs[:, window].T, targets[:, window].T, state)
             optimiser.step(gradients, rate * (n_lanes / MAX_LANES) ** 0.5)
+            for layer in (self.weights["class"], self.weights["symbol"]):
+                layer[:, :-1].clip(-limit, limit, out=layer[:, :-1])
+                layer[:, -1].clip(-MAX_BIAS, MAX_BIAS, out=layer[:, -1])
 
     def gradients(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[Weights, np.ndarray]:
-        """Differentiate the mean loss of one window of steps by lanes; also return its last state."""
-        size, weights = self.size, self.weights
-        vectors = weights["embedding"].take(inputs, 0)
-        drives, continues = self._drive(vectors), (inputs != self.end).astype(vectors.dtype)
-        states, steps = np.empty_like(vectors), []
-        for step, drive in enumerate(drives):
-            before = state * continues[step]
-            state, *inner = self._step(drive, before)
-            states[step] = state.T
-            steps.append((before, *inner))
-
-        gradients = {name: np.zeros_like(values) for name, values in weights.items()}
+        """Differentiate the mean loss of a window of steps by lanes; also return its last state."""
+        size, weights, drive_table = self.size, self.weights, self._drive_table()
+        states, steps = np.empty((*inputs.shape, size), drive_table.dtype), []
+        for symbols, after in zip(inputs.astype(np.intp, order="C"), states):
+            before, starting = state.copy(), np.flatnonzero(symbols == self.end)
+            before[starting] = 0
+            gates = drive_table.take(symbols, 1)
+            steps.append((symbols, starting, before, gates, self._step(gates, before, after)))
+            state = after
+
+        gradients = {name: np.zeros_like(weights[name]) for name in ("recurrent", "class", "symbol")}
         to_states = self._output_gradients(states.reshape(-1, size), targets.ravel(), gradients)
-        to_states, to_drives = to_states.reshape(states.shape), np.empty_like(drives)
-        carried = np.zeros_like(state)
-        for step, (before, gates, proposal, recalled) in reversed(list(enumerate(steps))):
-            to_state, to_drive = carried + to_states[step].T, to_drives[step]
-            kept = to_state * gates[:size]
-            to_drive[2 * size :] = (to_state - kept) * (1 - proposal * proposal)
-            to_drive[:size] = to_state * (before - proposal)
-            to_drive[size : 2 * size] = to_drive[2 * size :] * recalled
-            to_drive[: 2 * size] *= gates * (1 - gates)
-            to_echo = to_drive.copy()
-            to_echo[2 * size :] *= gates[size:]
-            gradients["recurrent"] += to_echo @ before.T
-            carried = (kept + weights["recurrent"].T @ to_echo) * continues[step]
-
-        to_vectors = (weights["input"].T @ to_drives).swapaxes(0, 1).reshape(size, -1)
-        gradients["embedding"] = sum_by_row(inputs.ravel(), to_vectors.T, len(self.class_of))
-        gradients["input"] = (to_drives @ vectors).sum(0)
-        gradients["gate_bias"] = to_drives.sum(0).sum(1)
+        # Scattering is paid by the element, so two numbers travel as one complex number.
+        cells = np.arange(drive_table[0].size // 2).reshape(-1, size // 2)
+        to_table = np.zeros((3, cells.size), np.result_type(drive_table, np.complex64))
+        backward, carried = weights["recurrent"].mT.copy(), 0
+        for to_state in to_states.reshape(states.shape)[::-1]:
+            symbols, starting, before, (update, reset, proposal), recalled = steps.pop()
+            to_state += carried
+            carried, to_gates = to_state * update, np.empty((3, *before.shape), to_state.dtype)
+            to_proposal = to_state - carried
+            np.multiply(to_proposal * update, before - proposal, out=to_gates[0])
+            np.multiply(to_proposal, 1 - proposal * proposal, out=to_gates[2])
+            to_recall = to_gates[2] * reset
+            np.multiply(to_gates[2] - to_recall, recalled, out=to_gates[1])
+            own_cells = cells.take(symbols, 0).ravel()
+            for total, to_gate in zip(to_table, to_gates):
+                np.add.at(total, own_cells, to_gate.ravel().view(total.dtype))
+            to_gates[2] = to_recall
+            gradients["recurrent"] += before.T @ to_gates
+            for through_gate in to_gates @ backward:
+                carried += through_gate
+            carried[starting] = 0
+
+        to_table = to_table.view(drive_table.dtype).reshape(drive_table.shape)
+        gradients["embedding"] = (to_table @ weights["input"].mT).sum(0)
+        gradients["input"] = weights["embedding"].T @ to_table
+        gradients["gate_bias"] = to_table.sum(1, keepdims=True)
         return {name: values / inputs.size for name, values in gradients.items()}, state
 
-    def _drive(self, vectors: np.ndarray) -> np.ndarray:
-        drives = self.weights["input"] @ vectors.mT
-        drives += self.weights["gate_bias"][:, None]
-        return drives
-
-    def _step(self, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Return the next state, the update and reset gates, the proposal and what it recalled."""
-        size = self.size
-        echo = self.weights["recurrent"] @ state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[: 2 * size] + echo[: 2 * size]))
-        proposal = np.tanh(drive[2 * size :] + gates[size:] * echo[2 * size :])
-        return proposal + gates[:size] * (state - proposal), gates, proposal, echo[2 * size :]
-
-    def _predict(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Return the chance of each target after its row of ``states``."""
-        chances = np.ones(len(targets))
-        for layer, rows, members, choices in self._choices(targets):
-            spread = self._softmax(layer, rows, states[members])
-            chances[members] *= spread[choices, np.arange(len(choices))]
-        return np.maximum(chances, np.finfo(np.float32).tiny)
+    def _drive_table(self) -> np.ndarray:
+        """Work out once what each symbol adds to the gates and the proposal."""
+        return self.weights["embedding"] @ self.weights["input"] + self.weights["gate_bias"]
+
+    def _step(self, drive: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Write the next state to ``after``, and turn ``drive`` into the gates and the proposal.
+
+        Returns what the proposal recalled of the state ``before``.
+        """
+        echo, gates, proposal = before @ self.weights["recurrent"], drive[:2], drive[2]
+        gates += echo[:2]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        recalled = gates[1] * echo[2]
+        proposal += recalled
+        np.tanh(proposal, out=proposal)
+        np.subtract(before, proposal, out=after)
+        after *= gates[0]
+        after += proposal
+        return recalled
+
+    def _log_chances(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Return the log probability of each target after its row of ``states``."""
+        rank, features, softmaxes = self._by_class(states, targets)
+        logs = np.zeros(len(targets), states.dtype)
+        for layer, rows, members, picks in softmaxes:
+            odds = self.weights[layer][rows] @ features[members].T
+            logs[members] += odds.take(picks)
+            logs[members] -= np.log(np.exp(odds, out=odds).sum(0))
+        return logs[rank]
 
     def _output_gradients(
         self, states: np.ndarray, targets: np.ndarray, gradients: Weights
     ) -> np.ndarray:
         """Fill in the gradients of both softmax layers and return those of the ``states``."""
+        rank, features, softmaxes = self._by_class(states, targets)
         to_states = np.zeros_like(states)
-        for layer, rows, members, choices in self._choices(targets):
-            own_states = states[members]
-            errors = self._softmax(layer, rows, own_states)
-            errors[choices, np.arange(len(choices))] -= 1
-            gradients[layer][rows] = errors @ own_states
-            gradients[f"{layer}_bias"][rows] = errors.sum(1)
-            to_states[members] += errors.T @ self.weights[layer][rows]
-        return to_states
-
-    def _choices(self, targets: np.ndarray) -> list[tuple]:
-        """List each softmax in use: its layer and rows, the targets that use it, and their choices."""
-        classes = self.class_of[targets]
+        for layer, rows, members, picks in softmaxes:
+            weights = self.weights[layer][rows]
+            errors = weights @ features[members].T
+            np.exp(errors, out=errors)
+            errors /= errors.sum(0)
+            errors.ravel()[picks] -= 1
+            gradients[layer][rows] += errors @ features[members]
+            to_states[members] += errors.T @ weights[:, :-1]
+        return to_states.take(rank, 0)
+
+    def _by_class(self, states: np.ndarray, targets: np.ndarray) -> tuple:
+        """Sort the states by the class of their targets, and append a 1 to each for the bias.
+
+        Returns the new place of each, the sorted rows, and for every softmax in use its layer, its
+        rows there, the range of states that use it, and the flat places of their targets' odds.
+        """
+        classes, places = self.class_of[targets], np.arange(len(targets))
         order = np.argsort(classes, kind="stable")
-        choices = [("class", slice(None), slice(None), classes)]
-        for first, last in pairwise(run_bounds(classes[order])):
-            members = order[first:last]
-            low, high = self.bounds[classes[members[0]] :][:2]
+        classes, targets, rank = classes[order], targets[order], np.empty_like(order)
+        rank[order] = places
+        features = np.ones((len(targets), self.size + 1), states.dtype)
+        features[:, :-1] = states.take(order, 0)
+        choices = [
+            ("class", slice(None), first, classes[first : first + CLASS_SLAB])
+            for first in range(0, len(targets), CLASS_SLAB)
+        ]
+        for first, last in pairwise(run_bounds(classes).tolist()):
+            low, high = self.bounds[classes[first] :][:2].tolist()
             if high - low > 1:
-                choices.append(("symbol", slice(low, high), members, targets[members] - low))
-        return choices
+                choices.append(("symbol", slice(low, high), first, targets[first:last] - low))
+        softmaxes = [
+            (layer, rows, slice(first, first + len(own)), places[: len(own)] + np.intp(len(own)) * own)
+            for layer, rows, first, own in choices
+        ]
+        return rank, features, softmaxes
+
 
-    def _softmax(self, layer: str, rows: slice, states: np.ndarray) -> np.ndarray:
-        logits = self.weights[layer][rows] @ states.T
-        logits += self.weights[f"{layer}_bias"][rows, None]
-        return softmax(logits, axis=0)
+def _softmax_layer(shares: np.ndarray, size: int) -> np.ndarray:
+    """Return weights of zero and, in a last column, the biases that give these ``shares``."""
+    return np.pad(np.log(shares, dtype=np.float32)[:, None], ((0, 0), (size, 0)))

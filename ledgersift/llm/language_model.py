@@ -13,20 +13,26 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import named
 from ledgersift.llm.arrays import Ragged
-from ledgersift.llm.corpus import TEXT_BYTES
+from ledgersift.llm.corpus import TEXT_BYTES, total_bytes
 from ledgersift.llm.gru import RecurrentModel
 from ledgersift.llm.neural import Adam
 from ledgersift.llm.scratch import Scratch
-from ledgersift.llm.tasks import MEGABYTE, blocks, map_blocks, share
+from ledgersift.llm.tasks import (
+    MEGABYTE,
+    blocks,
+    bucket_count,
+    by_bucket,
+    map_blocks,
+    map_buckets,
+    share,
+)
 from ledgersift.llm.words import Words, lower_ascii
-from ledgersift.operators.joins import skew_join
 from ledgersift.operators.lineage import materialize
 
 END_TOKEN = 0
@@ -36,6 +42,7 @@ N_SHAPES = 251
 # many tokens. The counts of all others are joined.
 MAX_LISTED_TOKENS = 1 << 22
 MIN_LISTED_COUNT = 4
+TEXT_BYTES_PER_BUCKET = 32 * MEGABYTE
 # Each phase of training has its own share of the documents, in sixteenths, and its learning rate.
 PHASES = ((1, 0.04), (2, 0.03), (5, 0.015), (8, 0.005))
 
@@ -45,9 +52,8 @@ class Vocabulary:
 
     def __init__(self, listed: pa.Table, shape_masses: np.ndarray) -> None:
         """Take tokens in falling order of count, and each shape's sum of counts plus one."""
-        self.tokens = listed["token"].combine_chunks()
-        self.counts = listed["count"].to_numpy()
-        word_masses = self.counts[:N_WORD_SYMBOLS] + 1
+        tokens, counts = listed["token"].to_numpy(), listed["count"].to_numpy()
+        word_masses = counts[:N_WORD_SYMBOLS] + 1
         self._n_words = len(word_masses)
         taken = np.bincount(listed["shape"].to_numpy()[: self._n_words], word_masses, N_SHAPES + 1)
         masses = np.concatenate([word_masses, shape_masses - taken + 1])
@@ -55,11 +61,26 @@ class Vocabulary:
         self.masses = masses[by_mass]
         self._symbols = np.argsort(by_mass).astype(np.int16)
 
+        # Hashes are spread evenly, so their top bits lead almost straight to their sorted place.
+        by_hash = np.argsort(tokens)
+        self._tokens = np.append(tokens[by_hash], np.iinfo(np.int64).max)
+        self._ranks = np.append(by_hash, len(tokens)).astype(np.int32)
+        self._counts = np.append(counts, 0)
+        n_bits = len(tokens).bit_length() + 1
+        self._shift = 64 - n_bits
+        slots = np.arange(1 << n_bits) << self._shift
+        self._first_places = np.searchsorted(self._tokens, slots).astype(np.int32)
+
     def look_up(self, tokens: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the symbol of each token, and its count if it is listed or else 0."""
-        places = pc.index_in(tokens, self.tokens).fill_null(len(self.counts)).to_numpy()
-        symbols = self._symbols[np.where(places < self._n_words, places, self._n_words + shapes)]
-        return symbols, np.append(self.counts, 0)[places]
+        places = self._first_places[tokens >> self._shift]
+        behind = np.flatnonzero(self._tokens[places] < tokens)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._tokens[places[behind]] < tokens[behind]]
+        ranks = self._ranks[np.where(self._tokens[places] == tokens, places, -1)]
+        symbols = self._symbols[np.where(ranks < self._n_words, ranks, self._n_words + shapes)]
+        return symbols, self._counts[ranks]
 
 
 class LanguageModel:
@@ -80,13 +101,8 @@ class LanguageModel:
         """
         spark = docs.sparkSession
         texts = docs.selectExpr("doc_id", f"{TEXT_BYTES} AS text")
-        partial_counts = map_blocks(
-            texts.select("text"), _count_tokens, "token long, shape short, count long", 8 * MEGABYTE
-        )
         with Scratch(spark):
-            counts = materialize(
-                partial_counts.groupBy("token").agg(*named(shape="max(shape)", count="sum(count)"))
-            )
+            counts = materialize(_token_counts(texts.select("text")))
         vocabulary = _vocabulary(counts)
         (end,), _ = vocabulary.look_up(np.array([END_TOKEN]), np.array([N_SHAPES]))
         network, shared = RecurrentModel(vocabulary.masses, end), share(spark, vocabulary)
@@ -116,7 +132,7 @@ class LanguageModel:
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         unlisted = scored.selectExpr("row", "explode(unlisted) AS token")
         rare = (
-            skew_join(unlisted, self.counts.select("token", "count"), ["token"])
+            unlisted.join(self.counts, "token")
             .groupBy("row")
             .agg(*named(n_rare="count(*)", by_rare_counts="sum(log10(count + 1))"))
         )
@@ -144,13 +160,30 @@ def _tokens(block: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
     return Ragged.of_lengths(np.concatenate(tokens), np.concatenate(lengths)), np.concatenate(shapes)
 
 
-def _count_tokens(block: pa.RecordBatch) -> dict:
-    tokens, shapes = _tokens(block)
-    encoded = pa.array(tokens.values).dictionary_encode()
-    numbers = encoded.indices.to_numpy()
-    shape_of = np.zeros(len(encoded.dictionary), shapes.dtype)
+def _token_counts(texts: DataFrame) -> DataFrame:
+    """Count the tokens of each block, and add those counts up in buckets of their hashes."""
+    n_buckets = bucket_count(texts.sparkSession, total_bytes(texts), TEXT_BYTES_PER_BUCKET)
+
+    def count_block(block: pa.RecordBatch) -> dict:
+        tokens, shapes = _tokens(block)
+        counts = _added_up(pa.array(tokens.values), shapes)
+        return by_bucket(counts, counts["token"], n_buckets)
+
+    def add_blocks(bucket: pa.RecordBatch) -> dict:
+        tokens, shapes, counts = (bucket[name].flatten() for name in ("token", "shape", "count"))
+        return _added_up(tokens, shapes.to_numpy(), counts.to_numpy())
+
+    lists = "bucket int, token array<long>, shape array<short>, count array<long>"
+    sent = map_blocks(texts, count_block, lists, 8 * MEGABYTE)
+    return map_buckets(sent, add_blocks, "token long, shape short, count long")
+
+
+def _added_up(tokens: pa.Array, shapes: np.ndarray, counts: np.ndarray | None = None) -> dict:
+    encoded = tokens.dictionary_encode()
+    numbers, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+    shape_of = np.zeros(len(distinct), shapes.dtype)
     shape_of[numbers] = shapes
-    return {"token": encoded.dictionary, "shape": shape_of, "count": np.bincount(numbers)}
+    return {"token": distinct, "shape": shape_of, "count": np.bincount(numbers, counts).astype(int)}
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ledgersift.llm.arrays import Ragged, in_company, run_bounds, run_heads
-from ledgersift.llm.tasks import MEGABYTE, bucket_count, map_blocks, map_buckets
+from ledgersift.llm.arrays import in_company, run_heads
+from ledgersift.llm.tasks import MEGABYTE, bucket_count, by_bucket, map_blocks, map_buckets
 
 BUCKET_RECORDS = 1_500_000
 # Known repeats are spread in runs of this length, which compress better than single records.
@@ -48,11 +48,7 @@ def repeated_records(
         records["fingerprint"] = records["fingerprint"].view(np.int64)
         records["is_repeat"], later = _compare(records, spare_first_by)
         route[later] = route[:1] + later // SPREAD_RUN
-        bucket = (route % n_buckets).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(bucket, kind="stable")
-        bounds = run_bounds(bucket[order])
-        lists = {name: Ragged(values[order], bounds).to_lists() for name, values in records.items()}
-        return {"bucket": bucket[order[bounds[:-1]]], **lists}
+        return by_bucket(records, route, n_buckets)
 
     def sift(bucket: pa.RecordBatch) -> dict:
         records = {name: bucket[name].flatten().to_numpy() for name in types}

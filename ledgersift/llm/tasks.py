@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgersift.llm.arrays import run_bounds
+from ledgersift.llm.arrays import Ragged, run_bounds
 from ledgersift.session import shuffle_partitions
 
 MEGABYTE = 1 << 20
@@ -54,6 +54,15 @@ def map_buckets(rows: DataFrame, work: Work, schema: str) -> DataFrame:
     return dealt.sortWithinPartitions("bucket").mapInArrow(each_bucket, schema)
 
 
+def by_bucket(records: dict[str, np.ndarray], route: np.ndarray, n_buckets: int) -> dict:
+    """Pack records into one row of lists for each ``bucket``, which is ``route`` modulo their number."""
+    bucket = (route % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(bucket, kind="stable")
+    bounds = run_bounds(bucket[order])
+    lists = {name: Ragged(values[order], bounds).to_lists() for name, values in records.items()}
+    return {"bucket": bucket[order[bounds[:-1]]], **lists}
+
+
 def bucket_count(spark: SparkSession, total: float, per_bucket: int) -> int:
     """Return enough buckets for ``total``, and equally many for every task of ``map_buckets``."""
     n_tasks = shuffle_partitions(spark)

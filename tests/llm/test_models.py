@@ -65,7 +65,7 @@ def test_recurrent_gradients():
     model = tiny_recurrent_model()
     texts = Ragged.of_lengths(np.array([0, 8, 5, 2, 1, 2, 3, 7, 7, 4, 6, 2]), [4, 2, 6])
     inputs, targets = (lanes.reshape(2, 6).T for lanes in (np.roll(texts.values, 1), texts.values))
-    gradients, _ = model.gradients(inputs, targets, np.ones((4, 2)))
+    gradients, _ = model.gradients(inputs, targets, np.ones((2, 4)))
     assert_gradients_match_differences(
         model.weights, gradients, lambda: -model.log_likelihoods(texts).sum() / 12
     )

@@ -1,4 +1,4 @@
-"""Prepares a text corpus for training language models: measuring, filtering, deduplicating, packing.
+"""Measures, filters, deduplicates and packs a text corpus for training language models.
 
 Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text``, reads whole
 texts, and ignores all columns that it does not name, whatever they are called.

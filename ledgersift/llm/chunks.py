@@ -41,7 +41,7 @@ def load_tokenizer(file: str) -> Tokenizer:
 
 
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Return the chunks of all texts, without copying them, and the offsets of each text's chunks."""
+    """Return the chunks of all texts, without copying them, and where each text's chunks start."""
     data = Ragged.of_binary(texts)
     is_cut = np.zeros(len(data.values) + 1, bool)
     is_cut[1:-1] = is_space(data.values[1:]) & (data.values[:-1] > 0x20)
@@ -55,7 +55,7 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class ChunkMemo:
-    """Remembers a value for each chunk. When it is full, it keeps only the chunks last asked for."""
+    """Remembers a value for each chunk. Once full, it keeps only the chunks last asked for."""
 
     def __init__(self, compute: Callable[[list[str]], pa.Array]) -> None:
         self._compute = compute

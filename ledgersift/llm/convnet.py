@@ -31,7 +31,7 @@ class ConvNet:
         n_classes: int,
         n_peaks: int = 1,
     ) -> None:
-        """Start with random filters, ``n_filters`` of each width, and all classes equally likely."""
+        """Start with ``n_filters`` random filters of each width, and all classes equally likely."""
         random = np.random.default_rng(0)
         self.widths, self.n_filters, self.n_peaks = tuple(widths), n_filters, n_peaks
         n_features, dimension = len(widths) * n_filters, embedding.shape[1]
@@ -72,7 +72,7 @@ class ConvNet:
     def gradients(
         self, sequences: Ragged, classes: np.ndarray
     ) -> tuple[Weights, np.ndarray, np.ndarray]:
-        """Differentiate the mean cross-entropy; the embedding's part is its rows and their values."""
+        """Differentiate the mean cross-entropy; the embedding's part comes as rows and values."""
         ids, owners = self._laid_out(sequences)
         pooled, peaks = self._peaks(ids, owners, len(sequences))
         features, errors = self._classify(pooled)

@@ -27,7 +27,7 @@ GROUP = np.dtype([(name, np.int64) for name in ("pattern", "start", "length", "b
 
 
 def myers_distances(matches: Iterable, length: int | np.ndarray) -> Iterator:
-    """Yield after each character of a text the least distance of a pattern to a substring ending there.
+    """Yield for each character of a text a pattern's least distance to a substring ending there.
 
     For each character, ``matches`` has the bits of the positions at which the pattern has it. They
     may be Python integers of any width, or unsigned arrays to run many searches at once.
@@ -71,7 +71,7 @@ class EditSearch:
             np.bitwise_or.at(bits, _folded(patterns[number][start : start + length]), positions)
 
     def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int]]:
-        """Yield the numbers of a text and of a pattern that it contains, and their least distance."""
+        """Yield the numbers of a text and of a pattern in it, and their least distance."""
         joined = "".join(texts)
         layout = Ragged.of_lengths(_folded(joined), [len(text) for text in texts])
         origins = defaultdict(set)
@@ -103,7 +103,7 @@ class EditSearch:
         return reduce(np.minimum, myers_distances(matches, lengths.astype(np.uint64))) <= budgets
 
     def _least_distance(self, text: str, number: int, starts: np.ndarray) -> int:
-        """Search the whole pattern in the parts of ``text`` where it may start at about ``starts``."""
+        """Search ``text`` for the whole pattern, wherever it may begin close to ``starts``."""
         pattern, budget = self.patterns[number], self.budgets[number]
         bits = defaultdict(int)
         for position, character in enumerate(pattern):

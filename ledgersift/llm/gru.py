@@ -1,4 +1,4 @@
-"""A gated recurrent language model (Cho et al., 2014) with a class-factored softmax (Goodman, 2001).
+"""A gated recurrent model (Cho et al., 2014) with a class-factored softmax (Goodman, 2001).
 
 Symbols are numbered from the most frequent one and split into classes of consecutive numbers. The
 chance of a symbol is that of its class times its own within the class, so a prediction costs about
@@ -25,14 +25,14 @@ MAX_SWAY, MAX_BIAS = 48, 32
 
 
 class RecurrentModel:
-    """Predicts each symbol of a text from all before it. Every text ends with the symbol ``end``."""
+    """Predicts each symbol of a text from all before it. The last symbol is always ``end``."""
 
     def __init__(self, counts: np.ndarray, end: int, size: int = 16, n_classes: int = 32) -> None:
         """Start as the unigram model of ``counts``, positive and falling; ``size`` is even."""
         roots = np.sqrt(counts)
         self.bounds = run_bounds((n_classes * (np.cumsum(roots) - roots) / roots.sum()).astype(int))
         class_counts = np.add.reduceat(counts, self.bounds[:-1])
-        self.class_of = np.repeat(np.arange(len(class_counts), dtype=np.int16), np.diff(self.bounds))
+        self.class_of = Ragged(counts, self.bounds).owners().astype(np.int16)
         self.end, self.size = end, size
         random = np.random.default_rng(0)
         # The update gates start with memories from one step to about a hundred.
@@ -100,7 +100,7 @@ class RecurrentModel:
             steps.append((symbols, starting, before, gates, self._step(gates, before, after)))
             state = after
 
-        gradients = {name: np.zeros_like(weights[name]) for name in ("recurrent", "class", "symbol")}
+        gradients = {name: np.zeros_like(values) for name, values in weights.items()}
         to_states = self._output_gradients(states.reshape(-1, size), targets.ravel(), gradients)
         # Scattering is paid by the element, so two numbers travel as one complex number.
         cells = np.arange(drive_table[0].size // 2).reshape(-1, size // 2)
@@ -185,10 +185,10 @@ class RecurrentModel:
         Returns the new place of each, the sorted rows, and for every softmax in use its layer, its
         rows there, the range of states that use it, and the flat places of their targets' odds.
         """
-        classes, places = self.class_of[targets], np.arange(len(targets))
+        classes = self.class_of[targets]
         order = np.argsort(classes, kind="stable")
         classes, targets, rank = classes[order], targets[order], np.empty_like(order)
-        rank[order] = places
+        rank[order] = np.arange(len(targets))
         features = np.ones((len(targets), self.size + 1), states.dtype)
         features[:, :-1] = states.take(order, 0)
         choices = [
@@ -200,12 +200,17 @@ class RecurrentModel:
             if high - low > 1:
                 choices.append(("symbol", slice(low, high), first, targets[first:last] - low))
         softmaxes = [
-            (layer, rows, slice(first, first + len(own)), places[: len(own)] + np.intp(len(own)) * own)
+            (layer, rows, slice(first, first + len(own)), _flat_places(own))
             for layer, rows, first, own in choices
         ]
         return rank, features, softmaxes
 
 
+def _flat_places(rows: np.ndarray) -> np.ndarray:
+    """Locate one given row of each column in a flattened matrix."""
+    return rows.astype(np.intp) * len(rows) + np.arange(len(rows))
+
+
 def _softmax_layer(shares: np.ndarray, size: int) -> np.ndarray:
     """Return weights of zero and, in a last column, the biases that give these ``shares``."""
     return np.pad(np.log(shares, dtype=np.float32)[:, None], ((0, 0), (size, 0)))

@@ -17,7 +17,7 @@ SYMBOL_BITS = np.iinfo(SYMBOL).bits
 
 
 def minhash_signatures(sets: Ragged, n_symbols: int) -> np.ndarray:
-    """Give each set of hashes a row of symbols: a few bits of its minimum under each permutation."""
+    """Give each set of hashes a row of symbols: some bits of its minimum under each permutation."""
     filled = sets.lengths > 0
     starts = sets.offsets[:-1][filled]
     members = (scramble(sets.values) >> 32).astype(np.uint32) | 1
@@ -68,7 +68,7 @@ class MultiIndex:
         return scramble(keys)
 
     def is_close(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Mark the ``others`` that differ from ``signature`` in at most ``max_distance`` symbols."""
+        """Mark the ``others`` that are within ``max_distance`` symbols of ``signature``."""
         return np.count_nonzero(others != signature, axis=1) <= self.max_distance
 
     def _fewest_shared_keys(self, n_chunks: int, chunk_symbols: int) -> int:

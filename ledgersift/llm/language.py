@@ -32,7 +32,7 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(cls, docs: DataFrame, max_windows: int = 40_000) -> Self:
-        """Train on at most ``max_windows`` windows, drawn from all over the texts that have a ``lang``.
+        """Train on at most ``max_windows`` windows, from all over the texts that have a ``lang``.
 
         Each language gets an equal share of the sample, or all its windows if those are fewer.
         """

@@ -1,7 +1,7 @@
 """Scores whole texts with a recurrent language model that is trained on all of a corpus.
 
 Tokens are the words of a text with A-Z in lower case, and one end mark; they are told apart by
-64-bit hashes. The network predicts *symbols*. The most frequent tokens are symbols of their own, and
+64-bit hashes. The network predicts *symbols*. The commonest tokens are symbols of their own, and
 each other token has the symbol of its *shape*, a hash of its first and last byte. Within a shape,
 tokens share the probability by their counts plus one, and one share is left for any unseen token.
 """
@@ -48,7 +48,7 @@ PHASES = ((1, 0.04), (2, 0.03), (5, 0.015), (8, 0.005))
 
 
 class Vocabulary:
-    """The frequent tokens with their counts, and the symbols by which the network knows all tokens."""
+    """The frequent tokens with their counts, and the network's symbols for all tokens."""
 
     def __init__(self, listed: pa.Table, shape_masses: np.ndarray) -> None:
         """Take tokens in falling order of count, and each shape's sum of counts plus one."""
@@ -148,7 +148,7 @@ class LanguageModel:
 
 
 def _tokens(block: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
-    """Return the tokens of each text and the shape of each token; the end has a shape of its own."""
+    """Return the tokens of each text and the shape of each token; the end has its own shape."""
     tokens, shapes, lengths = [], [], []
     for part in blocks([block], MEGABYTE // 2):
         words = Words(lower_ascii(Ragged.of_binary(part["text"])))
@@ -157,7 +157,8 @@ def _tokens(block: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
         tokens.append(np.insert(hashes.values.view(np.int64), ends, END_TOKEN))
         shapes.append(np.insert((np.int16(31) * first + last) % N_SHAPES, ends, N_SHAPES))
         lengths.append(hashes.lengths + 1)
-    return Ragged.of_lengths(np.concatenate(tokens), np.concatenate(lengths)), np.concatenate(shapes)
+    tokens, shapes, lengths = map(np.concatenate, (tokens, shapes, lengths))
+    return Ragged.of_lengths(tokens, lengths), shapes
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:
@@ -213,7 +214,8 @@ def _train_and_average(
             )
 
     copies = texts.mapInArrow(train, "place long, value float, n_tokens long")
-    mean = copies.groupBy("place").agg(*named(value="sum(double(value) * n_tokens) / sum(n_tokens)"))
+    weighted_mean = "sum(double(value) * n_tokens) / sum(n_tokens)"
+    mean = copies.groupBy("place").agg(*named(value=weighted_mean))
     if len(values := mean.toArrow().sort_by("place")["value"].to_numpy()):
         for weights in network.weights.values():
             weights.flat, values = values[: weights.size], values[weights.size :]

@@ -137,5 +137,5 @@ def _repeat_words() -> str:
 
 
 def _let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once for ``body``; Spark would repeat it in each call of a lambda there."""
+    """Evaluate ``value`` once for ``body``; Spark would repeat it in each call of a lambda."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group documents that share 75% of their five-word shingles, and keep the first of each group."""
+    """Group documents that share 75% of their five-word shingles, and keep each group's first."""
     groups = near_duplicate_groups(_documents(spark, data_dir))
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -112,7 +112,13 @@ def packed_pieces(
     """Pack all documents into sequences of 1,024 tokens, and list each piece with a checksum."""
     pieces = pack_documents(_documents(spark, data_dir), load_tokenizer(tokenizer_file))
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 

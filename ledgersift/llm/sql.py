@@ -10,8 +10,10 @@ def _windows(text: str, width: int) -> str:
     texts AS (SELECT doc_id, coalesce(text, '') AS body,
                      regexp_extract_all(coalesce({text}, ''), {_WORD}) AS words FROM documents),
     windows AS (
-        SELECT *, string_agg(word, ' ') OVER ahead AS content, count(*) OVER ahead = {width} AS whole
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+        SELECT *, string_agg(word, ' ') OVER ahead AS content,
+               count(*) OVER ahead = {width} AS whole
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM texts)
         WINDOW ahead AS (PARTITION BY doc_id ORDER BY place
                          ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING))"""
 

@@ -55,7 +55,7 @@ def map_buckets(rows: DataFrame, work: Work, schema: str) -> DataFrame:
 
 
 def by_bucket(records: dict[str, np.ndarray], route: np.ndarray, n_buckets: int) -> dict:
-    """Pack records into one row of lists for each ``bucket``, which is ``route`` modulo their number."""
+    """Pack records into one row of lists per ``bucket``, which is the remainder of ``route``."""
     bucket = (route % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(bucket, kind="stable")
     bounds = run_bounds(bucket[order])

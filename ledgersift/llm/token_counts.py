@@ -56,7 +56,7 @@ class TokenCounter:
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Return ``doc_id``, the UTF-8 length ``n_bytes`` and ``n_tokens`` for each row, without a shuffle.
+    """Return ``doc_id``, the UTF-8 length ``n_bytes`` and ``n_tokens`` for each row.
 
     No begin or end token is added and no text is truncated. A null text counts as an empty one,
     ids may be null or repeat, and no rows give no rows.

@@ -87,7 +87,8 @@ class ToxicityModel:
             return passed_on(block, "doc_id", *KEY, "lang") | {"score": scores}
 
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", *KEYED, "lang", f"{VALID_TEXT} AS text")
-        return map_blocks(texts, score_block, f"doc_id long, {KEY_SCHEMA}, lang string, score double")
+        schema = f"doc_id long, {KEY_SCHEMA}, lang string, score double"
+        return map_blocks(texts, score_block, schema)
 
 
 def language_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:

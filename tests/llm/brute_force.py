@@ -101,6 +101,7 @@ def substring_distance(pattern, text):
     for character in text:
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != character), before[row + 1] + 1, column[row] + 1))
+            replaced = before[row] + (wanted != character)
+            column.append(min(replaced, before[row + 1] + 1, column[row] + 1))
         least = min(least, column[-1])
     return least

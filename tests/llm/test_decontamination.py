@@ -40,7 +40,9 @@ def test_every_match_within_the_budget_is_found_and_no_other(percent):
     patterns = ["".join(draw.choices("abá", k=length)) for length in (12, 30, 64, 65, 140)]
     budgets = [len(pattern) * percent // 100 for pattern in patterns]
     texts = ["", patterns[1][:15], patterns[1][15:]] + [
-        prose(n, n % 3, "abá") + edited(pattern, draw.randint(0, 2 * budget + 1), draw) + "b" * (n % 2)
+        prose(n, n % 3, "abá")
+        + edited(pattern, draw.randint(0, 2 * budget + 1), draw)
+        + "b" * (n % 2)
         for pattern, budget in zip(patterns, budgets)
         for n in range(12)
     ]
@@ -55,7 +57,8 @@ def test_every_match_within_the_budget_is_found_and_no_other(percent):
 
 @pytest.mark.parametrize("block_bytes", [60, 10_000])
 def test_edited_items_are_found_in_odd_rows(spark, block_bytes):
-    items = [(1, RIVER), (1, RIVER), (2, f" {MOONS}\n"), (None, MOONS), (3, None), (4, "x"), (5, "")]
+    wordings = [(1, RIVER), (1, RIVER), (2, f" {MOONS}\n"), (None, MOONS)]
+    items = frame(spark, [*wordings, (3, None), (4, "x"), (5, "")], SCHEMAS["benchmark"])
     leaks = {
         prose(0, 80_000) + RIVER.upper().replace(" ", " \n\N{NO-BREAK SPACE}"): ((1,), 0),
         f"{MOONS[:-2]} {RIVER[1:]}": ((None, 1, 2), 1),
@@ -65,7 +68,7 @@ def test_edited_items_are_found_in_odd_rows(spark, block_bytes):
     }
     rows = [*enumerate(leaks), *enumerate(leaks), *((None, text) for text in leaks)]
     docs = documents(spark, rows)
-    matches = benchmark_matches(docs, frame(spark, items, SCHEMAS["benchmark"]), block_bytes=block_bytes)
+    matches = benchmark_matches(docs, items, block_bytes=block_bytes)
     found = flag_contaminated(docs, matches).collect()
     assert all(row.contaminated == bool(row.item_ids) for row in found)
     assert Counter((row.doc_id, tuple(row.item_ids), row.min_distance) for row in found) == Counter(

@@ -22,7 +22,8 @@ LABELS = "doc_id bigint, toxic int"
 def randomized(network):
     """Give a network random weights of double precision, so that differences are accurate."""
     draw = np.random.default_rng(3)
-    network.weights = {name: draw.normal(0, 0.5, old.shape) for name, old in network.weights.items()}
+    for name, values in network.weights.items():
+        network.weights[name] = draw.normal(0, 0.5, values.shape)
     return network
 
 
@@ -35,7 +36,8 @@ def assert_gradients_match_differences(weights, gradients, loss):
         values -= 2 * nudge
         lower = loss()
         values += nudge
-        assert (gradients[name] * nudge).sum() == pytest.approx((higher - lower) / 2, rel=1e-3), name
+        predicted = (gradients[name] * nudge).sum()
+        assert predicted == pytest.approx((higher - lower) / 2, rel=1e-3), name
 
 
 def tiny_recurrent_model():
@@ -115,15 +117,17 @@ def test_the_language_model_learns_word_order_and_takes_odd_rows(spark):
 
 
 def test_languages_of_held_out_documents(spark, larger_dir):
-    truth = dict(read_corpus_table(spark, larger_dir, "documents").select("doc_id", "lang").collect())
+    docs = read_corpus_table(spark, larger_dir, "documents")
+    truth = dict(docs.select("doc_id", "lang").collect())
     rows = queries.languages(spark, larger_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted((n, zlib.crc32(b"%d" % n) % 4 == 2) for n in truth)
+    folds = [(doc_id, zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id in sorted(truth)]
+    assert sorted(row[:2] for row in rows) == folds
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
 
 
 def test_the_whole_text_decides_its_language_and_letterless_ones_have_none(spark):
     alphabets = {"latin": "abcdef", "greek": "αβγδεζ", None: "uvwxyz"}
-    training = [(None, prose(n, 60, abc), lang) for n in range(9) for lang, abc in alphabets.items()]
+    training = [(None, prose(n, 60, alphabets[lang]), lang) for n in range(9) for lang in alphabets]
     identifier = LanguageIdentifier.fit(documents(spark, [*training, (1, None, "mute")]), 200)
     cases = {None: "und", "": "und", "12 + 3!": "und", "😀": "und", "βαδ ζεγα": "greek"}
     cases[f"{prose(0, 5_000, 'αβγδεζ')} {prose(0, 60_000, 'abcdef')}"] = "latin"
@@ -133,7 +137,7 @@ def test_the_whole_text_decides_its_language_and_letterless_ones_have_none(spark
 
 
 def test_toxicity_of_held_out_documents(spark, larger_dir):
-    labels = dict(read_corpus_table(spark, larger_dir, "labels").select("doc_id", "toxic").collect())
+    labels = dict(read_corpus_table(spark, larger_dir, "labels").drop("quality").collect())
     rows = queries.toxicity_scores(spark, larger_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
@@ -164,6 +168,7 @@ def test_one_kind_of_label_teaches_nothing(spark):
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     cases = [("harsh", 0.82, 0.93), ("mild", 0.12, 0.32), ("plain", 0.0, 1.0), (None, 0.2, 0.51)]
     scores = [(lang, score) for lang, *both in cases for score in both]
-    scored = frame(spark, [(n, *row) for n, row in enumerate(scores)], "doc_id long, lang string, score double")
-    thresholds = toxicity.language_thresholds(scored, frame(spark, [(n, n % 2) for n in range(8)], LABELS))
+    rows = [(n, *row, n % 2) for n, row in enumerate(scores)]
+    scored = frame(spark, rows, "doc_id long, lang string, score double, toxic int")
+    thresholds = toxicity.language_thresholds(scored, scored.select("doc_id", "toxic"))
     assert dict(thresholds.collect()) == {"harsh": 0.85, "mild": 0.3, "plain": 0.7, None: 0.5}

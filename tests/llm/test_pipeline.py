@@ -65,20 +65,23 @@ def test_every_job_takes_blank_tables_and_keeps_its_columns(spark, blank_tables,
 
 def test_the_pipeline_takes_blank_tables(spark, blank_tables):
     folder, n_rows = blank_tables
-    assert [piece.ids for piece in corpus_pipeline.run(spark, folder).collect()] == [bytes(4)] * n_rows
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    assert [piece.ids for piece in pieces] == [bytes(4)] * n_rows
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     # The insult "zork" and the benchmark item are made up for this test.
     item, passage = "Which river runs through the old town of Velmoria?", prose("shared", 60)
-    clean = {n: prose(n, 80) for n in range(100)} | {100: None, 101: "", None: prose("long", 30_000)}
+    clean = {n: prose(n, 80) for n in range(100)}
+    clean |= {100: None, 101: "", None: prose("long", 30_000)}
     toxic = {n: f"{prose(n, 80)} zork zork" for n in range(200, 240)}
     copies = {300: clean[2], 301: reworded(clean[3], 1, 0)}
     sharing = {400: f"<{passage}>", 401: f"{prose(401, 90)}({passage})"}
     texts = clean | toxic | copies | sharing | {500: f"{prose(500, 80)} {item}"}
     rows = [(n, text, "en", "web", text and len(text) or 0) for n, text in texts.items()]
     labels = [(n, 1, int(n in toxic)) for n in [*range(100), *toxic]]
-    folder = write_tables(spark, tmp_path, documents=rows + rows[:1], labels=labels, benchmark=[(1, item)])
+    tables = {"documents": rows + rows[:1], "labels": labels, "benchmark": [(1, item)]}
+    folder = write_tables(spark, tmp_path, **tables)
 
     pieces = corpus_pipeline.run(spark, folder, f"{folder}/out").orderBy("start").collect()
     stages = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]

@@ -15,7 +15,8 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def test_odd_rows_are_measured_exactly(spark):
-    texts = [*ODD_TEXTS, "a\n\na\n \n \na \na\r\na", "w " * 8, "w " * 9, prose(0, 90_000) + prose(0, 9)]
+    texts = [*ODD_TEXTS, "a\n\na\n \n \na \na\r\na", "w " * 8, "w " * 9]
+    texts += [prose(0, 90_000) + prose(0, 9)]
     texts += [" ".join(random.Random(n).choices("ab", k=n)) for n in range(60)]
     rows = [*enumerate(texts), (None, "x"), (3, "x")]
     found = bag(quality.quality_ledger(documents(spark, rows)), "doc_id", *MEASURES)
@@ -54,7 +55,7 @@ def test_policies_and_ablations_need_only_the_bits(spark):
     assert quality.rule_ablations(ledger.limit(0)).isEmpty()
 
 
-def test_a_filter_on_the_verdict_measures_once_without_python_or_a_shuffle(spark, sample_dir, capsys):
+def test_filtered_verdicts_are_measured_once_without_python_or_a_shuffle(spark, sample_dir, capsys):
     queries.quality_verdicts(spark, sample_dir).where("kept").explain()
     plan = capsys.readouterr().out
     assert plan.count("array_remove") == 1

@@ -78,7 +78,8 @@ def test_the_memo_computes_a_chunk_once_and_stays_right_when_full(monkeypatch):
 
 def test_odd_rows_are_counted_as_the_tokenizer_does(spark, tokenizer):
     assert bag(count_tokens(documents(spark, ODD_ROWS), tokenizer)) == Counter(
-        (doc_id, len((text or "").encode()), len(ids_of(tokenizer, text))) for doc_id, text in ODD_ROWS
+        (doc_id, len((text or "").encode()), len(ids_of(tokenizer, text)))
+        for doc_id, text in ODD_ROWS
     )
 
 
@@ -95,7 +96,8 @@ def test_differencing_gives_the_textbook_partitions():
 
 
 def test_the_window_count_rises_until_no_window_is_too_full():
-    assert [len(fit_windows([8, 7, 6, 5, 4], room)) for room in (30, 16, 15, 10, 8)] == [1, 2, 3, 4, 5]
+    counts = [len(fit_windows([8, 7, 6, 5, 4], capacity)) for capacity in (30, 16, 15, 10, 8)]
+    assert counts == [1, 2, 3, 4, 5]
     with pytest.raises(ValueError, match="larger than a window"):
         fit_windows([9], 8)
 

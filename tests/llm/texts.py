@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "\0 \0\0 a\0",
     "12 345 6.7 #*$%&|<>",
     "ÉCOLE École İstanbul ΟΔΟΣ Straße e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}",
-    "no\N{NO-BREAK SPACE} \N{NO-BREAK SPACE}break\N{IDEOGRAPHIC SPACE}  wide\x85 \n\x1c  next\N{EM DASH} x",
+    "no\xa0 \xa0break\N{IDEOGRAPHIC SPACE}  wide\x85 \n\x1c  next\N{EM DASH} x",
     "日本語のテキスト 😀😀 🇩🇪",
     "it's  we'll\n\n\n  I'M 'quoted'  ",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>  <|endoftext|> c",

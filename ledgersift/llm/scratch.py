@@ -8,6 +8,12 @@ from ledgersift.session import fresh_folder
 from ledgersift.sources.filesystem import hadoop_path
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SETTINGS = {
+    SHUFFLE_CLEANUP_SETTING: "true",
+    # Blocks of rows depend on their order, which a repeated task need not keep after a shuffle.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 class Scratch:
@@ -23,12 +29,12 @@ class Scratch:
         self._n_tables = 0
 
     def __enter__(self) -> Self:
-        self._former_cleanup = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        self._former_settings = {key: self._spark.conf.get(key) for key in SETTINGS}
+        self._configure(SETTINGS)
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._former_cleanup)
+        self._configure(self._former_settings)
         filesystem, folder = hadoop_path(self._spark, self._folder)
         filesystem.delete(folder, True)
 
@@ -38,3 +44,7 @@ class Scratch:
         path = f"{self._folder}/{self._n_tables}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
+
+    def _configure(self, settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            self._spark.conf.set(key, value)

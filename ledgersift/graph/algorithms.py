@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import named
 from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
+from ledgersift.operators.lanes import bucketed
 from ledgersift.operators.lineage import Keep, LoopState, checkpoint, keep_and_measure, materialize
 
 
@@ -145,20 +146,20 @@ def page_rank(
 
     def walk(visits: DataFrame, steps: int, *joining: DataFrame) -> DataFrame:
         for _ in range(steps):
-            moved = skew_join(shares, visits, ["node"])
-            arrivals = moved.selectExpr("dst AS node", "visits * share AS visits")
+            arrivals = along_links(visits).selectExpr("dst AS node", "visits * share AS visits")
             visits = _added_up([arrivals, *joining])
         return visits
 
-    first = materialize(walk(starters, steps_per_block - 1, starters))
-    yardstick = first.withColumnRenamed("visits", "first_visits")
-    blocks, growth = [first], 1.0
-    while growth > tolerance:
-        block, growth = keep_and_measure(
-            walk(blocks[-1], steps_per_block).join(yardstick, "node"),
-            "coalesce(max(visits / first_visits), 0)",
-        )
-        blocks.append(block.drop("first_visits"))
+    with bucketed(shares, "node") as along_links:
+        first = materialize(walk(starters, steps_per_block - 1, starters))
+        yardstick = first.withColumnRenamed("visits", "first_visits")
+        blocks, growth = [first], 1.0
+        while growth > tolerance:
+            block, growth = keep_and_measure(
+                walk(blocks[-1], steps_per_block).join(yardstick, "node"),
+                "coalesce(max(visits / first_visits), 0)",
+            )
+            blocks.append(block.drop("first_visits"))
     visits, mean = keep_and_measure(_added_up(blocks), "coalesce(avg(visits), 1)")
     return visits.selectExpr("node", f"visits / {mean}D AS rank")
 

@@ -4,7 +4,7 @@ The search first runs backwards from its *goals*, at first the homes, and record
 from a departure to a goal. An address through which many goals are reached, such as an outside
 exchange's hot wallet, is a *hub*. Going on from there would pair every goal with every arrival, so
 the search stops, and each arrival at the hub becomes a goal of its own. Withdrawals then move
-forwards from hub to hub along those stretches, and meet their own home's stretches by address and day.
+from hub to hub along those stretches, and meet their own home's stretches by address and day.
 """
 
 from collections.abc import Sequence
@@ -66,7 +66,7 @@ def round_trips(
 
 
 def _stretches(hops: DataFrame, homes: DataFrame, busy: list) -> DataFrame:
-    """Give each departure ``via`` an address the least ``hops`` and ``returned_at`` to its goals."""
+    """Give each departure ``via`` an address the least ``hops`` and ``returned_at`` per goal."""
     shortcuts = Shortcuts(_main_relays(hops))
     arrivals = hops.selectExpr("from_address", "to_address AS via", "ts", f"{DAY} AS day")
     last_hops = hops.selectExpr(
@@ -102,7 +102,7 @@ def _across_hubs(arrivals: DataFrame, stretches: DataFrame, busy: list) -> DataF
     """Add the arrivals of each withdrawal at the hubs that it reaches before its ``last_chance``.
 
     Of a day's arrivals at a hub, an earlier and a later one together catch every departure that one
-    between them would. So each *line* of stretches, to one hub on one day in so many hops, adds only
+    between them would. So a *line* of stretches, to one hub on one day in so many hops, adds only
     its first and last arrival, and only if no two known ones with as few hops lie around it.
     """
     line, trip = ["hub", "hub_day", "length"], ["tx_id", "user_id", "goal", "last_chance", "via"]
@@ -119,7 +119,8 @@ def _across_hubs(arrivals: DataFrame, stretches: DataFrame, busy: list) -> DataF
     is_useful = f"is_offer AND ({' OR '.join(rivals)}) AS is_useful"
 
     def onward(progress: Progress) -> DataFrame:
-        waiting = skew_join(progress.fresh.selectExpr("*", f"{DAY} AS day"), timetable, ["via", "day"])
+        dated = progress.fresh.selectExpr("*", f"{DAY} AS day")
+        waiting = skew_join(dated, timetable, ["via", "day"])
         ends = {"soonest": ("min", "due"), "latest": ("max", "due")}
         offers = _within_a_day(waiting.drop("day"), departures, line, busy, **ends).selectExpr(
             *trip[:-1],

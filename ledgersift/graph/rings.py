@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.expressions import named
 from ledgersift.graph.algorithms import lowest_reaching
 from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
-from ledgersift.operators.lanes import SplitKeys
+from ledgersift.operators.lanes import SplitKeys, bucketed
 from ledgersift.operators.lineage import LoopState, keep_and_measure, materialize
 from ledgersift.rules.features import address_payers
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
 
-STEPS_BETWEEN_CUTS = 3
+STEPS_BETWEEN_CUTS = 2
 
 
 def user_rings(transactions: DataFrame, thresholds: Thresholds = DEFAULTS) -> DataFrame:
@@ -44,7 +44,8 @@ def ring_cores(
     holds = f"user_degree >= {min_addresses} AND address_degree >= {min_users}"
     links = materialize(_payers_of_crowds(transactions, min_users))
     while True:
-        links = lane.totals(links.select("user_id", "to_address"), ["user_id"], user_degree="count(*)")
+        links = links.select("user_id", "to_address")
+        links = lane.totals(links, ["user_id"], user_degree="count(*)")
         links, (n_links, n_holding) = keep_and_measure(
             lane.totals(links, ["to_address"], address_degree="count(*)"),
             f"struct(count(*), count_if({holds}))",
@@ -71,19 +72,20 @@ def risk_propagation(transactions: DataFrame, scores: DataFrame, steps: int = 10
     scored = skew_join(payers, scores.select("user_id", "risk_score"), ["user_id"], "left")
     links = materialize(scored.fillna({"risk_score": 0}))
     users = links.groupBy("user_id", "risk_score").agg(*named(network_score="double(risk_score)"))
-    for step in range(1, steps + 1):
-        addresses = (
-            skew_join(links, users.drop("risk_score"), ["user_id"])
-            .groupBy("to_address")
-            .agg(*named(exposure="avg(network_score)"))
-        )
-        users = (
-            skew_join(links, addresses, ["to_address"])
-            .groupBy("user_id", "risk_score")
-            .agg(*named(network_score="(risk_score + avg(exposure)) / 2"))
-        )
-        if step % STEPS_BETWEEN_CUTS == 0:
-            users = materialize(users)
+    with bucketed(links, "user_id") as to_addresses, bucketed(links, "to_address") as to_users:
+        for step in range(1, steps + 1):
+            addresses = (
+                to_addresses(users.drop("risk_score"))
+                .groupBy("to_address")
+                .agg(*named(exposure="avg(network_score)"))
+            )
+            users = (
+                to_users(addresses)
+                .groupBy("user_id", "risk_score")
+                .agg(*named(network_score="(risk_score + avg(exposure)) / 2"))
+            )
+            if (steps - step) % STEPS_BETWEEN_CUTS == 0:
+                users = materialize(users)
     return users
 
 
@@ -110,7 +112,8 @@ def _fallen_nodes(links: DataFrame, min_addresses: int, min_users: int) -> DataF
             .agg(*named(n_lost="sum(n_lost)", has_fallen="bool_or(has_fallen)"))
         )
 
-    losses = ends.where("slack < 0").select(*node, *named(n_lost="0L", has_fallen="false")).distinct()
+    too_weak = ends.where("slack < 0").select(*node).distinct()
+    losses = too_weak.select("*", *named(n_lost="0L", has_fallen="false"))
     keep = LoopState()
     while True:
         # These links bound both the nodes that are falling and those that they take along.

@@ -41,7 +41,7 @@ def rulebook_context(alerts: DataFrame, documents: DataFrame, n_passages: int =
 def best_passages(searches: DataFrame, documents: DataFrame, n_passages: int) -> DataFrame:
     """Find the best passages of ``documents`` for each ``wording``, given as rows of one ``word``.
 
-    Most wordings are a ``stock`` phrase and a few words of their ``own``, such as a name. Each phrase
+    Most wordings are a ``stock`` phrase and a few words of their ``own``, like a name. Each phrase
     is scored once. A passage can then be among a wording's best only if it has one of its own words
     or is among the best of its phrase, so the result is that of scoring every pair.
     """

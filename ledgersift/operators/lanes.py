@@ -7,7 +7,8 @@ lanes. Ordinary keys stay whole and use plain windows. Busy keys are pre-aggrega
 slices over the whole cluster. Both lanes are exact, so the choice of lane only affects speed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
@@ -168,6 +169,28 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return skew_join(salted, copies, [key, "_salt"], how).drop("_salt")
 
 
+@contextmanager
+def bucketed(links: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle and sort stored ``links`` once, for a loop that joins them by ``key`` at every step.
+
+    Yields a function that joins a table with one row per key, and shuffles only that table. The
+    links of busy keys are salted. Lost partitions are made again from the stored links.
+    """
+    n_tasks = shuffle_partitions(links.sparkSession)
+    n_salts = F.when(F.col(key).isin(busy_keys(links, key)), n_tasks).otherwise(1)
+    salted = links.withColumn("_salt", F.pmod(F.hash(*links.columns), n_salts))
+    laid_out = salted.repartition(n_tasks, key, "_salt").sortWithinPartitions(key, "_salt").cache()
+
+    def join(table: DataFrame) -> DataFrame:
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return laid_out.join(copies, [key, "_salt"]).drop("_salt")
+
+    try:
+        yield join
+    finally:
+        laid_out.unpersist()
+
+
 def _accumulate(
     steps: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
 ) -> DataFrame:

@@ -16,7 +16,7 @@ FAN_IN_SCHEMA = "to_address string, n_users bigint, n_earlier bigint"
 class PayerBook:
     """Logs each payer of an address once, and counts the payers per address and not per alert.
 
-    The first payers wait in a log filed by address. Once there are ``min_users``, they and all later
+    The first payers wait in a log filed by address. Once there are ``min_users``, they and later
     ones are logged as ``alerted``, filed by user. No batch reads all payers of a busy address.
     """
 

@@ -27,7 +27,7 @@ AUDIT_SCHEMA = """ledger_version bigint, user_id string, rule string, detail str
 class AlertBook:
     """The stored ``alerts`` of a ledger, versioned like it, and their ``audit_log``.
 
-    The log has one row for each alert text that a refresh removed or added. The thresholds must stay
+    The log has a row for each alert text that a refresh removed or added. The thresholds must stay
     the same for the life of ``path``.
     """
 
@@ -51,7 +51,7 @@ class AlertBook:
         version = self._ledger.latest_version()
         if self.alerts.latest_version() < 0 <= version:
             self.alerts.commit(version, self._screen(self._ledger.read(), RULES))
-        # A refresh that stopped after writing its log is finished first, or it would be logged twice.
+        # A refresh that stopped after writing its log is finished first, so as to be logged once.
         self._advance_to(self.audit_log.latest_version())
         self._advance_to(version)
         return version

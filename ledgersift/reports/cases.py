@@ -64,7 +64,8 @@ def write_case_files(cases: DataFrame, alerts: DataFrame, path: str) -> DataFram
     cases = materialize(cases)
     frames = cases.selectExpr("user_id", "to_json(struct(*)) AS record").selectExpr(
         "user_id",
-        """stack(2, 0, left(record, length(record) - 1) || ',"alerts":[', 2, ']}') AS (part, text)""",
+        """stack(2, 0, left(record, length(record) - 1) || ',"alerts":[', 2, ']}')
+            AS (part, text)""",
     )
     items = skew_join(alerts, cases.select("user_id"), ["user_id"], "left_semi").selectExpr(
         "user_id", "1 AS part", "to_json(struct(rule, severity, detail, evidence)) AS text"

@@ -12,7 +12,7 @@ from ledgersift.rules.watchlist import while_listed
 def customer_transfers(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Sum up what each user withdrew to each deposit address of another customer.
 
-    ``n_owners`` accounts have that address. ``payee_id`` is its owner, or null if there are several.
+    ``n_owners`` accounts have that address. ``payee_id`` is its owner, or null if it has several.
     """
     owners = accounts.groupBy(*named(to_address="deposit_address")).agg(
         *named(payee_id="IF(count(*) = 1, min(user_id), NULL)", n_owners="count(*)")

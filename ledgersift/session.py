@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from ledgersift.sources.filesystem import hadoop_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -35,7 +37,8 @@ def job_session(name: str, settings: dict[str, str] | None = None) -> SparkSessi
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach and that outlives any one of them.
 
-    Only a local session may leave ``spark.checkpoint.dir`` unset; it gets a temporary folder.
+    Only a local session may leave ``spark.checkpoint.dir`` unset; it gets a temporary folder, which
+    is deleted when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -43,6 +46,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
         folder = tempfile.mkdtemp(prefix="ledgersift-")
+        filesystem, made = hadoop_path(spark, folder)
+        filesystem.deleteOnExit(made)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -35,7 +35,7 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     """Read anyone's CSV files as text columns named by their header.
 
     A record with more or fewer fields than the header fails the read, as its values may have moved
-    to other columns. Spark cannot split a file whose values may span lines; pass ``multiline=False``
+    sideways. Spark cannot split a file whose values may span lines, so pass ``multiline=False``
     for very large files that hold one record per line.
     """
     reader = spark.read.options(**DIALECT, columnPruning="false")

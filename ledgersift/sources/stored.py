@@ -104,7 +104,7 @@ class StoredTable:
         )
 
     def versions_between(self, since: int, before: int) -> DataFrame:
-        """Return the rows of the keys that a range of versions touched, from before and after it."""
+        """Return the rows of the keys touched by a range of versions, from before and after it."""
         changes = self._parts(since, before)
         keys = self._scan(changes).select(*self.keys).distinct()
         stored = self._scan(self._parts(before=since) + changes)
@@ -209,7 +209,8 @@ class StoredTable:
         for digit in sorted(int(value) for value in values if value.isdigit()):
             part = _Part((*within.digits, digit))
             first, last = part.versions[0], part.versions[-1]
-            if since <= first and last < before and is_finished(self.spark, self.path + part.folder):
+            is_inside = since <= first and last < before
+            if is_inside and is_finished(self.spark, self.path + part.folder):
                 parts.append(part)
             elif first < last and since <= last and first < before:
                 parts += self._parts(since, before, part)

@@ -50,8 +50,9 @@ def threshold_sweep(
     sets: Iterable[tuple[str, Thresholds]],
     baseline: Thresholds = DEFAULTS,
 ) -> DataFrame:
-    """Per named set and rule: the alert load, and the users gained and lost against ``baseline``."""
-    loads, keep = transactions.sparkSession.range(0).to(StructType.fromDDL(LOAD_SCHEMA)), LoopState()
+    """Per set and rule: the alert load, and the users gained and lost against ``baseline``."""
+    loads = transactions.sparkSession.range(0).to(StructType.fromDDL(LOAD_SCHEMA))
+    keep = LoopState()
     for some in batched(sets, SETS_PER_PASS):
         loads = keep(loads.union(_compare(transactions, {None: baseline, **dict(some)})))
     return loads

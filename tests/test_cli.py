@@ -17,7 +17,8 @@ from tests.helpers import assert_matches_sql, bag, csv_rows, settings
 FIXED_ROWS = {"kpis": 1, "input_quality_report": 10, "rule_overlap": 15, "rule_backtest": 6}
 # The names and types on which readers of each job's result rely, in order.
 RESULT_COLUMNS = dict(
-    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    line.split(": ")
+    for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
 )
 
 

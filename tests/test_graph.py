@@ -171,7 +171,8 @@ def test_round_trips_do_not_depend_on_what_counts_as_a_hub(spark, tmp_path, monk
     hop = {"amount_usd": Decimal(1), "hop_id": 0}
     tables = {
         "chain_hops": [
-            hop | {"from_address": place(), "to_address": place(), "ts": moment()} for _ in range(220)
+            hop | {"from_address": place(), "to_address": place(), "ts": moment()}
+            for _ in range(220)
         ],
         "transfers": [withdrawal(f"U{n % 4}", 1, moment(), place(), tx_id=n) for n in range(150)],
         "accounts": [{"user_id": f"U{n}", "deposit_address": f"P{7 * n}"} for n in range(4)],

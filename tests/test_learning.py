@@ -200,7 +200,8 @@ def test_passages_rank_as_if_all_were_scored(spark, monkeypatch, stock_share):
         scores = [sum(impact(term, each) for term in set(search.split())) for each in passages]
         own = sorted((row for row in found if row.detail == search), key=lambda row: row.place)
         best = pytest.approx(sorted(scores, reverse=True)[:3], abs=1e-5)
-        assert [row.relevance for row in own] == best and [scores[row.doc_id] for row in own] == best
+        assert [row.relevance for row in own] == best
+        assert [scores[row.doc_id] for row in own] == best
 
 
 def test_guidance_loses_no_alert(spark, data_dir):

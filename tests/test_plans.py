@@ -200,7 +200,8 @@ def test_a_correction_reaches_other_payers_and_the_audit_log(spark, tmp_path):
 
 
 def test_rescreening_reports_the_same_after_stops_and_on_a_rerun(spark, sample_dir, tmp_path):
-    commits = [("alerts", 0), ("winning_fixes", 0), ("transactions", 1), ("audit_log", 1), ("alerts", 1)]
+    commits = [("alerts", 0), ("winning_fixes", 0)]
+    commits += [("transactions", 1), ("audit_log", 1), ("alerts", 1)]
     for table, version in commits:
         with stopped_before(table, version):
             queries.rescreen_corrections(spark, sample_dir, str(tmp_path))

@@ -72,7 +72,7 @@ def test_a_case_of_any_size_is_one_record_and_a_rerun_replaces_it(spark, tmp_pat
     for _ in range(2):
         cases.write_case_files(users, alerts, str(tmp_path))
     records = json_lines(tmp_path)
-    assert sorted((case["user_id"], len(case["alerts"])) for case in records) == sorted(sizes.items())
+    assert len(records) == 3 and {case["user_id"]: len(case["alerts"]) for case in records} == sizes
     assert spark.read.json(str(tmp_path), mode="FAILFAST").count() == 3
 
 

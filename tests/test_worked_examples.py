@@ -74,7 +74,10 @@ def test_near_miss_users(run):
     transfers += [withdrawal("FIVE", 160_000, at(hour)) for hour in range(5)]
     transfers += [*paying("ABCD", "FOUR"), *paying("ABCEF", "FIVE")]
     assert run("near_miss_users", transfers) == rows(
-        ("IN", LARGE, 80_000), ("FIVE", "RAPID_FIRE", 5), ("FIVE", VELOCITY, 800_000), ("D", SHARED, 4)
+        ("IN", LARGE, 80_000),
+        ("FIVE", "RAPID_FIRE", 5),
+        ("FIVE", VELOCITY, 800_000),
+        ("D", SHARED, 4),
     )
 
 
@@ -115,7 +118,10 @@ def test_rule_backtest(run):
 
 def test_score_cutoff_curve(run):
     assert run("score_cutoff_curve", FOUR_USERS, case_reviews=VERDICTS) == rows(
-        (6, 1, 1, 0, 0.0, 0.0), (4, 2, 1, 0, 0.0, 0.0), (2, 3, 2, 1, 0.5, 0.5), (0, 4, 3, 2, 2 / 3, 1.0)
+        (6, 1, 1, 0, 0.0, 0.0),
+        (4, 2, 1, 0, 0.0, 0.0),
+        (2, 3, 2, 1, 0.5, 0.5),
+        (0, 4, 3, 2, 2 / 3, 1.0),
     )
 
 
@@ -202,7 +208,8 @@ def test_transfer_outliers(run):
 def test_dormant_reactivations(run):
     transfers = [deposit("A", 7, at(0)), deposit("B", 7, at(24)), deposit("C", 7, at(0))]
     transfers += [deposit(user, 25_000, at(days=11)) for user in "AABBC"]
-    assert run("dormant_reactivations", transfers) == rows(("A", at(days=11).date(), 2, 50_000, 10, 7))
+    woken = ("A", at(days=11).date(), 2, 50_000, 10, 7)
+    assert run("dormant_reactivations", transfers) == rows(woken)
 
 
 def test_ring_cores(run):

@@ -1,44 +1,40 @@
 """Removes every long byte string that occurs twice in a corpus, found with suffix arrays.
 
 One suffix array of a whole corpus would be many times its size, so the suffixes are sharded by
-content. The *anchor* of a string is the least hash among its shorter substrings, and so equal
-strings have equal anchors. A *stretch* is a piece of text all of whose strings have one anchor.
+content: by the *anchor* of the *stretch* in which they start (see ``stretches``).
 
 1. Stretches whose anchor occurs nowhere else cannot hold a repeat and are left alone.
-2. Each distinct stretch among the others goes to the shard of its anchor, with its number of copies.
-3. Each shard builds its suffix array blockwise, and neighbours in it reveal the repeats.
-4. The stretches of an anchor too crowded for one shard are searched again with longer anchors.
+2. Each distinct stretch among the others becomes a *piece*, with its number of copies.
+3. The pieces of an anchor that is too crowded for one shard are cut again, with longer anchors.
+4. Each shard builds its suffix array blockwise, and neighbours in it reveal the repeats.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.expressions import named
-from ledgersift.llm.arrays import Ragged, between, merge_intervals, ranges, run_heads
+from ledgersift.llm.arrays import Ragged, between, merge_intervals, ranges, run_bounds, run_heads
 from ledgersift.llm.corpus import KEY, KEY_SCHEMA, KEYED, TEXT_BYTES, attach, total_bytes
 from ledgersift.llm.scratch import Scratch
 from ledgersift.llm.sieve import Records, repeated_records
+from ledgersift.llm.stretches import Stretches
 from ledgersift.llm.suffix_array import repeated_starts
-from ledgersift.llm.tasks import MEGABYTE, bucket_count, map_buckets
-from ledgersift.llm.words import FIRST_BASE, GOLDEN, scramble
-from ledgersift.operators.joins import broadcast_if_few, skew_join
-from ledgersift.operators.lineage import materialize
+from ledgersift.llm.tasks import MEGABYTE, bucket_count, map_blocks, map_buckets
+from ledgersift.llm.words import scramble
+from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
+from ledgersift.operators.lineage import keep_and_measure, materialize
 
 # The lengths of anchors at each level, as shares of the length of a repeat.
 ANCHOR_SHARES = (0.32, 0.92, 1.0)
 SHARD_BYTES = 4 * MEGABYTE
-# An anchor is crowded if its distinct stretches exceed both this and an average shard.
+# An anchor is crowded if its pieces exceed both this and an average shard.
 MIN_CROWD_BYTES = MEGABYTE // 4
-# No stretch crosses a page of this many strings, not even in a long run of one character.
-PAGE_STRINGS = 2048
-SLAB_BYTES = 1 << 17
 
 STRETCH = ["anchor", "digest"]
+# A piece lies at an ``offset`` in its stretch and goes to the shard of its ``key``.
+PIECE_SCHEMA = "anchor long, digest long, offset int, size int, key long, copies long, text binary"
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
 
@@ -58,15 +54,15 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200) -> DataFrame:
 
 
 def strip_repeated_bytes(docs: DataFrame, min_length: int = 200) -> DataFrame:
-    """Return the documents with all their columns, and ``remove_repeated_bytes`` applied to ``text``.
+    """Apply ``remove_repeated_bytes`` to the ``text`` of documents, and keep all their columns.
 
     A character that loses some of its bytes goes as a whole, and ``n_chars`` is kept up to date.
-    Rows without a repeat, null texts included, stay as they are; those with nothing else are dropped.
+    Rows without a repeat, null texts too, stay as they are; those with nothing else are dropped.
     """
     marked, spans = attach(docs, repeated_spans(docs, min_length), "left")
     kept = _cut(spans, whole_characters=True)["kept"].cast("string")
     changes = {"text": kept} | ({"n_chars": F.length(kept)} if "n_chars" in docs.columns else {})
-    is_covered = (spans["starts"] == F.array(F.lit(0))) & (spans["ends"][0] == F.octet_length("text"))
+    is_covered = spans["ends"][0] - spans["starts"][0] == F.octet_length("text")
     return (
         marked.where(spans.isNull() | ~is_covered)
         .withColumns({name: F.nvl2(spans, new, F.col(name)) for name, new in changes.items()})
@@ -78,85 +74,116 @@ def repeated_spans(docs: DataFrame, min_length: int) -> DataFrame:
     """List the ``starts`` and ``ends`` of the maximal repeated ranges, by key of their document."""
     if min_length < 2:
         raise ValueError("a repeat must be at least two bytes long")
-    anchor_lengths = sorted({max(1, round(share * min_length)) for share in ANCHOR_SHARES})
+    shortest, *longer = sorted({max(1, round(share * min_length)) for share in ANCHOR_SHARES})
+    texts = docs.selectExpr(*KEYED, f"{TEXT_BYTES} AS text")
     with Scratch(docs.sparkSession) as scratch:
-        texts = docs.selectExpr(*KEYED, f"{TEXT_BYTES} AS text")
-        return materialize(_search(texts, min_length, anchor_lengths, scratch))
+        places = scratch.table(_suspect_places(texts, min_length, shortest))
+        pieces, n_bytes = keep_and_measure(
+            _distinct_stretches(texts, places), "coalesce(sum(size), 0)", scratch.table
+        )
+        n_shards = bucket_count(docs.sparkSession, n_bytes, SHARD_BYTES)
+        limit = max(MIN_CROWD_BYTES, n_bytes // n_shards)
+        pieces = _split_crowds(pieces, min_length, longer, limit, scratch)
+        settled = pieces.where("key IS NULL").selectExpr(*STRETCH, "offset", "offset + size")
+        found = _sort_shards(pieces.where("key IS NOT NULL"), min_length).union(settled).dropna()
+        spans = skew_join(places, scratch.table(found), STRETCH)
+        spans = spans.selectExpr(*KEY, "start + low AS start", "start + high AS end")
+        return materialize(_merged(spans.distinct()))
+
+
+def _suspect_places(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """Locate every stretch whose anchor occurs again, in another stretch or in itself."""
+
+    def records(block: pa.RecordBatch) -> Records:
+        stretches = Stretches(Ragged.of_binary(block["text"]), length, anchor_length)
+        each = np.repeat(np.arange(len(stretches.sizes)), 1 + stretches.echoes)
+        return {
+            "fingerprint": stretches.anchors[each],
+            "route": scramble(stretches.anchors[each]),
+            "digest": stretches.digests[each],
+            "start": stretches.starts[each],
+            "size": stretches.sizes[each],
+            "is_echo": (~run_heads(each)).astype(np.int8),
+            **{name: block[name].to_numpy()[stretches.owners[each]] for name in KEY},
+        }
 
+    found = repeated_records(
+        texts,
+        records,
+        f"digest bigint, {KEY_SCHEMA}, start int, size int, is_echo tinyint",
+        expected_records=2 * total_bytes(texts) / (length - anchor_length + 2),
+        block_bytes=MEGABYTE,
+    )
+    return found.where("is_echo = 0").drop("is_echo").withColumnRenamed("fingerprint", "anchor")
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Merge each document's spans: a new range opens where a span starts beyond all before it."""
-    before = """PARTITION BY id_key, text_key ORDER BY start
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    return (
-        spans.selectExpr("*", f"max(end) OVER ({before}) AS reach")
+
+def _distinct_stretches(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Count the ``copies`` of each stretch and cut its ``text`` out of the first of them."""
+    distinct = places.groupBy(*STRETCH).agg(
+        *named(copies="count(*)", place="min(struct(id_key, text_key, start, size))")
+    )
+    wanted = (
+        distinct.select(*STRETCH, "copies", "place.*")
         .groupBy(*KEY)
-        .agg(
-            *named(
-                starts="sort_array(collect_list(IF(start <= reach, NULL, start)))",
-                ends="sort_array(collect_list(IF(start > reach, reach, NULL)) || array(max(end)))",
-            )
-        )
+        .agg(*named(wanted="sort_array(collect_list(struct(start, size, anchor, digest, copies)))"))
+    )
+    piece = """struct(w.anchor, w.digest, 0 AS offset, w.size, w.anchor AS key, w.copies,
+        substr(bytes, w.start + 1, w.size) AS text)"""
+    return skew_join(texts, wanted, KEY).selectExpr(
+        f"inline(flatten(transform(array(text), bytes -> transform(wanted, w -> {piece}))))"
     )
 
 
-def _search(
-    texts: DataFrame, length: int, anchor_lengths: Sequence[int], scratch: Scratch
+def _split_crowds(
+    pieces: DataFrame, length: int, anchor_lengths: list[int], limit: int, scratch: Scratch
 ) -> DataFrame:
-    """Find the ``repeated_spans`` of keyed texts, with the first of the ``anchor_lengths``."""
-    anchor_length, *longer_anchors = anchor_lengths
-    places = scratch.table(
-        repeated_records(
-            texts,
-            lambda block: _stretch_records(block, length, anchor_length),
-            f"digest bigint, {KEY_SCHEMA}, start int, size int, is_echo tinyint",
-            expected_records=2 * total_bytes(texts) / (length - anchor_length + 2),
-            block_bytes=MEGABYTE,
-        )
-        .where("is_echo = 0")
-        .selectExpr("fingerprint AS anchor", "digest", *KEY, "start", "size")
-    )
-    stretches = scratch.table(_distinct_stretches(texts, places))
-    n_bytes = stretches.selectExpr("coalesce(sum(size), 0)").first()[0]
-    n_shards = bucket_count(texts.sparkSession, n_bytes, SHARD_BYTES)
-    crowded = scratch.table(
-        stretches.groupBy("anchor")
-        .agg(*named(size="sum(size)"))
-        .where(f"size > {max(MIN_CROWD_BYTES, n_bytes // n_shards)}")
-        .select("anchor")
+    """Cut pieces with ever longer anchors until no key has more than about ``limit`` bytes."""
+    loads = pieces.where("key IS NOT NULL").groupBy("key").agg(*named(load="sum(size)"))
+    crowded, n_crowded = keep_and_measure(loads.where(f"load > {limit}"), keep=scratch.table)
+    if not n_crowded:
+        return pieces
+    crowded = broadcast_if_few(crowded, n_crowded)
+    calm, crowd = pieces.join(crowded, "key", "left_anti"), pieces.join(crowded, "key")
+    if not anchor_lengths:
+        # The key is now the hash of a whole string, so any large share of its pieces may meet.
+        salt = f"pmod(hash(monotonically_increasing_id()), greatest(load div {SHARD_BYTES}, 1))"
+        return union_all([calm, crowd.withColumn("key", F.expr(f"xxhash64(key, {salt})"))])
+    anchor_length, *longer = anchor_lengths
+    finer = map_blocks(
+        crowd, lambda block: _split(block, length, anchor_length), PIECE_SCHEMA, MEGABYTE // 2
     )
+    return union_all([calm, _split_crowds(scratch.table(finer), length, longer, limit, scratch)])
 
-    if longer_anchors and (n_crowded := crowded.count()):
-        crowded = broadcast_if_few(crowded, n_crowded)
-        crowd = stretches.join(crowded, "anchor", "left_semi").selectExpr(
-            "anchor AS id_key",
-            "digest AS text_key",
-            "explode(array_repeat(text, int(least(copies, 2)))) AS text",
-        )
-        found = _search(scratch.table(crowd), length, longer_anchors, scratch)
-        found = found.selectExpr(*KEY, "inline(arrays_zip(starts, ends))")
-        calm = stretches.join(crowded, "anchor", "left_anti")
-        found = _sort_shards(calm, length, n_shards).union(found)
-    else:
-        found = _sort_shards(stretches, length, n_shards)
-    spans = skew_join(places, scratch.table(found), STRETCH)
-    return _merged(spans.selectExpr(*KEY, "start + low AS start", "start + high AS end").distinct())
 
+def _split(block: pa.RecordBatch, length: int, anchor_length: int) -> dict:
+    """Cut a block of pieces into finer ones, and pass each distinct one on only once.
 
-def _distinct_stretches(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Count the ``copies`` of each stretch and cut its ``text`` out of any one of them."""
-    any_place = {name: f"first({name})" for name in [*KEY, "start", "size"]}
-    distinct = places.groupBy(*STRETCH).agg(*named(copies="count(*)", **any_place))
-    wanted = distinct.groupBy(*KEY).agg(
-        *named(wanted="collect_list(struct(start, size, anchor, digest, copies))")
-    )
-    return skew_join(texts, wanted, KEY).selectExpr(
-        """inline(flatten(transform(array(text), bytes -> transform(sort_array(wanted), w -> struct(
-            w.anchor, w.digest, w.copies, w.size, substr(bytes, w.start + 1, w.size) AS text)))))"""
-    )
+    Pieces with a copy are *settled*: their runs become rows without key or text. One of them still
+    goes on for the sake of other pieces, but no longer belongs to any stretch.
+    """
+    texts = Ragged.of_binary(block["text"])
+    finer = Stretches(texts, length, anchor_length)
+    _, distinct, kinds = np.unique(finer.digests, return_index=True, return_inverse=True)
+    copies = np.bincount(kinds, block["copies"].to_numpy()[finer.owners]).astype(np.int64)
+    is_settled = copies[kinds] > 1
+    bounds = run_bounds(2 * finer.owners + is_settled)
+    first, last = (ends[is_settled[bounds[:-1]]] for ends in (bounds[:-1], bounds[1:] - 1))
+    run_sizes = finer.starts[last] + finer.sizes[last] - finer.starts[first]
+
+    rows, blanks = np.concatenate([distinct, first]), [None] * len(first)
+    owners = pa.array(finer.owners[rows], mask=np.append(copies > 1, np.zeros(len(first), bool)))
+    edges = zip(finer.owners[distinct], finer.starts[distinct], finer.sizes[distinct])
+    return {
+        **{name: block[name].take(owners) for name in STRETCH},
+        "offset": block["offset"].to_numpy()[finer.owners[rows]] + finer.starts[rows],
+        "size": np.concatenate([finer.sizes[distinct], run_sizes]),
+        "key": finer.anchors[distinct].view(np.int64).tolist() + blanks,
+        "copies": copies.tolist() + blanks,
+        "text": [texts[owner][start:][:size].tobytes() for owner, start, size in edges] + blanks,
+    }
 
 
-def _sort_shards(stretches: DataFrame, length: int, n_shards: int) -> DataFrame:
+def _sort_shards(pieces: DataFrame, length: int) -> DataFrame:
     """Return the spans from ``low`` to ``high`` that the repeats cover within each stretch."""
 
     def sort_shard(shard: pa.RecordBatch) -> dict:
@@ -167,67 +194,30 @@ def _sort_shards(stretches: DataFrame, length: int, n_shards: int) -> DataFrame:
         repeated[suffixes] |= np.repeat(shard["copies"].to_numpy() > 1, n_strings)
         low, past = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
         owners = np.searchsorted(texts.offsets, low, "right") - 1
-        return {
-            **{name: shard[name].take(owners) for name in STRETCH},
-            "low": low - texts.offsets[owners],
-            "high": past - 1 + length - texts.offsets[owners],
-        }
+        shifts = shard["offset"].to_numpy()[owners] - texts.offsets[owners]
+        spans = {"low": low + shifts, "high": past - 1 + length + shifts}
+        return {name: shard[name].take(owners) for name in STRETCH} | spans
 
-    sharded = stretches.selectExpr("*", f"pmod(xxhash64(anchor), {n_shards}) AS bucket")
+    n_bytes = pieces.selectExpr("coalesce(sum(size), 0)").first()[0]
+    n_shards = bucket_count(pieces.sparkSession, n_bytes, SHARD_BYTES)
+    sharded = pieces.selectExpr("*", f"pmod(xxhash64(key), {n_shards}) AS bucket")
     return map_buckets(sharded, sort_shard, "anchor bigint, digest bigint, low int, high int")
 
 
-def _stretch_records(block: pa.RecordBatch, length: int, anchor_length: int) -> Records:
-    """Cut texts into stretches, each with its anchor as the fingerprint and a hash of its bytes.
-
-    A stretch that holds its anchor twice may repeat itself. It gets a second record, an echo,
-    so that its anchor counts as repeated.
-    """
-    texts = Ragged.of_binary(block["text"])
-    anchors, at_front = _anchors(texts.values, length, anchor_length)
-    n_strings = np.maximum(texts.lengths - length + 1, 0)
-    n_pages = -(-n_strings // PAGE_STRINGS)
-    opens = run_heads(anchors)
-    echoes = at_front & ~np.roll(opens, -1)
-    opens[np.repeat(texts.offsets[:-1], n_pages) + PAGE_STRINGS * ranges(0, n_pages)] = True
-    starts = np.flatnonzero(opens)
-    owners = np.searchsorted(texts.offsets, starts, "right") - 1
-    ends = np.minimum(np.append(starts, len(anchors))[1:] + length - 1, texts.offsets[owners + 1])
-    n_records = (ends - starts >= length) * (1 + np.logical_or.reduceat(echoes, starts))
-    starts, ends, owners = (np.repeat(values, n_records) for values in (starts, ends, owners))
-    data = memoryview(texts.values)
-    digests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-    return {
-        "fingerprint": anchors[starts],
-        "route": scramble(anchors[starts]),
-        "digest": np.array(digests, np.uint64).view(np.int64),
-        "start": (starts - texts.offsets[owners]).astype(np.int32),
-        "size": (ends - starts).astype(np.int32),
-        "is_echo": (~run_heads(starts)).astype(np.int8),
-        **{name: block[name].to_numpy()[owners] for name in KEY},
-    }
-
-
-def _anchors(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the anchor of the string at each position, and whether the string starts with it."""
-    n_strings = max(len(data) - length + 1, 0)
-    n_choices = length - anchor_length + 1
-    anchors, at_front = np.zeros(n_strings, np.uint64), np.zeros(n_strings, bool)
-    for start in range(0, n_strings, SLAB_BYTES):
-        hashes = data[start : start + SLAB_BYTES + length].astype(np.uint64) * GOLDEN
-        for shift in _doubling_shifts(anchor_length):
-            hashes = (hashes ^ (hashes >> 29))[:-shift] * FIRST_BASE + hashes[shift:]
-        least = hashes
-        for shift in _doubling_shifts(n_choices):
-            least = np.minimum(least[:-shift], least[shift:])
-        anchors[start : start + len(least)] = least
-        at_front[start : start + len(least)] = least == hashes[: len(least)]
-    return anchors, at_front
-
-
-def _doubling_shifts(width: int) -> list[int]:
-    """Return the shifts by which windows of one item, joined in pairs, grow to ``width``."""
-    return [min(1 << step, width - (1 << step)) for step in range((width - 1).bit_length())]
+def _merged(spans: DataFrame) -> DataFrame:
+    """Merge each document's spans: a new range opens where a span starts beyond all before it."""
+    before = """PARTITION BY id_key, text_key ORDER BY start
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    return (
+        spans.selectExpr("*", f"max(end) OVER ({before}) AS reach")
+        .groupBy(*KEY)
+        .agg(
+            *named(
+                starts="sort_array(collect_list(IF(start <= reach, NULL, start)))",
+                ends="sort_array(collect_list(IF(start > reach, reach, NULL)) || array(max(end)))",
+            )
+        )
+    )
 
 
 def _cut(spans: Column, whole_characters: bool) -> Column:

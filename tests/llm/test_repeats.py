@@ -38,9 +38,10 @@ def test_only_later_occurrences_of_a_window_are_removed(spark, window):
 
 
 def test_windows_under_repeated_and_missing_ids(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "a b"), (2, "a b"), (None, "a b c"), (3, "x y 1"), (3, "x y 2")]
+    rows = [(1, "a b"), (2, "a b")] * 2 + [(None, "a b c"), (3, "x y 1"), (3, "x y 2")]
     found = remove_repeated_windows(documents(spark, rows), window=2)
-    assert bag(found, "doc_id", "n_removed") == {(1, 0): 2, (2, 2): 2, (None, 2): 1, (3, 0): 1, (3, 2): 1}
+    wanted = {(1, 0): 2, (2, 2): 2, (None, 2): 1, (3, 0): 1, (3, 2): 1}
+    assert bag(found, "doc_id", "n_removed") == wanted
 
 
 def test_windows_of_the_sample(spark, sample_dir, sample_texts):
@@ -89,14 +90,16 @@ def test_all_occurrences_of_two_hundred_bytes_are_removed(spark):
     assert_removes_bytes_exactly(spark, texts, 200)
 
 
-def test_crowded_anchors_are_split_without_changing_the_result(spark, monkeypatch):
-    searches, search = [], repeated_bytes._search
-    monkeypatch.setattr(repeated_bytes, "_search", lambda *a: searches.append(a) or search(*a))
+@pytest.mark.parametrize("n_shards", [200, 2_000])
+def test_crowded_anchors_are_split_without_changing_the_result(spark, monkeypatch, n_shards):
+    levels, split = [], repeated_bytes._split_crowds
+    monkeypatch.setattr(repeated_bytes, "_split_crowds", lambda *a: levels.append(a) or split(*a))
     monkeypatch.setattr(repeated_bytes, "MIN_CROWD_BYTES", 0)
-    monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", 100)
+    monkeypatch.setattr(repeated_bytes, "bucket_count", lambda *sizes: n_shards)
+    monkeypatch.setattr(repeated_bytes, "MEGABYTE", 4_000)
     texts = ["".join(random.Random(n // 2 + n).choices("ab", [9, 1], k=90)) for n in range(60)]
     assert_removes_bytes_exactly(spark, texts + texts[:9], 25)
-    assert len(searches) == 3
+    assert len(levels) == 3
 
 
 def test_stripping_keeps_columns_and_whole_characters(spark):
@@ -111,8 +114,9 @@ def test_stripping_keeps_columns_and_whole_characters(spark):
 
 
 def test_bytes_of_the_sample(spark, sample_dir, sample_texts):
-    wanted = zip(sample_texts.items(), brute_force.repeated_bytes(sample_texts.values()))
+    sizes = [len(text.encode()) for text in sample_texts.values()]
+    wanted = zip(sample_texts, sizes, brute_force.repeated_bytes(sample_texts.values()))
     assert bag(queries.repeated_bytes(spark, sample_dir)) == Counter(
-        (doc_id, (size := len(text.encode())), size - len(kept), len(spans), brute_force.sha256(kept))
-        for (doc_id, text), (spans, kept) in wanted
+        (doc_id, size, size - len(kept), len(spans), brute_force.sha256(kept))
+        for doc_id, size, (spans, kept) in wanted
     )

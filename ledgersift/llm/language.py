@@ -35,6 +35,7 @@ class LanguageIdentifier:
         """Train on at most ``max_windows`` windows, from all over the texts that have a ``lang``.
 
         Each language gets an equal share of the sample, or all its windows if those are fewer.
+        Copies of a text add nothing, and null or empty texts teach nothing.
         """
         sample = _sample_windows(docs, max_windows)
         languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -85,6 +86,7 @@ def _sample_windows(docs: DataFrame, max_windows: int) -> pa.Table:
         .selectExpr("*", "pmod(xxhash64(seed, start), 1L << 53) / (1L << 53) * n_windows AS draw")
         .where(f"draw * {n_languages} < {max_windows}")
         .selectExpr("draw", "lang", f"substr(text, start, {WINDOW_BYTES}) AS window")
+        .distinct()
         .orderBy("draw", "lang", "window")
         .limit(max_windows)
         .toArrow()

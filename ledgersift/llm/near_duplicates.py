@@ -206,12 +206,15 @@ def _with_full_sets(
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
-    """Split each cluster into tiles in two independent ways, so that its tiles interlock."""
+    """Split each cluster into tiles in two independent ways, so that its tiles interlock.
+
+    The tiles of a cluster are numbered consecutively, which sends them to different tasks.
+    """
     splits = members.groupBy("cluster").agg(*named(n_splits=f"ceil(sum({TILE_SHARE}))"))
     return skew_join(members, splits, ["cluster"]).selectExpr(
         "node",
-        """explode(transform(sequence(1, least(n_splits, 2)),
-            way -> xxhash64(cluster, way, pmod(xxhash64(node, way), n_splits)))) AS bucket""",
+        """explode(transform(sequence(1, least(n_splits, 2)), way ->
+            xxhash64(cluster) div 2 + 2 * pmod(xxhash64(node, way), n_splits) + way)) AS bucket""",
     )
 
 
@@ -240,11 +243,16 @@ def _remaining_tiles(members: DataFrame, candidates: DataFrame, scratch: Scratch
     splits = visits.groupBy("family", "host").agg(*named(n_splits=f"ceil(sum({TILE_SHARE}))"))
     opposite = splits.selectExpr("host AS family", "family AS host", "n_splits AS n_host_splits")
     grids = splits.join(opposite, ["family", "host"])
-    own = "array(family, pmod(xxhash64(node), n_splits))"
-    return skew_join(visits, grids, ["family", "host"]).selectExpr(
-        "node",
-        f"""explode(transform(sequence(0, n_host_splits - 1),
-            split -> xxhash64(sort_array(array({own}, array(host, split)))))) AS bucket""",
+    # Both sides must arrive at the same number, and a grid's numbers are consecutive.
+    first_tile = "xxhash64(least(family, host), greatest(family, host)) div 2"
+    place = """CASE WHEN family < host THEN own * n_host_splits + other
+        WHEN family > host THEN other * n_splits + own
+        ELSE greatest(own, other) * (greatest(own, other) + 1) div 2 + least(own, other) END"""
+    return (
+        skew_join(visits, grids, ["family", "host"])
+        .selectExpr("*", "pmod(xxhash64(node), n_splits) AS own")
+        .selectExpr("*", "explode(sequence(0, n_host_splits - 1)) AS other")
+        .selectExpr("node", f"{first_tile} + {place} AS bucket")
     )
 
 

@@ -257,9 +257,13 @@ def _remaining_tiles(members: DataFrame, candidates: DataFrame, scratch: Scratch
 
 
 def _connect(
-    labels: DataFrame, tiles: DataFrame, members: DataFrame, similarity: Similarity, scratch: Scratch
+    labels: DataFrame,
+    tiles: DataFrame,
+    members: DataFrame,
+    similarity: Similarity,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Search the ``tiles`` and return each node's ``label`` with the new links taken into account."""
+    """Search the ``tiles``, and return each node's ``label`` once the new links are added."""
     sets = members.select("node", "signature", "shingles").join(labels, "node")
     meetings = skew_join(tiles, sets, ["node"]).drop("node")
     links = scratch.table(map_buckets(meetings, similarity.spanning_links, "src long, dst long"))

@@ -26,7 +26,8 @@ POOL_BYTES = 12 * MEGABYTE
 RUN_CHARACTERS = 512
 
 PIECE_SCHEMA = """
-    doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"""
+    doc_id long, start long, length long, doc_tokens long, ids binary,
+    sequence_id long, offset long"""
 
 
 def pack_documents(
@@ -34,9 +35,9 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize each row, append ``end_id``, and place its ids in sequences of at most ``capacity``.
 
-    A document is cut only if it is longer than a sequence: into full ones and a rest. Returns one
-    row per piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens``, its ``ids`` as
-    little-endian unsigned 32-bit numbers, and its ``offset`` in the sequence ``sequence_id``.
+    A document is cut only if it is longer than a sequence. Returns one row per piece: ``doc_id``,
+    its ``start`` and ``length`` among the ``doc_tokens``, its ``ids`` as little-endian unsigned
+    32-bit numbers, and its ``offset`` in the sequence ``sequence_id``.
 
     Each task packs its own documents, so nothing is shuffled and sequence ids have gaps. A null or
     empty text is just the end id. Ids may be null, a repeated row is packed again, pieces of equal
@@ -65,11 +66,13 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     ``piece_lengths`` tells where documents change. A length that is a power of two is not padded.
     """
     sequences = pieces.groupBy("sequence_id").agg(
-        *named(n_tokens="sum(length)", parts="sort_array(collect_list(struct(offset, length, ids)))")
+        *named(
+            n_tokens="sum(length)", parts="sort_array(collect_list(struct(offset, length, ids)))"
+        )
     )
     ids = F.expr("aggregate(parts.ids, X'', (joined, part) -> concat(joined, part))")
-    n_bytes = F.expr(f"int({TOKEN_ID.itemsize} * IF(bit_count(n_tokens) = 1, n_tokens, {capacity}))")
-    padded = F.rpad(ids, n_bytes, F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
+    n_ids = F.expr(f"int(IF(bit_count(n_tokens) = 1, n_tokens, {capacity}))")
+    padded = F.rpad(ids, TOKEN_ID.itemsize * n_ids, F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
     return sequences.select(
         "sequence_id", "n_tokens", *named(piece_lengths="parts.length"), padded.alias("ids")
     )
@@ -108,13 +111,27 @@ def _encode_joined(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: list[s
     return Ragged(ids, np.searchsorted(np.cumsum(token_bytes[ids]), cuts, "right")).to_binary()
 
 
+def _cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the document, start and length of each piece.
+
+    A long document becomes full sequences, a rest of whole eighths of one, and a short end. Those
+    ends are the small change with which differencing evens out the windows.
+    """
+    n_pieces, grain = sizes // capacity + 2, max(capacity // 8, 1)
+    owners = np.repeat(np.arange(len(sizes)), n_pieces)
+    last_cuts = np.where(sizes > capacity, sizes - sizes % capacity % grain, sizes)
+    starts = np.minimum(capacity * ranges(0, n_pieces), last_cuts[owners])
+    ends = np.roll(starts, -1)
+    ends[np.cumsum(n_pieces) - 1] = sizes
+    filled = starts < ends
+    return owners[filled], starts[filled], (ends - starts)[filled]
+
+
 def _place_pieces(
     doc_ids: pa.Array, documents: Ragged, capacity: int, first_sequence: int
 ) -> pa.RecordBatch:
     """Cut the documents, balance the pieces that are not full, and list all in sequence order."""
-    n_pieces = -(-documents.lengths // capacity)
-    owners, starts = np.repeat(np.arange(len(documents)), n_pieces), capacity * ranges(0, n_pieces)
-    lengths = np.minimum(documents.lengths[owners] - starts, capacity)
+    owners, starts, lengths = _cut(documents.lengths, capacity)
     full, rests = np.flatnonzero(lengths == capacity), np.flatnonzero(lengths < capacity)
     windows = [rests[items] for _, items in fit_windows(lengths[rests].tolist(), capacity)]
     order = np.concatenate([full, *windows])

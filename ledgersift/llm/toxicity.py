@@ -1,5 +1,6 @@
 """Scores texts for toxicity with a convolutional network over hashed word embeddings."""
 
+from collections.abc import Iterator
 from typing import Self
 
 import numpy as np
@@ -58,20 +59,12 @@ class ToxicityModel:
         ``max_bytes`` in all. Labels with a null are ignored, and where labels of one document or
         text disagree, toxic wins. Without examples of both kinds every text scores 0.5.
         """
-        sample = _sample(docs, _verdicts(labels), max_per_class, max_bytes)
-        classes = sample["toxic"].to_numpy()
-        embedding = np.zeros((EMBEDDING_ROWS, DIMENSION), np.float32)
-        network = ConvNet(embedding, FILTER_WIDTHS, FILTERS_PER_WIDTH, n_classes=2, n_peaks=N_PEAKS)
-        if len(np.unique(classes)) == 2:
-            parts = [_features(block["text"]) for block in blocks(sample.to_batches(), MEGABYTE)]
-            texts = Ragged.of_lengths(
-                np.concatenate([part.values for part in parts]),
-                np.concatenate([part.lengths for part in parts]),
-            )
-            rows, chances = np.arange(1, EMBEDDING_ROWS), _marker_chances(texts, classes)
-            embedding[rows, (rows - 1) // ROWS_PER_HASH] = chances[rows]
-            _add_collisions(texts, np.flatnonzero(chances > 0.5))
-            network.fit(texts, classes, n_steps=300, batch_size=32, rate=0.02, embedding_rate=0.1)
+        with Scratch(docs.sparkSession) as scratch:
+            sample = _sample(docs, _verdicts(labels), max_per_class, max_bytes, scratch)
+            trained = sample.coalesce(1).mapInArrow(_train, "name string, weights binary").toArrow()
+        network = _new_network()
+        for name, weights in zip(trained["name"].to_pylist(), trained["weights"]):
+            network.weights[name].flat = np.frombuffer(weights.as_buffer(), np.float32)
         return cls(network)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -131,24 +124,52 @@ def _verdicts(labels: DataFrame) -> DataFrame:
     return usable.groupBy("doc_id").agg(*named(toxic="int(max(toxic))"))
 
 
-def _sample(docs: DataFrame, verdicts: DataFrame, max_per_class: int, max_bytes: int) -> pa.Table:
-    """Draw ids by their hashes, then take their texts in hash order for as long as they fit."""
+def _sample(
+    docs: DataFrame, verdicts: DataFrame, max_per_class: int, max_bytes: int, scratch: Scratch
+) -> DataFrame:
+    """Draw ids by their hashes, then take one text of each in hash order while they fit."""
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
     clean, toxic = (
         present.where(f"toxic = {kind}").orderBy(F.xxhash64("doc_id")).limit(max_per_class)
         for kind in (0, 1)
     )
-    with Scratch(docs.sparkSession) as scratch:
-        drawn = scratch.table(
-            docs.selectExpr("doc_id", f"{VALID_TEXT} AS text")
-            .join(F.broadcast(clean.union(toxic)), "doc_id")
-            .groupBy("text")
-            .agg(*named(toxic="max(toxic)"))
-            .selectExpr("*", "xxhash64(text) AS draw", "octet_length(text) AS n_bytes")
-        ).where(f"n_bytes <= {max_bytes}")
-        running = drawn.selectExpr("draw", "sum(n_bytes) OVER (ORDER BY draw) AS n_bytes")
-        fitting = F.broadcast(running.where(f"n_bytes <= {max_bytes}"))
-        return drawn.join(fitting, "draw", "left_semi").toArrow().sort_by("draw")
+    drawn = scratch.table(
+        docs.selectExpr("doc_id", f"{VALID_TEXT} AS text")
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(*named(text="max(text)"))
+        .groupBy("text")
+        .agg(*named(toxic="max(toxic)"))
+        .selectExpr("*", "xxhash64(text) AS draw", "octet_length(text) AS n_bytes")
+    ).where(f"n_bytes <= {max_bytes}")
+    running = drawn.selectExpr("draw", "sum(n_bytes) OVER (ORDER BY draw) AS n_bytes")
+    return drawn.join(F.broadcast(running.where(f"n_bytes <= {max_bytes}")), "draw", "left_semi")
+
+
+def _new_network() -> ConvNet:
+    embedding = np.zeros((EMBEDDING_ROWS, DIMENSION), np.float32)
+    return ConvNet(embedding, FILTER_WIDTHS, FILTERS_PER_WIDTH, n_classes=2, n_peaks=N_PEAKS)
+
+
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit a network to the bounded sample, in one task, and yield its weights by name."""
+    batches = list(batches)
+    if len({kind for batch in batches for kind in batch["toxic"].to_pylist()}) < 2:
+        return
+    sample = pa.concat_batches(batches).sort_by("draw")
+    parts = [_features(block["text"]) for block in blocks([sample], MEGABYTE)]
+    texts = Ragged.of_lengths(
+        np.concatenate([part.values for part in parts]),
+        np.concatenate([part.lengths for part in parts]),
+    )
+    network, classes = _new_network(), sample["toxic"].to_numpy()
+    del batches, sample, parts
+    rows, chances = np.arange(1, EMBEDDING_ROWS), _marker_chances(texts, classes)
+    network.weights["embedding"][rows, (rows - 1) // ROWS_PER_HASH] = chances[rows]
+    _add_collisions(texts, np.flatnonzero(chances > 0.5))
+    network.fit(texts, classes, n_steps=300, batch_size=32, rate=0.02, embedding_rate=0.1)
+    for name, weights in network.weights.items():
+        yield pa.record_batch({"name": [name], "weights": [weights.tobytes()]})
 
 
 def _features(texts: pa.Array) -> Ragged:

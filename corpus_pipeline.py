@@ -42,7 +42,8 @@ def filter_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and return their pieces, placed in sequences of 1,024 tokens."""
-    return pack_documents(docs, load_tokenizer(PACKING_TOKENIZER))
+    pieces = pack_documents(docs, load_tokenizer(PACKING_TOKENIZER))
+    return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 STAGES = [

@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.graph import communities, flows, relays, returns, rings, similarity, trails
+from ledgersift.graph import (
+    communities,
+    flows,
+    parties,
+    relays,
+    returns,
+    rings,
+    scatter_gather,
+    similarity,
+    trails,
+)
+from ledgersift.operators.joins import skew_join
 from ledgersift.rules.queries import all_flags
 from ledgersift.rules.scoring import risk_scores
 from ledgersift.session import fresh_folder
@@ -84,5 +95,31 @@ def flow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.flow_communities(read_transfers(spark, data_dir), _hops(spark, data_dir))
 
 
+def scatter_gather_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find funds that one address spreads over several go-betweens and another collects again."""
+    return scatter_gather.scatter_gather_flows(_hops(spark, data_dir))
+
+
+def linked_account_screening(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Screen linked accounts as one customer, to expose patterns spread over several of them."""
+    output_dir = output_dir or fresh_folder(spark, "parties")
+    transfers = read_transfers(spark, data_dir)
+    members = publish(parties.party_members(transfers), f"{output_dir}/members")
+    alerts = publish(parties.party_alerts(transfers, members), f"{output_dir}/alerts")
+    scores = publish(risk_scores(alerts), f"{output_dir}/risk_scores")
+    return skew_join(alerts, scores, ["user_id"]).selectExpr(
+        "user_id AS party_id",
+        "rule",
+        "severity",
+        "detail",
+        "evidence",
+        "n_accounts",
+        "risk_score AS party_score",
+        "only_jointly",
+    )
+
+
 def _hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chain_hops")

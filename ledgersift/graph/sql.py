@@ -1,6 +1,14 @@
 """The network analyses as plain DuckDB SQL, which the tests compare with the Spark jobs."""
 
-from ledgersift.rules.sql import ADDRESS_FAN_IN, ADDRESS_PAYERS, PAYMENTS, RISK_SCORES
+from ledgersift.rules.sql import (
+    ADDRESS_FAN_IN,
+    ADDRESS_PAYERS,
+    ALL_FLAGS,
+    PAYMENTS,
+    POINTS,
+    RISK_SCORES,
+    alerts_of,
+)
 
 _HOPS = "SELECT DISTINCT * FROM chain_hops WHERE from_address != to_address AND amount_usd > 0"
 
@@ -136,3 +144,39 @@ SELECT first_relay, n_relays::BIGINT AS n_relays, a.source_address, z.sink_addre
 FROM runs JOIN relays a ON a.address = first_relay JOIN relays z ON z.address = last_relay
 WHERE n_relays >= 3 AND z.sink_address NOT IN (SELECT address FROM relays)
 """
+
+SCATTER_GATHER_FLOWS = f"""
+WITH hops AS MATERIALIZED (SELECT * FROM ({_HOPS}) WHERE ts IS NOT NULL),
+legs AS (
+    SELECT DISTINCT a.from_address AS source_address, b.to_address AS collector_address,
+           a.to_address AS via, unnest([a, b]) AS hop, unnest([true, false]) AS is_first
+    FROM hops a JOIN hops b ON b.from_address = a.to_address AND b.to_address != a.from_address
+                           AND b.ts > a.ts AND b.ts <= a.ts + INTERVAL 24 HOURS
+    WHERE a.to_address IN (SELECT to_address FROM hops GROUP BY to_address
+                           HAVING count(DISTINCT from_address) < 5))
+SELECT source_address, collector_address, count(DISTINCT via) AS n_between,
+       sum(hop.amount_usd) FILTER (is_first) AS scattered_usd,
+       sum(hop.amount_usd) FILTER (NOT is_first) AS gathered_usd,
+       min(hop.ts) AS first_ts, max(hop.ts) AS last_ts
+FROM legs GROUP BY source_address, collector_address HAVING n_between >= 2
+"""
+
+_PARTY_TRANSFERS = """
+SELECT transfers.* REPLACE (coalesce(party_id, transfers.user_id) AS user_id)
+FROM transfers LEFT JOIN members ON members.user_id = transfers.user_id"""
+
+LINKED_ACCOUNT_SCREENING = f"""
+WITH RECURSIVE links AS MATERIALIZED (
+    SELECT unnest([user_a, user_b]) AS user_id, unnest([user_b, user_a]) AS peer
+    FROM ({LINKED_USER_PAIRS})),
+reach AS (SELECT user_id, user_id AS origin FROM links
+          UNION SELECT peer, origin FROM reach JOIN links USING (user_id)),
+members AS MATERIALIZED (SELECT user_id, min(origin) AS party_id FROM reach GROUP BY user_id),
+singly AS MATERIALIZED (SELECT party_id, rule FROM ({ALL_FLAGS}) JOIN members USING (user_id))
+SELECT party_id, rule, severity, detail, evidence, n_accounts,
+       (sum({POINTS}) OVER (PARTITION BY party_id))::BIGINT AS party_score,
+       NOT EXISTS (SELECT 1 FROM singly WHERE singly.party_id = joint.user_id
+                   AND singly.rule = joint.rule) AS only_jointly
+FROM ({alerts_of(_PARTY_TRANSFERS)}) joint
+JOIN (SELECT party_id, count(*) AS n_accounts FROM members GROUP BY party_id) ON party_id = user_id
+"""

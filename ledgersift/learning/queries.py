@@ -8,17 +8,18 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.learning import rule_weights, rulebook, triage
+from ledgersift.learning import candidates, rule_weights, rulebook, triage
 from ledgersift.learning.anomalies import AnomalyModel
 from ledgersift.learning.behaviour import behaviour_features, size_features
 from ledgersift.learning.evaluation import ranking_quality
 from ledgersift.learning.segments import PeerGroups
-from ledgersift.learning.storage import save_json
+from ledgersift.learning.storage import load_json, save_json
 from ledgersift.operators.lineage import materialize
+from ledgersift.reports.profiles import user_activity_profile
 from ledgersift.rules.queries import all_flags
 from ledgersift.rules.scoring import with_risk_score
 from ledgersift.session import fresh_folder
-from ledgersift.sources.tables import read_outside_alerts, read_table, read_transfers
+from ledgersift.sources.tables import publish, read_outside_alerts, read_table, read_transfers
 from ledgersift.tuning.backtest import verdicts
 
 log = logging.getLogger(__name__)
@@ -76,6 +77,22 @@ def learned_rule_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_weights.learned_rule_weights(all_flags(spark, data_dir), reviews)
 
 
+def candidate_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn up to five readable rules that catch confirmed users whom the six rules miss."""
+    output_dir = output_dir or fresh_folder(spark, "candidates")
+    profiles = user_activity_profile(read_transfers(spark, data_dir))
+    flagged = all_flags(spark, data_dir).select("user_id").distinct()
+    unflagged = profiles.join(flagged, "user_id", "left_anti")
+    users = materialize(triage.with_cohorts(unflagged, read_table(spark, data_dir, "case_reviews")))
+    learned = candidates.learn_rules(users.where("cohort = 'train'"))
+    save_json(spark, {"rules": learned}, f"{output_dir}/model")
+    rules = load_json(spark, f"{output_dir}/model")["rules"]
+
+    _report(spark, candidates.joint_quality(users.where("cohort = 'test'"), rules), output_dir)
+    matched = publish(candidates.matches(users, rules), f"{output_dir}/matches")
+    return candidates.rule_counts(matched)
+
+
 def alert_rulebook_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the three most relevant rulebook passages to each own and outside alert."""
     alerts = all_flags(spark, data_dir).unionByName(read_outside_alerts(spark, data_dir))

@@ -27,7 +27,18 @@ def examples(
     case_reviews: DataFrame,
     test_from: datetime.date = TEST_FROM,
 ) -> DataFrame:
-    """Give each user the model's ``INPUTS``, the ``risk_score``, a ``cohort`` and a ``label``.
+    """Give each user the model's ``INPUTS``, the ``risk_score``, a ``cohort`` and a ``label``."""
+    fired = {code: f"max(double(rule = '{code}'))" for code in RULE_CODES}
+    flagged = alerts.groupBy("user_id").agg(*named(**fired, risk_score=f"sum({WEIGHT})"))
+    users = behaviour_features(transactions).join(flagged, "user_id", "left")
+    users = with_cohorts(users.fillna(0, [*RULE_CODES, "risk_score"]), case_reviews, test_from)
+    return users.select("user_id", "cohort", "label", "risk_score", *INPUTS)
+
+
+def with_cohorts(
+    users: DataFrame, case_reviews: DataFrame, test_from: datetime.date = TEST_FROM
+) -> DataFrame:
+    """Add a ``cohort`` and a ``label`` to a table with one row per user.
 
     Users with a verdict before ``test_from`` are ``train``, labelled by those verdicts alone, so
     nothing later leaks into the model. Other users with a verdict are ``test``.
@@ -42,18 +53,10 @@ def examples(
             )
         )
     )
-    fired = {code: f"max(double(rule = '{code}'))" for code in RULE_CODES}
-    flagged = alerts.groupBy("user_id").agg(*named(**fired, risk_score=f"sum({WEIGHT})"))
     cohort = """CASE WHEN early IS NOT NULL THEN 'train'
         WHEN ever IS NOT NULL THEN 'test' ELSE 'unreviewed' END"""
-    return (
-        behaviour_features(transactions)
-        .join(flagged, "user_id", "left")
-        .fillna(0, [*RULE_CODES, "risk_score"])
-        .join(verdicts, "user_id", "left")
-        .select("*", *named(cohort=cohort, label="coalesce(early, ever)"))
-        .select("user_id", "cohort", "label", "risk_score", *INPUTS)
-    )
+    reviewed = users.join(verdicts, "user_id", "left")
+    return reviewed.select(*users.columns, *named(cohort=cohort, label="coalesce(early, ever)"))
 
 
 def fit(users: DataFrame) -> PipelineModel:

@@ -4,6 +4,8 @@ Each keeps its files in ``output_dir``, by default a new shared folder. Running
 the same folder replaces its output or resumes it.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators.joins import skew_join
@@ -15,6 +17,7 @@ from ledgersift.plans.incremental import BookingLoads
 from ledgersift.plans.ledger import Ledger
 from ledgersift.plans.register import AlertRegister
 from ledgersift.plans.rescreening import AlertBook
+from ledgersift.plans.retention import Retention
 from ledgersift.rules.queries import all_flags
 from ledgersift.rules.screening import ALERT_SCHEMA
 from ledgersift.session import concurrently, fresh_folder
@@ -119,3 +122,16 @@ def rescreen_corrections(
     ledger.apply_fixes(read_table(spark, data_dir, "transfer_fixes"))
     book.refresh()
     return book.outcomes(since=1)
+
+
+def ledger_retention(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.datetime = datetime.datetime(2026, 3, 30),
+) -> DataFrame:
+    """Archive old transactions that no alert or case rests on, and say where each one is now."""
+    retention = Retention(spark, output_dir or fresh_folder(spark, "retention"))
+    retention.start_from(read_transfers(spark, data_dir))
+    retention.retire(cutoff, read_table(spark, data_dir, "case_reviews"))
+    return retention.inventory()

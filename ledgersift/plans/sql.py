@@ -1,5 +1,6 @@
 """What the batch jobs leave behind, as plain DuckDB SQL that the tests compare with them."""
 
+from ledgersift.reports.sql import ALERT_TRANSACTIONS
 from ledgersift.rules.sql import ALL_FLAGS, POINTS, alerts_of, scoped_alerts
 from ledgersift.sources.sql import EXPORT_TRANSACTIONS_CSV, LATEST_VERSIONS
 
@@ -86,3 +87,12 @@ FROM ({_texts("SELECT DISTINCT * FROM transfers")}) b
 FULL JOIN ({_texts(APPLY_CORRECTIONS)}) a USING (user_id, rule)
 WHERE a.texts IS DISTINCT FROM b.texts
 """
+
+LEDGER_RETENTION = f"""
+SELECT tx_id, user_id, booked_at,
+       CASE WHEN booked_at >= TIMESTAMP '2026-03-30' THEN 'recent'
+            WHEN tx_id IN (SELECT tx_id FROM ({ALERT_TRANSACTIONS})) THEN 'evidence'
+            WHEN user_id IN (SELECT user_id FROM case_reviews WHERE coalesce(suspicious, true))
+            THEN 'case' ELSE 'archived' END AS status, n_rows
+FROM (SELECT tx_id, user_id, booked_at, count(*) AS n_rows FROM transfers GROUP BY ALL)
+"""

@@ -100,6 +100,7 @@ def assert_finds_best_peers(transfers):
         (queries.round_trips, sql.ROUND_TRIPS),
         (queries.relay_chains, sql.RELAY_CHAINS),
         (queries.circular_flows, sql.CIRCULAR_FLOWS),
+        (queries.linked_account_screening, sql.LINKED_ACCOUNT_SCREENING),
     ],
     ids=job_name,
 )
@@ -107,6 +108,29 @@ def test_job_matches_sql(spark, data_dir, sample_dir, job, statement):
     assert assert_matches_sql(job(spark, data_dir), data_dir, statement) or data_dir == sample_dir
 
 
+def test_scattered_funds_in_realistic_tables(spark, larger_dir):
+    found = queries.scatter_gather_flows(spark, larger_dir)
+    assert assert_matches_sql(found, larger_dir, sql.SCATTER_GATHER_FLOWS)
+
+
+@pytest.mark.usefixtures("split_busy_keys")
+def test_scattered_funds_through_busy_go_betweens_with_ties_and_nulls(spark, tmp_path):
+    draw, places = random.Random(10), [None, "A", "B", "C", "D", "E"]
+    hops = [
+        {
+            "hop_id": n,
+            "from_address": draw.choice(places),
+            "to_address": draw.choice([*places, "SINK"]),
+            "amount_usd": Decimal(draw.randrange(20)),
+            "ts": draw.choice([None, *[at(12 * draw.randrange(120))] * 9]),
+        }
+        for n in range(700)
+    ]
+    folder = odd_tables.write(tmp_path, {"chain_hops": hops + hops[:50]})
+    found = queries.scatter_gather_flows(spark, folder)
+    assert assert_matches_sql(found, folder, sql.SCATTER_GATHER_FLOWS) > 10
+
+
 def test_the_node_table_balances(spark, odd_dir, tmp_path):
     edges = queries.fund_flow_edges(spark, odd_dir, str(tmp_path)).collect()
     nodes = spark.read.parquet(f"{tmp_path}/nodes").collect()

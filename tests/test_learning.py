@@ -20,6 +20,7 @@ from ledgersift.rules.screening import ALERT_COLUMNS, ALERT_SCHEMA
 from ledgersift.rules.sql import ALL_FLAGS, RISK_SCORES
 from ledgersift.sources.tables import read_outside_alerts, read_transfers
 from ledgersift.tuning.sql import VERDICTS
+from tests import odd_tables
 from tests.helpers import assert_matches_sql, at, bag, deposit, frame, ledger, query
 
 ALL_USERS_SCORES = f"""
@@ -208,3 +209,24 @@ def test_guidance_loses_no_alert(spark, data_dir):
     context = queries.alert_rulebook_context(spark, data_dir)
     alerts = all_flags(spark, data_dir).unionByName(read_outside_alerts(spark, data_dir))
     assert bag(context.where("coalesce(place, 1) = 1"), *ALERT_COLUMNS) == bag(alerts)
+
+
+@pytest.mark.parametrize(
+    ("amounts", "bounds"),
+    [((10, 500, 9_000), {(">=", 500), ("<", 9_000)}), ((501, 502, 503), {(">=", 502), ("<", 503)})],
+    ids=["round bounds", "exact bounds"],
+)
+def test_a_band_of_suspicious_amounts_becomes_a_rule(spark, tmp_path, amounts, bounds):
+    users = range(90)
+    tables = {
+        "transfers": [deposit(f"U{n}", amounts[n % 3], at(0), tx_id=n) for n in users],
+        "case_reviews": [
+            {"user_id": f"U{n}", "closed_at": at(days=n + 24), "suspicious": n % 3 == 1}
+            for n in users
+        ],
+    }
+    folder = odd_tables.write(tmp_path, tables)
+    (rule,) = queries.candidate_rules(spark, folder, f"{folder}/out").collect()
+    assert {(each.op, each.bound) for each in rule.conditions} == bounds
+    assert rule[2:] == (30, 20, 20, 10, 10)
+    assert load_json(spark, f"{folder}/out/report")["recall"] == 1

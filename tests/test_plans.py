@@ -12,6 +12,7 @@ from ledgersift.plans.incremental import BookingLoads, Monitor
 from ledgersift.plans.ledger import Ledger
 from ledgersift.plans.register import AlertRegister
 from ledgersift.plans.rescreening import AlertBook
+from ledgersift.plans.retention import Retention
 from ledgersift.plans.screening_run import run_screening
 from ledgersift.plans.weekly import WeeklyRuns
 from ledgersift.rules.screening import ALERT_COLUMNS
@@ -54,6 +55,7 @@ def fix(fix_id, kind, tx_id, hour, row=None):
         (queries.append_delivery, sql.APPEND_DELIVERY),
         (queries.apply_corrections, sql.APPLY_CORRECTIONS),
         (queries.rescreen_corrections, sql.RESCREEN_CORRECTIONS),
+        (queries.ledger_retention, sql.LEDGER_RETENTION),
     ],
     ids=job_name,
 )
@@ -208,3 +210,16 @@ def test_rescreening_reports_the_same_after_stops_and_on_a_rerun(spark, sample_d
     for _ in range(2):
         outcomes = queries.rescreen_corrections(spark, sample_dir, str(tmp_path))
         assert assert_matches_sql(outcomes, sample_dir, sql.RESCREEN_CORRECTIONS)
+
+
+def test_retention_loses_no_row_across_stops_and_reruns(spark, odd_dir, tmp_path):
+    stored, transfers = Retention(spark, str(tmp_path)), bag(read_transfers(spark, odd_dir))
+    for table, version in [("archive", 0), ("ledger", 1)]:
+        with stopped_before(table, version):
+            queries.ledger_retention(spark, odd_dir, str(tmp_path))
+        assert bag(stored.ledger.read()) == transfers
+    for _ in range(2):
+        inventory = queries.ledger_retention(spark, odd_dir, str(tmp_path))
+        assert_matches_sql(inventory, odd_dir, sql.LEDGER_RETENTION)
+    assert bag(stored.ledger.read()) + bag(stored.archive.read()) == transfers
+    assert not stored.archive.read().isEmpty()

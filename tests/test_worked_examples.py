@@ -277,3 +277,19 @@ def test_relay_chains(run):
     chain = [("S", "A", 100, 0), ("A", "B", 90, 1), ("B", "C", 85, 2), ("C", "D", 80, 26)]
     moves = hops(*chain, ("A", "PEEL", 10, 1), ("D", "E", 40, 27))
     assert run("relay_chains", chain_hops=moves) == rows(("A", 3, "S", "D", at(0), at(26), 100, 80))
+
+
+def test_scatter_gather_flows(run):
+    # The 4 arrives too early, and the 80 leaves at the very moment of its arrival.
+    inward = [("S", "A", 1, 10), ("S", "A", 2, 11), ("S", "B", 4, 0), ("S", "B", 8, 6)]
+    onward = [("A", "C", 10, 11), ("A", "C", 20, 12), ("B", "C", 40, 30), ("A", "C", 80, 10)]
+    moves = hops(*inward, *onward, ("A", "S", 1, 12), ("B", "S", 1, 12), ("A", "D", 1, 12))
+    found = run("scatter_gather_flows", chain_hops=moves + moves)
+    assert found == rows(("S", "C", 2, 11, 70, at(6), at(30)))
+
+
+def test_linked_account_screening(run):
+    transfers = [*paying("AB", "X"), *paying("AB", "Y"), deposit("C", 100_000, at(0))]
+    transfers += [deposit("A", 90_000, at(0)), *(deposit("B", x, at(1)) for x in (95_000, 100_000))]
+    found = {(*row[:2], *row[5:]) for row in run("linked_account_screening", transfers)}
+    assert found == {("A", "STRUCTURING", 2, 6, True), ("A", LARGE, 2, 6, False)}

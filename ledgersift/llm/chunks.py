@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from ledgersift.llm.arrays import Ragged
-from ledgersift.llm.tasks import MEGABYTE
+from ledgersift.llm.tasks import MEGABYTE, release_memory
 from ledgersift.llm.words import is_space
 
 MEMO_BYTES = 32 * MEGABYTE
@@ -65,8 +65,12 @@ class ChunkMemo:
     def apply(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Return the values of all chunks in order, and the offsets of each text's values."""
         chunks, offsets = split_chunks(texts)
-        encoded = chunks.dictionary_encode()
-        distinct = encoded.dictionary
+        chunks = chunks.dictionary_encode()
+        values = self._values_of(chunks.dictionary).take(chunks.indices)
+        release_memory()
+        return values, offsets
+
+    def _values_of(self, distinct: pa.Array) -> pa.Array:
         places = pc.index_in(self._chunks, distinct)
         found = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(distinct)), found)
@@ -81,4 +85,4 @@ class ChunkMemo:
         else:
             self._chunks = pa.concat_arrays([self._chunks, new_chunks])
             self._values = pa.concat_arrays([self._values, *new_values])
-        return values.take(encoded.indices), offsets
+        return values

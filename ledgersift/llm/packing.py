@@ -48,11 +48,8 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = TaskContext.get().partitionId() << 32
         for pool in blocks(batches, POOL_BYTES):
-            chunk_ids, offsets = memo.value.apply(pool["text"])
-            ids = Ragged.of_binary(chunk_ids, TOKEN_ID)
-            ends = ids.offsets[offsets]
-            ended = Ragged.of_lengths(np.insert(ids.values, ends[1:], end_id), np.diff(ends) + 1)
-            pieces = _place_pieces(pool["doc_id"], ended, capacity, first_sequence)
+            documents = _tokenized(pool["text"], memo.value, end_id)
+            pieces = _place_pieces(pool["doc_id"], documents, capacity, first_sequence)
             first_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
@@ -78,6 +75,13 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     )
 
 
+def _tokenized(texts: pa.Array, memo: ChunkMemo, end_id: int) -> Ragged:
+    chunk_ids, offsets = memo.apply(texts)
+    ids = Ragged.of_binary(chunk_ids, TOKEN_ID)
+    ends = ids.offsets[offsets]
+    return Ragged.of_lengths(np.insert(ids.values, ends[1:], end_id), np.diff(ends) + 1)
+
+
 def _encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
     """Return a function that gives each chunk its ids, as bytes."""
     if tokenizer.normalizer or not isinstance(tokenizer.pre_tokenizer, ByteLevel):

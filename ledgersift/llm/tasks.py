@@ -41,6 +41,7 @@ def map_buckets(rows: DataFrame, work: Work, schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         runs = (
             batch[start:end]
             for batch in batches
@@ -73,6 +74,7 @@ def blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int, sized_by: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """Regroup rows into blocks, each of which ends with the row that fills it."""
+    release_memory()
     held, room = [], block_bytes
     for batch in batches:
         # Empty texts take some room too, so that a block has a bounded number of rows.
@@ -88,6 +90,11 @@ def blocks(
         yield pa.concat_batches(held)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. NumPy cannot reuse it, and workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def passed_on(block: pa.RecordBatch, *names: str) -> dict[str, pa.Array]:
     """Pick the columns of a block that go into the result unchanged."""
     return {name: block[name] for name in names}
@@ -95,6 +102,7 @@ def passed_on(block: pa.RecordBatch, *names: str) -> dict[str, pa.Array]:
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of a bounded size with its code. Each Python worker unpacks it once."""
+    release_memory()
     return spark.sparkContext.broadcast(_WithCode(model))
 
 

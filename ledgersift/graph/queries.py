@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.graph import (
     communities,
+    exposure,
     flows,
     parties,
     relays,
@@ -69,6 +70,13 @@ def trace_watched_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return trails.trace_watched_funds(_hops(spark, data_dir), watched, accounts)
 
 
+def watched_funds_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the share of each customer's on-chain inflow that stems from watched addresses."""
+    watched = read_table(spark, data_dir, "watched_addresses")
+    accounts = read_table(spark, data_dir, "accounts")
+    return exposure.watched_funds_share(_hops(spark, data_dir), watched, accounts)
+
+
 def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find withdrawals that outside addresses relay straight back to the same user."""
     accounts = read_table(spark, data_dir, "accounts")

@@ -35,11 +35,25 @@ def balance(sizes: Sequence[int], n_windows: int) -> list[Window]:
     return partitions[0][3] if partitions else []
 
 
-def fit_windows(sizes: Sequence[int], capacity: int) -> list[Window]:
+def overhangs(sizes: Sequence[int], n_windows: int, capacity: int) -> list[tuple[int, int]]:
+    """Balance ``sizes`` on trial, and suggest an item to cut in each window that is too full.
+
+    Returns pairs of an item and its window's excess. It is the smallest item larger than that
+    excess, because its two parts are the best small change for the next balancing.
+    """
+    found = []
+    for load, items in balance(sizes, n_windows):
+        excess = load - capacity
+        if excess > 0 and (larger := [item for item in items if sizes[item] > excess]):
+            found.append((min(larger, key=sizes.__getitem__), excess))
+    return found
+
+
+def fit_windows(sizes: Sequence[int], capacity: int, fewest: int = 0) -> list[Window]:
     """Balance ``sizes`` over as few windows as keeps all of them within ``capacity``.
 
-    The count starts at its lower bound and rises in doubling steps while any window is too full.
-    The last step is then bisected.
+    The count starts at its lower bound, or at ``fewest`` if that is more, and rises in doubling
+    steps while any window is too full. The last step is then bisected.
     """
     if max(sizes, default=0) > capacity:
         raise ValueError("an item is larger than a window")
@@ -48,8 +62,7 @@ def fit_windows(sizes: Sequence[int], capacity: int) -> list[Window]:
         windows = balance(sizes, n_windows)
         return windows if all(load <= capacity for load, _ in windows) else None
 
-    too_few = -(-sum(sizes) // capacity) - 1
-    step = 1 + max(too_few, 0) // 64
+    too_few, step = max(-(-sum(sizes) // capacity), fewest) - 1, 1
     while (best := attempt(too_few + step)) is None:
         too_few, step = too_few + step, 2 * step
     enough = too_few + step

@@ -17,13 +17,16 @@ from ledgersift.functions.expressions import named
 from ledgersift.llm.arrays import Ragged, ranges
 from ledgersift.llm.chunks import ChunkMemo
 from ledgersift.llm.corpus import VALID_TEXT
-from ledgersift.llm.differencing import fit_windows
+from ledgersift.llm.differencing import fit_windows, overhangs
 from ledgersift.llm.tasks import MEGABYTE, blocks, share
 
 TOKEN_ID = np.dtype("<u4")
 # Documents with this much text are balanced together, which is thousands of sequences.
 POOL_BYTES = 12 * MEGABYTE
 RUN_CHARACTERS = 512
+# Cuts are chosen in at most this many trials, for this share of windows beyond the fewest possible.
+CUTTING_TRIALS = 6
+SPARE_WINDOWS = 0.002
 
 PIECE_SCHEMA = """
     doc_id long, start long, length long, doc_tokens long, ids binary,
@@ -35,9 +38,9 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize each row, append ``end_id``, and place its ids in sequences of at most ``capacity``.
 
-    A document is cut only if it is longer than a sequence. Returns one row per piece: ``doc_id``,
-    its ``start`` and ``length`` among the ``doc_tokens``, its ``ids`` as little-endian unsigned
-    32-bit numbers, and its ``offset`` in the sequence ``sequence_id``.
+    A document is cut if it is longer than a sequence, or if keeping it whole would cost padding.
+    Returns one row per piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens``,
+    its ``ids`` as little-endian unsigned 32-bit numbers, and its ``offset`` in ``sequence_id``.
 
     Each task packs its own documents, so nothing is shuffled and sequence ids have gaps. A null or
     empty text is just the end id. Ids may be null, a repeated row is packed again, pieces of equal
@@ -115,29 +118,38 @@ def _encode_joined(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: list[s
     return Ragged(ids, np.searchsorted(np.cumsum(token_bytes[ids]), cuts, "right")).to_binary()
 
 
-def _cut(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the document, start and length of each piece.
+def _cut(documents: Ragged, capacity: int, n_windows: int) -> Ragged:
+    """Cut documents into full sequences and rests, such that the rests suit ``n_windows``.
 
-    A long document becomes full sequences, a rest of whole eighths of one, and a short end. Those
-    ends are the small change with which differencing evens out the windows.
+    Differencing needs short pieces to even out its windows; texts of 600 tokens alone would leave
+    two fifths of each one empty. Rests are therefore cut again wherever a trial overflows.
     """
-    n_pieces, grain = sizes // capacity + 2, max(capacity // 8, 1)
-    owners = np.repeat(np.arange(len(sizes)), n_pieces)
-    last_cuts = np.where(sizes > capacity, sizes - sizes % capacity % grain, sizes)
-    starts = np.minimum(capacity * ranges(0, n_pieces), last_cuts[owners])
-    ends = np.roll(starts, -1)
-    ends[np.cumsum(n_pieces) - 1] = sizes
-    filled = starts < ends
-    return owners[filled], starts[filled], (ends - starts)[filled]
+    n_pieces = -(-documents.lengths // capacity)
+    starts = np.repeat(documents.offsets[:-1], n_pieces) + capacity * ranges(0, n_pieces)
+    pieces = Ragged(documents.values, np.append(starts, len(documents.values)))
+    for _ in range(CUTTING_TRIALS):
+        rests = np.flatnonzero(pieces.lengths < capacity)
+        if not (found := overhangs(pieces.lengths[rests].tolist(), n_windows, capacity)):
+            break
+        items, excesses = np.array(found).T
+        cuts = pieces.offsets[rests[items] + 1] - excesses
+        pieces = Ragged(pieces.values, np.union1d(pieces.offsets, cuts))
+    return pieces
 
 
 def _place_pieces(
     doc_ids: pa.Array, documents: Ragged, capacity: int, first_sequence: int
 ) -> pa.RecordBatch:
     """Cut the documents, balance the pieces that are not full, and list all in sequence order."""
-    owners, starts, lengths = _cut(documents.lengths, capacity)
+    fewest = -(-(documents.lengths % capacity).sum() // capacity)
+    n_windows = int(fewest * (1 + SPARE_WINDOWS))
+    pieces = _cut(documents, capacity, n_windows)
+    lengths = pieces.lengths
+    owners = np.searchsorted(documents.offsets, pieces.offsets[:-1], "right") - 1
+    starts = pieces.offsets[:-1] - documents.offsets[owners]
     full, rests = np.flatnonzero(lengths == capacity), np.flatnonzero(lengths < capacity)
-    windows = [rests[items] for _, items in fit_windows(lengths[rests].tolist(), capacity)]
+    fitted = fit_windows(lengths[rests].tolist(), capacity, n_windows)
+    windows = [rests[items] for _, items in fitted]
     order = np.concatenate([full, *windows])
     sequences = Ragged.of_lengths(lengths[order], [1] * len(full) + list(map(len, windows)))
     before = np.cumsum(sequences.values) - sequences.values
@@ -147,7 +159,7 @@ def _place_pieces(
             "start": starts[order],
             "length": lengths[order],
             "doc_tokens": documents.lengths[owners[order]],
-            "ids": Ragged.of_lengths(documents.values, lengths).to_binary().take(order),
+            "ids": pieces.to_binary().take(order),
             "sequence_id": first_sequence + sequences.owners(),
             "offset": before - np.repeat(before[sequences.offsets[:-1]], sequences.lengths),
         }

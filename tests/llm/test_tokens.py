@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ledgersift.llm import chunks, queries
 from ledgersift.llm.chunks import ChunkMemo, load_tokenizer, split_chunks
-from ledgersift.llm.differencing import balance, fit_windows
+from ledgersift.llm.differencing import balance, fit_windows, overhangs
 from ledgersift.llm.packing import TOKEN_ID, assemble_sequences, pack_documents
 from ledgersift.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from tests.helpers import bag
@@ -102,6 +102,20 @@ def test_the_window_count_rises_until_no_window_is_too_full():
         fit_windows([9], 8)
 
 
+def test_a_trial_cuts_the_smallest_item_that_can_relieve_a_window():
+    assert overhangs([8, 7, 6, 5, 4], 2, 15) == [(4, 1)]
+    assert overhangs([8, 7, 6, 5, 4], 2, 16) == []
+
+
+@pytest.mark.parametrize("sizes", [[350], [513], [600], [1024], range(500, 900, 7)], ids=str)
+def test_texts_of_similar_lengths_leave_little_padding(spark, sizes):
+    lengths = [sizes[n % len(sizes)] for n in range(600)]
+    docs = documents(spark, [(n, " a" * (length - 1)) for n, length in enumerate(lengths)])
+    pieces = pack_documents(docs.coalesce(1), load_tokenizer(queries.PACKING_TOKENIZER)).collect()
+    assert sum(piece.length for piece in pieces) == sum(lengths)
+    assert sum(lengths) > 0.99 * 1024 * len(sequences_of(pieces, 1024))
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(1, 20), max_size=40))
 def test_every_item_lies_in_exactly_one_window(sizes):
@@ -140,4 +154,4 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, sample_texts)
         assert checksum == zlib.crc32(ids[doc_id][start : start + length])
         reached[doc_id] += length
     assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
-    assert reached.total() > 0.95 * 1024 * len(sequences_of(pieces, 1024))
+    assert reached.total() > 0.99 * 1024 * len(sequences_of(pieces, 1024))

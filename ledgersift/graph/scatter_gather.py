@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.expressions import named, total_of
 from ledgersift.graph.flows import CARRIES_FUNDS
 from ledgersift.operators.joins import skew_join, union_all
-from ledgersift.operators.lanes import Lane, per_key
+from ledgersift.operators.lanes import Lane, busy_keys, per_key
 from ledgersift.operators.lineage import materialize
 from ledgersift.rules.thresholds import DEFAULTS, Thresholds
 
@@ -35,7 +35,8 @@ def scatter_gather_flows(
         skew_join(payers, quiet, ["via"], "left_semi"),
         ["via"],
     ).where("source_address != collector_address")
-    events = union_all([skew_join(arrivals, quiet, ["via"], "left_semi"), _probes(departures)])
+    probes = per_key(departures, "via", _probes, busy_keys(moves, "from_address"))
+    events = union_all([skew_join(arrivals, quiet, ["via"], "left_semi"), probes])
     closes_passage = "sign = 1 AND last_in >= left_at - INTERVAL 24 HOURS"
     return (
         per_key(materialize(events), "via", _with_arrivals)
@@ -54,14 +55,16 @@ def scatter_gather_flows(
     )
 
 
-def _probes(departures: DataFrame) -> DataFrame:
+def _probes(departures: DataFrame, lane: Lane) -> DataFrame:
     """Mark both ends of the span in which an arrival is first caught by each departure.
 
     What arrived within it is the difference of two running totals, so hops are never paired.
     """
-    route = "PARTITION BY via, source_address, collector_address ORDER BY left_at"
-    since = f"greatest(lag(left_at) OVER ({route}), left_at - INTERVAL 24 HOURS)"
-    spans = departures.select("*", *named(since=since))
+    moments = "stack(2, left_at, NULL, left_at + INTERVAL 1 MICROSECOND, left_at) AS (moment, past)"
+    timeline = departures.selectExpr("*", moments)
+    timeline = lane.running(timeline, ["via", *PAIR], ["moment"], True, previous=("max", "past"))
+    since = "greatest(previous, left_at - INTERVAL 24 HOURS)"
+    spans = timeline.where("past IS NULL").select(*departures.columns, *named(since=since))
     return spans.selectExpr("*", "stack(2, -1, since, 1, left_at) AS (sign, edge)")
 
 

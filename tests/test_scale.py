@@ -3,6 +3,7 @@
 import pytest
 
 from ledgersift import screen
+from ledgersift.graph.scatter_gather import scatter_gather_flows
 from ledgersift.operators.joins import skew_join
 from ledgersift.operators.lanes import DEFAULT_BUSY_ROWS, SplitKeys, busy_keys, salted_join
 from ledgersift.rules import catalog, features, queries
@@ -73,6 +74,20 @@ def test_a_crowd_of_deposits_at_one_instant_reads_its_window_once(spark, plan_of
     assert alerts.first().detail == "$51,000 deposit forwarded out within 24h ($51,004, 100%)"
 
 
+@pytest.mark.usefixtures("split_busy_keys")
+def test_a_busy_route_counts_each_scattered_hop_once(spark):
+    via = "IF(id < 2, 'QUIET', 'BUSY')"
+    hops = spark.range(2000).selectExpr(
+        "id AS hop_id",
+        f"IF(id % 2 = 0, 'SOURCE', {via}) AS from_address",
+        f"IF(id % 2 = 0, {via}, 'COLLECTOR') AS to_address",
+        "CAST(10 - id % 2 AS DECIMAL(18, 2)) AS amount_usd",
+        "timestampadd(SECOND, 7 * id, TIMESTAMP_NTZ '2026-03-02') AS ts",
+    )
+    (flow,) = scatter_gather_flows(hops).collect()
+    assert tuple(flow) == ("SOURCE", "COLLECTOR", 2, 10_000, 9_000, at(0), at(seconds=7 * 1999))
+
+
 def test_a_busy_key_is_noticed_in_a_file_that_compresses_to_nothing(spark, tmp_path):
     copies = spark.range(2 * DEFAULT_BUSY_ROWS).selectExpr("'OMNIBUS' AS user_id")
     copies.write.parquet(f"{tmp_path}/with space")

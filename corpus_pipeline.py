@@ -17,6 +17,7 @@ from ledgersift.llm.queries import PACKING_TOKENIZER, TOXICITY_HELD_OUT
 from ledgersift.llm.repeated_bytes import strip_repeated_bytes
 from ledgersift.llm.toxicity import drop_toxic
 from ledgersift.session import fresh_folder
+from ledgersift.sources.filesystem import claim, is_finished, subfolders
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +60,29 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the table ``documents`` and return the packed pieces.
 
     Each stage is written as Parquet under its name in ``output_dir``, by default a new folder
-    inside the shared one, and the next stage reads it from there. Nothing is overwritten.
+    inside the shared one, and the next stage reads it from there. A run that stopped is started
+    again with the same folder and unchanged tables, and goes on after its last finished stage.
+    Nothing is overwritten: a half-written stage stays, and the next attempt gets a numbered name.
     """
     output_dir = output_dir or fresh_folder(spark, "corpus")
-    rows = read_corpus_table(spark, sf_dir, "documents")
+    if not claim(spark, output_dir, str(sf_dir)):
+        raise ValueError(f"{output_dir} holds the stages of other tables")
+    rows, is_reusable = read_corpus_table(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
-        result = stage(spark, rows, sf_dir)
-        result.write.parquet(f"{output_dir}/{name}")
-        rows = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
+        *earlier, path = _attempts(spark, output_dir, name)
+        is_reusable = is_reusable and bool(earlier) and is_finished(spark, earlier[-1])
+        if is_reusable:
+            path = earlier[-1]
+        else:
+            writer = stage(spark, rows, sf_dir).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        rows = spark.read.parquet(path)
     return rows
+
+
+def _attempts(spark: SparkSession, output_dir: str, stage: str) -> list[str]:
+    """List the folders of a stage's attempts so far, followed by that of the next one."""
+    taken, names = subfolders(spark, output_dir), [stage]
+    while names[-1] in taken:
+        names.append(f"{stage}-{len(names) + 1}")
+    return [f"{output_dir}/{name}" for name in names]

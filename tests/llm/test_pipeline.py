@@ -69,6 +69,27 @@ def test_the_pipeline_takes_blank_tables(spark, blank_tables):
     assert [piece.ids for piece in pieces] == [bytes(4)] * n_rows
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, started = write_tables(spark, tmp_path, documents=[(1, "a"), (2, "b")]), []
+
+    def first(spark, docs, data_dir):
+        started.append("first")
+        return docs.where("doc_id = 2")
+
+    def second(spark, docs, data_dir):
+        started.append("second")
+        return docs.where(f"assert_true({len(started)} > doc_id, 'stopped by the test') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run(spark, folder, f"{folder}/out")
+    for _ in range(2):
+        (kept,) = corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
+        assert (kept.text, started) == ("b", ["first", "second", "second"])
+    with pytest.raises(ValueError, match="other tables"):
+        corpus_pipeline.run(spark, f"{folder}/elsewhere", f"{folder}/out")
+
+
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     # The insult "zork" and the benchmark item are made up for this test.
     item, passage = "Which river runs through the old town of Velmoria?", prose("shared", 60)

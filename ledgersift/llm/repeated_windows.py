@@ -5,22 +5,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named
-from ledgersift.llm.arrays import Ragged, between, merge_intervals
+from ledgersift.llm.arrays import Ragged, between, run_bounds
 from ledgersift.llm.corpus import ID_KEY, KEY, KEY_SCHEMA, TEXT_BYTES, TEXT_KEY, total_bytes
 from ledgersift.llm.scratch import Scratch
-from ledgersift.llm.sieve import Records, repeated_records
-from ledgersift.llm.tasks import map_blocks
-from ledgersift.llm.words import FIRST_BASE, SECOND_BASE, Words, window_hashes
+from ledgersift.llm.sieve import Records, record_types, repeated_records, unpacked
+from ledgersift.llm.tasks import map_blocks, map_buckets
+from ledgersift.llm.words import FIRST_BASE, SECOND_BASE, Words, scramble, window_hashes
 from ledgersift.operators.joins import skew_join
 from ledgersift.operators.lineage import materialize
 
 BYTES_PER_WORD = 6
-# A position travels as a page, which is nearly always 0 and compresses away, and a short offset.
-PAGE_WORDS = 1 << 15
+# Ids and positions travel as a page, which seldom changes and compresses away, and a short offset.
+PAGE_BITS = 15
+OFFSET_MASK = (1 << PAGE_BITS) - 1
 
-RESULT_SCHEMA = """
-    doc_id bigint, n_words bigint, n_removed bigint,
-    removed array<struct<start: int, end: int>>, kept_text binary"""
+REMOVED = "removed array<struct<start: int, end: int>>"
+RESULT_SCHEMA = f"doc_id bigint, n_words bigint, n_removed bigint, {REMOVED}, kept_text binary"
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -38,56 +38,91 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     last. No rows give no rows.
     """
     # Unique ids tell the documents apart alone, which saves a fifth of the shuffle.
-    ambiguous = docs.groupBy(*named(id_key=ID_KEY)).count().where("count > 1")
-    text_key = TEXT_KEY if ambiguous.count() else "0L"
+    n_ambiguous = docs.groupBy(*named(id_key=ID_KEY)).count().where("count > 1").count()
+    text_key, key_type = (TEXT_KEY, "bigint") if n_ambiguous else ("0L", "tinyint")
     keyed = docs.select(
         *named(doc_id="bigint(doc_id)", id_key=ID_KEY, text_key=text_key, text=TEXT_BYTES)
     )
+    place = f"id_page long, id_offset short, text_key {key_type}, page short, offset short"
+    types = record_types(place)
     repeats = repeated_records(
         keyed.drop("doc_id"),
         lambda block: _window_records(block, window),
-        f"{KEY_SCHEMA}, page int, offset smallint",
+        place,
         expected_records=total_bytes(docs) / BYTES_PER_WORD,
-        spare_first_by=[*KEY, "page", "offset"],
+        spare_first_by=list(types),
+        regroup_by=lambda found: scramble((_id_keys(found) ^ found["text_key"]).view(np.uint64)),
+    )
+    intervals = map_buckets(
+        repeats,
+        lambda bucket: _merge_windows(unpacked(bucket, types), window),
+        f"{KEY_SCHEMA}, {REMOVED}",
     )
     with Scratch(docs.sparkSession):
-        starts = materialize(
-            repeats.groupBy(*KEY).agg(*named(starts=f"collect_set(page * {PAGE_WORDS} + offset)"))
-        )
-    marked = skew_join(keyed, starts, KEY, "left").selectExpr(
-        "doc_id", "text", "coalesce(starts, array()) AS starts"
+        intervals = materialize(intervals)
+    marked = skew_join(keyed, intervals, KEY, "left").selectExpr(
+        "doc_id", "text", "coalesce(removed, array()) AS removed"
     )
-    cut = map_blocks(marked, lambda block: _cut_windows(block, window), RESULT_SCHEMA)
+    cut = map_blocks(marked, _cut_intervals, RESULT_SCHEMA)
     return cut.withColumn("kept_text", cut.kept_text.cast("string"))
 
 
 def _window_records(block: pa.RecordBatch, window: int) -> Records:
     words = Words(Ragged.of_binary(block["text"])).hashes()
     windows = window_hashes(words, window, FIRST_BASE)
-    page, offset = np.divmod(windows.places(), PAGE_WORDS)
+    ids, starts = block["id_key"].to_numpy(), windows.places()
     return {
         "fingerprint": windows.values,
         "route": window_hashes(words, window, SECOND_BASE).values,
-        "page": page.astype(np.int32),
-        "offset": offset.astype(np.int16),
-        **{name: np.repeat(block[name].to_numpy(), windows.lengths) for name in KEY},
+        "id_page": np.repeat(ids >> PAGE_BITS, windows.lengths),
+        "id_offset": np.repeat((ids & OFFSET_MASK).astype(np.int16), windows.lengths),
+        "text_key": np.repeat(block["text_key"].to_numpy(), windows.lengths),
+        "page": (starts >> PAGE_BITS).astype(np.int16),
+        "offset": (starts & OFFSET_MASK).astype(np.int16),
     }
 
 
-def _cut_windows(block: pa.RecordBatch, window: int) -> dict:
-    n_words, n_removed, removed, kept_text = [], [], [], []
-    for text, starts in zip(block["text"].to_pylist(), block["starts"].to_numpy(False)):
-        words = text.split()
-        intervals = merge_intervals(starts, starts + window)
-        kept = [word for gap in between(intervals) for word in words[gap]]
+def _id_keys(records: Records) -> np.ndarray:
+    return records["id_page"] << PAGE_BITS | records["id_offset"]
+
+
+def _merge_windows(repeats: Records, window: int) -> dict:
+    """Merge all repeated windows of some documents into the maximal intervals of each."""
+    ids, text_keys = _id_keys(repeats), repeats["text_key"]
+    owners = _numbered(_numbered(ids) << 32 | _numbered(text_keys))
+    examples = np.zeros(owners.max() + 1, np.int64)
+    examples[owners] = np.arange(len(owners))
+    # On this common axis, documents lie too far apart for their windows to touch.
+    starts = owners << 32 | repeats["page"].astype(np.int64) << PAGE_BITS | repeats["offset"]
+    starts.sort()
+    opens = np.append(True, np.diff(starts) > window)
+    edges = starts[opens], starts[np.roll(opens, -1)] + window
+    spans = pa.StructArray.from_arrays([edge.astype(np.int32) for edge in edges], ["start", "end"])
+    return {
+        "id_key": ids[examples],
+        "text_key": text_keys[examples],
+        "removed": pa.ListArray.from_arrays(run_bounds(starts[opens] >> 32), spans),
+    }
+
+
+def _numbered(values: np.ndarray) -> np.ndarray:
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _cut_intervals(block: pa.RecordBatch) -> dict:
+    n_words, n_removed, kept_text = [], [], []
+    for text, removed in zip(block["text"].to_pylist(), block["removed"].to_pylist()):
+        words = kept = text.split()
+        if removed:
+            gaps = between([(span["start"], span["end"]) for span in removed])
+            kept = [word for gap in gaps for word in words[gap]]
         n_words.append(len(words))
         n_removed.append(len(words) - len(kept))
-        removed.append(intervals)
         kept_text.append(b" ".join(kept))
     return {
         "doc_id": block["doc_id"],
         "n_words": n_words,
         "n_removed": n_removed,
-        "removed": removed,
+        "removed": block["removed"],
         "kept_text": kept_text,
     }

@@ -1,7 +1,7 @@
-"""Finds the few repeated fingerprints among very many, in one compact shuffle.
+"""Finds the repeated fingerprints among very many, in one compact shuffle.
 
-Records travel as arrays, one row per block of input and bucket of fingerprints, which takes half
-the bytes of a row per record. A block sends each fingerprint to its bucket only once. Its other
+Records travel as packed bytes, one row per block of input and bucket of fingerprints, which takes
+half the room of a row per record. A block sends each fingerprint to its bucket only once. Its other
 records with that fingerprint are repeats already and are spread evenly over the buckets, so even
 a fingerprint that occurs in most documents makes no bucket large.
 """
@@ -11,9 +11,10 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgersift.llm.arrays import in_company, run_heads
+from ledgersift.llm.arrays import Ragged, in_company, run_heads
 from ledgersift.llm.tasks import MEGABYTE, bucket_count, by_bucket, map_blocks, map_buckets
 
 BUCKET_RECORDS = 1_500_000
@@ -31,49 +32,77 @@ def repeated_records(
     spare_first_by: Sequence[str] = (),
     block_bytes: int = 2 * MEGABYTE,
     sized_by: str = "text",
+    regroup_by: Callable[[Records], np.ndarray] | None = None,
 ) -> DataFrame:
     """Return the records whose ``fingerprint`` occurs more than once, with their ``payload``.
 
-    ``make_records`` turns a block of rows into the numeric ``payload`` columns and two unsigned
+    ``make_records`` turns a block of rows into the integer ``payload`` columns and two unsigned
     hashes: the ``fingerprint`` and a ``route`` that is equal wherever the hashed content is. With
     ``spare_first_by``, the records that come first in that order, or tie for it, are left out.
+
+    Where repeats are too many for a row each, ``regroup_by`` gives them a new route. Their payload
+    then stays packed, in rows with a new ``bucket``, for ``map_buckets`` and ``unpacked``.
     """
     schema = f"fingerprint bigint, {payload}"
-    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    payload_types = record_types(payload)
+    sent_types = record_types(f"is_repeat boolean, {schema}")
     n_buckets = bucket_count(rows.sparkSession, expected_records, BUCKET_RECORDS)
 
+    def packed(records: Records, types: dict[str, type], route: np.ndarray) -> dict:
+        columns = {name: records[name].astype(kind, copy=False) for name, kind in types.items()}
+        return by_bucket(columns, route, n_buckets, Ragged.to_binary)
+
     def send(block: pa.RecordBatch) -> dict:
         records = make_records(block)
         route = (records.pop("route") >> 32).view(np.int64)
         records["fingerprint"] = records["fingerprint"].view(np.int64)
         records["is_repeat"], later = _compare(records, spare_first_by)
         route[later] = route[:1] + later // SPREAD_RUN
-        return by_bucket(records, route, n_buckets)
+        return packed(records, sent_types, route)
 
     def sift(bucket: pa.RecordBatch) -> dict:
-        records = {name: bucket[name].flatten().to_numpy() for name in types}
-        is_repeat, _ = _compare(records, spare_first_by)
-        is_repeat |= bucket["is_repeat"].flatten().to_numpy(zero_copy_only=False)
-        return {name: values[is_repeat] for name, values in records.items()}
+        records = unpacked(bucket, sent_types)
+        found = np.flatnonzero(records.pop("is_repeat") | _compare(records, spare_first_by)[0])
+        repeats = {name: values[found] for name, values in records.items()}
+        return packed(repeats, payload_types, regroup_by(repeats)) if regroup_by else repeats
+
+    sent = map_blocks(rows, send, _packed_schema(sent_types), block_bytes, sized_by)
+    return map_buckets(sent, sift, _packed_schema(payload_types) if regroup_by else schema)
+
+
+def record_types(schema: str) -> dict[str, type]:
+    """Map the columns of a schema to their NumPy types."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return {field.name: field.type.to_pandas_dtype() for field in fields}
+
+
+def unpacked(bucket: pa.RecordBatch, types: dict[str, type]) -> Records:
+    """Join the packed rows of a bucket into one array for each column."""
+    return {name: Ragged.of_binary(bucket[name], kind).values for name, kind in types.items()}
+
 
-    lists = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
-    sent = f"bucket int, is_repeat array<boolean>, {lists}"
-    return map_buckets(map_blocks(rows, send, sent, block_bytes, sized_by), sift, schema)
+def _packed_schema(types: dict[str, type]) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in types)])
 
 
 def _compare(records: Records, spare_first_by: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Mark the repeats among ``records``, and list all but the first of each fingerprint."""
     fingerprints = records["fingerprint"]
     order = np.argsort(fingerprints)
-    shared = order[in_company(run_heads(fingerprints[order]))]
+    heads = run_heads(fingerprints[order])
+    is_shared = in_company(heads)
+    shared, heads = order[is_shared], heads[is_shared]
     is_repeat = np.zeros(len(fingerprints), bool)
+    is_repeat[shared] = True
     if not spare_first_by:
-        is_repeat[shared] = True
-        return is_repeat, shared[~run_heads(fingerprints[shared])]
-    columns = [*reversed(spare_first_by), "fingerprint"]
-    shared = shared[np.lexsort([records[name][shared] for name in columns])]
-    heads = run_heads(fingerprints[shared])
-    first = shared[heads][np.cumsum(heads) - 1]
+        return is_repeat, shared[~heads]
+    firsts, groups = np.arange(len(shared)), np.cumsum(heads) - 1
     for name in spare_first_by:
-        is_repeat[shared] |= records[name][shared] != records[name][first]
-    return is_repeat, shared[~heads]
+        if heads.all():
+            break
+        values = records[name][shared[firsts]]
+        is_least = values == np.minimum.reduceat(values, np.flatnonzero(heads))[groups]
+        firsts, groups = firsts[is_least], groups[is_least]
+        heads = run_heads(groups)
+    is_repeat[shared[firsts]] = False
+    return is_repeat, np.delete(shared, firsts[heads])

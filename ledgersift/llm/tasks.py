@@ -55,13 +55,18 @@ def map_buckets(rows: DataFrame, work: Work, schema: str) -> DataFrame:
     return dealt.sortWithinPartitions("bucket").mapInArrow(each_bucket, schema)
 
 
-def by_bucket(records: dict[str, np.ndarray], route: np.ndarray, n_buckets: int) -> dict:
-    """Pack records into one row of lists per ``bucket``, which is the remainder of ``route``."""
+def by_bucket(
+    records: dict[str, np.ndarray],
+    route: np.ndarray,
+    n_buckets: int,
+    pack: Callable[[Ragged], pa.Array] = Ragged.to_lists,
+) -> dict:
+    """Pack records into one row of sequences per ``bucket``, the remainder of ``route``."""
     bucket = (route % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(bucket, kind="stable")
     bounds = run_bounds(bucket[order])
-    lists = {name: Ragged(values[order], bounds).to_lists() for name, values in records.items()}
-    return {"bucket": bucket[order[bounds[:-1]]], **lists}
+    packed = {name: pack(Ragged(values[order], bounds)) for name, values in records.items()}
+    return {"bucket": bucket[order[bounds[:-1]]], **packed}
 
 
 def bucket_count(spark: SparkSession, total: float, per_bucket: int) -> int:

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgersift.llm import queries, repeated_bytes
+from ledgersift.llm import queries, repeated_bytes, repeated_windows
 from ledgersift.llm.repeated_bytes import remove_repeated_bytes, strip_repeated_bytes
 from ledgersift.llm.repeated_windows import remove_repeated_windows
 from ledgersift.llm.suffix_array import COVER, PERIOD, SuffixSorter, repeated_starts
@@ -44,6 +44,19 @@ def test_windows_under_repeated_and_missing_ids(spark):
     assert bag(found, "doc_id", "n_removed") == wanted
 
 
+def test_copied_texts_do_not_take_a_row_for_each_repeated_window(spark, monkeypatch):
+    sifted, sift = [], repeated_windows.repeated_records
+
+    def sift_and_note(*arguments, **options):
+        sifted.append(sift(*arguments, **options))
+        return sifted[-1]
+
+    monkeypatch.setattr(repeated_windows, "repeated_records", sift_and_note)
+    found = remove_repeated_windows(documents(spark, enumerate([prose(1, 5_000)] * 10)))
+    assert bag(found, "n_removed") == {(0,): 1, (5_000,): 9}
+    assert sifted[0].count() < 100
+
+
 def test_windows_of_the_sample(spark, sample_dir, sample_texts):
     wanted = brute_force.repeated_windows(sample_texts.items())
     assert bag(queries.repeated_windows(spark, sample_dir)) == Counter(

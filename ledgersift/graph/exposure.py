@@ -8,13 +8,15 @@ hops in order, but balances do not depend on where money came from, so the work
    pointer jumping, which links each hop to a *root*: a direct hop, or one out of a mixed balance.
 3. Shares then cross one mixed balance per step. Beside them travels the share whose origin is still
    open, which bounds the error and says when to stop.
+
+Only the listings may be broadcast. All other tables grow with the hops or the accounts.
 """
 
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named, ratio_of, total_of
 from ledgersift.graph.flows import CARRIES_FUNDS
-from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
+from ledgersift.operators.joins import never_broadcast, skew_join, union_all
 from ledgersift.operators.lanes import Lane, busy_keys, per_key
 from ledgersift.operators.lineage import LoopState, keep_and_measure, materialize
 from ledgersift.rules.watchlist import while_listed
@@ -50,10 +52,12 @@ def watched_funds_share(
     busy = busy_keys(entries, "address")
     entries = materialize(per_key(entries, "address", _with_balances, busy))
     origins = _origins(entries)
-    shares = skew_join(origins, _root_shares(entries, origins, busy, tolerance), ["root"])
+    root_shares = _root_shares(entries, origins, busy, tolerance)
+    shares = skew_join(origins, never_broadcast(root_shares), ["root"])
 
-    homes = accounts.selectExpr("user_id", "deposit_address AS to_address")
-    deposits = skew_join(hops, homes, ["to_address"], "left_semi").join(shares, "hop_id", "left")
+    homes = never_broadcast(accounts.selectExpr("user_id", "deposit_address AS to_address"))
+    deposits = skew_join(hops, homes, ["to_address"], "left_semi")
+    deposits = deposits.join(never_broadcast(shares), "hop_id", "left")
     watched_usd = "coalesce(sum(amount_usd * factor * watched), 0)"
     inflows = deposits.groupBy("to_address").agg(
         *named(
@@ -120,7 +124,7 @@ def _origins(entries: DataFrame) -> DataFrame:
         unsettled = origins.where("NOT is_settled").drop("is_settled")
         onward = origins.toDF("root", "further", "further_factor", "is_settled")
         origins = origins.where("is_settled").union(
-            skew_join(unsettled, onward, ["root"]).selectExpr(
+            skew_join(unsettled, never_broadcast(onward), ["root"]).selectExpr(
                 "hop_id", "further", "factor * further_factor", "is_settled"
             )
         )
@@ -145,12 +149,12 @@ def _root_shares(entries: DataFrame, origins: DataFrame, busy: list, tolerance:
     receipts = materialize(_pooled_receipts(entries, origins, wave.where("open > 0")))
     waves = []
     while True:
-        wave, (n_roots, most_open) = keep_and_measure(wave, "(count(*), coalesce(max(open), 0))")
+        wave, most_open = keep_and_measure(wave, "coalesce(max(open), 0)")
         shares = wave.selectExpr("hop_id AS root", "watched", "open")
         waves.append(shares.where("watched > 0"))
         if most_open <= tolerance:
             return union_all(waves).groupBy("root").agg(*named(watched="sum(watched)"))
-        arrivals = skew_join(receipts, broadcast_if_few(shares, n_roots), ["root"]).select(
+        arrivals = skew_join(receipts, never_broadcast(shares), ["root"]).select(
             *POOL, *ORDER, *named(watched_in="watched * weight", open_in="open * weight")
         )
         payments = wave.where("open > 0").drop("watched", "open")
@@ -162,9 +166,11 @@ def _pooled_receipts(entries: DataFrame, origins: DataFrame, payments: DataFrame
     receipts = entries.where("change > 0").selectExpr(
         "*", f"explode(array(fade div {ERA}, fade div {ERA} + 1)) AS era"
     )
-    drawn_on = skew_join(receipts, payments.select(*POOL).distinct(), POOL, "left_semi")
+    pools = never_broadcast(payments.select(*POOL).distinct())
+    drawn_on = skew_join(receipts, pools, POOL, "left_semi")
+    rooted = drawn_on.join(never_broadcast(origins), "hop_id")
     weight = f"factor * {ratio_of('change', 'held + change')} * exp(fade - era * {ERA})"
-    return drawn_on.join(origins, "hop_id").select(*POOL, *ORDER, "root", *named(weight=weight))
+    return rooted.select(*POOL, *ORDER, "root", *named(weight=weight))
 
 
 def _pay_out(rows: DataFrame, lane: Lane) -> DataFrame:

@@ -15,6 +15,14 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows for a shuffled join, so that neither side passes through the driver.
+
+    Spark judges a table by its compressed size, and in a loop would collect it at every step.
+    """
+    return rows.hint("merge")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate DataFrames by column name, keeping repeats and filling gaps with null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledgersift.graph import exposure, queries
+from ledgersift.operators.lineage import LoopState
 from tests.helpers import at, frame, kept_sizes, query
 
 ORDERED_HOPS = """
@@ -116,3 +117,12 @@ def test_a_hub_that_turns_its_balance_over_many_times_stays_exact(spark):
         moves += [("W", "hub", watched), ("clean", "hub", clean)]
         moves.append(("hub", str(n), watched + clean - 1))
     assert_close(shares_of(spark, moves, tolerance=0), replayed(moves), tolerance=0)
+
+
+def test_nothing_but_the_listings_is_broadcast(spark, sample_dir, monkeypatch, capsys):
+    keep = LoopState.__call__
+    monkeypatch.setattr(LoopState, "__call__", lambda self, df: df.explain() or keep(self, df))
+    queries.watched_funds_share(spark, sample_dir).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert len(joins) > 5
+    assert all("listed_at" in join for join in joins if "Broadcast" in join)

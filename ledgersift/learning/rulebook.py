@@ -4,11 +4,17 @@ Guidance depends on what an alert says and not on a customer's figures. So there
 each distinct *wording*: the words of rule, detail and evidence, without those that have a digit.
 Long words are compared by their runs of four letters, which matches "structuring" with "structured"
 in any language, and short ones such as "PEP" as they are.
+
+Pairs of a wording and a passage are never stored or shuffled. The searches go to the tasks that
+hold the index, a block at a time, and each task returns only its best passages.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named, quoted
+from ledgersift.learning.shards import shard_leaders
 from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
 from ledgersift.operators.lineage import keep_and_measure, materialize
 from ledgersift.operators.ranking import first_rows
@@ -19,6 +25,8 @@ TERM_LENGTH = 4
 K1, B = 1.2, 0.75
 # Words in this share of all wordings are stock words. Any share gives the same result.
 STOCK_SHARE = 0.01
+# The index is scanned once for each block of searches with about this many terms.
+BLOCK_TERMS = 500_000
 
 PASSAGE = ["doc_id", "passage_no"]
 _PASSAGE_TEXT = quoted(rf"(?:\S++\s*+){{1,{PASSAGE_WORDS}}}+")
@@ -64,51 +72,93 @@ def best_passages(searches: DataFrame, documents: DataFrame, n_passages: int) ->
         .groupBy("phrase", "term")
         .agg(*named(weight=f"sum(1 / {_N_TERMS})"))
     )
-    passages, postings = _index(documents, wanted.select("term").distinct())
-    scores = materialize(
-        skew_join(postings, wanted, ["term"])
-        .groupBy("phrase", *PASSAGE)
-        .agg(*named(points="round(sum(weight * impact), 6)"))
+    index, rarity = _index(documents, wanted.select("term").distinct())
+    weights = skew_join(wanted, rarity, ["term"]).select(
+        "phrase", "term", *named(weight="weight * rarity")
+    )
+    parts = materialize(_with_terms(parts, weights))
+    leaders = _leaders(index, parts, n_passages)
+    sources = parts.selectExpr("wording", "explode(array(stock, search)) AS search")
+    totals = (
+        skew_join(sources, leaders, ["search"])
+        .groupBy("wording", *PASSAGE)
+        .agg(*named(points="max(points)"))
     )
+    found = materialize(_best(totals, "wording", n_passages))
+    cited, n_cited = keep_and_measure(found.select("doc_id").distinct())
+    documents = skew_join(documents, broadcast_if_few(cited, n_cited), ["doc_id"], "left_semi")
+    return skew_join(found.withColumnRenamed("points", "relevance"), _passages(documents), PASSAGE)
 
-    def best(rows: DataFrame, key: str) -> DataFrame:
-        return first_rows(rows, [key], "points DESC, doc_id, passage_no", n_passages)
 
-    by_stock = scores.withColumnRenamed("phrase", "stock")
-    by_own = skew_join(parts, scores.toDF("own", *PASSAGE, "own_points"), ["own"])
-    contenders = union_all(
-        [
-            skew_join(parts, best(by_stock, "stock"), ["stock"]),
-            skew_join(by_own, by_stock, ["stock", *PASSAGE], "left"),
-        ]
-    )
-    totals = contenders.groupBy("wording", *PASSAGE).agg(
-        *named(points="round(max(coalesce(points, 0) + coalesce(own_points, 0)), 6)")
-    )
-    found = materialize(best(totals, "wording").withColumnRenamed("points", "relevance"))
-    return skew_join(found, passages, PASSAGE)
+def _passages(documents: DataFrame) -> DataFrame:
+    cut = f"posexplode(regexp_extract_all(text, {_PASSAGE_TEXT}, 0)) AS (passage_no, passage)"
+    return documents.selectExpr("doc_id", cut)
 
 
 def _index(documents: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut the documents into passages, and give each of ``terms`` its BM25 ``impact`` in each."""
-    cut = f"posexplode(regexp_extract_all(text, {_PASSAGE_TEXT}, 0)) AS (passage_no, passage)"
-    passages, corpus = keep_and_measure(
-        documents.hint("rebalance", "doc_id").selectExpr("doc_id", cut),
-        "struct(count(*) AS size, coalesce(avg(length(passage)), 1) AS mean_length)",
+    """List each passage's ``terms`` with their BM25 ``impact``, and each term's ``rarity``."""
+    passages = _passages(documents).selectExpr("*", "length(passage) AS length")
+    size, mean_length = passages.selectExpr("count(*)", "coalesce(avg(length), 1)").first()
+    words = passages.selectExpr(*PASSAGE, "length", f"explode({_words('passage')}) AS word")
+    terms = broadcast_if_few(terms, terms.count())
+    damping = f"{K1}D * ({1 - B}D + {B}D * length / {mean_length}D)"
+    index = materialize(
+        skew_join(_terms(words), terms, ["term"])
+        .select(*PASSAGE, "length", "term")
+        .repartition(*PASSAGE)
+        .groupBy(*PASSAGE, "length", "term")
+        .count()
+        .groupBy(*PASSAGE)
+        .agg(*named(terms=f"collect_list(struct(term, count / (count + {damping}) AS impact))"))
     )
-    words = passages.selectExpr("*", "length(passage) AS length").selectExpr(
-        *PASSAGE, "length", f"explode({_words('passage')}) AS word"
+    postings = index.selectExpr("explode(terms.term) AS term")
+    rarity = f"ln(1 + ({size} - count(*) + 0.5D) / (count(*) + 0.5D))"
+    return index, postings.groupBy("term").agg(*named(rarity=rarity))
+
+
+def _with_terms(parts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Give each wording its weighted terms. Those with the same terms share one ``search``."""
+    lists = weights.groupBy("phrase").agg(
+        *named(terms="sort_array(collect_list(struct(term, weight)))")
     )
-    terms = broadcast_if_few(terms, terms.count())
-    counts = materialize(
-        skew_join(_terms(words), terms, ["term"]).groupBy(*PASSAGE, "length", "term").count()
+    for part in ("stock", "own"):
+        parts = skew_join(parts, lists.toDF(part, f"{part}_terms"), [part], "left")
+    return parts.select(
+        "wording",
+        *named(
+            search="md5(to_json(struct(stock, own_terms)))",
+            stock="hex(stock)",
+            stock_terms="coalesce(stock_terms, array())",
+            own_terms="coalesce(own_terms, array())",
+        ),
     )
-    rarity = counts.groupBy("term").agg(
-        *named(rarity=f"ln(1 + ({corpus.size} - count(*) + 0.5D) / (count(*) + 0.5D))")
+
+
+def _leaders(index: DataFrame, parts: DataFrame, count: int) -> DataFrame:
+    """Find the best passages of each stock phrase, and those with which a search may beat them."""
+    searches, n_terms = keep_and_measure(
+        parts.drop("wording").dropDuplicates(["search"]),
+        "coalesce(sum(size(stock_terms) + size(own_terms) + 1), 1)",
     )
-    damping = f"{K1}D * ({1 - B}D + {B}D * length / {corpus.mean_length}D)"
-    impact = f"rarity * count / (count + {damping}) AS impact"
-    return passages, skew_join(counts, rarity, ["term"]).selectExpr(*PASSAGE, "term", impact)
+    n_blocks = math.ceil(n_terms / BLOCK_TERMS)
+    schema = f"{index.select(*PASSAGE).schema.toDDL()}, search string, points double"
+
+    def scan(block: DataFrame) -> DataFrame:
+        phrases = block.groupBy("stock").agg(
+            *named(terms="first(stock_terms)", variants="collect_list(struct(search, own_terms))")
+        )
+        shared = index.sparkSession.sparkContext.broadcast(phrases.collect())
+        found = index.mapInArrow(lambda rows: shard_leaders(rows, shared.value, count), schema)
+        best = materialize(_best(found, "search", count))
+        shared.destroy()
+        return best
+
+    blocks = (searches.where(f"pmod(hash(search), {n_blocks}) = {n}") for n in range(n_blocks))
+    return union_all(map(scan, blocks))
+
+
+def _best(rows: DataFrame, key: str, count: int) -> DataFrame:
+    return first_rows(rows, [key], "points DESC, doc_id, passage_no", count)
 
 
 def _name_of(words: str) -> str:

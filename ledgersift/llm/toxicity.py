@@ -1,6 +1,8 @@
 """Scores texts for toxicity with a convolutional network over hashed word embeddings."""
 
+import zlib
 from collections.abc import Iterator
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -39,10 +41,30 @@ MARKER_ODDS = (20, 200, 2000)
 WORDS_PER_COLLISION = 1_000
 
 
+class PackedNetwork:
+    """A network as its compressed weights, which only the tasks that score have to unpack."""
+
+    def __init__(self, weights: dict[str, bytes]) -> None:
+        self._weights = weights
+
+    def probabilities(self, sequences: Ragged) -> np.ndarray:
+        """Return a row of class probabilities for each sequence."""
+        return self._network.probabilities(sequences)
+
+    @cached_property
+    def _network(self) -> ConvNet:
+        network = _new_network()
+        for name, packed in self._weights.items():
+            blank = network.weights[name]
+            values = np.frombuffer(zlib.decompress(packed, bufsize=blank.nbytes), np.float32)
+            network.weights[name] = values.reshape(blank.shape)
+        return network
+
+
 class ToxicityModel:
     """A trained classifier. Its scores depend on nothing but the text."""
 
-    def __init__(self, network: ConvNet) -> None:
+    def __init__(self, network: ConvNet | PackedNetwork) -> None:
         self.network = network
 
     @classmethod
@@ -61,11 +83,8 @@ class ToxicityModel:
         """
         with Scratch(docs.sparkSession) as scratch:
             sample = _sample(docs, _verdicts(labels), max_per_class, max_bytes, scratch)
-            trained = sample.coalesce(1).mapInArrow(_train, "name string, weights binary").toArrow()
-        network = _new_network()
-        for name, weights in zip(trained["name"].to_pylist(), trained["weights"]):
-            network.weights[name].flat = np.frombuffer(weights.as_buffer(), np.float32)
-        return cls(network)
+            trained = sample.coalesce(1).mapInArrow(_train, "name string, weights binary").collect()
+        return cls(PackedNetwork(dict(trained)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return each row's ``doc_id``, key and ``lang``, with a ``score`` from 0 to 1.
@@ -169,7 +188,7 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _add_collisions(texts, np.flatnonzero(chances > 0.5))
     network.fit(texts, classes, n_steps=300, batch_size=32, rate=0.02, embedding_rate=0.1)
     for name, weights in network.weights.items():
-        yield pa.record_batch({"name": [name], "weights": [weights.tobytes()]})
+        yield pa.record_batch({"name": [name], "weights": [zlib.compress(weights.tobytes(), 1)]})
 
 
 def _features(texts: pa.Array) -> Ragged:

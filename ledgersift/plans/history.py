@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import DAY, WEEK_START, named, total_of
-from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
 from ledgersift.operators.lanes import Lane, busy_keys, per_key
+from ledgersift.operators.lineage import LoopState, keep_and_measure
 from ledgersift.operators.timeline import Days
 from ledgersift.rules import findings
 from ledgersift.rules.features import movements
@@ -54,7 +55,7 @@ AMOUNTS = Tally(
     },
 )
 
-# Takes its news from ``outflow_news``. A day that was measured again replaces the stored one.
+# Takes its news from ``outflow_totals`` and ``outflow_news``, whose days replace the stored ones.
 OUTFLOW = Tally(
     columns=f"""outflow_usd decimal(38,2), was_notable boolean, notable_days array<struct<
         day: date, {", ".join(f"{name}: {kind}" for name, kind in DAY_HIGHLIGHTS.items())}>>""",
@@ -105,6 +106,9 @@ class MovementLog:
             spark, path, self.SCHEMA, partition_by=["week_start"], filed_by="user_id"
         )
         self._thresholds = thresholds
+        self._after = math.ceil(thresholds.velocity_hours / 24)
+        self._before = math.ceil(thresholds.forward_hours / 24)
+        self._keep_days, self._keep_moves = LoopState(), LoopState()
 
     def add(
         self, version: int, rows: DataFrame, facts_of: Callable[[DataFrame, Lane], DataFrame]
@@ -112,41 +116,70 @@ class MovementLog:
         """Log a batch, and apply ``facts_of`` to the movements around it, as ``per_key`` does.
 
         A movement changes the trailing windows of the days after it and the forwarding windows of
-        the days before it; those days are marked ``is_stale``, and the batch itself ``is_new``.
-        Only the days that the stale windows reach into are read.
+        the days before it. Those that may meet a rule are marked ``is_stale`` and measured again.
+        Only the days that their windows reach into are read.
         """
         filed = movements(rows).select("*", *named(day=DAY, week_start=WEEK_START))
         self._table.commit(version, filed)
         logged = self._table.written(version)
-        after = math.ceil(self._thresholds.velocity_hours / 24)
-        before = math.ceil(self._thresholds.forward_hours / 24)
-        reach = before + after
-        nearby = (
-            logged.select(*USER_DAY, *named(shift=f"explode(sequence({-reach}, {reach}))"))
-            .groupBy("user_id", *named(day="date_add(day, shift)"))
-            .agg(*named(is_stale=f"bool_or(shift BETWEEN {-before} AND {after})"))
-        )
         earlier = self._table.read(version, near=logged)
         if version > 0:
+            reach = self._before + self._after
             days = Days.around(logged, reach, reach)
             earlier = earlier.where(f"{days.include('day')} AND {days.touch_week('week_start')}")
 
         def remeasure(moves: DataFrame, lane: Lane) -> DataFrame:
             return facts_of(with_limits(moves, self._thresholds), lane)
 
-        context = union_all(
-            [
-                logged.select("*", *named(is_stale="true", is_new="true")),
-                skew_join(earlier, nearby, USER_DAY).select("*", *named(is_new="false")),
-            ]
+        nearby = self._near_suspects(union_all([logged.selectExpr("*", "true AS is_new"), earlier]))
+        changed = (
+            nearby.where("is_new")
+            .select(*USER_DAY, *named(shift=f"explode(sequence({-self._before}, {self._after}))"))
+            .select("user_id", *named(day="date_add(day, shift)", is_changed="true"))
+            .distinct()
+        )
+        context = skew_join(nearby, changed, USER_DAY, "left").select(
+            *logged.columns, *named(is_stale="is_suspect AND is_changed IS TRUE")
         )
-        busy = busy_keys(logged.unionByName(earlier), "user_id")
-        stale = nearby.where("is_stale").select(*USER_DAY)
+        stale = context.where("is_stale").select(*USER_DAY).distinct()
+        busy = busy_keys(nearby, "user_id")
         return Remeasured(logged, stale, per_key(context, "user_id", remeasure, busy))
 
+    def _near_suspects(self, moves: DataFrame) -> DataFrame:
+        """Keep the movements in the windows of each day that may meet a rule (``is_suspect``).
+
+        Such a day has too many withdrawals or a material deposit, or its trailing windows touch a
+        day with at least an even share of the velocity limit. Reversals do not count here, so a
+        day never stops being suspect, and an alert that it loses is always noticed.
+        """
+        totals = moves.groupBy(*USER_DAY).agg(
+            *named(
+                n_withdrawals="count_if(outgoing)",
+                has_deposit="bool_or(NOT outgoing)",
+                volume="sum(IF(outgoing, greatest(amount_usd, 0), 0))",
+            )
+        )
+        is_heavy = f"volume * {self._after + 1} >= velocity_amount"
+        shifts = f"explode(sequence({-self._after}, n_later + {self._before}))"
+        days = (
+            with_limits(totals, self._thresholds)
+            .where(f"{findings.IS_BUSY_DAY} OR has_deposit OR {is_heavy}")
+            .select(*USER_DAY, *named(n_later=f"IF({is_heavy}, {self._after}, 0)"))
+            .select("*", *named(shift=shifts))
+            .groupBy("user_id", *named(day="date_add(day, shift)"))
+            .agg(*named(is_suspect="bool_or(shift BETWEEN 0 AND n_later)"))
+        )
+        days, n_days = keep_and_measure(days, keep=self._keep_days)
+        return self._keep_moves(skew_join(moves, broadcast_if_few(days, n_days), USER_DAY))
+
+
+def outflow_totals(moves: DataFrame) -> DataFrame:
+    """Per user: the ``outflow_usd`` of some movements."""
+    return moves.groupBy("user_id").agg(*named(outflow_usd=total_of("amount_usd", "outgoing")))
+
 
 def outflow_news(moves: DataFrame, lane: Lane) -> DataFrame:
-    """Per stale user-day: the batch's ``outflow_usd``, and ``notable_day`` if it is one."""
+    """Per stale user-day: ``notable_day`` if it is one."""
     once = "outgoing AND window_hours = velocity_hours"
     windows = findings.rule_windows(findings.condensed(moves, lane), lane).where("is_stale")
     days = windows.groupBy(*USER_DAY).agg(
@@ -154,13 +187,11 @@ def outflow_news(moves: DataFrame, lane: Lane) -> DataFrame:
             **findings.WINDOW_HIGHLIGHTS,
             n_withdrawals=f"sum(n_moves) FILTER (WHERE {once})",
             daily_withdrawal_limit="max(daily_withdrawal_limit)",
-            outflow_usd=total_of("amount_usd", f"{once} AND is_new"),
         )
     )
     is_notable = " OR ".join(f"{name} IS NOT NULL" for name in DAY_HIGHLIGHTS)
     return days.select("*", *named(busiest=findings.BUSY_DAY)).select(
         *USER_DAY,
-        "outflow_usd",
         *named(notable_day=f"IF({is_notable}, struct(day, {', '.join(DAY_HIGHLIGHTS)}), NULL)"),
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import named
-from ledgersift.operators.joins import skew_join, union_all
+from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
 from ledgersift.operators.lineage import LoopState
 from ledgersift.session import concurrently
 from ledgersift.sources.stored import StoredTable
@@ -30,23 +30,26 @@ class PayerBook:
     def add(self, version: int, payments: DataFrame) -> None:
         """Take in a batch of payments. The latest version may be repeated, as after a stop."""
         paid, limit = payments.select(*PAYER), self._min_users
-        known = self.alerted.lookup(paid, version).union(
-            self._waiting.lookup(paid.select("to_address"), version)
-        )
-        both = union_all([paid, known.selectExpr("*", "true AS is_known")])
-        payers = self._keep(both.groupBy(*PAYER).agg(*named(is_new="count(is_known) = 0")))
+        known = union_all(log.read(version, near=paid) for log in (self.alerted, self._waiting))
+        # Pairs are unique on both sides, so one shuffle of each serves all three steps.
+        pairs, known = (rows.selectExpr("struct(*) AS pair") for rows in (paid, known))
+        pairs = pairs.distinct()
+        seen = known.join(pairs, "pair", "left_semi")
+        new = self._keep(pairs.join(seen, "pair", "left_anti").select("pair.*"))
         self._fan_in.accumulate(
             version,
-            payers.where("is_new"),
+            new,
             n_users="coalesce(sum(n_users), 0) + count(user_id)",
             n_earlier="coalesce(sum(n_users), 0)",
         )
-        counted = skew_join(payers, self._fan_in.written(version), ["to_address"])
-        is_due = f"n_users >= {limit} AND (is_new OR n_earlier < {limit})"
+        shared = self._fan_in.written(version).where(f"n_users >= {limit}")
+        just_shared = shared.where(f"n_earlier < {limit}").select("to_address")
+        counted = skew_join(new, broadcast_if_few(shared, shared.count()), ["to_address"], "left")
+        due = [counted.where("n_users IS NOT NULL"), self._waiting.lookup(just_shared, version)]
         concurrently(
             paid.sparkSession,
-            lambda: self._waiting.commit(version, counted.where(f"is_new AND n_users < {limit}")),
-            lambda: self.alerted.commit(version, counted.where(is_due)),
+            lambda: self._waiting.commit(version, counted.where("n_users IS NULL")),
+            lambda: self.alerted.commit(version, union_all(due)),
         )
 
     def shared(self) -> DataFrame:

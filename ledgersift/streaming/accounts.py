@@ -86,7 +86,8 @@ class HighVelocity(LiveJob):
     def store(self, batch: DataFrame, version: int) -> None:
         rows = with_limits(batch, self.thresholds)
         days = self._movements.add(version, rows, history.outflow_news)
-        changed = history.with_highlights(self._accounts.add(version, days.logged, days.facts))
+        news = history.outflow_totals(days.logged), days.facts
+        changed = history.with_highlights(self._accounts.add(version, days.logged, *news))
         alerts = changed.where(catalog.HIGH_VELOCITY.fires).select(
             "*", *named(peak_usd="peak.usd", peak_at="peak.ts", total_usd="outflow_usd")
         )

@@ -1,6 +1,7 @@
 """The three networks: their gradients, their accuracy on held-out texts, and odd rows."""
 
 import math
+import pickle
 import random
 import zlib
 
@@ -159,6 +160,15 @@ def test_an_insult_at_the_end_of_a_long_text_is_dropped_and_odd_rows_stay(spark)
     assert bag(kept) == bag(documents(spark, [row for row in training if row[0] % 4] + odd))
 
 
+def test_a_trained_toxicity_model_stays_packed_until_tasks_use_it(spark):
+    # "zork" is an insult made up for this test.
+    docs = documents(spark, [(n, prose(n, 40) + " zork zork" * (n % 2)) for n in range(100)])
+    labels = frame(spark, [(n, n % 2) for n in range(100)], LABELS)
+    model = toxicity.ToxicityModel.fit(docs, labels)
+    assert all((row.score > 0.5) == row.doc_id % 2 for row in model.score(docs).collect())
+    assert len(pickle.dumps(model)) < 2**20
+
+
 def test_one_kind_of_label_teaches_nothing(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     model = toxicity.ToxicityModel.fit(docs, frame(spark, [(1, 1)], LABELS))

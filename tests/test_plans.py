@@ -7,7 +7,7 @@ import pytest
 from pyarrow.parquet import read_metadata
 
 from ledgersift import Thresholds, risk_scores, screen
-from ledgersift.plans import queries, sql
+from ledgersift.plans import history, queries, sql
 from ledgersift.plans.incremental import BookingLoads, Monitor
 from ledgersift.plans.ledger import Ledger
 from ledgersift.plans.register import AlertRegister
@@ -17,6 +17,7 @@ from ledgersift.plans.screening_run import run_screening
 from ledgersift.plans.weekly import WeeklyRuns
 from ledgersift.rules.screening import ALERT_COLUMNS
 from ledgersift.rules.sql import RISK_SCORES
+from ledgersift.rules.thresholds import with_limits
 from ledgersift.sources.deliveries import accepted_rows, check_lines
 from ledgersift.sources.tables import read_table, read_transfers, table_path
 from tests.helpers import (
@@ -223,3 +224,19 @@ def test_retention_loses_no_row_across_stops_and_reruns(spark, odd_dir, tmp_path
         assert_matches_sql(inventory, odd_dir, sql.LEDGER_RETENTION)
     assert bag(stored.ledger.read()) + bag(stored.archive.read()) == transfers
     assert not stored.archive.read().isEmpty()
+
+
+def test_only_days_that_may_meet_a_rule_are_measured(spark, tmp_path):
+    log = history.MovementLog(spark, str(tmp_path), Thresholds())
+    rows = [withdrawal(f"U{n % 20}", 100, at(5 * n)) for n in range(200)]
+    rows += [withdrawal("BIG", usd, at(hour)) for usd, hour in [(1, 20), (999_999, 30), (2, 300)]]
+    days = log.add(0, with_limits(ledger(spark, rows)), lambda moves, lane: moves)
+    assert bag(days.facts, "user_id", "amount_usd") == {("BIG", 1): 1, ("BIG", 999_999): 1}
+
+
+def test_a_breach_on_a_quiet_day_is_raised_and_withdrawn(spark, tmp_path):
+    monitor = Monitor(spark, str(tmp_path))
+    moves = [(999_999, 23, False), (1, 30, True), (-500_000, 22, False)]
+    for version, (usd, hour, is_breach) in enumerate(moves):
+        monitor.take_in(version, ledger(spark, [withdrawal("A", usd, at(hour))], version))
+        assert (("HIGH_VELOCITY",) in bag(monitor.alerts(), "rule")) == is_breach

@@ -8,7 +8,7 @@ and no documents give no sequences.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.llm.chunks import load_tokenizer
+from ledgersift.llm.chunks import tokenizer_loader
 from ledgersift.llm.corpus import read_corpus_table
 from ledgersift.llm.decontamination import drop_contaminated
 from ledgersift.llm.near_duplicates import drop_near_duplicates
@@ -43,7 +43,7 @@ def filter_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and return their pieces, placed in sequences of 1,024 tokens."""
-    pieces = pack_documents(docs, load_tokenizer(PACKING_TOKENIZER))
+    pieces = pack_documents(docs, tokenizer_loader(PACKING_TOKENIZER))
     return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
 
 

@@ -5,7 +5,10 @@ never merge across chunks, so what holds for a chunk is worked out once and then
 """
 
 import os
+import zlib
 from collections.abc import Callable
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +30,17 @@ def load_tokenizer(file: str) -> Tokenizer:
 
     Truncation and padding are turned off. One that cannot work chunk by chunk is refused.
     """
+    return tokenizer_loader(file)()
+
+
+def tokenizer_loader(file: str) -> Callable[[], Tokenizer]:
+    """Read the file now, and leave the rest of ``load_tokenizer`` to a function that tasks call."""
     path = file if os.path.dirname(file) else os.path.join(os.environ["TOKENIZER_DIR"], file)
-    tokenizer = Tokenizer.from_file(path)
+    return partial(_unpack_tokenizer, file, zlib.compress(Path(path).read_bytes(), 1))
+
+
+def _unpack_tokenizer(file: str, packed: bytes) -> Tokenizer:
+    tokenizer = Tokenizer.from_buffer(zlib.decompress(packed))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     chunks, _ = split_chunks(pa.array([PROBE]))

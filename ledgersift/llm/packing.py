@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -34,7 +34,10 @@ PIECE_SCHEMA = """
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: Tokenizer, capacity: int = 1024, end_id: int = 0
+    docs: DataFrame,
+    tokenizer: Tokenizer | Callable[[], Tokenizer],
+    capacity: int = 1024,
+    end_id: int = 0,
 ) -> DataFrame:
     """Tokenize each row, append ``end_id``, and place its ids in sequences of at most ``capacity``.
 
@@ -45,13 +48,15 @@ def pack_documents(
     Each task packs its own documents, so nothing is shuffled and sequence ids have gaps. A null or
     empty text is just the end id. Ids may be null, a repeated row is packed again, pieces of equal
     length are placed in the order of their rows, and no rows give no rows.
+
+    With a ``tokenizer_loader`` as the ``tokenizer``, only the tasks ever hold its vocabulary.
     """
-    memo = share(docs.sparkSession, ChunkMemo(_encoder(tokenizer)))
+    encoding = share(docs.sparkSession, _Encoding(tokenizer))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = TaskContext.get().partitionId() << 32
         for pool in blocks(batches, POOL_BYTES):
-            documents = _tokenized(pool["text"], memo.value, end_id)
+            documents = _tokenized(pool["text"], encoding.value.memo, end_id)
             pieces = _place_pieces(pool["doc_id"], documents, capacity, first_sequence)
             first_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
@@ -85,6 +90,19 @@ def _tokenized(texts: pa.Array, memo: ChunkMemo, end_id: int) -> Ragged:
     return Ragged.of_lengths(np.insert(ids.values, ends[1:], end_id), np.diff(ends) + 1)
 
 
+class _Encoding:
+    """A tokenizer whose tables each worker builds for itself, when it first needs them."""
+
+    def __init__(self, tokenizer: Tokenizer | Callable[[], Tokenizer]) -> None:
+        self._tokenizer = tokenizer
+
+    @cached_property
+    def memo(self) -> ChunkMemo:
+        """The ids of the chunks that this worker has met."""
+        tokenizer = self._tokenizer() if callable(self._tokenizer) else self._tokenizer
+        return ChunkMemo(_encoder(tokenizer))
+
+
 def _encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
     """Return a function that gives each chunk its ids, as bytes."""
     if tokenizer.normalizer or not isinstance(tokenizer.pre_tokenizer, ByteLevel):

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgersift.llm import queries, sql
@@ -114,3 +115,14 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     tokenizer = load_tokenizer(queries.PACKING_TOKENIZER)
     decoded = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
     assert decoded == clean | {100: "", 400: "<>", 401: f"{prose(401, 90)}()"}
+
+
+def test_only_tasks_load_the_packing_tokenizer(spark, monkeypatch):
+    text = prose(1, 30)
+    ids = load_tokenizer(queries.PACKING_TOKENIZER).encode(text, add_special_tokens=False).ids
+    # Workers are other processes, where these methods stay as they are.
+    for parser in ("from_file", "from_buffer", "from_str"):
+        monkeypatch.setattr(Tokenizer, parser, None)
+    docs = frame(spark, [(1, text)], "doc_id bigint, text string")
+    pieces = corpus_pipeline.pack(spark, docs, "").orderBy("start").collect()
+    assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == [*ids, 0]

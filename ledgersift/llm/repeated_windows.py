@@ -11,7 +11,7 @@ from ledgersift.llm.scratch import Scratch
 from ledgersift.llm.sieve import Records, record_types, repeated_records, unpacked
 from ledgersift.llm.tasks import map_blocks, map_buckets
 from ledgersift.llm.words import FIRST_BASE, SECOND_BASE, Words, scramble, window_hashes
-from ledgersift.operators.joins import skew_join
+from ledgersift.operators.joins import never_broadcast, skew_join
 from ledgersift.operators.lineage import materialize
 
 BYTES_PER_WORD = 6
@@ -60,7 +60,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     )
     with Scratch(docs.sparkSession):
         intervals = materialize(intervals)
-    marked = skew_join(keyed, intervals, KEY, "left").selectExpr(
+    marked = skew_join(keyed, never_broadcast(intervals), KEY, "left").selectExpr(
         "doc_id", "text", "coalesce(removed, array()) AS removed"
     )
     cut = map_blocks(marked, _cut_intervals, RESULT_SCHEMA)

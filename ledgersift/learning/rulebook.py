@@ -5,6 +5,7 @@ each distinct *wording*: the words of rule, detail and evidence, without those t
 Long words are compared by their runs of four letters, which matches "structuring" with "structured"
 in any language, and short ones such as "PEP" as they are.
 
+Terms are counted in the task that reads their passage, so the index is built without a shuffle.
 Pairs of a wording and a passage are never stored or shuffled. The searches go to the tasks that
 hold the index, a block at a time, and each task returns only its best passages.
 """
@@ -14,15 +15,12 @@ import math
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.expressions import named, quoted
-from ledgersift.learning.shards import shard_leaders
-from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
+from ledgersift.learning.shards import TERM_LENGTH, count_terms, shard_leaders
+from ledgersift.operators.joins import BROADCAST_ROWS, broadcast_if_few, skew_join, union_all
 from ledgersift.operators.lineage import keep_and_measure, materialize
 from ledgersift.operators.ranking import first_rows
 
 PASSAGE_WORDS = 100
-TERM_LENGTH = 4
-# The usual BM25 constants: how soon repeats of a term saturate, and how much length counts.
-K1, B = 1.2, 0.75
 # Words in this share of all wordings are stock words. Any share gives the same result.
 STOCK_SHARE = 0.01
 # The index is scanned once for each block of searches with about this many terms.
@@ -32,6 +30,7 @@ PASSAGE = ["doc_id", "passage_no"]
 _PASSAGE_TEXT = quoted(rf"(?:\S++\s*+){{1,{PASSAGE_WORDS}}}+")
 _WORD = quoted(r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})")
 _N_TERMS = f"greatest(length(word) - {TERM_LENGTH - 1}, 1)"
+_ENTRY = "struct<term: string, count: int, length: int>"
 
 
 def rulebook_context(alerts: DataFrame, documents: DataFrame, n_passages: int = 3) -> DataFrame:
@@ -41,7 +40,10 @@ def rulebook_context(alerts: DataFrame, documents: DataFrame, n_passages: int =
     """
     words = _words("concat_ws(' ', rule, detail, evidence)")
     worded = alerts.select("*", *named(words=f"array_distinct({words})", wording=_name_of("words")))
-    searches = worded.selectExpr("wording", "explode(words) AS word").distinct()
+    wordings = worded.selectExpr("array_sort(words) AS words").distinct()
+    searches = wordings.select("*", *named(wording=_name_of("words"))).selectExpr(
+        "wording", "explode(words) AS word"
+    )
     best = best_passages(materialize(searches), documents, n_passages)
     return skew_join(worded.drop("words"), best, ["wording"], "left").drop("wording")
 
@@ -72,12 +74,12 @@ def best_passages(searches: DataFrame, documents: DataFrame, n_passages: int) ->
         .groupBy("phrase", "term")
         .agg(*named(weight=f"sum(1 / {_N_TERMS})"))
     )
-    index, rarity = _index(documents, wanted.select("term").distinct())
+    index, rarity, mean_length = _index(documents, wanted.select("term").distinct())
     weights = skew_join(wanted, rarity, ["term"]).select(
         "phrase", "term", *named(weight="weight * rarity")
     )
     parts = materialize(_with_terms(parts, weights))
-    leaders = _leaders(index, parts, n_passages)
+    leaders = _leaders(index, mean_length, parts, n_passages)
     sources = parts.selectExpr("wording", "explode(array(stock, search)) AS search")
     totals = (
         skew_join(sources, leaders, ["search"])
@@ -85,9 +87,8 @@ def best_passages(searches: DataFrame, documents: DataFrame, n_passages: int) ->
         .agg(*named(points="max(points)"))
     )
     found = materialize(_best(totals, "wording", n_passages))
-    cited, n_cited = keep_and_measure(found.select("doc_id").distinct())
-    documents = skew_join(documents, broadcast_if_few(cited, n_cited), ["doc_id"], "left_semi")
-    return skew_join(found.withColumnRenamed("points", "relevance"), _passages(documents), PASSAGE)
+    texts = _cited(documents, found)
+    return skew_join(found.withColumnRenamed("points", "relevance"), texts, PASSAGE)
 
 
 def _passages(documents: DataFrame) -> DataFrame:
@@ -95,25 +96,51 @@ def _passages(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("doc_id", cut)
 
 
-def _index(documents: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """List each passage's ``terms`` with their BM25 ``impact``, and each term's ``rarity``."""
-    passages = _passages(documents).selectExpr("*", "length(passage) AS length")
-    size, mean_length = passages.selectExpr("count(*)", "coalesce(avg(length), 1)").first()
-    words = passages.selectExpr(*PASSAGE, "length", f"explode({_words('passage')}) AS word")
-    terms = broadcast_if_few(terms, terms.count())
-    damping = f"{K1}D * ({1 - B}D + {B}D * length / {mean_length}D)"
-    index = materialize(
-        skew_join(_terms(words), terms, ["term"])
-        .select(*PASSAGE, "length", "term")
-        .repartition(*PASSAGE)
-        .groupBy(*PASSAGE, "length", "term")
-        .count()
-        .groupBy(*PASSAGE)
-        .agg(*named(terms=f"collect_list(struct(term, count / (count + {damping}) AS impact))"))
+def _cited(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """Cut out the passages that were ``found``, so that no other text is passed on."""
+    cited, n_cited = keep_and_measure(found.select(*PASSAGE).distinct())
+    sources = broadcast_if_few(cited.select("doc_id").distinct(), n_cited)
+    passages = _passages(skew_join(documents, sources, ["doc_id"], "left_semi"))
+    return skew_join(passages, broadcast_if_few(cited, n_cited), PASSAGE, "left_semi")
+
+
+def _index(documents: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Return each passage's counted ``terms``, each term's ``rarity``, and the mean length.
+
+    If the terms are too many to send to the tasks, those that nobody wants are indexed as well.
+    """
+    some = [term for (term,) in terms.take(BROADCAST_ROWS + 1)]
+    wanted = some if len(some) <= BROADCAST_ROWS else None
+    passages = _passages(documents).select(
+        *PASSAGE, *named(length="length(passage)", words=_words("passage"))
+    )
+    schema = f"{passages.drop('words').schema.toDDL()}, terms array<{_ENTRY}>"
+    index, (size, mean_length) = keep_and_measure(
+        passages.mapInArrow(lambda rows: count_terms(rows, wanted), schema),
+        "struct(count(*), coalesce(avg(length), 1))",
     )
+    index = _merge_repeated_ids(index.drop("length"))
     postings = index.selectExpr("explode(terms.term) AS term")
     rarity = f"ln(1 + ({size} - count(*) + 0.5D) / (count(*) + 0.5D))"
-    return index, postings.groupBy("term").agg(*named(rarity=rarity))
+    return index, postings.groupBy("term").agg(*named(rarity=rarity)), mean_length
+
+
+def _merge_repeated_ids(index: DataFrame) -> DataFrame:
+    """Let documents that share an id compete as one, so that no passage takes two places."""
+    copies = index.where("passage_no = 0").groupBy("doc_id").count()
+    repeated, n_repeated = keep_and_measure(copies.where("count > 1").select("doc_id"))
+    if not n_repeated:
+        return index
+    repeated = broadcast_if_few(repeated, n_repeated)
+    merged = (
+        skew_join(index, repeated, ["doc_id"], "left_semi")
+        .selectExpr(*PASSAGE, "inline(terms)")
+        .groupBy(*PASSAGE, "term", "length")
+        .agg(*named(count="int(sum(count))"))
+        .groupBy(*PASSAGE)
+        .agg(*named(terms="collect_list(struct(term, count, length))"))
+    )
+    return union_all([skew_join(index, repeated, ["doc_id"], "left_anti"), materialize(merged)])
 
 
 def _with_terms(parts: DataFrame, weights: DataFrame) -> DataFrame:
@@ -134,13 +161,18 @@ def _with_terms(parts: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(index: DataFrame, parts: DataFrame, count: int) -> DataFrame:
+def _leaders(index: DataFrame, mean_length: float, parts: DataFrame, count: int) -> DataFrame:
     """Find the best passages of each stock phrase, and those with which a search may beat them."""
     searches, n_terms = keep_and_measure(
         parts.drop("wording").dropDuplicates(["search"]),
         "coalesce(sum(size(stock_terms) + size(own_terms) + 1), 1)",
     )
     n_blocks = math.ceil(n_terms / BLOCK_TERMS)
+    if n_blocks > 1:
+        # A block holds each of its stock phrases only once, so fewer blocks may do.
+        sent = f"max(size(stock_terms)) * least(count(*), {n_blocks}) + sum(size(own_terms) + 1)"
+        sizes = searches.groupBy("stock").agg(*named(n_terms=sent))
+        n_blocks = math.ceil(sizes.selectExpr("sum(n_terms)").first()[0] / BLOCK_TERMS)
     schema = f"{index.select(*PASSAGE).schema.toDDL()}, search string, points double"
 
     def scan(block: DataFrame) -> DataFrame:
@@ -148,7 +180,9 @@ def _leaders(index: DataFrame, parts: DataFrame, count: int) -> DataFrame:
             *named(terms="first(stock_terms)", variants="collect_list(struct(search, own_terms))")
         )
         shared = index.sparkSession.sparkContext.broadcast(phrases.collect())
-        found = index.mapInArrow(lambda rows: shard_leaders(rows, shared.value, count), schema)
+        found = index.mapInArrow(
+            lambda rows: shard_leaders(rows, shared.value, count, mean_length), schema
+        )
         best = materialize(_best(found, "search", count))
         shared.destroy()
         return best

@@ -1,12 +1,14 @@
-"""Scores searches against the passages that one task holds, and lets only the best leave it."""
+"""Indexes and scores the passages that one task holds, and lets only the best leave it."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import Row
 
@@ -15,10 +17,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # So many Arrow batches, by default of 10,000 passages each, are searched together.
 SHARD_BATCHES = 10
+# The terms of so many passages are counted together.
+COUNTED_PASSAGES = 2_500
+TERM_LENGTH = 4
+# The usual BM25 constants: how soon repeats of a term saturate, and how much length counts.
+K1, B = 1.2, 0.75
+
+_SPELLING = np.dtype(f"<U{TERM_LENGTH}")
+
+
+def count_terms(
+    batches: Iterator[pa.RecordBatch], wanted: Sequence[str] | None
+) -> Iterator[pa.RecordBatch]:
+    """Replace each passage's ``words`` by its counted ``terms``: the ``wanted`` ones, or all."""
+    known = None if wanted is None else _as_bytes(np.array(wanted, _SPELLING))
+    for batch in batches:
+        for start in range(0, len(batch), COUNTED_PASSAGES):
+            passages = batch.slice(start, COUNTED_PASSAGES)
+            words = passages["words"].flatten().dictionary_encode()
+            terms, codes = _terms_of(words.dictionary, known)
+            hits = codes.take(words.indices)
+            rows = passages["words"].value_parent_indices().take(hits.value_parent_indices())
+            pairs = rows.to_numpy() * len(terms) + hits.flatten().to_numpy()
+            pairs, counts = np.unique(pairs, return_counts=True)
+            rows, found = np.divmod(pairs, len(terms))
+            entries = pa.StructArray.from_arrays(
+                [terms.take(found), counts.astype(np.int32), passages["length"].take(rows)],
+                ["term", "count", "length"],
+            )
+            lists = _lists(entries, rows, len(passages))
+            yield passages.drop_columns("words").append_column("terms", lists)
 
 
 def shard_leaders(
-    batches: Iterator[pa.RecordBatch], phrases: Sequence[Row], count: int
+    batches: Iterator[pa.RecordBatch], phrases: Sequence[Row], count: int, mean_length: float
 ) -> Iterator[pa.RecordBatch]:
     """Yield each shard's best ``count`` passages for each stock phrase and each of its variants.
 
@@ -28,13 +60,16 @@ def shard_leaders(
     for some in batched(batches, SHARD_BATCHES):
         passages = pa.concat_batches(some)
         passages = passages.take(pc.sort_indices(passages, order, null_placement="at_start"))
-        postings = _Postings(passages["terms"])
+        postings = _Postings(passages["terms"], mean_length)
         for stock, stock_terms, variants in phrases:
             rows, points = postings.score(stock_terms)
             stock_points = np.bincount(rows, points, len(passages))
             found = _leaders(stock, rows, points, count)
             to_reach = found[-1][-1] if len(found) == count > 0 else 0
+            bounds_of = cache(partial(postings.bounds, stock_points))
             for search, own_terms in variants:
+                if _ceiling(bounds_of(*term) for term in own_terms) < to_reach:
+                    continue
                 rows, points = postings.score(own_terms)
                 points = (stock_points[rows] + points).round(6)
                 keeps_up = points >= to_reach
@@ -48,14 +83,16 @@ def shard_leaders(
 class _Postings:
     """For each term, the rows that have it and its impact there."""
 
-    def __init__(self, terms: pa.ListArray) -> None:
+    def __init__(self, terms: pa.ListArray, mean_length: float) -> None:
         entries = terms.flatten()
+        counts, lengths = (entries.field(name).to_numpy() for name in ("count", "length"))
+        impacts = counts / (counts + K1 * (1 - B + B * lengths / mean_length))
         coded = entries.field("term").dictionary_encode()
-        codes = coded.indices.to_numpy()
+        codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
         order, cuts = np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))
         self._rows, self._impacts = (
-            dict(zip(coded.dictionary.to_pylist(), np.split(column.to_numpy()[order], cuts)))
-            for column in (terms.value_parent_indices(), entries.field("impact"))
+            dict(zip(coded.dictionary.to_pylist(), np.split(column[order], cuts)))
+            for column in (terms.value_parent_indices().to_numpy(), impacts)
         )
         self._slots = np.zeros(len(terms), np.int64)
 
@@ -71,6 +108,29 @@ class _Postings:
         sums = np.bincount(self._slots[rows], gains, len(rows))
         return rows[sums > 0], sums[sums > 0].round(6)
 
+    def bounds(self, points: np.ndarray, term: str, weight: float) -> tuple[float, float]:
+        """Split the most ``points`` that a row has with this term added into a base and a gain.
+
+        The gain is the most that the term adds to any row.
+        """
+        if term not in self._rows:
+            return -np.inf, 0.0
+        gains = weight * self._impacts[term]
+        gain = float(gains.max())
+        return float((points[self._rows[term]] + gains).max()) - gain, gain
+
+
+def _ceiling(bounds: Iterable[tuple[float, float]]) -> float:
+    """Return points that no row with some of these terms exceeds, even after rounding.
+
+    A row has at most the lowest base of its terms and all their gains.
+    """
+    ceiling, gains = -np.inf, 0.0
+    for base, gain in sorted(bounds, reverse=True):
+        gains += gain
+        ceiling = max(ceiling, base + gains)
+    return ceiling + 1e-5
+
 
 def _leaders(search: str, rows: np.ndarray, points: np.ndarray, count: int) -> list[tuple]:
     """List the ``count`` rows with the most points, the best first; ties go to the earlier row."""
@@ -78,3 +138,32 @@ def _leaders(search: str, rows: np.ndarray, points: np.ndarray, count: int) -> l
         is_high = points >= np.partition(points, -count)[-count]
         rows, points = rows[is_high], points[is_high]
     return [(search, rows[at], points[at]) for at in np.lexsort([rows, -points])[:count]]
+
+
+def _terms_of(words: pa.StringArray, known: pa.Array | None) -> tuple[pa.Array, pa.ListArray]:
+    """Return the distinct terms in ``words``, and each word's terms as positions among them."""
+    padding = "\0" * (TERM_LENGTH - 1)
+    text = padding.join([*words.to_pylist(), "\0" * TERM_LENGTH])
+    runs = sliding_window_view(np.frombuffer(text.encode("utf-32-le"), "<u4"), TERM_LENGTH)
+    lengths = pc.utf8_length(words).to_numpy()
+    n_terms = np.maximum(lengths - len(padding), 1)
+    n_skipped = lengths + len(padding) - n_terms
+    owners = np.repeat(np.arange(len(words)), n_terms)
+    spelled = _as_bytes(runs[np.arange(len(owners)) + (n_skipped.cumsum() - n_skipped)[owners]])
+    if known is not None:
+        is_known = pc.is_in(spelled, known)
+        spelled, owners = spelled.filter(is_known), owners[np.asarray(is_known)]
+    coded = spelled.dictionary_encode()
+    terms = np.frombuffer(b"".join(coded.dictionary.to_pylist()), _SPELLING)
+    return pa.array(terms.tolist(), pa.string()), _lists(coded.indices, owners, len(words))
+
+
+def _as_bytes(terms: np.ndarray) -> pa.FixedSizeBinaryArray:
+    buffers = [None, pa.py_buffer(terms.tobytes())]
+    return pa.Array.from_buffers(pa.binary(_SPELLING.itemsize), len(terms), buffers)
+
+
+def _lists(values: pa.Array, owners: np.ndarray, n_lists: int) -> pa.ListArray:
+    """Gather ``values`` into one list for each of their sorted ``owners``."""
+    offsets = np.searchsorted(owners, np.arange(n_lists + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)

@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from decimal import Decimal
@@ -133,6 +134,22 @@ def kept_sizes():
         yield sizes
 
 
+@contextmanager
+def shuffled_bytes(spark):
+    """Collect, once the block is over, the bytes that each of its stages wrote to a shuffle."""
+    context, tag, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield sizes
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        sizes.append(scheduler.statusStore().lastStageAttempt(stage).shuffleWriteBytes())
+
+
 @contextmanager
 def stopped_before(table, version):
     """Expect the block to die just before it commits ``version`` of the named stored table."""

@@ -5,6 +5,7 @@ version always builds on the state just before it, so repeating the latest one c
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -56,11 +57,12 @@ AMOUNTS = Tally(
 )
 
 # Takes its news from ``outflow_totals`` and ``outflow_news``, whose days replace the stored ones.
+# Only a velocity alert quotes ``outflow_usd``, so it is null until the user's first breach.
 OUTFLOW = Tally(
     columns=f"""outflow_usd decimal(38,2), was_notable boolean, notable_days array<struct<
         day: date, {", ".join(f"{name}: {kind}" for name, kind in DAY_HIGHLIGHTS.items())}>>""",
     merge={
-        "outflow_usd": total_of("outflow_usd"),
+        "outflow_usd": "sum(outflow_usd)",
         "was_notable": "size(flatten(collect_list(notable_days))) > 0",
         "notable_days": """concat(
             filter(flatten(collect_list(notable_days)),
@@ -71,20 +73,27 @@ OUTFLOW = Tally(
 
 
 class AccountTable:
-    """One stored row per user, made of the given tallies."""
+    """One stored row, made of the given tallies, for each user about whom there has been news."""
 
     def __init__(self, spark: SparkSession, path: str, *tallies: Tally) -> None:
         schema = ", ".join(["user_id string", *(tally.columns for tally in tallies)])
         self._table = StoredTable(spark, path, schema, ["user_id"])
         self._merge = {name: sql for tally in tallies for name, sql in tally.merge.items()}
-
-    def add(self, version: int, batch: DataFrame, *news: DataFrame) -> DataFrame:
-        """Merge the ``news`` about the users of ``batch`` into their rows, and return those."""
-        stored = self._table.lookup(batch.select("user_id"), version)
-        merged = union_all([stored, *news]).groupBy("user_id").agg(*named(**self._merge))
-        self._table.commit(version, merged)
+        self._keep = LoopState()
+
+    def add(self, version: int, *news: DataFrame) -> DataFrame:
+        """Merge the ``news`` into the rows of their users, and return those."""
+        changes = self._keep(union_all(news))
+        stored = self._table.lookup(changes.select("user_id"), version)
+        merged = union_all([stored, changes]).repartition("user_id").groupBy("user_id")
+        self._table.commit(version, merged.agg(*named(**self._merge)))
         return self._table.written(version)
 
+    def followed(self, version: int, near: DataFrame) -> DataFrame:
+        """Return the users ``near`` some rows who had an ``outflow_usd`` before ``version``."""
+        stored = self._table.read(version, near=near)
+        return stored.where("outflow_usd IS NOT NULL").select("user_id")
+
 
 @dataclass(frozen=True)
 class Remeasured:
@@ -108,7 +117,7 @@ class MovementLog:
         self._thresholds = thresholds
         self._after = math.ceil(thresholds.velocity_hours / 24)
         self._before = math.ceil(thresholds.forward_hours / 24)
-        self._keep_days, self._keep_moves = LoopState(), LoopState()
+        self._keep = defaultdict(LoopState)
 
     def add(
         self, version: int, rows: DataFrame, facts_of: Callable[[DataFrame, Lane], DataFrame]
@@ -132,34 +141,46 @@ class MovementLog:
             return facts_of(with_limits(moves, self._thresholds), lane)
 
         nearby = self._near_suspects(union_all([logged.selectExpr("*", "true AS is_new"), earlier]))
-        changed = (
-            nearby.where("is_new")
-            .select(*USER_DAY, *named(shift=f"explode(sequence({-self._before}, {self._after}))"))
-            .select("user_id", *named(day="date_add(day, shift)", is_changed="true"))
-            .distinct()
-        )
-        context = skew_join(nearby, changed, USER_DAY, "left").select(
-            *logged.columns, *named(is_stale="is_suspect AND is_changed IS TRUE")
-        )
+        context = self._near_stale(nearby)
         stale = context.where("is_stale").select(*USER_DAY).distinct()
-        busy = busy_keys(nearby, "user_id")
-        return Remeasured(logged, stale, per_key(context, "user_id", remeasure, busy))
+        facts = self._keep["facts"](per_key(context, "user_id", remeasure))
+        return Remeasured(logged, stale, facts)
+
+    def outflow_totals(self, version: int, days: Remeasured, accounts: AccountTable) -> DataFrame:
+        """Per user who has ever breached the velocity limit: the ``outflow_usd`` not yet counted.
+
+        The facts of ``days`` are ``outflow_news``. A user's past is read once, at the first breach.
+        """
+        followed = accounts.followed(version, days.logged).selectExpr("*", "false AS is_first")
+        breaches = days.facts.where("notable_day.peak IS NOT NULL")
+        users, n_users = keep_and_measure(
+            followed.union(breaches.selectExpr("user_id", "true AS is_first"))
+            .groupBy("user_id")
+            .agg(*named(is_first="bool_and(is_first)")),
+            keep=self._keep["users"],
+        )
+        earlier = self._table.read(version, near=users.where("is_first"))
+        moves = union_all([days.logged.selectExpr("*", "true AS is_new"), earlier])
+        users = broadcast_if_few(users, n_users)
+        due = skew_join(moves, users, ["user_id"], "inner", "is_new OR is_first")
+        return due.groupBy("user_id").agg(*named(outflow_usd=total_of("amount_usd", "outgoing")))
 
     def _near_suspects(self, moves: DataFrame) -> DataFrame:
         """Keep the movements in the windows of each day that may meet a rule (``is_suspect``).
 
         Such a day has too many withdrawals or a material deposit, or its trailing windows touch a
         day with at least an even share of the velocity limit. Reversals do not count here, so a
-        day never stops being suspect, and an alert that it loses is always noticed.
+        day never stops being suspect, and an alert that it loses is always noticed. Volumes are
+        added as doubles, which is quicker, so the share is lowered by far more than they can err.
         """
         totals = moves.groupBy(*USER_DAY).agg(
             *named(
                 n_withdrawals="count_if(outgoing)",
                 has_deposit="bool_or(NOT outgoing)",
-                volume="sum(IF(outgoing, greatest(amount_usd, 0), 0))",
+                volume="sum(IF(outgoing, greatest(double(amount_usd), 0), 0))",
             )
         )
-        is_heavy = f"volume * {self._after + 1} >= velocity_amount"
+        is_heavy = f"volume * {self._after + 1} >= 0.999D * velocity_amount"
         shifts = f"explode(sequence({-self._after}, n_later + {self._before}))"
         days = (
             with_limits(totals, self._thresholds)
@@ -169,13 +190,29 @@ class MovementLog:
             .groupBy("user_id", *named(day="date_add(day, shift)"))
             .agg(*named(is_suspect="bool_or(shift BETWEEN 0 AND n_later)"))
         )
-        days, n_days = keep_and_measure(days, keep=self._keep_days)
-        return self._keep_moves(skew_join(moves, broadcast_if_few(days, n_days), USER_DAY))
+        return self._on_days(moves, days, "suspect")
+
+    def _near_stale(self, moves: DataFrame) -> DataFrame:
+        """Keep the movements in the windows of each suspect day that a new one changes."""
 
+        def within(back: int, ahead: int) -> str:
+            frame = f"RANGE BETWEEN {back} PRECEDING AND {ahead} FOLLOWING"
+            return f"OVER (PARTITION BY user_id ORDER BY day {frame})"
+
+        is_changed = f"bool_or(has_new) {within(self._after, self._before)}"
+        days = (
+            moves.groupBy(*USER_DAY, "is_suspect")
+            .agg(*named(has_new="bool_or(is_new IS TRUE)"))
+            .select(*USER_DAY, *named(is_stale=f"is_suspect AND {is_changed}"))
+            .select("*", *named(is_read=f"bool_or(is_stale) {within(self._before, self._after)}"))
+            .where("is_read")
+        )
+        return self._on_days(moves.drop("is_new", "is_suspect"), days.drop("is_read"), "stale")
 
-def outflow_totals(moves: DataFrame) -> DataFrame:
-    """Per user: the ``outflow_usd`` of some movements."""
-    return moves.groupBy("user_id").agg(*named(outflow_usd=total_of("amount_usd", "outgoing")))
+    def _on_days(self, moves: DataFrame, days: DataFrame, label: str) -> DataFrame:
+        days, n_days = keep_and_measure(days, keep=self._keep[f"{label} days"])
+        chosen = skew_join(moves, broadcast_if_few(days, n_days), USER_DAY)
+        return self._keep[f"{label} moves"](chosen)
 
 
 def outflow_news(moves: DataFrame, lane: Lane) -> DataFrame:

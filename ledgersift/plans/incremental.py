@@ -69,8 +69,8 @@ class Monitor:
     def _update_account_alerts(self, version: int, rows: DataFrame) -> DataFrame:
         """Store the alerts of the batch's users, and return those who may have lost their last."""
         days = self._movements.add(version, rows, history.outflow_news)
-        totals = findings.amount_totals(rows), history.outflow_totals(days.logged)
-        accounts = self._accounts.add(version, rows, *totals, days.facts)
+        outflow = self._movements.outflow_totals(version, days, self._accounts)
+        accounts = self._accounts.add(version, findings.amount_totals(rows), outflow, days.facts)
         figures = with_limits(history.with_highlights(accounts), self._thresholds)
         # Amounts and payers only add up, so only an alert about a notable day can be withdrawn.
         at_stake = accounts.where("was_notable")

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.expressions import named
 from ledgersift.operators.joins import broadcast_if_few, skew_join, union_all
-from ledgersift.operators.lineage import LoopState
-from ledgersift.session import concurrently
+from ledgersift.operators.lineage import LoopState, keep_and_measure
 from ledgersift.sources.stored import StoredTable
 
 PAYER = ["to_address", "user_id"]
 PAYER_SCHEMA = "to_address string, user_id string"
-FAN_IN_SCHEMA = "to_address string, n_users bigint, n_earlier bigint"
+FAN_IN_SCHEMA = "to_address string, n_users bigint"
 
 
 class PayerBook:
     """Logs each payer of an address once, and counts the payers per address and not per alert.
 
     The first payers wait in a log filed by address. Once there are ``min_users``, they and later
-    ones are logged as ``alerted``, filed by user. No batch reads all payers of a busy address.
+    ones are logged as ``alerted``, filed by user, and only then is their number stored. No batch
+    reads all payers of a busy address.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_users: int) -> None:
@@ -25,34 +25,51 @@ class PayerBook:
         self._waiting = StoredTable(spark, f"{path}/waiting", PAYER_SCHEMA, filed_by="to_address")
         self._fan_in = StoredTable(spark, f"{path}/fan_in", FAN_IN_SCHEMA, ["to_address"])
         self._min_users = min_users
-        self._keep = LoopState()
+        self._keep_shared, self._keep_crowded = LoopState(), LoopState()
 
     def add(self, version: int, payments: DataFrame) -> None:
         """Take in a batch of payments. The latest version may be repeated, as after a stop."""
-        paid, limit = payments.select(*PAYER), self._min_users
-        known = union_all(log.read(version, near=paid) for log in (self.alerted, self._waiting))
-        # Pairs are unique on both sides, so one shuffle of each serves all three steps.
-        pairs, known = (rows.selectExpr("struct(*) AS pair") for rows in (paid, known))
-        pairs = pairs.distinct()
-        seen = known.join(pairs, "pair", "left_semi")
-        new = self._keep(pairs.join(seen, "pair", "left_anti").select("pair.*"))
+        paid, is_shared = payments.select(*PAYER), f"n_users >= {self._min_users}"
+        shared = self._fan_in.read(version, near=paid).where(is_shared).select("to_address")
+        shared = broadcast_if_few(*keep_and_measure(shared, keep=self._keep_shared))
+        to_shared, to_others = (
+            skew_join(paid, shared, ["to_address"], how) for how in ("left_semi", "left_anti")
+        )
+        self._waiting.commit(version, _unseen(to_others, self._waiting, version))
+        due = [_unseen(to_shared, self.alerted, version), self._just_shared(version)]
+        self.alerted.commit(version, union_all(due))
         self._fan_in.accumulate(
             version,
-            new,
-            n_users="coalesce(sum(n_users), 0) + count(user_id)",
-            n_earlier="coalesce(sum(n_users), 0)",
-        )
-        shared = self._fan_in.written(version).where(f"n_users >= {limit}")
-        just_shared = shared.where(f"n_earlier < {limit}").select("to_address")
-        counted = skew_join(new, broadcast_if_few(shared, shared.count()), ["to_address"], "left")
-        due = [counted.where("n_users IS NOT NULL"), self._waiting.lookup(just_shared, version)]
-        concurrently(
-            paid.sparkSession,
-            lambda: self._waiting.commit(version, counted.where("n_users IS NULL")),
-            lambda: self.alerted.commit(version, union_all(due)),
+            self.alerted.written(version),
+            n_users=f"coalesce(sum(n_users) FILTER (WHERE {is_shared}), 0) + count(user_id)",
         )
 
     def shared(self) -> DataFrame:
         """Return each payer of a shared address, with the current ``n_users`` of that address."""
-        counts = self._fan_in.read().where(f"n_users >= {self._min_users}").drop("n_earlier")
+        counts = self._fan_in.read().where(f"n_users >= {self._min_users}")
         return skew_join(self.alerted.read(), counts, ["to_address"])
+
+    def _just_shared(self, version: int) -> DataFrame:
+        """Return the waiting payers of each address that ``version`` brought to the limit.
+
+        Payers are first counted by a hash of the address, which rules out most at little cost.
+        """
+        new = self._waiting.written(version)
+        waiting = union_all(
+            [new.selectExpr("*", "true AS is_new"), self._waiting.read(version, near=new)]
+        ).select("*", *named(hash="xxhash64(to_address)"))
+
+        def at_limit(payers: DataFrame, key: str) -> DataFrame:
+            is_due = f"count(*) >= {self._min_users} AND bool_or(is_new)"
+            return payers.groupBy(key).agg(*named(is_due=is_due)).where("is_due").select(key)
+
+        crowded = keep_and_measure(at_limit(waiting, "hash"), keep=self._keep_crowded)
+        likely = skew_join(waiting, broadcast_if_few(*crowded), ["hash"], "left_semi")
+        return skew_join(likely, at_limit(likely, "to_address"), ["to_address"]).select(*PAYER)
+
+
+def _unseen(paid: DataFrame, log: StoredTable, version: int) -> DataFrame:
+    """Return the distinct pairs in ``paid`` that ``log`` did not hold before ``version``."""
+    both = union_all([paid, log.read(version, near=paid).selectExpr("*", "true AS is_seen")])
+    pairs = both.groupBy(*PAYER).agg(*named(is_seen="bool_or(is_seen)"))
+    return pairs.where("is_seen IS NULL").select(*PAYER)

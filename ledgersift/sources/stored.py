@@ -195,7 +195,12 @@ class StoredTable:
         """Return a condition with which Parquet skips the pages that hold nothing ``wanted``."""
         if wanted is None or self._filing_column not in wanted.columns or is_small(stored):
             return "true"
-        buckets = wanted.selectExpr(self._bucket).distinct().take(MAX_LISTED_BUCKETS + 1)
+        touched = wanted.selectExpr(self._bucket)
+        # The first rows of a large lookup usually show that it is too wide, without a full scan.
+        first = touched.limit(3 * MAX_LISTED_BUCKETS).distinct()
+        if not is_small(wanted) and first.count() > MAX_LISTED_BUCKETS:
+            return "true"
+        buckets = touched.distinct().take(MAX_LISTED_BUCKETS + 1)
         if len(buckets) > MAX_LISTED_BUCKETS:
             return "true"
         return f"_bucket IN ({', '.join(str(each) for (each,) in buckets)})" if buckets else "false"

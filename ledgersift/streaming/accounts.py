@@ -32,7 +32,7 @@ class AmountRules(LiveJob):
     @override
     def store(self, batch: DataFrame, version: int) -> None:
         rows = with_limits(self.staged(batch), self.thresholds)
-        changed = self._accounts.add(version, rows, findings.amount_totals(rows))
+        changed = self._accounts.add(version, findings.amount_totals(rows))
         self.alerts.commit(version, explain(with_limits(changed, self.thresholds), self.RULES))
 
     @override
@@ -86,8 +86,8 @@ class HighVelocity(LiveJob):
     def store(self, batch: DataFrame, version: int) -> None:
         rows = with_limits(batch, self.thresholds)
         days = self._movements.add(version, rows, history.outflow_news)
-        news = history.outflow_totals(days.logged), days.facts
-        changed = history.with_highlights(self._accounts.add(version, days.logged, *news))
+        news = self._movements.outflow_totals(version, days, self._accounts), days.facts
+        changed = history.with_highlights(self._accounts.add(version, *news))
         alerts = changed.where(catalog.HIGH_VELOCITY.fires).select(
             "*", *named(peak_usd="peak.usd", peak_at="peak.ts", total_usd="outflow_usd")
         )

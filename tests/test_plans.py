@@ -240,3 +240,17 @@ def test_a_breach_on_a_quiet_day_is_raised_and_withdrawn(spark, tmp_path):
     for version, (usd, hour, is_breach) in enumerate(moves):
         monitor.take_in(version, ledger(spark, [withdrawal("A", usd, at(hour))], version))
         assert (("HIGH_VELOCITY",) in bag(monitor.alerts(), "rule")) == is_breach
+
+
+def test_quiet_users_and_private_addresses_get_no_row_to_update(spark, tmp_path):
+    monitor = Monitor(spark, str(tmp_path))
+    quiet = [withdrawal(f"U{n}", 100, at(0), f"X{n}") for n in range(50)]
+    sharing = [withdrawal(f"U{n}", 10, at(days=9), "X0") for n in range(5)]
+    breach, later = withdrawal("U0", 1_000_000, at(days=9)), withdrawal("U0", 1, at(days=20), "X0")
+    for version, rows in enumerate([quiet, [*quiet, *sharing, breach], [later]]):
+        monitor.take_in(version, ledger(spark, rows, 100 * version))
+    velocity = monitor.alerts().where("rule = 'HIGH_VELOCITY'")
+    assert bag(velocity, "evidence") == {("total period outflow $1,000,211",): 1}
+    assert bag(monitor.scores(), "risk_score") == {(14,): 1, (8,): 4}
+    assert set(bag(spark.read.parquet(f"{tmp_path}/accounts"), "user_id")) == {("U0",)}
+    assert set(bag(spark.read.parquet(f"{tmp_path}/payers/fan_in"), "to_address")) == {("X0",)}
